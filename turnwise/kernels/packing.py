@@ -1,0 +1,103 @@
+"""The linear program of one interval: pack route volumes into the room that the counts leave.
+
+    maximise gain . x   subject to   (x of the routes through a location) <= its room,   0 <= x <= span
+
+No room is negative, so x = 0 is a starting point and the simplex method needs no first phase.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from turnwise.kernels.arrays import constants, encode, lookup
+
+TOLERANCE = 1e-9
+PACKING_SCHEMA = pa.schema(
+    {
+        "corridor_id": pa.int64(),
+        "interval_idx": pa.int64(),
+        "edges": pa.string(),
+        "extra": pa.float64(),
+        "location": pa.string(),
+        "price": pa.float64(),
+    }
+)
+
+_REFRESH_STEPS = 500
+_PATIENCE = 50
+
+
+def maximize(
+    location_of: np.ndarray, route_of: np.ndarray, gain: np.ndarray, span: np.ndarray, room: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best volume per route and the shadow price per location. Passes are ordered by route."""
+    n_routes, n_locations = len(gain), len(room)
+    # The unused room of each location is a variable too, numbered after the routes.
+    basis = n_routes + np.arange(n_locations)
+    rows, columns = np.append(location_of, np.arange(n_locations)), np.append(route_of, basis)
+    starts = np.searchsorted(columns, np.arange(n_routes + n_locations + 1))
+    gain, span = np.append(gain, np.zeros(n_locations)), np.append(span, np.full(n_locations, np.inf))
+    span[route_of[room[location_of] == 0]] = 0
+    # A variable outside the basis can rise from 0 (+1), fall from its span (-1) or not move (0).
+    freedom = (span > 0).astype(float)
+    inverse, level, price = np.eye(n_locations), room.astype(float), np.zeros(n_locations)
+    stalled = 0
+    for step in count(1):
+        margin = gain - np.bincount(columns, price[rows])
+        appeal = margin * freedom
+        # Taking the lowest index (Bland's rule) is slower than taking the best, but it cannot cycle.
+        careful = stalled > _PATIENCE
+        entering = (appeal > TOLERANCE).argmax() if careful else appeal.argmax()
+        if appeal[entering] <= TOLERANCE:
+            break
+        column = inverse[:, rows[starts[entering] : starts[entering + 1]]].sum(axis=1)
+        moved = np.flatnonzero(np.abs(column) > TOLERANCE)
+        fall = column[moved] * freedom[entering]
+        reach = np.maximum(np.where(fall > 0, level[moved], level[moved] - span[basis[moved]]) / fall, 0)
+        length = min(reach.min(), span[entering])
+        level[moved] -= length * fall
+        stalled = 0 if length > TOLERANCE else stalled + 1
+        if length == span[entering]:
+            freedom[entering] *= -1
+            continue
+        tied = np.flatnonzero(reach <= length + TOLERANCE)
+        chosen = tied[basis[moved[tied]].argmin() if careful else np.abs(fall[tied]).argmax()]
+        row = moved[chosen]
+        level[row] = length if freedom[entering] > 0 else span[entering] - length
+        freedom[basis[row]], freedom[entering], basis[row] = np.sign(fall[chosen]), 0, entering
+        pivot = inverse[row] / column[row]
+        inverse[moved] -= np.outer(column[moved], pivot)
+        inverse[row] = pivot
+        price += margin[entering] * pivot
+        if step % _REFRESH_STEPS == 0:
+            matrix = np.zeros_like(inverse)
+            for place, variable in enumerate(basis):
+                matrix[rows[starts[variable] : starts[variable + 1]], place] = 1
+            inverse = np.linalg.inv(matrix)
+            level = inverse @ (room - np.bincount(rows, np.where(freedom < 0, span, 0)[columns]))
+            price = gain[basis] @ inverse
+    volume = np.where(freedom < 0, span, 0)
+    volume[basis] = level
+    volume = np.clip(volume, 0, span)[:n_routes]
+    return np.where(np.abs(volume - volume.round()) < 1e-8, volume.round(), volume), price
+
+
+def pack_interval(routes: pa.Table, rooms: pa.Table) -> pa.Table:
+    """Rows with the `extra` volume of each route that gets any, then with the `price` of each full location."""
+    if not routes.num_rows:
+        return PACKING_SCHEMA.empty_table()
+    routes = routes.sort_by("edges").combine_chunks()
+    locations, location_of = encode(pc.list_flatten(routes["locations"]))
+    route_of = pc.list_parent_indices(routes["locations"]).to_numpy()
+    room = rooms["room"].to_numpy()[lookup(locations, rooms["location"].combine_chunks())]
+    extra, price = maximize(location_of, route_of, routes["gain"].to_numpy(), routes["span"].to_numpy(), room)
+    used, priced = np.flatnonzero(extra), np.flatnonzero(price > TOLERANCE)
+    volumes = pa.table({"edges": routes["edges"].take(used), "extra": extra[used]})
+    prices = pa.table({"location": locations.take(priced), "price": price[priced]})
+    both = pa.concat_tables([volumes, prices], promote_options="default").combine_chunks()
+    keys = constants(routes, ["corridor_id", "interval_idx"], both.num_rows)
+    return pa.table([*keys.values(), *both.columns], schema=PACKING_SCHEMA)

@@ -1,0 +1,132 @@
+"""Route sampling for networks or counts too large for one task, using only joins and aggregates.
+
+Drawing one trip at a time gives each open route a steady rate until one of its locations fills. A
+wave does all of that stretch at once: every open route asks for the trips it would get until its
+tightest location is full, and each location grants requests in random order while it has room.
+
+The guarantees are exactly those of single draws: no target is overfilled, quotas are kept, and in
+the end no trip can be added. The routes' shares follow the same rates, but only approximately.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnwise.functions.draws import stochastic_round, uniform
+from turnwise.functions.sums import exact_sum
+from turnwise.kernels.drawing import TOTAL, SamplingRules
+from turnwise.keys import INTERVAL, OD_KINDS, VOLUME
+from turnwise.operators.grids import BLOCK
+from turnwise.operators.ordering import sum_before
+from turnwise.session import snapshot
+
+_PROBLEM = ["seed", *INTERVAL]
+_ROUTE = [*_PROBLEM, "edges"]
+_LIMIT = [*_PROBLEM, "location"]
+
+# Routes ask for this many trips more than a location can take, so that few locations need a second wave.
+_OVERBOOKING = 3
+
+
+def _eligible_routes(limits: DataFrame, network: DataFrame, rules: SamplingRules) -> DataFrame:
+    """One row per interval and route, with the `locations` that limit it."""
+    capped = limits.where(f"kind = '{TOTAL}'").selectExpr(*INTERVAL, "true AS capped")
+    return (
+        limits.join(network, [*BLOCK, "location"])
+        .groupBy(*VOLUME, "weight")
+        .agg(
+            F.expr("collect_list(location) AS locations"),
+            F.expr("count(*) AS n_locations"),
+            F.expr("min(target) > 0 AS starts_open"),
+            F.expr("bool_or(kind <> 'ratio') AS counted"),
+            F.expr(f"bool_or(kind IN {OD_KINDS} OR NOT needs_od) AS allowed"),
+        )
+        .where(f"allowed AND n_locations >= {rules.min_locations}")
+        .join(capped, INTERVAL, "left")
+        .selectExpr(
+            *VOLUME,
+            "weight",
+            "n_locations",
+            "starts_open",
+            f"if(capped, array_append(locations, '{TOTAL}'), locations) AS locations",
+            "counted OR capped IS NOT NULL AS finite",
+            "0L AS uses",
+        )
+    )
+
+
+def _rooms(limits: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
+    """The trips that each location can still take."""
+    loads = (
+        routes.selectExpr(*_PROBLEM, "uses", "explode(locations) AS location")
+        .groupBy(*_LIMIT)
+        .agg(F.expr("sum(uses) AS load"))
+        .join(limits, [*INTERVAL, "location"])
+        .withColumn("approach", F.expr("if(kind = 'ratio', substring_index(location, ' ', 2), location)"))
+        .withColumn("traffic", F.expr(f"sum(load) OVER (PARTITION BY {', '.join(_PROBLEM)}, approach)"))
+    )
+    room = f"""CASE WHEN kind <> 'ratio' THEN bigint(target) - load WHEN traffic = 0 THEN bigint(target > 0)
+                    ELSE ceil(traffic * greatest(target, 0) + double({tolerance})) - load END AS room"""
+    return loads.selectExpr(*_LIMIT, room)
+
+
+def _open_passes(routes: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The passes of open routes, in the intervals where drawing goes on."""
+    open_routes = (
+        routes.selectExpr(*_ROUTE, "weight", "finite", "explode(locations) AS location")
+        .join(rooms, _LIMIT)
+        .groupBy(*_ROUTE, "weight", "finite")
+        .agg(F.expr("min(room) AS least_room"), F.expr("collect_list(struct(location, room)) AS rooms"))
+        .where("least_room > 0")
+    )
+    running = open_routes.groupBy(*_PROBLEM).agg(F.expr("max(weight) AS heaviest"), F.expr("bool_or(finite) AS goes_on"))
+    return open_routes.join(running.where("goes_on"), _PROBLEM).selectExpr(
+        *_ROUTE, "least_room", "if(heaviest > 0, weight / heaviest, 1) AS weight", "inline(rooms)"
+    )
+
+
+def _requests(passes: DataFrame, weighted: bool, wave: int) -> DataFrame:
+    """The trips each open route asks for, and its `turn`: the random time of its first draw."""
+    if weighted:
+        rates = passes.where("weight > 0").groupBy(*_ROUTE).agg(F.expr("greatest(max(weight), 1e-12) AS rate"))
+    else:
+        drawing = passes.where(f"location <> '{TOTAL}'")
+        rivals = drawing.groupBy(*_LIMIT).agg(F.expr("count(*) AS rivals"))
+        rates = drawing.join(rivals, _LIMIT).groupBy(*_ROUTE).agg(F.expr(f"{exact_sum('1 / rivals')} AS rate"))
+    rated = passes.join(rates, _ROUTE)
+    flows = rated.groupBy(*_LIMIT).agg(F.expr(f"{exact_sum('rate')} AS flow"))
+    later_draws = stochastic_round("rate * (until - turn)", wave, _ROUTE)
+    return (
+        rated.join(flows, _LIMIT)
+        .groupBy(*_ROUTE, "rate", "least_room")
+        .agg(
+            F.expr(f"min((room + {_OVERBOOKING}) / flow) AS until"),
+            F.expr("collect_list(struct(location, room)) AS rooms"),
+        )
+        .withColumn("turn", -F.log1p(-uniform(wave, "turn", _ROUTE)) / F.col("rate"))
+        .where("turn < until")
+        .select(*_ROUTE, "turn", F.least(later_draws + 1, F.col("least_room")).alias("asked"), F.inline("rooms"))
+    )
+
+
+def sample_in_waves(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
+    """Takes and returns the same rows as the in-task sampler."""
+    limits = snapshot(limits.withColumn("kind", F.substring_index("location", " ", 1)))
+    routes = snapshot(_eligible_routes(limits, network, rules).withColumn("seed", F.explode(F.lit(list(seeds)))))
+    for wave in count():
+        passes = snapshot(_open_passes(routes, _rooms(limits, routes, rules.ratio_tolerance)))
+        if passes.isEmpty():
+            break
+        requests = snapshot(_requests(passes, rules.weighted, wave))
+        granted = (
+            sum_before(requests, _LIMIT, ["turn", "edges"], "asked", "ahead")
+            .groupBy(*_ROUTE)
+            .agg(F.expr("greatest(min(least(asked, room - ahead)), 0) AS granted"))
+        )
+        grown = routes.join(granted, _ROUTE, "left").withColumn("uses", F.expr("uses + coalesce(granted, 0)"))
+        routes = snapshot(grown.drop("granted"))
+    return routes.where("starts_open OR uses > 0").select(*_ROUTE, "weight", "n_locations", "uses")
