@@ -1,21 +1,30 @@
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
-from tests.support import open_tables
+from tests import odd_tables
+from tests.brute_force import Tables
+from tests.support import Answer, session_with
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.session import build_session
 
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in an odd time zone, on which no result may depend."""
     session = build_session(
         "local[8]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
+            # Most code runs once on a few rows here, so optimising it would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -26,33 +35,32 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.001"))
+def tables(tmp_path_factory):
+    """Input tables by name: the 'sample' ones, small 'odd' ones full of faults, or 'empty' ones."""
 
+    @cache
+    def named(name):
+        if name == "sample":
+            return Tables(os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.001")))
+        return Tables(odd_tables.write(tmp_path_factory.mktemp(name), odd_tables.build() if name == "odd" else {}))
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    return open_tables(data_dir)
+    return named
 
 
-@pytest.fixture
-def settings(spark):
-    """Change session settings inside a `with` block."""
+@pytest.fixture(scope="session")
+def started_runs(request, spark, tables):
+    """Every `Run` that a selected test examines, started at once because small queries leave most cores idle."""
 
-    @contextmanager
-    def changed(values):
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key in values:
-                spark.conf.unset(key)
+    def compute(run, inputs):
+        session = spark if run.group_limit is None else session_with(spark, {GROUP_LIMIT_SETTING: run.group_limit})
+        return Answer(run.query(session, inputs.folder).toArrow(), inputs)
 
-    return changed
+    runs = dict.fromkeys(item.callspec.params["answer"] for item in request.session.items if "answer" in item.fixturenames)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {run: pool.submit(compute, run, tables(run.tables)) for run in runs}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def group_limit(settings):
-    """Lower the size above which a group is spread over the cluster, so that small inputs take that path."""
-    return lambda rows: settings({GROUP_LIMIT_SETTING: rows})
+def answer(request, started_runs):
+    return started_runs[request.param].result()

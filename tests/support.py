@@ -1,24 +1,75 @@
 """Helpers for building small inputs and comparing results."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import cached_property
+from operator import attrgetter
 from pathlib import Path
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
-import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnwise.sources.tables import SCHEMAS
 
 
-def open_tables(data_dir):
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection
+@dataclass(frozen=True)
+class Run:
+    """A query on a named set of tables. A low `group_limit` sends small groups down the paths meant for huge ones."""
+
+    query: Callable
+    tables: str
+    group_limit: int | None = None
+
+    def __str__(self):
+        return f"{self.query.__name__}-{self.tables}" + ("" if self.group_limit is None else f"-{self.group_limit}")
+
+
+def examines(*queries, group_limits=(), on=("sample", "odd")):
+    """Give a test the `answer` of each query on each set of tables, and on the odd ones under each group limit."""
+    runs = [Run(query, tables) for query in queries for tables in on]
+    runs += [Run(query, "odd", limit) for query in queries for limit in group_limits]
+    return pytest.mark.parametrize("answer", runs, indirect=True, ids=str)
+
+
+class Answer:
+    """What a query returned, and the `inputs` that it read."""
+
+    def __init__(self, table, inputs):
+        self.table, self.inputs = table, inputs
+
+    @cached_property
+    def rows(self):
+        return [SimpleNamespace(**row) for row in self.table.to_pylist()]
+
+    def tuples(self):
+        return in_order(tuple(vars(row).values()) for row in self.rows)
+
+    def by(self, *key):
+        """The rows under their key, which must be unique."""
+        keyed = {attrgetter(*key)(row): row for row in self.rows}
+        assert len(keyed) == len(self.rows)
+        return keyed
+
+    def routes_by(self, *key):
+        """For each value of the key, the rows under their path."""
+        groups = {}
+        for row in self.by(*key, "edges").values():
+            groups.setdefault(attrgetter(*key)(row), {})[tuple(row.edges.split(" "))] = row
+        return groups
+
+
+def session_with(spark, settings):
+    """A session of its own, so that changed settings do not reach the queries running beside it."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
 
 
 def at(text):
@@ -36,11 +87,15 @@ def frame(spark, schema, records):
     return spark.createDataFrame(arrow_table(schema, records))
 
 
+def in_order(records):
+    """Tuples sorted with nulls first."""
+    return sorted(records, key=lambda record: [(value is not None, value) for value in record])
+
+
 def rows(result, *columns):
-    """Some columns of a DataFrame as sorted tuples, nulls first."""
+    """Some columns of a DataFrame as sorted tuples."""
     table = (result.select(*columns) if columns else result).toArrow()
-    records = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(records, key=lambda record: [(value is not None, value) for value in record])
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def local_path(uri):
@@ -56,8 +111,7 @@ def documents(folder):
 def assert_same_table(actual, expected):
     """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
-    kinds = [["timestamp" if pa.types.is_timestamp(kind) else kind for kind in t.schema.types] for t in (actual, expected)]
-    assert kinds[0] == kinds[1]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

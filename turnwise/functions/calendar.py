@@ -84,14 +84,12 @@ def utc_offset(instant_column: str, zone: str = LOCAL_ZONE) -> Column:
     return F.expr(_offset(instant_column, zone))
 
 
-def wall_clock_label(instant_column: str, zone: str = LOCAL_ZONE) -> Column:
-    """Local time with its offset, like `2024-11-03 01:30:00-0600`, which keeps a repeated hour apart."""
+def wall_clock_label(instant_column: str, zone: str = LOCAL_ZONE) -> str:
+    """SQL text for local time with its offset, like `2024-11-03 01:30:00-0600`, which keeps a repeated hour apart."""
     second, offset = _second(instant_column, zone), _offset(instant_column, zone)
-    return F.expr(
-        f"""format_string('%s %02d:%02d:%02d%s%02d%02d', string({_date(instant_column, zone)}),
-                          {second} div 3600, {second} div 60 % 60, {second} % 60,
-                          if({offset} < 0, '-', '+'), abs({offset}) div 3600, abs({offset}) div 60 % 60)"""
-    )
+    return f"""format_string('%s %02d:%02d:%02d%s%02d%02d', string({_date(instant_column, zone)}),
+                             {second} div 3600, {second} div 60 % 60, {second} % 60,
+                             if({offset} < 0, '-', '+'), abs({offset}) div 3600, abs({offset}) div 60 % 60)"""
 
 
 def week_start(date_column: str) -> Column:

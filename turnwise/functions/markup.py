@@ -1,28 +1,30 @@
-"""XML elements as string columns.
+"""XML elements as SQL expressions.
 
-An attribute's value is SQL text. Wrap it in `escaped` if it is free text, or in `fixed` or `plain`
-to format a double. Attributes whose value is null are left out.
+An attribute's value is an expression too. Wrap it in `escaped` if it is free text, or in `fixed` or
+`plain` to format a double. Attributes whose value is null are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from turnwise.functions.text import contains_any, quoted
 
 # Characters that an attribute value must not hold literally, and how XML spells them.
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", r"\t": "&#9;", r"\n": "&#10;", r"\r": "&#13;"}
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_SPECIAL = r"[&<>\x22\x00-\x1F\x{FFFE}\x{FFFF}]"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
 
 def escaped(text: str) -> str:
-    """Free text. Control characters, which XML cannot carry at all, become U+FFFD."""
-    safe = rf"regexp_replace({text}, r'{_FORBIDDEN}', '\uFFFD')"
+    """Free text. Most needs no change, and looking is far cheaper than replacing."""
+    safe = text
     for character, entity in _ENTITIES.items():
-        safe = f"replace({safe}, '{character}', '{entity}')"
-    return f"if({text} RLIKE r'{_SPECIAL}', {safe}, {text})"
+        safe = f"replace({safe}, {quoted(character)}, {quoted(entity)})"
+    return f"if({contains_any(text, _ENTITIES)}, {safe}, {text})"
+
+
+def constant(text: str) -> str:
+    """Free text that is the same in every row."""
+    return quoted(text.translate(str.maketrans(_ENTITIES)))
 
 
 def fixed(number: str, places: int = 2) -> str:
@@ -40,22 +42,21 @@ def _start(tag: str, attributes: Mapping[str, str], indent: int) -> str:
     return f"concat_ws(' ', '{'  ' * indent}<{tag}'{pairs})"
 
 
-def element(tag: str, attributes: Mapping[str, str], children: Column | None = None, indent: int = 0) -> Column:
+def element(tag: str, attributes: Mapping[str, str], children: str | None = None, indent: int = 0) -> str:
+    """A whole element on one line."""
     start = _start(tag, attributes, indent)
-    if children is None:
-        return F.expr(f"concat({start}, '/>')")
-    return F.concat(F.expr(f"concat({start}, '>')"), children, F.lit(f"</{tag}>"))
+    return f"concat({start}, '/>')" if children is None else f"concat({start}, '>', {children}, '</{tag}>')"
 
 
-def opening(tag: str, attributes: Mapping[str, str], indent: int = 0) -> Column:
-    return F.expr(f"concat({_start(tag, attributes, indent)}, '>')")
+def opening(tag: str, attributes: Mapping[str, str], indent: int = 0) -> str:
+    return f"concat({_start(tag, attributes, indent)}, '>')"
 
 
-def closing(tag: str, indent: int = 0) -> Column:
-    return F.lit(f"{'  ' * indent}</{tag}>")
+def closing(tag: str, indent: int = 0) -> str:
+    return f"'{'  ' * indent}</{tag}>'"
 
 
-def elements_from_maps(tag: str, maps_column: str) -> Column:
+def elements_from_maps(tag: str, maps: str) -> str:
     """One empty element per attribute map of an array; '' for null."""
     pairs = f"""transform(map_entries(item), pair -> concat(pair.key, '="', {escaped("pair.value")}, '"'))"""
-    return F.expr(f"concat_ws('', transform({maps_column}, item -> concat(concat_ws(' ', '<{tag}', {pairs}), '/>')))")
+    return f"concat_ws('', transform({maps}, item -> concat(concat_ws(' ', '<{tag}', {pairs}), '/>')))"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _HOURS_MINUTES_SECONDS = r"\A\d+:\d+:\d+(\.\d+)?\z"
+_STRAY_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
 
 
 def quoted(text: str) -> str:
@@ -14,6 +17,16 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def one_of(text: str, choices: Iterable[str]) -> str:
+    """The SQL condition that a text equals one of the choices."""
+    return f"{text} IN ({', '.join(map(quoted, choices))})"
+
+
+def contains_any(text: str, parts: Iterable[str]) -> str:
+    """The SQL condition that a text holds one of the parts; several times faster than a regular expression."""
+    return " OR ".join(f"contains({text}, {quoted(part)})" for part in parts)
+
+
 def has_ids(column: str) -> Column:
     """Whether an id list holds anything; false for null."""
     return F.expr(rf"coalesce({column} RLIKE r'\S', false)")
@@ -21,7 +34,7 @@ def has_ids(column: str) -> Column:
 
 def single_spaced(column: str) -> Column:
     """The canonical text of an id list, which is the identity of routes and locations throughout."""
-    return F.expr(rf"trim(regexp_replace({column}, r'\s+', ' '))")
+    return F.expr(rf"trim(if({contains_any(column, _STRAY_SPACE)}, regexp_replace({column}, r'\s+', ' '), {column}))")
 
 
 def id_array(column: str) -> Column:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from turnwise.functions.text import one_of
+
 # The legs of an intersection, clockwise.
 COMPASS = ("N", "E", "S", "W")
+ON_COMPASS = f"{one_of('entrance_direction', COMPASS)} AND {one_of('exit_direction', COMPASS)}"
 
 # A modelled hourly flow is customarily accepted when its GEH statistic is below this value.
 GEH_OK = 5.0

@@ -1,26 +1,25 @@
 """The draw loop for one block of a corridor's intervals.
 
 Each draw changes what the next may be, so this is the one step of sampling that is sequential. The
-block's network is indexed once and serves all its intervals.
+block's network is indexed once and serves all its intervals, and the cost of a draw does not grow
+with the size of the network.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from heapq import heappop, heappush, heapreplace
+from math import inf, isnan, log, nan
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnwise.kernels.arrays import adjacency, constants, encode, lookup
+from turnwise.kernels.arrays import adjacency, encode, lookup
+from turnwise.keys import OD_KINDS, TOTAL
 
-TOTAL = "total"
 SAMPLE_SCHEMA = pa.schema(
     {
         "corridor_id": pa.int64(),
@@ -54,52 +53,68 @@ class SamplingRules:
             raise ValueError("ratio_tolerance must not be negative")
 
 
-def _by_location(pools: list[list[int]], blocks: list[int], uniform: Callable[[], float]) -> Iterator[int]:
-    """Pick a location with an open route, then one of those. Closed routes are dropped as they turn up."""
-    pools = list(pools)
-    while pools:
-        place = int(uniform() * len(pools))
-        pool = pools[place]
-        route = pool[int(uniform() * len(pool))]
-        if blocks[route]:
-            pool = pools[place] = [other for other in pool if not blocks[other]]
-            if not pool:
-                del pools[place]
-                continue
-            route = pool[int(uniform() * len(pool))]
-        yield route
-
-
-def _by_weight(weights: list[float], blocks: list[int], uniform: Callable[[], float]) -> Iterator[int]:
-    """Pick among open routes in proportion to weight; those of weight 0 only when no other is open."""
-    pool = range(len(weights))
-    while pool := [route for route in pool if not blocks[route]]:
-        chosen = [route for route in pool if weights[route] > 0] or pool
-        bounds = list(accumulate(weights[route] or 1.0 for route in chosen))
-        while not blocks[route := chosen[bisect_right(bounds, uniform() * bounds[-1], hi=len(chosen) - 1)]]:
-            yield route
-
-
 class _Network:
     """A corridor's passes as indices. Locations are named `<kind> <ids>`."""
 
     def __init__(self, passes: pa.Table):
-        self.routes, self.route_of = encode(passes["edges"])
-        self.locations, self.location_of = encode(passes["location"])
-        self.through = adjacency(self.location_of, self.route_of, len(self.locations))
-        self.passed = adjacency(self.route_of, self.location_of, len(self.routes))
-        self.weights = np.zeros(len(self.routes))
-        self.weights[self.route_of] = passes["weight"].to_numpy()
+        self.routes, route_of = encode(passes["edges"])
+        self.locations, location_of = encode(passes["location"])
+        self.through = adjacency(location_of, route_of, len(self.locations))
+        self.passed = adjacency(route_of, location_of, len(self.routes))
+        by_route = np.argsort(route_of)
+        self._locations_by_route = location_of[by_route]
+        self._route_starts = np.searchsorted(route_of[by_route], np.arange(len(self.routes)))
+        self.weights = passes["weight"].to_numpy()[by_route[self._route_starts]]
         self.needs_od = passes["needs_od"][0].as_py()
         names = pc.split_pattern(self.locations, " ", max_splits=2)
         kinds = pc.list_element(names, 0).to_numpy(zero_copy_only=False)
-        self.is_ratio = kinds == "ratio"
-        self.is_od = (kinds == "od") | (kinds == "zone_od")
-        self.approach = pc.list_element(names, 1).to_pylist()
+        self.is_od = np.isin(kinds, OD_KINDS)
+        self.approach_of_ratio = {int(at): names[at][1].as_py() for at in np.flatnonzero(kinds == "ratio")}
 
     def per_route(self, marked: np.ndarray) -> np.ndarray:
-        """How many of the marked locations each route passes."""
-        return np.bincount(self.route_of[marked[self.location_of]], minlength=len(self.routes))
+        """How many marked locations each route passes. Both matrices have a row per interval."""
+        return np.add.reduceat(marked[:, self._locations_by_route], self._route_starts, axis=1, dtype=np.int64)
+
+
+class _Urns:
+    """Groups of routes that come up at random, each at its own rate, and give one of their open routes.
+
+    Every urn waits an exponential time for its next turn. Such waits have no memory, so an urn can
+    leave the queue when it is found empty, and return when a route reopens, without any bias. Urns
+    of rate 0 come up only when all others are empty.
+    """
+
+    def __init__(self, routes: dict[int, list[int]], rates: dict[int, float], blocks: list[int], random: Random):
+        self.routes, self.rates, self.blocks, self.uniform = routes, rates, blocks, random.random
+        self.thinned: dict[int, list[int]] = {}
+        self.clocks = {False: 0.0, True: 0.0}
+        self.queue = sorted(map(self._next_turn, routes))
+
+    def _next_turn(self, urn: int) -> tuple[bool, float, int]:
+        rate = self.rates[urn]
+        return not rate, self.clocks[not rate] - log(1.0 - self.uniform()) / (rate or 1.0), urn
+
+    def __iter__(self) -> Iterator[int]:
+        queue, blocks, uniform = self.queue, self.blocks, self.uniform
+        while queue:
+            last_resort, now, urn = queue[0]
+            routes = self.thinned.get(urn) or self.routes[urn]
+            route = routes[int(uniform() * len(routes))]
+            if blocks[route]:
+                routes = self.thinned[urn] = [other for other in routes if not blocks[other]]
+                if not routes:
+                    heappop(queue)
+                    continue
+                route = routes[int(uniform() * len(routes))]
+            self.clocks[last_resort] = now
+            heapreplace(queue, self._next_turn(urn))
+            yield route
+
+    def refill(self, urns: Iterable[int]) -> None:
+        """Put back the routes that were taken out of these urns for being closed."""
+        for urn in urns:
+            if urn in self.thinned and not self.thinned.pop(urn):
+                heappush(self.queue, self._next_turn(urn))
 
 
 class _Quotas:
@@ -111,56 +126,71 @@ class _Quotas:
         self.full = {turn: ratio <= 0 for turn, ratio in ratios.items()}
         self.siblings: dict[str, list[int]] = {}
         for turn in ratios:
-            self.siblings.setdefault(network.approach[turn], []).append(turn)
+            self.siblings.setdefault(network.approach_of_ratio[turn], []).append(turn)
 
-    def record(self, route: int) -> bool:
-        """Count a trip, and tell whether it made room at a turn that had none."""
+    def record(self, route: int) -> list[int]:
+        """Count a trip, and return the routes that it reopens."""
         turns = [turn for turn in self.network.passed[route] if turn in self.trips]
         for turn in turns:
             self.trips[turn] += 1
-        reopened = False
-        for siblings in (self.siblings[self.network.approach[turn]] for turn in turns):
+        relieved = []
+        for siblings in (self.siblings[self.network.approach_of_ratio[turn]] for turn in turns):
             traffic = sum(self.trips[turn] for turn in siblings)
             for turn in siblings:
                 full = self.trips[turn] >= traffic * self.ratios[turn] + self.tolerance
                 if full != self.full[turn]:
                     self.full[turn] = full
-                    reopened |= not full
                     for other in self.network.through[turn]:
                         self.blocks[other] += 1 if full else -1
-        return reopened
+                    if not full:
+                        relieved += self.network.through[turn]
+        return [other for other in relieved if not self.blocks[other]]
+
+
+def _any_open(candidates: set[int], blocks: list[int]) -> bool:
+    """Whether one of the routes is open. Closed ones met on the way are dropped from the set."""
+    while candidates:
+        if not blocks[route := candidates.pop()]:
+            candidates.add(route)
+            return True
+    return False
 
 
 def _draw(
-    network: _Network, target: np.ndarray, blocks: list[int], total: float, rules: SamplingRules, random: Random
+    network: _Network, room: list[float], blocks: list[int], total: float, rules: SamplingRules, random: Random
 ) -> list[int]:
-    """Trips per route. `target` is NaN where nothing was measured; `blocks` counts what closes each route."""
+    """Trips per route. `room` starts as the targets, NaN where there is none; `blocks` counts what closes a route."""
     through, passed = network.through, network.passed
-    measured = ~np.isnan(target)
+    measured = {location: through[location] for location, target in enumerate(room) if not isnan(target)}
     if rules.weighted:
-        draws = partial(_by_weight, network.weights.tolist(), blocks, random.random)
+        passing = sorted(set().union(*measured.values()))
+        rates = dict(zip(passing, network.weights[passing].tolist()))
+        urns = _Urns({route: [route] for route in passing}, rates, blocks, random)
     else:
-        draws = partial(_by_location, [through[at] for at in np.flatnonzero(measured)], blocks, random.random)
-    ratios = {int(at): max(float(target[at]), 0.0) for at in np.flatnonzero(measured & network.is_ratio)}
-    quotas = _Quotas(network, ratios, blocks, rules.ratio_tolerance) if ratios else None
+        urns = _Urns(measured, dict.fromkeys(measured, 1.0), blocks, random)
+    ratios = {turn: max(room[turn], 0.0) for turn in network.approach_of_ratio if turn in measured}
+    quotas = _Quotas(network, ratios, blocks, rules.ratio_tolerance)
+    for turn in ratios:
+        room[turn] = nan
     # Ratios alone never run out, so without a total the draws end with the last open counted route.
-    endless = quotas is not None and total == math.inf
-    counted = np.flatnonzero(network.per_route(measured & ~network.is_ratio)).tolist() if endless else []
-    room = np.where(network.is_ratio, np.nan, target).tolist()
+    endless = bool(ratios) and total == inf
+    counted = set().union(*(through[location] for location in measured.keys() - ratios)) if endless else set()
+    maybe_open = set(counted)
     uses = [0] * len(passed)
-    routes = draws()
-    while total > 0 and (route := next(routes, None)) is not None:
-        if endless and all(blocks[other] for other in counted):
+    for route in urns:
+        if total <= 0 or (endless and not _any_open(maybe_open, blocks)):
             break
         uses[route] += 1
         total -= 1
         for location in passed[route]:
-            room[location] -= 1
-            if room[location] == 0:
+            room[location] -= 1.0
+            if room[location] == 0.0:
                 for other in through[location]:
                     blocks[other] += 1
-        if quotas and quotas.record(route):
-            routes = draws()
+        if ratios:
+            reopened = quotas.record(route)
+            maybe_open.update(counted.intersection(reopened))
+            urns.refill(reopened if rules.weighted else (location for other in reopened for location in passed[other]))
     return uses
 
 
@@ -172,27 +202,24 @@ def sample_block(rules: SamplingRules, seeds: Sequence[int], limits: pa.Table, p
     """
     if not limits.num_rows or not passes.num_rows:
         return SAMPLE_SCHEMA.empty_table()
-    network = _Network(passes)
-    limits = limits.sort_by("interval_idx")
-    place = lookup(limits["location"], pa.concat_arrays([network.locations, pa.array([TOTAL])]))
-    amount = limits["target"].to_numpy()
-    intervals, starts = np.unique(limits["interval_idx"].to_numpy(), return_index=True)
-    corridor = limits["corridor_id"][0].as_py()
-    parts = []
-    for interval, places, amounts in zip(intervals, np.split(place, starts[1:]), np.split(amount, starts[1:])):
-        # After the locations comes the total, and last a slot that takes locations without routes.
-        slots = np.append(np.full(len(network.locations), np.nan), [np.inf, np.nan])
-        slots[places] = amounts
-        target, total = slots[:-2], float(slots[-2])
-        n_locations = network.per_route(~np.isnan(target))
-        blocks = network.per_route(target <= 0) + (n_locations < rules.min_locations)
-        if network.needs_od:
-            blocks += network.per_route(network.is_od & ~np.isnan(target)) == 0
-        for seed in seeds:
-            random = Random(f"{seed}/{corridor}/{interval}")
-            uses = np.array(_draw(network, target, blocks.tolist(), total, rules, random))
-            kept = np.flatnonzero((blocks == 0) | (uses > 0))
-            parts.append((np.full(len(kept), seed), np.full(len(kept), interval), kept, n_locations[kept], uses[kept]))
-    seed, interval, route, n_locations, uses = map(np.concatenate, zip(*parts))
-    columns = [seed, interval, network.routes.take(route), network.weights[route], n_locations, uses]
-    return pa.table([*constants(limits, ["corridor_id"], len(route)).values(), *columns], schema=SAMPLE_SCHEMA)
+    network, corridor = _Network(passes), limits["corridor_id"][0].as_py()
+    intervals, row = np.unique(limits["interval_idx"].to_numpy(), return_inverse=True)
+    # After the locations comes the total, and last a column that takes the locations without routes.
+    column = lookup(limits["location"], pa.concat_arrays([network.locations, pa.array([TOTAL])]))
+    amounts = np.full((len(intervals), len(network.locations) + 2), nan)
+    amounts[:, -2] = inf
+    amounts[row, column] = limits["target"].to_numpy()
+    targets, totals = amounts[:, :-2], amounts[:, -2].tolist()
+
+    n_locations = network.per_route(~np.isnan(targets))
+    blocks = network.per_route(targets <= 0) + (n_locations < rules.min_locations)
+    if network.needs_od:
+        blocks += network.per_route(network.is_od & ~np.isnan(targets)) == 0
+    uses = np.zeros((len(seeds), *blocks.shape), np.int64)
+    for run, at in np.ndindex(len(seeds), len(intervals)):
+        random = Random(f"{seeds[run]}/{corridor}/{intervals[at]}")
+        uses[run, at] = _draw(network, targets[at].tolist(), blocks[at].tolist(), totals[at], rules, random)
+
+    run, at, route = np.nonzero((blocks == 0) | (uses > 0))
+    keys = [np.full(len(route), corridor), np.take(seeds, run), intervals[at], network.routes.take(route)]
+    return pa.table([*keys, network.weights[route], n_locations[at, route], uses[run, at, route]], schema=SAMPLE_SCHEMA)

@@ -17,6 +17,10 @@ from pyspark import TaskContext
 PIECE_SCHEMA = "document string, part int, piece string"
 _COPY_BYTES = 8 << 20
 
+# Characters that XML cannot carry in any spelling. They are written as question marks.
+_CONTROL_CHARACTERS = bytes(code for code in range(32) if code not in b"\t\n\r")
+_NONCHARACTERS = ("\ufffe".encode(), "\uffff".encode())
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a fully qualified Hadoop URI."""
@@ -25,15 +29,21 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The bytes of each run of lines with the same document, sliced out of Arrow's buffer without a copy."""
+def _well_formed(content: bytes) -> bytes:
+    for character in _NONCHARACTERS:
+        content = content.replace(character, b"?")
+    return content.translate(bytes.maketrans(_CONTROL_CHARACTERS, b"?" * len(_CONTROL_CHARACTERS)))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The bytes of each run of lines with the same document, sliced straight out of Arrow's buffer."""
     for batch in batches:
         documents = pc.run_end_encode(batch["document"])
         lines = batch["text"].cast(pa.large_binary())
         _, offsets, content = lines.buffers()
         cuts = np.frombuffer(offsets, np.int64)[lines.offset + np.append(0, documents.run_ends)]
         for document, begin, end in zip(documents.values.to_pylist(), cuts, cuts[1:]):
-            yield document, content.slice(begin, end - begin)
+            yield document, _well_formed(content.slice(begin, end - begin).to_pybytes())
 
 
 def write_pieces(
@@ -55,8 +65,9 @@ def write_pieces(
         yield pa.record_batch({"document": documents, "part": parts, "piece": pieces})
 
 
-def _splice(system: fs.FileSystem, pieces: list[str], header: bytes, footer: bytes) -> str:
-    whole = f"{posixpath.dirname(pieces[0])}/{uuid.uuid4().hex}"
+def _splice(staging: str, pieces: list[str], header: bytes, footer: bytes) -> str:
+    system, folder = locate(staging)
+    whole = f"{folder}/{uuid.uuid4().hex}"
     with system.open_output_stream(whole) as stream:
         stream.write(header)
         for piece in pieces:
@@ -69,7 +80,7 @@ def _splice(system: fs.FileSystem, pieces: list[str], header: bytes, footer: byt
 
 
 def publish_documents(
-    target: str, header: bytes, footer: bytes, batches: Iterable[pa.RecordBatch]
+    staging: str, target: str, header: bytes, footer: bytes, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Give each document its final name, so that it appears whole or not at all. Safe to repeat."""
     system, folder = locate(target)
@@ -77,7 +88,7 @@ def publish_documents(
         for document, pieces in zip(batch["document"].to_pylist(), batch["pieces"].to_pylist()):
             path = f"{folder}/{document}"
             system.create_dir(posixpath.dirname(path))
-            whole = pieces[0] if len(pieces) == 1 else _splice(system, pieces, header, footer)
+            whole = pieces[0] if len(pieces) == 1 else _splice(staging, pieces, header, footer)
             try:
                 system.move(whole, path)
             except OSError:

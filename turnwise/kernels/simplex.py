@@ -27,7 +27,7 @@ PACKING_SCHEMA = pa.schema(
     }
 )
 
-_REFRESH_STEPS = 500
+_DRIFT_CHECK_STEPS = 100
 _PATIENCE = 50
 
 
@@ -46,6 +46,17 @@ def maximize(
     freedom = (span > 0).astype(float)
     inverse, level, price = np.eye(n_locations), room.astype(float), np.zeros(n_locations)
     stalled = 0
+
+    def volumes() -> np.ndarray:
+        values = np.where(freedom < 0, span, 0)
+        values[basis] = level
+        return values
+
+    def drift() -> float:
+        """How far rounding errors have carried the volumes and the prices from the equations that they solve."""
+        unbalanced = np.abs(np.bincount(rows, volumes()[columns]) - room) / np.maximum(room, 1)
+        return max(unbalanced.max(), np.abs((gain - np.bincount(columns, price[rows]))[basis]).max())
+
     for step in count(1):
         margin = gain - np.bincount(columns, price[rows])
         appeal = margin * freedom
@@ -73,16 +84,14 @@ def maximize(
         inverse[moved] -= np.outer(column[moved], pivot)
         inverse[row] = pivot
         price += margin[entering] * pivot
-        if step % _REFRESH_STEPS == 0:
+        if step % _DRIFT_CHECK_STEPS == 0 and drift() > TOLERANCE / 10:
             matrix = np.zeros_like(inverse)
             for place, variable in enumerate(basis):
                 matrix[rows[starts[variable] : starts[variable + 1]], place] = 1
             inverse = np.linalg.inv(matrix)
             level = inverse @ (room - np.bincount(rows, np.where(freedom < 0, span, 0)[columns]))
             price = gain[basis] @ inverse
-    volume = np.where(freedom < 0, span, 0)
-    volume[basis] = level
-    volume = np.clip(volume, 0, span)[:n_routes]
+    volume = np.clip(volumes(), 0, span)[:n_routes]
     return np.where(np.abs(volume - volume.round()) < 1e-8, volume.round(), volume), price
 
 

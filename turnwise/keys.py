@@ -12,3 +12,6 @@ ENDPOINT_KINDS = ("depart", "arrival", "od")
 OD_KINDS = ("od", "zone_od")
 COUNT_KINDS = ("turn", "edge", "depart", "arrival", "od", "zone_od")
 ALL_KINDS = (*COUNT_KINDS, "ratio")
+
+# The name under which an interval's total stands among its locations, as one that every route passes.
+TOTAL = "total"

@@ -12,7 +12,7 @@ from turnwise.kernels.networks import label_components
 from turnwise.keys import ROUTE
 from turnwise.operators.limits import LOCATION_NAME
 from turnwise.operators.sizing import by_size, oversized_groups
-from turnwise.session import materialize, snapshot, task_count
+from turnwise.session import materialize, task_count
 
 
 def _label_in_task(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,14 +26,14 @@ def _label_by_stars(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
     node = [*keys, "node"]
     hubs = ties.groupBy(*keys, "tie").agg(F.expr("min(member) AS peer"))
     links = ties.join(hubs, [*keys, "tie"]).selectExpr(*keys, "member AS node", "peer")
-    links = snapshot(links.where("node > peer").distinct())
+    links = materialize(links.where("node > peer").distinct())
     while True:
         both = links.union(links.select(*keys, "peer", "node"))
         least = both.groupBy(*node).agg(F.expr("least(node, min(peer)) AS least"))
         large = both.where("peer > node").join(least, node).selectExpr(*keys, "peer AS node", "least AS peer")
         least = large.groupBy(*node).agg(F.expr("min(peer) AS least"))
         small = large.join(least, node).selectExpr(*keys, "peer AS node", "least AS peer").union(least)
-        stars = snapshot(small.where("node > peer").distinct())
+        stars = materialize(small.where("node > peer").distinct())
         if stars.union(links).groupBy(*stars.columns).count().where("count = 1").isEmpty():
             break
         links = stars

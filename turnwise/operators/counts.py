@@ -20,6 +20,7 @@ from turnwise.operators.ordering import explode_range
 
 IS_IDENTIFIED = "intersection_id IS NOT NULL AND data_update_time IS NOT NULL"
 IS_COMPLETE = f"{IS_IDENTIFIED} AND entrance_direction IS NOT NULL AND exit_direction IS NOT NULL"
+BIN_NUMBER = f"unix_seconds(bin_start) div {BIN_S}"
 
 
 def total_vehicles() -> Column:
@@ -52,15 +53,22 @@ def unusable_counts(counts: DataFrame, intersections: DataFrame) -> DataFrame:
     )
 
 
-def movement_bins(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """`vehicles` and `n_rows` per movement and quarter hour, over complete rows."""
-    return (
-        counts.where(IS_COMPLETE)
-        .groupBy(*also_by, *MOVEMENT, calendar.bin_start("data_update_time").alias("bin_start"))
-        .agg(total_vehicles(), F.expr("count(*) AS n_rows"))
+def binned_rows(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """What each complete row adds to its `movement_bins`, for a caller that sums it together with stored bins."""
+    return counts.where(IS_COMPLETE).select(
+        *also_by,
+        *MOVEMENT,
+        calendar.bin_start("data_update_time").alias("bin_start"),
+        F.expr("coalesce(vehicle_count, 0) AS vehicles"),
+        F.expr("1L AS n_rows"),
     )
 
 
+def movement_bins(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """`vehicles` per movement and quarter hour, over complete rows."""
+    return binned_rows(counts, also_by).groupBy(*also_by, *MOVEMENT, "bin_start").agg(F.expr("sum(vehicles) AS vehicles"))
+
+
 def bin_volumes(counts: DataFrame, width_s: int = BIN_S) -> DataFrame:
     """`vehicles` and `n_rows` per intersection and bin, whatever the directions."""
     return (
@@ -74,15 +82,19 @@ def fill_empty_bins(bins: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add a 0 for every empty bin between a movement's own first and last, separately per `within`.
 
     Detectors leave out zeros, and the difference matters: a zero blocks every route through the
-    movement, while a missing count restricts nothing.
+    movement, while a missing count restricts nothing. Other columns are null in the added rows.
     """
     series = [*MOVEMENT, *within]
+    others = [column for column in bins.columns if column not in (*series, "bin_start", "vehicles")]
     following = f"lead(own) OVER (PARTITION BY {', '.join(series)} ORDER BY own)"
-    runs = bins.withColumn("own", F.expr(f"unix_seconds(bin_start) div {BIN_S}")).selectExpr(
-        *series, "vehicles", "own", f"coalesce({following} - 1, own) AS last_empty"
+    runs = bins.selectExpr("* EXCEPT (bin_start)", f"{BIN_NUMBER} AS own").selectExpr(
+        "*", f"coalesce({following} - 1, own) AS last_empty"
     )
     return explode_range(runs, "own", "last_empty", "number").selectExpr(
-        *series, f"timestamp_seconds(number * {BIN_S}) AS bin_start", "if(number = own, vehicles, 0) AS vehicles"
+        *series,
+        f"timestamp_seconds(number * {BIN_S}) AS bin_start",
+        "if(number = own, vehicles, 0) AS vehicles",
+        *(f"if(number = own, {column}, NULL) AS {column}" for column in others),
     )
 
 
@@ -97,7 +109,7 @@ def turn_targets(turn_bins: DataFrame) -> DataFrame:
     """Binned turns as targets for the sampler; `interval_idx` counts bins from the epoch."""
     return turn_bins.selectExpr(
         "corridor_id",
-        f"unix_seconds(bin_start) div {BIN_S} AS interval_idx",
+        f"{BIN_NUMBER} AS interval_idx",
         "'turn' AS kind",
         "concat(from_edge, ' ', to_edge) AS loc",
         "vehicles AS target",

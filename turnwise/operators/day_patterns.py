@@ -13,7 +13,7 @@ from turnwise.functions.calendar import LOCAL_ZONE
 from turnwise.functions.sums import exact_sum
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.volumes import hourly_cells
-from turnwise.session import concurrently, materialize, snapshot, task_count
+from turnwise.session import concurrently, materialize, task_count
 
 _DAY = ["intersection_id", "local_date"]
 
@@ -48,7 +48,7 @@ def cluster_days(
         models = concurrently(days.sparkSession, *(partial(learner.fit, days) for learner in learners))
         best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
         assigned = best.setPredictionCol("cluster_id").transform(days)
-    means = snapshot(
+    means = materialize(
         assigned.selectExpr("cluster_id", "posexplode(shape) AS (hour, share)")
         .groupBy("cluster_id", "hour")
         .agg(F.expr("count(*) AS n_days"), F.expr(f"{exact_sum('share')} / count(*) AS share"))
@@ -77,7 +77,7 @@ def classify_days(labelled: DataFrame, days: DataFrame) -> DataFrame:
     typical = _levels(labelled, "day_type").groupBy("day_type", "hour").agg(F.expr("median(level) AS typical"))
     return (
         _levels(days, *_DAY)
-        .join(snapshot(typical), "hour")
+        .join(materialize(typical), "hour")
         .groupBy(*_DAY, "day_type")
         .agg(F.expr("sum(abs(level - typical)) AS distance"))
         .groupBy(*_DAY)

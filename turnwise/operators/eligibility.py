@@ -5,21 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.functions.text import one_of
 from turnwise.keys import INTERVAL, LOCATION, OD_KINDS, ROUTE, TARGET, VOLUME
-from turnwise.operators.grids import in_every_interval
+from turnwise.operators.grids import in_every_interval, with_block
+from turnwise.session import task_count
 
 
 def route_standing(targets: DataFrame, passes: DataFrame, *more: Column) -> DataFrame:
-    """Per interval and route that passes a target: `n_locations`, the least of them as `capacity`, and `passes_od`."""
+    """Per interval and route that passes a target: `n_locations`, the least of them as `capacity`, and `passes_od`.
+
+    A location's targets travel to its routes as one short series per block of intervals. They are
+    unpacked only where they are summed, so the product of intervals and passes is never shuffled.
+    """
+    series = F.expr("collect_list(struct(interval_idx, target)) AS series")
     return (
-        targets.join(passes, LOCATION)
-        .groupBy(*VOLUME)
+        with_block(targets)
+        .groupBy(*LOCATION, "block")
+        .agg(series)
+        .join(passes, LOCATION)
+        .repartition(task_count(passes), *ROUTE, "block")
+        .selectExpr("* EXCEPT (series)", "inline(series)")
+        .groupBy(*VOLUME, "block")
         .agg(
             F.expr("count(*) AS n_locations"),
             F.expr("min(target) AS capacity"),
-            F.expr(f"bool_or(kind IN {OD_KINDS}) AS passes_od"),
+            F.expr(f"bool_or({one_of('kind', OD_KINDS)}) AS passes_od"),
             *more,
         )
+        .drop("block")
     )
 
 
@@ -51,16 +64,15 @@ def route_status(
 
 
 def location_status(targets: DataFrame, passes: DataFrame) -> DataFrame:
-    """Per target, the routes that pass it and how many of them no zero count blocks."""
-    routes = (
-        targets.join(passes, LOCATION)
-        .withColumn("open", F.expr(f"min(target) OVER (PARTITION BY {', '.join(VOLUME)}) > 0"))
-        .groupBy(*TARGET)
-        .agg(F.expr("count(*) AS n_routes"), F.expr("count_if(open) AS n_open"))
-    )
+    """Per target, the routes that pass it and how many of them no zero count blocks.
+
+    The number of routes is the same in every interval, so only the blocked ones are followed in time.
+    """
+    routes = passes.groupBy(*LOCATION).agg(F.expr("count(*) AS n_routes"))
+    blocked = targets.where("target <= 0").join(passes, LOCATION).select(*VOLUME).distinct()
     return (
-        targets.select(*TARGET, "target")
-        .join(routes, TARGET, "left")
-        .fillna({"n_routes": 0, "n_open": 0})
-        .withColumn("is_open", F.expr("n_open > 0"))
+        targets.join(routes, LOCATION, "left")
+        .join(blocked.join(passes, ROUTE).groupBy(*TARGET).agg(F.expr("count(*) AS n_blocked")), TARGET, "left")
+        .fillna({"n_routes": 0, "n_blocked": 0})
+        .selectExpr(*TARGET, "target", "n_routes", "n_routes - n_blocked AS n_open", "n_routes > n_blocked AS is_open")
     )

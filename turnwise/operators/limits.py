@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnwise.kernels.drawing import TOTAL
-from turnwise.keys import INTERVAL
+from turnwise.keys import INTERVAL, TOTAL
 from turnwise.session import task_count
 
+LIMIT = [*INTERVAL, "location"]
 LOCATION_NAME = "concat(kind, ' ', loc)"
 
 

@@ -1,82 +1,82 @@
 """Which route passes which counting location.
 
-Distinct routes are matched to distinct locations once, whatever the number of intervals. Each kind
-of location is found by an equi-join on an edge or zone, never by testing all routes of a corridor.
+Distinct routes are matched to distinct locations once, whatever the number of intervals. A route
+offers a few pairs of ids, such as the turns it takes and its two ends, and a location asks for one
+such pair. So all kinds of location are found by one equi-join, which yields hardly a pair that
+is not a match, even on an edge that most routes share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.functions.text import first_id, last_id
+from turnwise.functions.text import one_of
 from turnwise.keys import ALL_KINDS, ENDPOINT_KINDS, LOCATION, PATH_KINDS, ROUTE
 from turnwise.operators.zones import with_endpoints, with_zones
 
+_PAIR = ["corridor_id", "family", "from_id", "to_id"]
 
-def _sharing_first_edge(routes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Pairs of a path location and a route that visits its first `edge`."""
-    visits = routes.selectExpr(*ROUTE, "explode(array_distinct(split(edges, ' '))) AS edge")
-    starts = locations.where(f"kind IN {PATH_KINDS}").withColumn("edge", first_id("loc"))
-    return visits.join(starts, ["corridor_id", "edge"])
 
+def _path_offers(routes: DataFrame, max_gap: int) -> DataFrame:
+    """Each edge, at the `position` of its first visit, paired with itself and with the edges within reach."""
+    return (
+        routes.selectExpr(*ROUTE, "split(edges, ' ') AS path")
+        .selectExpr("*", "posexplode(path) AS (position, from_id)")
+        .where("array_position(path, from_id) = position + 1")
+        .selectExpr(*ROUTE, "position", "from_id", f"slice(path, position + 1, {max_gap + 2}) AS reach")
+        .selectExpr("*", "posexplode(reach) AS (step, to_id)")
+        .where("array_position(reach, to_id) = step + 1")
+        .selectExpr(*ROUTE, "'path' AS family", "from_id", "to_id", "position", "greatest(step - 1, 0) AS gap")
+    )
 
-def match_paths(routes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Routes that take a location's edges in direct succession, from `position`, their first visit to its first edge.
 
-    Later visits are not tried, and an id repeated at once in a location counts once.
-    """
-    sequences = locations.withColumn(
-        "sequence", F.expr(r"concat(regexp_replace(concat(' ', loc), r'( \S++)(?:\1(?!\S))++', '$1'), ' ')")
-    )
-    return (
-        _sharing_first_edge(routes, sequences)
-        .withColumn("path", F.expr("concat(' ', edges, ' ')"))
-        .withColumn("visit", F.expr("instr(path, concat(' ', edge, ' '))"))
-        .where("instr(path, sequence) = visit")
-        .selectExpr(*LOCATION, "edges", "size(split(left(path, visit), ' ')) - 2 AS position")
+def _endpoint_offers(routes: DataFrame) -> DataFrame:
+    pairs = "stack(3, 'depart', origin, '', 'arrival', '', destination, 'od', origin, destination)"
+    return with_endpoints(routes).selectExpr(*ROUTE, f"{pairs} AS (family, from_id, to_id)")
+
+
+def _zone_offers(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    zoned = with_zones(with_endpoints(routes), zones)
+    return zoned.selectExpr(*ROUTE, "'zone_od' AS family", "from_zone AS from_id", "to_zone AS to_id")
+
+
+def _requests(locations: DataFrame) -> DataFrame:
+    """The pair that each location asks for: the first two ids of a path, or else its ends."""
+    family = f"if({one_of('kind', PATH_KINDS)}, 'path', kind) AS family"
+    return locations.selectExpr(*LOCATION, family, "split(loc, ' ') AS ids").selectExpr(
+        *LOCATION,
+        "family",
+        "if(family = 'arrival', '', ids[0]) AS from_id",
+        """CASE family WHEN 'depart' THEN '' WHEN 'path' THEN coalesce(get(ids, 1), ids[0])
+                       ELSE element_at(ids, -1) END AS to_id""",
+        "family = 'path' AND size(ids) > 2 AS goes_on",
     )
 
 
-def match_paths_with_gaps(routes: DataFrame, locations: DataFrame, max_gap: int) -> DataFrame:
-    """As `match_paths`, with up to `max_gap` other edges between two ids; `gap` is the most that occur."""
-    walk = """aggregate(
+def _follow_long_paths(pairs: DataFrame, max_gap: int) -> DataFrame:
+    """Keep the pairs whose route also reaches the third and later ids of the location."""
+    walk = f"""aggregate(
         split(loc, ' '),
-        named_struct('place', int(array_position(path, edge)), 'gap', 0),
+        named_struct('place', position + 1, 'gap', 0),
         (at, id) -> transform(
-            array(nullif(int(array_position(slice(path, at.place, {reach}), id)), 0)),
-            found -> named_struct('place', at.place + found - 1, 'gap', greatest(at.gap, found - 2)))[0])"""
-    return (
-        _sharing_first_edge(routes, locations)
-        .withColumn("path", F.split("edges", " "))
-        .withColumn("walk", F.expr(walk.format(reach=max_gap + 2)))
-        .where("walk.place IS NOT NULL")
-        .select(*LOCATION, "edges", "walk.gap")
-    )
+            array(nullif(int(array_position(slice(split(edges, ' '), at.place, {max_gap + 2}), id)), 0)),
+            found -> named_struct('place', at.place + found - 1, 'gap', greatest(at.gap, found - 2)))[0],
+        at -> if(at.place IS NULL, NULL, at.gap))"""
+    return pairs.withColumn("gap", F.expr(f"if(goes_on, {walk}, gap)")).where("NOT goes_on OR gap IS NOT NULL")
 
 
-def match_endpoints(routes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Routes that start on a 'depart' location, end on an 'arrival' one, or do both for an 'od' one."""
-    offered = with_endpoints(routes).selectExpr(
-        *ROUTE, "stack(3, 'depart', origin, 'arrival', destination, 'od', concat(origin, ' ', destination)) AS (kind, ends)"
-    )
-    ends = "CASE kind WHEN 'depart' THEN origin WHEN 'arrival' THEN destination ELSE concat(origin, ' ', destination) END"
-    wanted = (
-        locations.where(f"kind IN {ENDPOINT_KINDS}")
-        .withColumns({"origin": first_id("loc"), "destination": last_id("loc")})
-        .withColumn("ends", F.expr(ends))
-    )
-    return offered.join(wanted, ["corridor_id", "kind", "ends"]).select(*LOCATION, "edges")
-
+def match_paths(routes: DataFrame, locations: DataFrame, max_gap: int = 0) -> DataFrame:
+    """Routes that take a turn's or an edge's ids in order, with at most `max_gap` other edges between two.
 
-def match_zones(routes: DataFrame, locations: DataFrame, zones: DataFrame) -> DataFrame:
-    """Routes from a source of a 'zone_od' location's first zone to a sink of its last."""
-    pairs = locations.where("kind = 'zone_od'").withColumns({"from_zone": first_id("loc"), "to_zone": last_id("loc")})
-    zoned = with_zones(with_endpoints(routes.select(*ROUTE)), zones)
-    return zoned.join(pairs, ["corridor_id", "from_zone", "to_zone"]).select(*LOCATION, "edges")
+    `position` is the route's first visit to the first id, and later visits are not tried. `gap` is
+    the most edges skipped at once. An id repeated at once in a location counts once.
+    """
+    pairs = _path_offers(routes, max_gap).join(_requests(locations), _PAIR)
+    return _follow_long_paths(pairs, max_gap).select(*LOCATION, "edges", "position", "gap")
 
 
 def match_routes(
@@ -86,17 +86,23 @@ def match_routes(
     zones: DataFrame | None = None,
     max_gap: int = 0,
 ) -> DataFrame:
-    """The passes: one row per location and route through it. `kinds` names the kinds that can occur."""
-    matches = []
-    if set(kinds) & set(PATH_KINDS):
-        matches.append(match_paths_with_gaps(routes, locations, max_gap) if max_gap else match_paths(routes, locations))
+    """The passes: one row per location and route through it. `kinds` names the kinds that can occur.
+
+    Turns, ratios and edges match as in `match_paths`. A route passes a 'depart' location by starting
+    on it, an 'arrival' by ending on it and an 'od' by doing both. It passes a 'zone_od' by going
+    from a source of the first zone to a sink of the last.
+    """
+    offers = []
+    if on_paths := set(kinds) & set(PATH_KINDS):
+        offers.append(_path_offers(routes, max_gap))
     if set(kinds) & set(ENDPOINT_KINDS):
-        matches.append(match_endpoints(routes, locations))
+        offers.append(_endpoint_offers(routes))
     if "zone_od" in kinds and zones is not None:
-        matches.append(match_zones(routes, locations, zones))
-    if not matches:
+        offers.append(_zone_offers(routes, zones))
+    if not offers:
         raise ValueError(f"no route can be matched to {tuple(kinds)}; zone counts need zones")
-    return reduce(DataFrame.union, (match.select(*LOCATION, "edges") for match in matches))
+    pairs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers).join(_requests(locations), _PAIR)
+    return (_follow_long_paths(pairs, max_gap) if on_paths else pairs).select(*LOCATION, "edges")
 
 
 def uncovered(totals: DataFrame, passes: DataFrame) -> DataFrame:

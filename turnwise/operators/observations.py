@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.functions.text import finite, has_ids, single_spaced
+from turnwise.functions.text import finite, has_ids, one_of, single_spaced
 from turnwise.keys import ALL_KINDS, LOCATION, OD_KINDS
 
 
 def usable_observations(observations: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     """Rows of the given kinds that have a location, a value and a span, with `loc` in canonical form."""
-    return observations.where(
-        F.col("kind").isin(*kinds) & has_ids("loc") & finite("measured").isNotNull() & (finite("end_s") > finite("begin_s"))
-    ).withColumn("loc", single_spaced("loc"))
+    complete = has_ids("loc") & finite("measured").isNotNull() & (finite("end_s") > finite("begin_s"))
+    return observations.where(one_of("kind", kinds)).where(complete).withColumn("loc", single_spaced("loc"))
 
 
 def unusable_observations(observations: DataFrame) -> DataFrame:
@@ -42,4 +41,4 @@ def location_totals(observations: DataFrame) -> DataFrame:
 
 def corridors_with_od(observations: DataFrame) -> DataFrame:
     """Corridors where origins and destinations were counted together, at any time."""
-    return observations.where(f"kind IN {OD_KINDS}").select("corridor_id").distinct()
+    return observations.where(F.col("kind").isin(*OD_KINDS)).select("corridor_id").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnwise.operators.sizing import oversized_groups
 from turnwise.session import materialize, task_count
 
-_RANGE_CHUNK = 10_000
+_RUN_LENGTH = 10_000
 
 
 def _sum_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -38,27 +38,46 @@ def sum_before_in_slices(
     )
 
 
-def sum_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over the group's earlier rows. `order` must be total and keys not null."""
-    if oversized_groups(frame, keys) is None:
-        return frame.withColumn(name, _sum_before(value, keys, order))
-    return sum_before_in_slices(frame, keys, order, value, name)
+def sum_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, in_key_order: bool = False
+) -> DataFrame:
+    """Add the sum of `value` over the group's earlier rows. `order` must be total and keys not null.
+
+    With `in_key_order` the groups are spread by range instead of by hash, which saves a later sort
+    by the same keys its shuffle.
+    """
+    if oversized_groups(frame, keys) is not None:
+        return sum_before_in_slices(frame, keys, order, value, name)
+    if in_key_order:
+        frame = frame.repartitionByRange(task_count(frame), *keys)
+    return frame.withColumn(name, _sum_before(value, keys, order))
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, in_key_order: bool = False
+) -> DataFrame:
     """Add each row's 0-based position in its group."""
-    return sum_before(frame, keys, order, "1", name)
+    return sum_before(frame, keys, order, "1", name, in_key_order)
+
+
+def cut_range(frame: DataFrame, first: str, last: str, length: int) -> DataFrame:
+    """Cut the whole numbers from `first` to `last` into runs of at most `length`, from `run_first` to `run_last`."""
+    return (
+        frame.where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence(bigint({first}), bigint({last}), {length})) AS run_first")
+        .selectExpr("*", f"least(run_first + {length - 1}, bigint({last})) AS run_last")
+    )
+
+
+def explode_runs(runs: DataFrame, name: str) -> DataFrame:
+    """One row per number of each run from `cut_range`."""
+    return runs.selectExpr("* EXCEPT (run_first, run_last)", f"explode(sequence(run_first, run_last)) AS {name}")
 
 
 def explode_range(frame: DataFrame, first: str, last: str, name: str, spread: bool = False) -> DataFrame:
     """One row per whole number from `first` to `last`, without building an array as long as the range.
 
-    With `spread`, the chunks of a long range are shuffled so that many tasks expand them.
+    With `spread`, the runs of a long range are shuffled so that many tasks expand them.
     """
-    chunks = frame.where(f"{first} <= {last}").withColumn(
-        "_chunk", F.expr(f"explode(sequence(bigint({first}), bigint({last}), {_RANGE_CHUNK}))")
-    )
-    if spread:
-        chunks = chunks.repartition(task_count(frame))
-    numbers = f"explode(sequence(_chunk, least(_chunk + {_RANGE_CHUNK - 1}, bigint({last}))))"
-    return chunks.withColumn(name, F.expr(numbers)).drop("_chunk")
+    runs = cut_range(frame, first, last, _RUN_LENGTH)
+    return explode_runs(runs.repartition(task_count(frame)) if spread else runs, name)

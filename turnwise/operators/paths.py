@@ -9,7 +9,7 @@ from turnwise.kernels.networks import PATH_SCHEMA, search_paths
 from turnwise.operators.limits import cogroup_in_tasks
 from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.operators.zones import with_endpoints
-from turnwise.session import materialize_all, snapshot
+from turnwise.session import materialize, materialize_all
 
 _PAIR = ["corridor_id", "origin", "destination"]
 _ORIGINS_PER_TASK = 32
@@ -26,10 +26,10 @@ def _search_in_tasks(origins: DataFrame, links: DataFrame) -> DataFrame:
 def _search_by_joins(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Advance the frontiers of all origins by one edge per join."""
     visit = ["corridor_id", "origin", "edge"]
-    frontier = snapshot(origins.selectExpr(*visit[:2], "origin AS edge", "origin AS edges", "false AS is_destination"))
+    frontier = materialize(origins.selectExpr(*visit[:2], "origin AS edge", "origin AS edges", "false AS is_destination"))
     reached = frontier
     while not frontier.isEmpty():
-        frontier = snapshot(
+        frontier = materialize(
             frontier.drop("is_destination")
             .join(links, ["corridor_id", "edge"])
             .groupBy(*visit[:2], F.col("next_edge").alias("edge"))

@@ -12,17 +12,17 @@ from turnwise.functions.draws import uniform
 from turnwise.kernels.drawing import SAMPLE_SCHEMA, SamplingRules, sample_block
 from turnwise.keys import INTERVAL, LOCATION, ROUTE, VOLUME
 from turnwise.operators.eligibility import with_od_rule
-from turnwise.operators.grids import BLOCK, in_every_interval, with_block
+from turnwise.operators.grids import BLOCK, BLOCK_INTERVALS, in_every_interval, with_block
 from turnwise.operators.limits import LOCATION_NAME, cogroup_in_tasks, interval_limits
 from turnwise.operators.ordering import explode_range, sum_before
 from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.operators.waves import sample_in_waves
-from turnwise.session import materialize, materialize_all
+from turnwise.session import materialize
 
 DEFAULT_SEED = 42
 
-# In judging a block's size, this many counted vehicles weigh as much as one row.
-_VEHICLES_PER_ROW = 50
+# In judging an interval's size, this many counted vehicles weigh as much as one row.
+_VEHICLES_PER_ROW = 10
 _TICKETS_AT_TOP_WEIGHT = 2**30
 
 
@@ -43,22 +43,37 @@ def sample_routes(
 
     Returns `uses` and `n_locations` per seed, interval and route that was open at the start or used.
 
-    A corridor is cut into blocks of intervals, and each block meets one copy of the corridor's
-    passes, so the product of intervals and routes is never shuffled. A block that is too large for
-    one task is sampled by `sample_in_waves` instead.
+    Every interval is measured first, so pass frames that are materialized. Small intervals go to
+    tasks in blocks, each with one copy of the corridor's passes, so that the product of intervals
+    and routes is never shuffled. A large interval is a group of its own, with the same draws. One
+    that is too large for any task is sampled by `sample_in_waves`.
     """
+    limits = interval_limits(targets, totals)
     network = with_od_rule(passes, od_corridors).selectExpr(
         *ROUTE, f"{LOCATION_NAME} AS location", "weight" if rules.weighted else "1D AS weight", "needs_od"
     )
-    limits, network = materialize_all(with_block(interval_limits(targets, totals)), network)
-    blocks = limits.groupBy(*BLOCK).agg(F.expr(f"sum(1 + greatest(target, 0) / {_VEHICLES_PER_ROW}) AS own_rows"))
-    networks = network.groupBy("corridor_id").agg(F.expr("count(*) AS network_rows"))
-    return by_size(
-        oversized_groups(blocks.join(networks, "corridor_id", "left"), BLOCK, "own_rows + coalesce(network_rows, 0)"),
-        [limits, network.join(blocks.select(*BLOCK), "corridor_id")],
-        partial(cogroup_in_tasks, keys=BLOCK, kernel=partial(sample_block, rules, tuple(seeds)), schema=SAMPLE_SCHEMA),
-        partial(sample_in_waves, rules=rules, seeds=seeds),
+    sizes = materialize(
+        limits.groupBy(*INTERVAL)
+        .agg(F.expr(f"sum(1 + greatest(target, 0) / {_VEHICLES_PER_ROW}) AS own_rows"))
+        .join(passes.groupBy("corridor_id").agg(F.expr("count(*) AS network_rows")), "corridor_id", "left")
+        .selectExpr(*INTERVAL, "own_rows + coalesce(network_rows, 0) AS rows")
     )
+    in_tasks = partial(cogroup_in_tasks, kernel=partial(sample_block, rules, tuple(seeds)), schema=SAMPLE_SCHEMA)
+
+    def in_blocks(small: DataFrame, their_limits: DataFrame) -> DataFrame:
+        copies = network.join(with_block(small).select(*BLOCK).distinct(), "corridor_id")
+        return in_tasks(with_block(their_limits), copies, BLOCK)
+
+    def one_by_one(large: DataFrame, their_limits: DataFrame) -> DataFrame:
+        return by_size(
+            oversized_groups(large, INTERVAL, "rows"),
+            [their_limits, in_every_interval(network, large.select(*INTERVAL))],
+            partial(in_tasks, keys=INTERVAL),
+            partial(sample_in_waves, rules=rules, seeds=seeds),
+        )
+
+    too_large_for_a_block = oversized_groups(sizes, INTERVAL, f"rows * {BLOCK_INTERVALS}")
+    return by_size(too_large_for_a_block, [sizes, limits], in_blocks, one_by_one)
 
 
 def routes_by_interval(routes: DataFrame, intervals: DataFrame, targets: DataFrame, passes: DataFrame) -> DataFrame:

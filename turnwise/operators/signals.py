@@ -9,7 +9,7 @@ from turnwise.functions import calendar
 from turnwise.functions.calendar import DAY_S, LOCAL_ZONE
 from turnwise.functions.text import finite_sql, read_number
 from turnwise.operators.counts import IS_IDENTIFIED, total_vehicles
-from turnwise.session import snapshot
+from turnwise.session import materialize
 
 CYCLE_TOLERANCE_S = 0.01
 
@@ -58,7 +58,7 @@ def with_active_program(
                 "clock_s": calendar.second_of_day("data_update_time", zone),
             }
         )
-        .join(snapshot(plans), "intersection_id")
+        .join(materialize(plans), "intersection_id")
         .withColumn("at_s", F.expr("pmod(clock_s - ref_time_s, period_s)"))
         .where("schedule_id IS NULL OR (at_s >= from_s AND at_s < to_s)")
         .select(*counts.columns, "code", "local_date", "program_id")

@@ -32,12 +32,12 @@ def oversized_groups(frame: DataFrame, keys: Sequence[str], rows: str = "1") ->
 def by_size(
     oversized: DataFrame | None,
     frames: Sequence[DataFrame],
-    in_task: Callable[..., DataFrame],
-    across_cluster: Callable[..., DataFrame],
+    if_small: Callable[..., DataFrame],
+    if_large: Callable[..., DataFrame],
 ) -> DataFrame:
-    """Run `across_cluster` on the oversized groups of the frames and `in_task` on all others."""
+    """Run `if_large` on the oversized groups of the frames and `if_small` on all others."""
     if oversized is None:
-        return in_task(*frames)
+        return if_small(*frames)
     small = [frame.join(oversized, oversized.columns, "left_anti") for frame in frames]
     large = [frame.join(oversized, oversized.columns, "left_semi") for frame in frames]
-    return in_task(*small).unionByName(across_cluster(*large))
+    return if_small(*small).unionByName(if_large(*large))

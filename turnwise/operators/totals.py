@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.functions.sums import exact_sum
 from turnwise.functions.text import finite, read_digits
 from turnwise.keys import INTERVAL
 from turnwise.operators.grids import Grid, count_targets, grid_intervals, index_of, start_of, summed_ratios, with_grid
+from turnwise.session import materialize
 
 
 def split_totals(corridors: DataFrame, grids: DataFrame, observations: DataFrame) -> DataFrame:
@@ -22,14 +24,16 @@ def split_totals(corridors: DataFrame, grids: DataFrame, observations: DataFrame
     runs = corridors.select("corridor_id", read_digits("total_count").alias("run_total")).dropna()
     grids = grids.join(runs, "corridor_id", "left_semi")
     counted = count_targets(observations, grids).groupBy(*INTERVAL).agg(F.expr("sum(target) AS counted"))
-    ratios = summed_ratios(observations).groupBy("corridor_id").agg(F.expr("sum(ratio) AS ratios"))
-    share = "try_divide(run_total * count_sum, sum(count_sum) OVER (PARTITION BY corridor_id))"
-    return (
+    ratios = summed_ratios(observations).groupBy("corridor_id").agg(F.expr(f"{exact_sum('ratio')} AS ratios"))
+    sums = materialize(
         grid_intervals(grids)
         .join(counted, INTERVAL, "left")
         .join(runs.join(ratios, "corridor_id", "left"), "corridor_id")
-        .withColumn("count_sum", F.expr("coalesce(counted, 0) + coalesce(ratios, 0)"))
-        .withColumn("share", F.expr(share))
+        .selectExpr(*INTERVAL, "run_total", "coalesce(counted, 0) + coalesce(ratios, 0) AS count_sum")
+    )
+    return (
+        sums.join(sums.groupBy("corridor_id").agg(F.expr(f"{exact_sum('count_sum')} AS run_sum")), "corridor_id")
+        .withColumn("share", F.expr("try_divide(run_total * count_sum, run_sum)"))
         .selectExpr(*INTERVAL, "count_sum", "ceil(if(abs(share - rint(share)) <= 1e-9, rint(share), share)) AS total")
     )
 

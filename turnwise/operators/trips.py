@@ -11,7 +11,7 @@ from turnwise.functions.draws import stochastic_round, uniform
 from turnwise.functions.text import finite, has_ids, single_spaced
 from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.grids import Grid, index_of, with_grid
-from turnwise.operators.ordering import explode_range, number_rows, sum_before_in_slices
+from turnwise.operators.ordering import cut_range, explode_range, explode_runs, number_rows, sum_before_in_slices
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.sizing import oversized_groups
 from turnwise.session import task_count
@@ -21,6 +21,9 @@ FLOW_STYLES = ("number", "probability", "poisson")
 # The greatest rate per second that still shows as a probability of 1.0000.
 _MAX_PROBABILITY = 1.00004
 
+# Range partitions balance rows, so a row that is yet to be expanded stands for at most this many trips.
+_TRIPS_PER_ROW = 32
+
 
 def usable_trips(trips: DataFrame, traveller: str | None = None) -> DataFrame:
     """Trips with a departure and edges, the latter in canonical form."""
@@ -51,7 +54,7 @@ def route_volumes(trips: DataFrame, grid: Grid) -> DataFrame:
 
 def number_trips(trips: DataFrame) -> DataFrame:
     """Add each trip's `position` in its interval, by departure and then `trip_id`."""
-    return number_rows(trips, INTERVAL, ["depart_s", "trip_id"], "position")
+    return number_rows(trips, INTERVAL, ["depart_s", "trip_id"], "position", in_key_order=True)
 
 
 def scale_volumes(volumes: DataFrame, factor: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -65,24 +68,25 @@ def scale_volumes(volumes: DataFrame, factor: float, seed: int = DEFAULT_SEED) -
 def expand_trips(volumes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per use, with a uniform `depart_s` from `begin_s` up to `end_s` and its `position` by departure.
 
-    As long as every interval fits a task, the volumes are shuffled and the far larger trips are not.
+    As long as every interval fits a task, the volumes are shuffled, into ranges of intervals, and the
+    far larger trips are not: neither here nor on their way into sorted files. The volumes are read
+    more than once, so pass a frame that is materialized.
     """
     volumes = volumes.where("uses > 0").withColumn("_route", F.xxhash64(*VOLUME))
-    crowded = oversized_groups(volumes, INTERVAL, "uses") is not None
-    if not crowded:
-        volumes = volumes.repartition(task_count(volumes), *INTERVAL)
-    trips = (
-        explode_range(volumes, "1", "uses", "_use", spread=crowded)
-        .withColumn("_draw", uniform(seed, "departure", ["_route", "_use"]))
-        .withColumn("depart_s", F.expr("begin_s + _draw * (end_s - begin_s)"))
-        .withColumn("depart_s", F.expr("if(depart_s < end_s, depart_s, begin_s)"))
-    )
     order = ["depart_s", "_route", "_use"]
-    if crowded:
-        trips = sum_before_in_slices(trips, INTERVAL, order, "1", "position")
-    else:
+
+    def departing(uses: DataFrame) -> DataFrame:
+        drawn = uses.withColumn("_draw", uniform(seed, "departure", ["_route", "_use"]))
+        moment = "begin_s + _draw * (end_s - begin_s)"
+        return drawn.selectExpr("*", f"if({moment} < end_s, {moment}, begin_s) AS depart_s")
+
+    if oversized_groups(volumes, INTERVAL, "uses") is None:
+        runs = cut_range(volumes, "1", "uses", _TRIPS_PER_ROW).repartitionByRange(task_count(volumes), *INTERVAL)
         window = f"PARTITION BY {', '.join(INTERVAL)} ORDER BY {', '.join(order)}"
-        trips = trips.withColumn("position", F.expr(f"row_number() OVER ({window}) - 1L"))
+        trips = departing(explode_runs(runs, "_use")).selectExpr("*", f"row_number() OVER ({window}) - 1L AS position")
+    else:
+        trips = departing(explode_range(volumes, "1", "uses", "_use", spread=True))
+        trips = sum_before_in_slices(trips, INTERVAL, order, "1", "position")
     return trips.drop("uses", "_route", "_use", "_draw")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions import calendar
 from turnwise.functions.calendar import BIN_S, HOUR_S, LOCAL_ZONE, UTC
-from turnwise.functions.traffic import COMPASS, quarter_turns
+from turnwise.functions.traffic import ON_COMPASS, quarter_turns
 from turnwise.operators.counts import IS_IDENTIFIED, bin_volumes, on_dates, total_vehicles, with_register
 from turnwise.session import materialize
 
@@ -139,7 +139,7 @@ def weekly_turn_rollup(counts: DataFrame, intersections: DataFrame, zone: str =
     turns = list(_TURN_COLUMNS.values())
     by_turn = [f"coalesce(sum(if(steps = {n}, vehicle_count, 0)), 0) AS {name}" for n, name in _TURN_COLUMNS.items()]
     approaches = (
-        counts.where(f"{IS_IDENTIFIED} AND entrance_direction IN {COMPASS} AND exit_direction IN {COMPASS}")
+        counts.where(f"{IS_IDENTIFIED} AND {ON_COMPASS}")
         .withColumns({"local_date": calendar.calendar_date("data_update_time", zone), "steps": quarter_turns()})
         .groupBy(calendar.week_start("local_date").alias("week_start"), "intersection_id", "entrance_direction")
         .agg(*map(F.expr, by_turn))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.draws import stochastic_round, uniform
 from turnwise.functions.sums import exact_sum
-from turnwise.kernels.drawing import TOTAL, SamplingRules
-from turnwise.keys import INTERVAL, OD_KINDS, VOLUME
-from turnwise.operators.grids import BLOCK
+from turnwise.functions.text import one_of
+from turnwise.kernels.drawing import SamplingRules
+from turnwise.keys import INTERVAL, OD_KINDS, TOTAL, VOLUME
 from turnwise.operators.ordering import sum_before
-from turnwise.session import snapshot
+from turnwise.session import materialize
 
 _PROBLEM = ["seed", *INTERVAL]
 _ROUTE = [*_PROBLEM, "edges"]
@@ -36,14 +36,14 @@ def _eligible_routes(limits: DataFrame, network: DataFrame, rules: SamplingRules
     """One row per interval and route, with the `locations` that limit it."""
     capped = limits.where(f"kind = '{TOTAL}'").selectExpr(*INTERVAL, "true AS capped")
     return (
-        limits.join(network, [*BLOCK, "location"])
+        limits.join(network, [*INTERVAL, "location"])
         .groupBy(*VOLUME, "weight")
         .agg(
             F.expr("collect_list(location) AS locations"),
             F.expr("count(*) AS n_locations"),
             F.expr("min(target) > 0 AS starts_open"),
             F.expr("bool_or(kind <> 'ratio') AS counted"),
-            F.expr(f"bool_or(kind IN {OD_KINDS} OR NOT needs_od) AS allowed"),
+            F.expr(f"bool_or({one_of('kind', OD_KINDS)} OR NOT needs_od) AS allowed"),
         )
         .where(f"allowed AND n_locations >= {rules.min_locations}")
         .join(capped, INTERVAL, "left")
@@ -115,18 +115,18 @@ def _requests(passes: DataFrame, weighted: bool, wave: int) -> DataFrame:
 
 def sample_in_waves(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
     """Takes and returns the same rows as the in-task sampler."""
-    limits = snapshot(limits.withColumn("kind", F.substring_index("location", " ", 1)))
-    routes = snapshot(_eligible_routes(limits, network, rules).withColumn("seed", F.explode(F.lit(list(seeds)))))
+    limits = materialize(limits.withColumn("kind", F.substring_index("location", " ", 1)))
+    routes = materialize(_eligible_routes(limits, network, rules).withColumn("seed", F.explode(F.lit(list(seeds)))))
     for wave in count():
-        passes = snapshot(_open_passes(routes, _rooms(limits, routes, rules.ratio_tolerance)))
+        passes = materialize(_open_passes(routes, _rooms(limits, routes, rules.ratio_tolerance)))
         if passes.isEmpty():
             break
-        requests = snapshot(_requests(passes, rules.weighted, wave))
+        requests = materialize(_requests(passes, rules.weighted, wave))
         granted = (
             sum_before(requests, _LIMIT, ["turn", "edges"], "asked", "ahead")
             .groupBy(*_ROUTE)
             .agg(F.expr("greatest(min(least(asked, room - ahead)), 0) AS granted"))
         )
         grown = routes.join(granted, _ROUTE, "left").withColumn("uses", F.expr("uses + coalesce(granted, 0)"))
-        routes = snapshot(grown.drop("granted"))
+        routes = materialize(grown.drop("granted"))
     return routes.where("starts_open OR uses > 0").select(*_ROUTE, "weight", "n_locations", "uses")

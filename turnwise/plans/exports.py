@@ -15,8 +15,8 @@ from turnwise.operators.routes import index_routes, stop_choices
 from turnwise.plans.network import Network, begin_s
 from turnwise.session import concurrently, materialize, work_folder
 from turnwise.sinks.demand_xml import DemandStyle, DemandWriter
-from turnwise.sinks.versions import VersionedFolder
-from turnwise.sources.exported import read_children, read_elements
+from turnwise.sinks.versions import job_run
+from turnwise.sources.exported import read_blocks, read_elements
 
 DISTRIBUTION = "mix"
 
@@ -39,7 +39,7 @@ def _numbered(departures: DataFrame) -> DataFrame:
 def _export(spark: SparkSession, data_dir: str, style: DemandStyle) -> str:
     """Write the input demand in one style, with reports of what could not be. Returns the documents' folder."""
     network, writer = Network(spark, data_dir), DemandWriter(style)
-    with VersionedFolder(spark, work_folder(spark, "export")).new_version() as run:
+    with job_run(spark, work_folder(spark, "export")) as run:
 
         def write() -> None:
             if style.flows:
@@ -52,8 +52,8 @@ def _export(spark: SparkSession, data_dir: str, style: DemandStyle) -> str:
 
 
 def _read_distributions(spark: SparkSession, folder: str) -> DataFrame:
-    route = "_id string, _edges string, _probability bigint"
-    return read_children(spark, folder, "routeDistribution", "_id string", ["route"], route)
+    schema = "_id string, route array<struct<_id string, _edges string, _probability bigint>>"
+    return read_blocks(spark, folder, "routeDistribution", schema)
 
 
 def expand_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def write_vehicles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles with inline routes, an id prefix and an extra attribute."""
     folder = _export(spark, data_dir, DemandStyle(prefix="v", attributes={"departLane": "best"}))
     schema = "_id string, _depart string, _departLane string, route struct<_edges string>"
-    return read_elements(spark, folder, ["vehicle"], schema).selectExpr(
+    return read_elements(spark, folder, ["vehicle"], schema, numbered=True).selectExpr(
         "corridor_id",
         "position",
         "xml._id AS vehicle_id",
@@ -95,7 +95,8 @@ def write_vehicles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_persons_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pedestrians with their walks."""
     folder = _export(spark, data_dir, DemandStyle("person"))
-    return read_elements(spark, folder, ["person"], "_id string, _depart string, walk struct<_edges string>").selectExpr(
+    schema = "_id string, _depart string, walk struct<_edges string>"
+    return read_elements(spark, folder, ["person"], schema, numbered=True).selectExpr(
         "corridor_id", "position", "xml._id AS person_id", "xml._depart AS depart", "xml.walk._edges AS edges"
     )
 
@@ -104,7 +105,7 @@ def write_named_routes_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interval's routes defined once, ahead of the vehicles that refer to them."""
     folder = _export(spark, data_dir, DemandStyle(named_routes=True))
     schema = "_id string, _edges string, _route string, _depart string"
-    return read_elements(spark, folder, ["route", "vehicle"], schema).selectExpr(
+    return read_elements(spark, folder, ["route", "vehicle"], schema, numbered=True).selectExpr(
         "corridor_id",
         "position",
         "tag AS element",
@@ -118,13 +119,14 @@ def write_named_routes_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_route_distribution_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes of each interval's distribution, weighted by their trips. The vehicles refer to it."""
     folder = _export(spark, data_dir, DemandStyle(distribution=DISTRIBUTION))
-    return _read_distributions(spark, folder).selectExpr(
+    routes = _read_distributions(spark, folder).selectExpr("*", "posexplode(xml.route)")
+    return routes.selectExpr(
         "corridor_id",
-        "parent._id AS distribution_id",
-        "int(position) AS position",
-        "xml._id AS route_id",
-        "xml._edges AS edges",
-        "xml._probability AS probability",
+        "xml._id AS distribution_id",
+        "pos AS position",
+        "col._id AS route_id",
+        "col._edges AS edges",
+        "col._probability AS probability",
     )
 
 
@@ -132,13 +134,13 @@ def write_route_flows_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flow per route and interval, written once in each flow style."""
     volumes = materialize(_volumes(Network(spark, data_dir)))
     routes = materialize(index_routes(volumes.select(*ROUTE).distinct()))
-    with VersionedFolder(spark, work_folder(spark, "flows")).new_version() as run:
+    with job_run(spark, work_folder(spark, "flows")) as run:
 
         def write_and_read(style: str) -> DataFrame:
             fallbacks = DemandWriter(DemandStyle(flows=style), routes).write_flows(volumes, run.path(style))
             if style == "probability":
                 run.write({"flow_fallbacks": fallbacks})
-            flows = read_elements(spark, run.path(style), ["flow"], f"{_FLOW_SCHEMA}, route struct<_edges string>", ordered=False)
+            flows = read_elements(spark, run.path(style), ["flow"], f"{_FLOW_SCHEMA}, route struct<_edges string>")
             return flows.selectExpr(
                 f"'{style}' AS style",
                 "corridor_id",
@@ -156,11 +158,11 @@ def write_route_flows_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_person_flows_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pedestrians as Poisson flows whose walks refer to named routes."""
     folder = _export(spark, data_dir, DemandStyle("person", named_routes=True, flows="poisson"))
-    routes = read_elements(spark, folder, ["route"], "_id string, _edges string", ordered=False).selectExpr(
+    routes = read_elements(spark, folder, ["route"], "_id string, _edges string").selectExpr(
         "corridor_id", "xml._id AS route_ref", "xml._edges AS edges"
     )
     return (
-        read_elements(spark, folder, ["personFlow"], f"{_FLOW_SCHEMA}, walk struct<_route string>")
+        read_elements(spark, folder, ["personFlow"], f"{_FLOW_SCHEMA}, walk struct<_route string>", numbered=True)
         .withColumn("route_ref", F.col("xml.walk._route"))
         .join(routes, ["corridor_id", "route_ref"], "left")
         .selectExpr(
@@ -178,12 +180,9 @@ def write_person_flows_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_distribution_flows_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most compact demand: one flow per interval over that interval's route distribution."""
     folder = _export(spark, data_dir, DemandStyle(distribution=DISTRIBUTION, flows="probability"))
-    sizes = (
-        _read_distributions(spark, folder)
-        .groupBy("corridor_id", F.col("parent._id").alias("route_ref"))
-        .agg(F.expr("int(count(*)) AS n_routes"))
-    )
-    flows = read_elements(spark, folder, ["flow"], f"{_FLOW_SCHEMA}, _route string", ordered=False).selectExpr(
+    distributions = _read_distributions(spark, folder)
+    sizes = distributions.selectExpr("corridor_id", "xml._id AS route_ref", "size(xml.route) AS n_routes")
+    flows = read_elements(spark, folder, ["flow"], f"{_FLOW_SCHEMA}, _route string").selectExpr(
         "corridor_id",
         "xml._id AS flow_id",
         "xml._route AS route_ref",

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from turnwise.keys import INTERVAL, TARGET
 from turnwise.operators import grids, totals
 from turnwise.operators.observations import unusable_observations, usable_observations
-from turnwise.session import materialize, snapshot, work_folder
+from turnwise.session import materialize, work_folder
 from turnwise.sinks.versions import publish
 from turnwise.sources.tables import read_table, read_tables
 
 
 def _gridded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     corridors, observations = read_tables(spark, data_dir, "corridors", "observations")
-    return corridors, observations, snapshot(grids.corridor_grids(observations, corridors))
+    return corridors, observations, materialize(grids.corridor_grids(observations, corridors))
 
 
 def interval_grid(spark: SparkSession, data_dir: str) -> DataFrame:

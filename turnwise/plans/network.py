@@ -15,6 +15,7 @@ from turnwise.operators.observations import locations_of, usable_observations
 from turnwise.operators.routes import distinct_routes
 from turnwise.operators.trips import usable_trips
 from turnwise.operators.zones import zone_edges
+from turnwise.session import materialize_all
 from turnwise.sources.tables import read_table
 
 
@@ -58,3 +59,7 @@ class Network:
         """The locations passed by the candidate routes, or else by the paths of `driven`."""
         routes = self.routes if driven is None else driven.select(*ROUTE).distinct()
         return match_routes(routes, self.locations, self.kinds, self.zones if "zone_od" in self.kinds else None)
+
+    def targets_and_passes(self, width_s: int = BIN_S) -> list[DataFrame]:
+        """Both materialized, for operators that read them more than once."""
+        return materialize_all(self.targets(width_s), self.passes())

@@ -19,14 +19,15 @@ from turnwise.operators.sampling import (
 )
 from turnwise.operators.totals import input_totals
 from turnwise.plans.network import Network, begin_s
-from turnwise.session import materialize, materialize_all, snapshot, work_folder
+from turnwise.session import materialize, materialize_all, work_folder
 from turnwise.sinks.versions import publish
 
 REPLICATION_SEEDS = range(DEFAULT_SEED, DEFAULT_SEED + 5)
 
 
 def _ratio_targets(network: Network, intervals: DataFrame) -> DataFrame:
-    return in_every_interval(summed_ratios(network.observations), intervals).selectExpr(*TARGET, "ratio AS target")
+    ratios = in_every_interval(summed_ratios(network.observations), intervals)
+    return materialize(ratios.selectExpr(*TARGET, "ratio AS target"))
 
 
 def _with_uses(routes: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -36,38 +37,39 @@ def _with_uses(routes: DataFrame, volumes: DataFrame) -> DataFrame:
 def sample_routes_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet turn and edge counts while following the routes' own probabilities."""
     network = Network(spark, data_dir, ("turn", "edge"))
-    drawn = sample_routes(network.targets(), network.passes().join(network.routes, ROUTE), SamplingRules(weighted=True))
+    targets, passes = materialize_all(network.targets(), network.passes().join(network.routes, ROUTE))
+    drawn = sample_routes(targets, passes, SamplingRules(weighted=True))
     return drawn.selectExpr("corridor_id", begin_s(), "edges", "weight", "uses")
 
 
 def sample_routes_min_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet turn counts with routes that at least two of them confirm, which favours through traffic."""
     network = Network(spark, data_dir, ["turn"])
-    drawn = sample_routes(network.targets(), network.passes(), SamplingRules(min_locations=2))
+    drawn = sample_routes(*network.targets_and_passes(), SamplingRules(min_locations=2))
     return drawn.selectExpr("corridor_id", begin_s(), "edges", "n_locations", "uses")
 
 
 def sample_replications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five independent demands for the same turn and edge counts, from one pass over the inputs."""
     network = Network(spark, data_dir, ("turn", "edge"))
-    drawn = sample_routes(network.targets(), network.passes(), seeds=REPLICATION_SEEDS)
+    drawn = sample_routes(*network.targets_and_passes(), seeds=REPLICATION_SEEDS)
     return drawn.selectExpr("seed", "corridor_id", begin_s(), "edges", "uses")
 
 
 def sample_routes_od(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly route volumes from origin-destination counts. Pairs that no route serves are reported."""
     network = Network(spark, data_dir, OD_KINDS)
-    passes = materialize(network.passes())
+    targets, passes = network.targets_and_passes(HOUR_S)
     publish(work_folder(spark, "od-demand"), unserved_pairs=uncovered(location_totals(network.observations), passes))
-    return sample_routes(network.targets(HOUR_S), passes).selectExpr("corridor_id", begin_s(HOUR_S), "edges", "uses")
+    return sample_routes(targets, passes).selectExpr("corridor_id", begin_s(HOUR_S), "edges", "uses")
 
 
 def sample_routes_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet edge counts while keeping the measured turn ratios; every route has a row in every counted interval."""
     network = Network(spark, data_dir, ("edge", "ratio"))
-    counted = materialize(network.targets().select(*TARGET, "target"))
-    intervals = snapshot(counted.select(*INTERVAL).distinct())
-    drawn = sample_routes(counted.union(_ratio_targets(network, intervals)), network.passes())
+    counted, passes = network.targets_and_passes()
+    intervals = materialize(counted.select(*INTERVAL).distinct())
+    drawn = sample_routes(counted.select(*TARGET, "target").union(_ratio_targets(network, intervals)), passes)
     routes = in_every_interval(network.routes.select(*ROUTE), intervals)
     return _with_uses(routes, drawn).selectExpr("corridor_id", begin_s(), "edges", "uses")
 
@@ -76,7 +78,7 @@ def sample_routes_ratios_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the input's vehicles over routes by turn ratios alone. Intervals left short are reported."""
     network = Network(spark, data_dir, ["ratio"])
     with_ratios = network.observations.select("corridor_id").distinct()
-    totals = snapshot(input_totals(network.table("input_trips"), BIN_S).join(with_ratios, "corridor_id"))
+    totals = materialize(input_totals(network.table("input_trips"), BIN_S).join(with_ratios, "corridor_id"))
     passes = materialize(network.passes())
     drawn = materialize(sample_routes(_ratio_targets(network, totals), passes, totals=totals))
     publish(work_folder(spark, "ratio-demand"), shortfalls=shortfalls(drawn, totals))
@@ -87,8 +89,8 @@ def sample_routes_ratios_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_routes_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet turn counts with the input's number of vehicles, topping up on uncounted routes. Shortfalls are reported."""
     network = Network(spark, data_dir, ["turn"])
-    targets, passes = materialize_all(network.targets(), network.passes())
-    totals = snapshot(input_totals(network.table("input_trips"), BIN_S, intervals=targets.select(*INTERVAL).distinct()))
+    targets, passes = network.targets_and_passes()
+    totals = materialize(input_totals(network.table("input_trips"), BIN_S, intervals=targets.select(*INTERVAL).distinct()))
     drawn, routes = materialize_all(
         sample_routes(targets, passes, totals=totals).select(*VOLUME, "uses"),
         routes_by_interval(network.routes.select(*ROUTE), totals, targets, passes),

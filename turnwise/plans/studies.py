@@ -38,7 +38,8 @@ def read_intersection_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_routes_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable routes and walks with their place in the file, their weight and their number of stops."""
-    return _read(spark, data_dir, read_routes).selectExpr(
+    routes = _read(spark, data_dir, read_routes).where("weight_readable")
+    return routes.selectExpr(
         "element_id.*",
         "corridor_id AS study_id",
         "element",

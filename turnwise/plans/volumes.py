@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnwise.functions.calendar import HOUR_S
 from turnwise.jobs.reports import report_daily_volumes, report_time_of_day
 from turnwise.operators import counts, quality, volumes
+from turnwise.operators.grids import with_bounds
 from turnwise.session import materialize, work_folder
 from turnwise.sinks.count_xml import write_edge_counts, write_turn_ratios
 from turnwise.sinks.versions import publish
@@ -69,19 +70,17 @@ def approx_volume_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def turn_ratios_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ratios per approach and hour of the day, also exported as ratio files for the sampler."""
     ratios = materialize(counts.hourly_turn_ratios(*read_tables(spark, data_dir, "turn_counts", "intersections")))
-    bounds = f"local_hour * {HOUR_S} AS begin_s", f"(local_hour + 1) * {HOUR_S} AS end_s"
-    write_turn_ratios(ratios.where("ratio IS NOT NULL").selectExpr("*", *bounds), work_folder(spark, "turn-ratios"))
+    known = ratios.where("ratio IS NOT NULL").withColumnRenamed("local_hour", "interval_idx")
+    write_turn_ratios(with_bounds(known, HOUR_S), work_folder(spark, "turn-ratios"))
     return ratios
 
 
 def edge_counts_from_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per edge, also exported as edge files timed from each corridor's first hour."""
     edges = materialize(counts.hourly_edge_counts(*read_tables(spark, data_dir, "turn_counts", "intersections")))
-    timed = (
-        edges.join(edges.groupBy("corridor_id").agg(F.expr("min(hour_start) AS first_hour")), "corridor_id")
-        .withColumn("begin_s", F.expr("unix_seconds(hour_start) - unix_seconds(first_hour)"))
-        .withColumn("end_s", F.expr(f"begin_s + {HOUR_S}"))
-    )
+    starts = edges.groupBy("corridor_id").agg(F.expr("min(hour_start) AS first_hour"))
+    hour = f"(unix_seconds(hour_start) - unix_seconds(first_hour)) div {HOUR_S} AS interval_idx"
+    timed = with_bounds(edges.join(materialize(starts), "corridor_id").selectExpr("*", hour), HOUR_S)
     write_edge_counts(timed, work_folder(spark, "edge-counts"))
     return edges
 

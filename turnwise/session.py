@@ -1,75 +1,108 @@
-"""Sessions, the cluster's shared folder, and ways to cut a DataFrame's lineage that survive lost executors."""
+"""Sessions, the cluster's shared folder, and intermediate tables that survive lost executors."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from turnwise.kernels.files import locate
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress to a few bytes a row, so a megabyte is already worth sharing among cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike the default INT96, this type has statistics by which a scan can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive skew handling on. Results do not depend on any of these settings."""
+    """A session tuned for these jobs. Results do not depend on any of its settings."""
     builder = SparkSession.builder.appName("turnwise").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
+    """A path as a full URI, resolved against the cluster's default file system as Spark would."""
+    path = os.fspath(path).rstrip("/")
+    if urlparse(path).scheme:
+        return path
+    default = spark.sql("SET fs.defaultFS").collect()[0].value
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(path)}"
+    if not path.startswith("/"):
+        raise ValueError(f"give an absolute path or a URI on a cluster, not {path!r}")
+    return default.rstrip("/") + path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="turnwise-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnwise-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/turnwise/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark).rstrip('/')}/turnwise/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame with several consumers once, into a reliable checkpoint."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """Materialize independent frames side by side."""
-    return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a new folder, and remove that folder when the block ends."""
+    folder = qualify(spark, work_folder(spark, "scratch"))
+    system, path = locate(folder)
+    system.create_dir(path)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        system.delete_dir(path)
 
 
-def snapshot(frame: DataFrame) -> DataFrame:
-    """Write a loop's state as a table and read it back.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, as a table in the shared folder, and so cut its lineage.
 
-    A checkpoint inherits its plan's size estimate, which multiplies with every join of every
-    iteration. A table has a measured size, so the next iteration's joins are planned on facts.
+    Unlike a checkpoint, a table is read column by column and has a measured size, so the joins that
+    follow are planned on facts. Dictionary encoding is off because it would make repeated routes
+    look a hundred times smaller than they are in memory, and thereby fit for a broadcast.
     """
     spark = frame.sparkSession
-    path = work_folder(spark, "state")
-    frame.write.parquet(path)
+    folder = _scratch_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "table")
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def task_count(frame: DataFrame) -> int:
     """Partitions for a stage whose cost far exceeds its input, which adaptive execution would merge."""
     spark = frame.sparkSession
@@ -78,6 +111,8 @@ def task_count(frame: DataFrame) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together; return their results, or raise once all have ended."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

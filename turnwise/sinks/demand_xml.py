@@ -9,24 +9,19 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from xml.sax.saxutils import escape
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.functions.markup import closing, element, elements_from_maps, escaped, fixed, opening
-from turnwise.functions.text import quoted
+from turnwise.functions.markup import closing, constant, element, elements_from_maps, escaped, fixed, opening
 from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.routes import index_routes
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.trips import FLOW_STYLES, as_flows, attach_stops
 from turnwise.session import materialize
-from turnwise.sinks.documents import with_document, write_documents
+from turnwise.sinks.documents import Section, with_document, write_documents
 
-_ORDER = ["begin_s", "section", "moment", "rank"]
 _PLACE = [*INTERVAL, "document", "stem", "begin_s", "end_s"]
-_OPENING, _DEFINITIONS, _CLOSING, _USERS = range(4)
 _OWN_ATTRIBUTES = {"id", "depart", "route", "begin", "end", "number", "probability", "period"}
 
 
@@ -65,16 +60,6 @@ class DemandStyle:
         return self.named_routes or bool(self.distribution)
 
 
-def _constant(text: str) -> str:
-    return quoted(escape(text, {'"': "&quot;", "\n": "&#10;", "\r": "&#13;", "\t": "&#9;"}))
-
-
-def _lines(rows: DataFrame, section: int, text: Column, moment: str = "0D", rank: str = "0L") -> DataFrame:
-    return rows.withColumn("text", text).selectExpr(
-        "document", "begin_s", f"{section} AS section", f"{moment} AS moment", f"{rank} AS rank", "text"
-    )
-
-
 @dataclass(frozen=True)
 class DemandWriter:
     """Writes demand in one style, one `routes` document per corridor.
@@ -92,26 +77,23 @@ class DemandWriter:
 
     def write_trips(self, trips: DataFrame, folder: str) -> None:
         """Write trips that have a `depart_s` and a `position` in their interval, and maybe their own `stops`."""
-        trips, lines = self._placed(trips), []
+        trips, definitions, order = self._placed(trips), [], ["position"]
         if self.style.defines_routes:
-            trips = materialize(trips)
-            volumes = self._indexed(trips.groupBy(*_PLACE, "edges").agg(F.expr("count(*) AS uses")))
-            lines = self._definitions(volumes)
-            if self.style.named_routes:
-                trips = trips.join(volumes.select(*VOLUME, "route_idx"), VOLUME)
+            trips, order = self._indexed(trips), ["position", "route_idx"]
+            volumes = trips.groupBy(*_PLACE, "edges", "route_idx").agg(F.expr("count(*) AS uses"))
+            definitions = self._definitions(volumes)
         own = {"id": self._id("position"), "depart": fixed("depart_s")}
-        trips, text = self._user(trips, self.style.traveller, own, [*INTERVAL, "position"])
-        self._write([*lines, _lines(trips, _USERS, text, rank="position")], folder)
+        travellers = self._users(trips, self.style.traveller, own, [*INTERVAL, "position"])
+        write_documents([*definitions, travellers], folder, "routes", order, self.also_empty)
 
     def write_flows(self, volumes: DataFrame, folder: str) -> DataFrame:
         """Write a flow per route and interval, or per distribution. Returns those that fell back to 'number'."""
         volumes = self._indexed(self._placed(volumes.where("uses > 0")))
-        lines = self._definitions(volumes)
+        definitions = self._definitions(volumes)
+        keys, name = VOLUME, "route_idx"
         if self.style.distribution:
             volumes = volumes.groupBy(*_PLACE).agg(F.expr("sum(uses) AS uses"))
-            keys, name, rank = INTERVAL, _constant(self.style.distribution), "0L"
-        else:
-            keys, name, rank = VOLUME, "route_idx", "route_idx"
+            keys, name = INTERVAL, constant(self.style.distribution)
         flows = as_flows(volumes, self.style.flows, keys, self.seed)
         own = {
             "id": self._id(name),
@@ -121,64 +103,57 @@ class DemandWriter:
             "probability": f"if(flow_style = 'probability', {fixed('rate', 4)}, NULL)",
             "period": f"if(flow_style = 'poisson', concat('exp(', {fixed('rate', 4)}, ')'), NULL)",
         }
-        rows, text = self._user(flows, "personFlow" if self.style.traveller == "person" else "flow", own, keys)
-        self._write([*lines, _lines(rows, _USERS, text, "round(flow_begin, 2)", rank)], folder)
+        users = self._users(flows, "personFlow" if self.style.traveller == "person" else "flow", own, keys)
+        write_documents([*definitions, users], folder, "routes", ["round(flow_begin, 2)", "route_idx"], self.also_empty)
         fallbacks = flows.where(F.col("flow_style") != self.style.flows)
         return fallbacks.selectExpr("corridor_id", f"{self._id(name)} AS flow_id", "uses", "rate")
 
     def _id(self, suffix: str) -> str:
-        return f"concat({_constant(self.style.prefix)}, stem, {suffix})"
+        return f"concat({constant(self.style.prefix)}, stem, {suffix})"
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if "stem" not in rows.columns:
             rows = rows.withColumn("stem", F.expr("concat(bigint(begin_s), '_')"))
         return with_document(rows)
 
-    def _indexed(self, volumes: DataFrame) -> DataFrame:
+    def _indexed(self, rows: DataFrame) -> DataFrame:
         routes = self.routes
         if routes is None:
-            volumes = materialize(volumes)
-            routes = index_routes(volumes.select(*ROUTE).distinct())
-        return materialize(volumes.join(routes.select(*ROUTE, "route_idx"), ROUTE))
+            rows = materialize(rows)
+            routes = materialize(index_routes(rows.select(*ROUTE).distinct()))
+        return rows.join(routes.select(*ROUTE, "route_idx"), ROUTE, "left")
 
-    def _route(
-        self, rows: DataFrame, keys: Sequence[str], attributes: Mapping[str, str], indent: int = 0
-    ) -> tuple[DataFrame, Column]:
+    def _routes(self, rows: DataFrame, keys: Sequence[str], attributes: Mapping[str, str], indent: int = 0) -> Section:
         if self.stops is not None:
             rows = attach_stops(rows, self.stops, keys, self.seed)
         stops = elements_from_maps("stop", "stops") if "stops" in rows.columns else None
-        return rows, element("route", attributes, stops, indent)
+        return Section(rows, element("route", attributes, stops, indent))
 
-    def _definitions(self, volumes: DataFrame) -> list[DataFrame]:
+    def _definitions(self, volumes: DataFrame) -> list[Section]:
         """The lines that define an interval's routes, ahead of their users."""
         if not self.style.defines_routes:
             return []
         own = {"id": self._id("route_idx"), "edges": escaped("edges")}
         if self.style.named_routes:
-            rows, text = self._route(volumes, VOLUME, own, indent=1)
-            return [_lines(rows, _DEFINITIONS, text, rank="route_idx")]
-        rows, text = self._route(volumes, VOLUME, {**own, "probability": "uses"}, indent=2)
+            return [self._routes(volumes, VOLUME, own, indent=1)]
         intervals = volumes.select(*_PLACE).distinct()
-        name = {"id": self._id(_constant(self.style.distribution))}
+        name = {"id": self._id(constant(self.style.distribution))}
         return [
-            _lines(intervals, _OPENING, opening("routeDistribution", name, indent=1)),
-            _lines(rows, _DEFINITIONS, text, rank="route_idx"),
-            _lines(intervals, _CLOSING, closing("routeDistribution", indent=1)),
+            Section(intervals, opening("routeDistribution", name, indent=1)),
+            self._routes(volumes, VOLUME, {**own, "probability": "uses"}, indent=2),
+            Section(intervals, closing("routeDistribution", indent=1)),
         ]
 
-    def _user(self, rows: DataFrame, tag: str, own: Mapping[str, str], keys: Sequence[str]) -> tuple[DataFrame, Column]:
-        """A vehicle, person or flow that holds its route or refers to it."""
+    def _users(self, rows: DataFrame, tag: str, own: Mapping[str, str], keys: Sequence[str]) -> Section:
+        """Vehicles, persons or flows, each holding its route or referring to it."""
         style = self.style
-        extra = {name: _constant(value) for name, value in style.attributes.items()}
+        extra = {name: constant(value) for name, value in style.attributes.items()}
         path = {"edges": escaped("edges")}
         if style.defines_routes:
-            path = {"route": self._id("route_idx" if style.named_routes else _constant(style.distribution))}
+            path = {"route": self._id("route_idx" if style.named_routes else constant(style.distribution))}
         if style.traveller == "person":
-            return rows, element(tag, {**own, **extra}, element("walk", path), indent=1)
+            return Section(rows, element(tag, {**own, **extra}, element("walk", path), indent=1))
         if style.defines_routes:
-            return rows, element(tag, {**own, **path, **extra}, indent=1)
-        rows, route = self._route(rows, keys, path)
-        return rows, element(tag, {**own, **extra}, route, indent=1)
-
-    def _write(self, lines: Sequence[DataFrame], folder: str) -> None:
-        write_documents(reduce(DataFrame.union, lines), folder, "routes", _ORDER, self.also_empty)
+            return Section(rows, element(tag, {**own, **path, **extra}, indent=1))
+        rows, route = self._routes(rows, keys, path)
+        return Section(rows, element(tag, {**own, **extra}, route, indent=1))

@@ -1,4 +1,4 @@
-"""Ordered XML documents from a DataFrame of lines.
+"""Ordered XML documents from DataFrames.
 
 Spark's own XML writer takes one row tag and names its files itself, whereas a scenario file mixes
 elements in a fixed order under a known name.
@@ -8,13 +8,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.kernels import files
-from turnwise.sinks.versions import qualify
+from turnwise.keys import INTERVAL
+from turnwise.session import qualify, task_count
+
+
+class Section(NamedTuple):
+    """Rows, and the SQL expression that turns each of them into one line."""
+
+    rows: DataFrame
+    line: str
 
 
 def with_document(rows: DataFrame) -> DataFrame:
@@ -24,29 +33,42 @@ def with_document(rows: DataFrame) -> DataFrame:
     return rows.withColumn("document", F.expr("concat('corridor_', corridor_id, '.xml')"))
 
 
+def _sorted_lines(sections: Sequence[Section], order: Sequence[str]) -> DataFrame:
+    """Rows are rendered after the sort, so that it handles their few columns and not the far longer text."""
+    numbered = (with_document(rows).withColumn("section", F.lit(n)) for n, (rows, _) in enumerate(sections))
+    cases = " ".join(f"WHEN {n} THEN {line}" for n, (_, line) in enumerate(sections))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+        .orderBy(*map(F.expr, [*INTERVAL, "section", *order]))
+        .selectExpr("document", rf"concat(CASE section {cases} END, '\n') AS text")
+    )
+
+
 def write_documents(
-    lines: DataFrame, folder: str, root: str, order: Sequence[str], also_empty: DataFrame | None = None
+    sections: Sequence[Section], folder: str, root: str, order: Sequence[str], also_empty: DataFrame | None = None
 ) -> None:
-    """Write each `text` as one line of its `document`, a path below `folder`, inside a `root` element.
+    """Write each row as one line of its `document`, a path below `folder`, inside a `root` element.
+
+    A document covers consecutive intervals of one corridor. In each interval the sections follow
+    one another, and a section's rows are in the given `order`. The documents named in `also_empty`
+    are written even if they have no lines.
 
-    Lines are range-partitioned over all documents, so a large one is sorted and written by many
-    tasks, and only the finished bytes of its pieces are spliced. The documents named in
-    `also_empty` are written even if they have no lines.
+    One sort spans all documents, so a large one is sorted, rendered and written by many tasks, and
+    only the finished bytes of its pieces are spliced. Rows that are already partitioned by ranges
+    of intervals are not shuffled again.
     """
+    lines = _sorted_lines(sections, order)
     target = qualify(lines.sparkSession, folder)
     staging = f"{target}/_staging-{uuid.uuid4().hex}"
     frame = (f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}>\n'.encode(), f"</{root}>\n".encode())
-    lines = lines.select("document", *order, "text")
+    pieces = lines.mapInArrow(partial(files.write_pieces, staging, *frame), files.PIECE_SCHEMA)
     if also_empty is not None:
-        lines = lines.unionByName(with_document(also_empty).select("document"), allowMissingColumns=True)
+        pieces = pieces.unionByName(with_document(also_empty).select("document"), allowMissingColumns=True)
     published = (
-        lines.repartitionByRange("document", *order)
-        .sortWithinPartitions("document", *order)
-        .selectExpr("document", r"coalesce(concat(text, '\n'), '') AS text")
-        .mapInArrow(partial(files.write_pieces, staging, *frame), files.PIECE_SCHEMA)
+        pieces.repartition(task_count(pieces), "document")
         .groupBy("document")
-        .agg(F.expr("sort_array(collect_list(struct(part, piece))).piece AS pieces"))
-        .mapInArrow(partial(files.publish_documents, target, *frame), "document string")
+        .agg(F.expr("array_compact(sort_array(collect_list(struct(part, piece))).piece) AS pieces"))
+        .mapInArrow(partial(files.publish_documents, staging, target, *frame), "document string")
     )
     system, staging_path = files.locate(staging)
     system.create_dir(staging_path)

@@ -16,26 +16,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
-from urllib.parse import urlparse
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.kernels.files import locate
-from turnwise.session import concurrently
-
-
-def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """A path as a full URI, resolved against the cluster's default file system as Spark would."""
-    path = os.fspath(path).rstrip("/")
-    if urlparse(path).scheme:
-        return path
-    default = spark.sql("SET fs.defaultFS").collect()[0].value
-    if default.startswith("file:"):
-        return f"file:{os.path.abspath(path)}"
-    if not path.startswith("/"):
-        raise ValueError(f"give an absolute path or a URI on a cluster, not {path!r}")
-    return default.rstrip("/") + path
+from turnwise.session import concurrently, qualify, scratch
 
 
 @dataclass
@@ -63,6 +49,8 @@ class Version:
 
 
 class VersionedFolder:
+    """A folder of versions, and the commits that tell which of them are finished."""
+
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
         self.folder = qualify(spark, folder)
@@ -96,6 +84,13 @@ class VersionedFolder:
         self._system.move(f"{commit}.pending", f"{commit}.json")
 
 
+@contextmanager
+def job_run(spark: SparkSession, folder: str | os.PathLike) -> Iterator[Version]:
+    """A new version of a job's outputs. The tables that the job materializes on the way are removed afterwards."""
+    with scratch(spark), VersionedFolder(spark, folder).new_version() as version:
+        yield version
+
+
 def publish(folder: str | os.PathLike, **tables: DataFrame) -> Version:
     """Replace the outputs of a folder with the given tables."""
     spark = next(iter(tables.values())).sparkSession

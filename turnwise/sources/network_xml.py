@@ -12,33 +12,35 @@ _READING_ORDER = "struct(file_id, position)"
 
 
 def read_routes(files: DataFrame) -> Parsed:
-    """Every route and walk with edges and no unreadable probability, as candidate routes of its study.
+    """Every route and walk with edges, as a candidate route of its study.
 
-    `stops` keeps all attributes of each stop, whatever their names.
+    An unreadable probability is reported and counts as a missing one; `weight_readable` is false
+    there. `stops` keeps all attributes of each stop, whatever their names.
     """
     elements = xml_elements(files, {"routes": ("route", "walk")})
-    typed = attribute("probability")
-    finding = F.when(~has_ids(attribute("edges")), "no_edges").when(
-        F.expr(f"{typed} IS NOT NULL AND probability IS NULL"), "unreadable_probability"
+    typed, has_edges = attribute("probability"), has_ids(attribute("edges"))
+    routes = (
+        elements.where("tag IS NOT NULL")
+        .withColumns({"probability": read_number(typed), "edges": single_spaced(attribute("edges"))})
+        .withColumn("weight_readable", F.expr(f"{typed} IS NULL OR probability IS NOT NULL"))
     )
-    routes = elements.where("tag IS NOT NULL").withColumn("probability", read_number(typed)).withColumn("finding", finding)
-    rows = (
-        routes.where("finding IS NULL")
-        .withColumn("edges", single_spaced(attribute("edges")))
-        .selectExpr(
-            f"{_READING_ORDER} AS element_id",
-            "study_id AS corridor_id",
-            "tag AS element",
-            f"{attribute('id')} AS route_id",
-            "edges",
-            "probability",
-            f"{children('stop')} AS stops",
-        )
+    rows = routes.where(has_edges).selectExpr(
+        f"{_READING_ORDER} AS element_id",
+        "study_id AS corridor_id",
+        "tag AS element",
+        f"{attribute('id')} AS route_id",
+        "edges",
+        "probability",
+        "weight_readable",
+        f"{children('stop')} AS stops",
     )
-    skipped = routes.where("finding IS NOT NULL").selectExpr(
-        "file_id", "study_id", "file_role", "finding", f"{attribute('id')} AS detail", "position"
+    finding = F.when(~has_edges, "no_edges").when(~F.col("weight_readable"), "unreadable_probability")
+    faulty = (
+        routes.withColumn("finding", finding)
+        .where("finding IS NOT NULL")
+        .selectExpr("file_id", "study_id", "file_role", "finding", f"{attribute('id')} AS detail", "position")
     )
-    return Parsed(rows, skipped.unionByName(broken_files(elements), allowMissingColumns=True))
+    return Parsed(rows, faulty.unionByName(broken_files(elements), allowMissingColumns=True))
 
 
 def read_departures(files: DataFrame) -> Parsed:
