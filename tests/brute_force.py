@@ -65,8 +65,10 @@ def best_gain(gains, limits):
     tableau[m, :n] = gains
     for row, (members, room) in enumerate(limits):
         tableau[row, [*members, n + row]], tableau[row, -1] = 1, room
-    while (improving := np.flatnonzero(tableau[m, :-1] > 1e-9)).size:
-        column = tableau[:, improving[0]].copy()
+    # Rooms that differ by a hair leave no ties, on which the method could cycle.
+    tableau[:m, -1] += np.random.default_rng(0).uniform(0, 1e-9, m)
+    while tableau[m, :-1].max(initial=0) > 1e-9:
+        column = tableau[:, tableau[m, :-1].argmax()].copy()
         row = min(np.flatnonzero(column[:m] > 1e-9), key=lambda at: tableau[at, -1] / column[at])
         pivot = tableau[row] / column[row]
         tableau -= np.outer(column, pivot)

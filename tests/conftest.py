@@ -10,7 +10,12 @@ from tests.support import Answer, session_with
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.session import build_session
 
-QUERIES_AT_ONCE = 6
+QUERIES_AT_ONCE = 4
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for an `answer` go last, so that the others run while the answers are computed."""
+    items.sort(key=lambda item: "answer" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +52,7 @@ def tables(tmp_path_factory):
     return named
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, tables):
     """Every `Run` that a selected test examines, started at once because small queries leave most cores idle."""
 

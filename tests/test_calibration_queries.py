@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 from pytest import approx
 
-from tests.brute_force import best_gain
+from tests.brute_force import best_gain, bin_of, wall_clock
 from tests.support import examines
-from turnwise.plans import calibration
+from turnwise.plans import calibration, scenarios
 
 
 def optimum(interval, cost=0.0, total=None, prior=None, bound=None):
@@ -99,6 +99,31 @@ def test_an_input_demand_is_corrected_only_where_that_can_help(answer):
         assert all((row.status, row.net_deficit) == (status, left) for row in rows.values())
 
 
+@examines(scenarios.typical_day_flows)
+def test_typical_days_explain_the_mean_counts_with_few_vehicles(answer):
+    labels = {row.local_date: row.day_type for row in answer.inputs.read("day_types")}
+    listed = {row.intersection_id: (row.corridor_id, row.code) for row in answer.inputs.read("intersections")}
+    sums, reported, targets = Counter(), defaultdict(set), defaultdict(dict)
+    for row in answer.inputs.read("turn_counts"):
+        legs = row.entrance_direction, row.exit_direction
+        if row.intersection_id in listed and None not in (row.data_update_time, *legs):
+            if (local := wall_clock(bin_of(row.data_update_time))).date() in labels:
+                hour = *listed[row.intersection_id], labels[local.date()], local.hour * 3600
+                sums[hour, legs] += row.vehicle_count or 0
+                reported[hour].add(bin_of(row.data_update_time))
+    for (hour, (entrance, exit_)), vehicles in sums.items():
+        corridor, code, *time = hour
+        mean = max(math.floor(vehicles / len(reported[hour]) * 4 + 0.5), 0)
+        targets[corridor, *time]["turn", (f"{code}-{entrance}-in", f"{code}-{exit_}-out")] = mean
+    flows = answer.routes_by("corridor_id", "day_type", "begin_s")
+    assert flows and set(flows) <= set(targets)
+    for key, wanted in targets.items():
+        interval, rows = answer.inputs.interval(key[0], wanted), flows.get(key, {})
+        interval.assert_not_overfilled({route: row.x for route, row in rows.items()})
+        gain = achieved(interval, rows) - 0.5 * sum(row.x for row in rows.values())
+        assert gain == approx(optimum(interval, 0.5), abs=1e-6)
+
+
 @examines(calibration.balance_od_matrix)
 def test_proportional_fitting(answer):
     prior, goals = Counter(), Counter()

@@ -143,6 +143,18 @@ def test_a_weeks_trips_reproduce_its_counts(answer):
         assert not interval.open_routes(uses)
 
 
+@examines(scenarios.scenario_fit)
+def test_a_scenarios_fit_accounts_for_every_count(answer):
+    targets, fits = answer.inputs.turn_targets(SCENARIO_WEEK), answer.by("corridor_id", "bin_start")
+    assert len(fits) == len(targets)
+    for (corridor, start), wanted in targets.items():
+        fit, servable = fits[corridor, instant_of(start)], answer.inputs.interval(corridor, wanted).open_routes({})
+        assert (fit.locations, fit.measured) == (len(wanted), sum(wanted.values()))
+        assert fit.overflow == sum(target for target in wanted.values() if target < 0)
+        assert fit.achieved == fit.measured - fit.underflow - fit.overflow
+        assert bool(servable) <= fit.routes <= min(len(servable), fit.trips) and fit.trips <= fit.achieved
+
+
 @examines(warehouse.stream_counts_to_demand)
 def test_streamed_demand_meets_the_final_counts(answer):
     inputs = answer.inputs

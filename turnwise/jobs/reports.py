@@ -12,7 +12,7 @@ from turnwise.functions.calendar import LOCAL_ZONE, UTC
 from turnwise.operators.counts import on_dates
 from turnwise.operators.volumes import daily_volumes_by_name, time_of_day_curves
 from turnwise.sinks.versions import Version, publish
-from turnwise.sources.count_csv import Counts, load_counts
+from turnwise.sources.inputs import Counts, load_counts
 from turnwise.sources.tables import SCHEMAS
 
 

@@ -105,11 +105,11 @@ def with_turn_edges(movements: DataFrame, intersections: DataFrame) -> DataFrame
     )
 
 
-def turn_targets(turn_bins: DataFrame) -> DataFrame:
-    """Binned turns as targets for the sampler; `interval_idx` counts bins from the epoch."""
-    return turn_bins.selectExpr(
+def turn_targets(turns: DataFrame, interval_idx: str = BIN_NUMBER) -> DataFrame:
+    """Counted turns as targets for the sampler. By default the intervals are bins, numbered from the epoch."""
+    return turns.selectExpr(
         "corridor_id",
-        f"{BIN_NUMBER} AS interval_idx",
+        f"{interval_idx} AS interval_idx",
         "'turn' AS kind",
         "concat(from_edge, ' ', to_edge) AS loc",
         "vehicles AS target",
@@ -136,6 +136,28 @@ def hourly_turn_ratios(counts: DataFrame, intersections: DataFrame, zone: str =
     )
 
 
+def typical_hours(counts: DataFrame, day_types: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each movement's mean hourly `vehicles` per kind of day and `local_hour`, rounded and not negative.
+
+    The mean is over the bins in which the intersection reported at all. So a movement's missing
+    zeros count as zeros, while an outage does not.
+    """
+    hour = ["intersection_id", "day_type", "local_hour"]
+    labelled = (
+        binned_rows(counts)
+        .withColumn("local_date", calendar.calendar_date("bin_start", zone))
+        .withColumn("local_hour", calendar.slot_of_day("bin_start", zone, HOUR_S))
+        .join(day_types, "local_date")
+    )
+    return (
+        labelled.groupBy(*hour, "entrance_direction", "exit_direction")
+        .agg(F.expr("sum(vehicles) AS counted"))
+        .join(labelled.groupBy(*hour).agg(F.expr("count(DISTINCT bin_start) AS n_bins")), hour)
+        .withColumn("vehicles", F.expr(f"greatest(bigint(round(counted / n_bins * {HOUR_S // BIN_S})), 0)"))
+        .drop("counted", "n_bins")
+    )
+
+
 def hourly_edge_counts(counts: DataFrame, intersections: DataFrame) -> DataFrame:
     """Vehicles per edge and hour; a movement counts on the edge it enters by and the one it leaves by."""
     hourly = (

@@ -38,7 +38,8 @@ def time_extents(spans: DataFrame) -> DataFrame:
     )
 
 
-def _resolved_settings(spans: DataFrame, corridors: DataFrame | None) -> DataFrame:
+def grid_settings(spans: DataFrame, corridors: DataFrame | None = None) -> DataFrame:
+    """Each corridor's typed begin, end and interval length, or else those of its spans, and any `problem` with them."""
     extents = time_extents(spans)
     sources = {
         "origin_s": ("begin_time", "earliest_s"),
@@ -60,23 +61,19 @@ def _resolved_settings(spans: DataFrame, corridors: DataFrame | None) -> DataFra
     return resolved.withColumn("problem", F.expr(problem))
 
 
-def corridor_grids(spans: DataFrame, corridors: DataFrame | None = None) -> DataFrame:
-    """Each corridor's grid: its typed begin, end and interval length, or else those of its spans.
-
-    The last interval keeps its full width and may overrun the end.
-    """
+def corridor_grids(settings: DataFrame) -> DataFrame:
+    """The grid of every corridor with sound `grid_settings`. Its last interval may overrun the end."""
     exact = "guess + int(origin_s + guess * width_s < until_s) - int(origin_s + (guess - 1) * width_s >= until_s)"
     return (
-        _resolved_settings(spans, corridors)
-        .withColumn("guess", F.expr("if(problem IS NULL, ceil((until_s - origin_s) / width_s), NULL)"))
+        settings.withColumn("guess", F.expr("if(problem IS NULL, ceil((until_s - origin_s) / width_s), NULL)"))
         .where("problem IS NULL")
         .selectExpr("corridor_id", "origin_s", "width_s", "0L AS first_idx", f"{exact} - 1 AS last_idx")
     )
 
 
-def corridors_without_grid(spans: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Corridors whose settings are unreadable, unknown or contradictory, with the `problem`."""
-    return _resolved_settings(spans, corridors).where("problem IS NOT NULL").select(*corridors.columns, "problem")
+def corridors_without_grid(settings: DataFrame) -> DataFrame:
+    """Corridors whose `grid_settings` are unreadable, unknown or contradictory."""
+    return settings.where("problem IS NOT NULL")
 
 
 def with_grid(frame: DataFrame, grid: Grid) -> DataFrame:

@@ -64,11 +64,33 @@ def stop_choices(candidates: DataFrame) -> DataFrame:
     return number_rows(lists, ROUTE, ["element_id"], "choice")
 
 
-def size_histograms(members: DataFrame, passes: DataFrame) -> DataFrame:
-    """How many members of each `population` have a given number of edges, and of locations passed.
+def route_inventory(candidates: DataFrame, passes: DataFrame) -> DataFrame:
+    """Per corridor: the `elements` loaded, how many are `weighted`, and the distinct `routes`, some `uncounted`."""
+    paths = (
+        _with_edges(candidates)
+        .groupBy(*ROUTE)
+        .agg(F.expr("count(*) AS elements"), F.count(finite("probability")).alias("weighted"))
+    )
+    return (
+        paths.join(passes.selectExpr(*ROUTE, "true AS counted").distinct(), ROUTE, "left")
+        .groupBy("corridor_id")
+        .agg(
+            F.expr("sum(elements) AS elements"),
+            F.expr("sum(weighted) AS weighted"),
+            F.expr("count(*) AS routes"),
+            F.expr("count_if(counted IS NULL) AS uncounted"),
+        )
+    )
 
-    `members` holds a `frequency` per population and route.
-    """
+
+def populations(routes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The `frequency` of each path in two populations: once among the 'routes', and by its uses among the 'trips'."""
+    driven = volumes.where("uses > 0").groupBy(*ROUTE).agg(F.expr("sum(uses) AS frequency"))
+    return driven.selectExpr("*", "'trips' AS population").union(routes.selectExpr(*ROUTE, "1L", "'routes'"))
+
+
+def size_histograms(members: DataFrame, passes: DataFrame) -> DataFrame:
+    """How many members of the `populations` have a given number of edges, and of locations passed."""
     passed = passes.groupBy(*ROUTE).agg(F.expr("count(*) AS n_locations"))
     sizes = "stack(2, 'edges', size(split(edges, ' ')), 'locations', int(coalesce(n_locations, 0))) AS (metric, size)"
     return (

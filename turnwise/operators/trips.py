@@ -14,6 +14,7 @@ from turnwise.operators.grids import Grid, index_of, with_grid
 from turnwise.operators.ordering import cut_range, explode_range, explode_runs, number_rows, sum_before_in_slices
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.sizing import oversized_groups
+from turnwise.operators.zones import with_endpoints
 from turnwise.session import task_count
 
 FLOW_STYLES = ("number", "probability", "poisson")
@@ -52,6 +53,23 @@ def route_volumes(trips: DataFrame, grid: Grid) -> DataFrame:
     return in_intervals(trips, grid).groupBy(*VOLUME).agg(F.expr("count(*) AS uses"))
 
 
+def edge_volumes(volumes: DataFrame) -> DataFrame:
+    """The trips that `entered`, `departed` from and `arrived` on each edge, in the interval of their departure.
+
+    A trip enters an edge once however often it loops, which is how counts are matched to routes.
+    """
+    return (
+        with_endpoints(volumes)
+        .selectExpr(*INTERVAL, "uses", "origin", "destination", "explode(array_distinct(split(edges, ' '))) AS edge")
+        .groupBy(*INTERVAL, "edge")
+        .agg(
+            F.expr("sum(uses) AS entered"),
+            F.expr("sum(if(edge = origin, uses, 0)) AS departed"),
+            F.expr("sum(if(edge = destination, uses, 0)) AS arrived"),
+        )
+    )
+
+
 def number_trips(trips: DataFrame) -> DataFrame:
     """Add each trip's `position` in its interval, by departure and then `trip_id`."""
     return number_rows(trips, INTERVAL, ["depart_s", "trip_id"], "position", in_key_order=True)

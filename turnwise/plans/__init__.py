@@ -4,3 +4,23 @@ Files and reports that a query writes go to a new folder under `spark.checkpoint
 SQL can state a result, the `_sql` module beside the query does so for DuckDB, and the tests compare
 the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of all modules in this package, by name."""
+    modules = (import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -9,11 +9,11 @@ from turnwise.functions.calendar import BIN_S, HOUR_S
 from turnwise.keys import COUNT_KINDS, INTERVAL
 from turnwise.operators import fit
 from turnwise.operators.grids import in_every_interval, summed_ratios, with_bounds
-from turnwise.operators.trips import route_volumes
+from turnwise.operators.trips import edge_volumes, route_volumes
 from turnwise.operators.zones import zone_matrix
 from turnwise.plans.network import Network, begin_s
 from turnwise.session import materialize, work_folder
-from turnwise.sinks.count_xml import write_mismatch, write_zone_counts
+from turnwise.sinks.count_xml import write_edge_counts, write_mismatch, write_zone_counts
 
 
 def _count_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,6 +48,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.run_summary(counted.selectExpr("*", begin_s()))
 
 
+def location_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit of each counting location across its intervals, to find the counts that a demand keeps missing."""
+    locations, _ = _count_fit(spark, data_dir)
+    return fit.location_summary(locations.selectExpr("* EXCEPT (begin_s)", begin_s()))
+
+
 def turn_share_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand's turning shares beside the measured ratios, also written as mismatch files."""
     shares = materialize(_share_fit(spark, data_dir))
@@ -68,3 +74,11 @@ def demand_zone_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     zoned = matrix.where(F.col("from_zone").isNotNull() & F.col("to_zone").isNotNull())
     write_zone_counts(with_bounds(zoned, HOUR_S), work_folder(spark, "zone-matrix"))
     return matrix.selectExpr("corridor_id", begin_s(HOUR_S), "from_zone", "to_zone", "trips")
+
+
+def demand_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly load that the demand puts on every edge, also written as edge counts that a later run can meet."""
+    edges = materialize(edge_volumes(route_volumes(Network(spark, data_dir).trips(), HOUR_S)))
+    measures = ["entered", "departed", "arrived"]
+    write_edge_counts(with_bounds(edges, HOUR_S), work_folder(spark, "edge-loads"), measures)
+    return edges.selectExpr("corridor_id", begin_s(HOUR_S), "edge", *measures)

@@ -41,6 +41,15 @@ SELECT corridor_id, metric, count(*) AS intervals, min(value) AS lowest, max(val
 FROM fitted UNPIVOT (value FOR metric IN (measured, trips, underflow, overflow, geh_ok_pct))
 WHERE locations > 0 GROUP BY ALL"""
 
+LOCATION_FIT_SUMMARY = f"""
+WITH {_COUNT_FIT}
+SELECT corridor_id, kind, {spaced("loc")} AS loc, count(*) AS intervals,
+       sum(target)::BIGINT AS measured, sum(assigned)::BIGINT AS achieved,
+       sum(if(deficit > 0, deficit, 0))::BIGINT AS underflow, sum(if(deficit < 0, deficit, 0))::BIGINT AS overflow,
+       count(*) FILTER (geh >= 5) AS failing, max(geh) AS worst_geh,
+       first(begin_s ORDER BY geh DESC, begin_s) AS worst_at_s
+FROM scored GROUP BY ALL"""
+
 TURN_SHARE_FIT = f"WITH {_SHARE_FIT} SELECT * REPLACE ({spaced('loc')} AS loc) FROM shares"
 
 RATIO_FIT = f"""
@@ -57,3 +66,10 @@ FROM vehicles
 LEFT JOIN zones origin ON origin.corridor_id = vehicles.corridor_id AND list_contains(origin.sources, path[1])
 LEFT JOIN zones destination ON destination.corridor_id = vehicles.corridor_id AND list_contains(destination.sinks, path[-1])
 GROUP BY ALL"""
+
+DEMAND_EDGE_COUNTS = f"""
+WITH {network()}
+SELECT corridor_id, (floor(depart_s / 3600) * 3600)::BIGINT AS begin_s, edge, count(*) AS entered,
+       count(*) FILTER (edge = path[1]) AS departed, count(*) FILTER (edge = path[-1]) AS arrived
+FROM (SELECT corridor_id, depart_s, path, unnest(list_distinct(path)) AS edge FROM vehicles)
+GROUP BY ALL"""

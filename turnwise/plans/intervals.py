@@ -13,15 +13,17 @@ from turnwise.sources.tables import read_table, read_tables
 
 
 def _gridded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The corridors with their resolved settings, all observations, and the grids."""
     corridors, observations = read_tables(spark, data_dir, "corridors", "observations")
-    return corridors, observations, materialize(grids.corridor_grids(observations, corridors))
+    settings = materialize(grids.grid_settings(observations, corridors))
+    return settings, observations, grids.corridor_grids(settings)
 
 
 def interval_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals of every corridor. Corridors whose settings give none are reported."""
-    corridors, observations = read_tables(spark, data_dir, "corridors", "observations")
-    publish(work_folder(spark, "grids"), corridors_without_grid=grids.corridors_without_grid(observations, corridors))
-    return grids.grid_intervals(grids.corridor_grids(observations, corridors))
+    corridors, _, grid = _gridded(spark, data_dir)
+    publish(work_folder(spark, "grids"), corridors_without_grid=grids.corridors_without_grid(corridors))
+    return grids.grid_intervals(grid)
 
 
 def prorate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def prorate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(
         work_folder(spark, "targets"),
         unusable_observations=unusable_observations(observations),
-        corridors_without_grid=grids.corridors_without_grid(observations, corridors),
+        corridors_without_grid=grids.corridors_without_grid(corridors),
     )
     return grids.count_targets(usable_observations(observations), grid)
 
@@ -47,7 +49,7 @@ def interval_turn_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_total_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's single total shared among its intervals. Corridors whose counts add to 0 are reported."""
     corridors, observations, grid = _gridded(spark, data_dir)
-    split = materialize(totals.split_totals(corridors, grid, usable_observations(observations)))
+    split = totals.split_totals(corridors, grid, usable_observations(observations))
     publish(work_folder(spark, "split-totals"), zero_sums=split.where("total IS NULL").select("corridor_id").distinct())
     return split
 

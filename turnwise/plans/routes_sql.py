@@ -71,3 +71,10 @@ sized AS (
     FROM members LEFT JOIN (SELECT corridor_id, path, count(*) AS n FROM passes GROUP BY ALL) USING (corridor_id, path))
 SELECT corridor_id, population, metric, size::INT AS size, count(*) AS frequency
 FROM sized UNPIVOT (size FOR metric IN (edges, locations)) GROUP BY ALL"""
+
+ROUTE_INVENTORY = f"""
+WITH {network()}, {passes()}
+SELECT corridor_id, count(*) AS elements, count(*) FILTER (isfinite(probability)) AS weighted,
+       count(DISTINCT path) AS routes, count(DISTINCT path) FILTER (counted IS NULL) AS uncounted
+FROM elements LEFT JOIN (SELECT DISTINCT corridor_id, path, true AS counted FROM passes) USING (corridor_id, path)
+GROUP BY ALL"""

@@ -13,7 +13,7 @@ from turnwise.keys import ALL_KINDS
 from turnwise.sources.study_files import Parsed, attribute, broken_files, xml_elements
 
 # The file role and the element in which each kind of observation is found.
-_HOMES = {
+HOMES = {
     "turn": ("turn_data", "edgeRelation"),
     "ratio": ("ratio_data", "edgeRelation"),
     "od": ("od_data", "edgeRelation"),
@@ -47,7 +47,7 @@ class CountFiles:
         self.names = {kind: name for kind, name in asdict(attributes).items() if name and kind in kinds}
         measured = "filter(children, child -> child.tag IN ('edge', 'edgeRelation', 'tazRelation'))"
         self._elements = (
-            xml_elements(files, {_HOMES[kind][0]: ("interval",) for kind in kinds})
+            xml_elements(files, {HOMES[kind][0]: ("interval",) for kind in kinds})
             .withColumns(
                 {
                     "interval_id": F.expr(attribute("id")),
@@ -76,7 +76,7 @@ class CountFiles:
     def _values(self) -> DataFrame:
         """One row per value that a child has of the wanted kinds, or one without `text` if it has none."""
         offers = [
-            f"""if((file_role, tag) = {_HOMES[kind]}, named_struct('kind', '{kind}', 'text', {attribute(name)}), NULL)"""
+            f"""if((file_role, tag) = {HOMES[kind]}, named_struct('kind', '{kind}', 'text', {attribute(name)}), NULL)"""
             for kind, name in self.names.items()
         ]
         wanted = f"array_compact(cast(array({', '.join(offers)}) AS array<struct<kind string, text string>>))"
@@ -112,7 +112,7 @@ class CountFiles:
 
     def validate(self) -> Parsed:
         """Counts of faults per file, and the single findings. Every child is judged by its role's main value."""
-        mains = {role: self.names[kind] for kind, (role, _) in reversed(_HOMES.items()) if kind in self.names}
+        mains = {role: self.names[kind] for kind, (role, _) in reversed(HOMES.items()) if kind in self.names}
         cases = " ".join(f"WHEN '{role}' THEN {attribute(name)}" for role, name in mains.items())
         values = self._children().withColumn("text", F.expr(f"CASE file_role {cases} END"))
         values = values.withColumn("measured", read_number("text"))
