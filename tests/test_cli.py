@@ -34,7 +34,8 @@ def run(spark, tmp_path, capsys):
         (tmp_path / name).write_text(content)
 
     def command(*words):
-        main([*(str(tmp_path / word) if word in FILES else word for word in words), "--output", f"{tmp_path}/out"], spark)
+        located = [str(tmp_path / word) if word in FILES else word for word in words]
+        main([*located, "--output", f"{tmp_path}/out"], spark)
         return capsys.readouterr().out.strip()
 
     return command
@@ -67,7 +68,8 @@ def test_daily_report_uses_utc_days(run, spark):
 
 
 def test_time_of_day_uses_the_local_clock(run, spark):
-    curves = spark.read.parquet(run("time-of-day", *COUNT_INPUTS, "--code", "A", "--days", "2024-01-01=holiday") + "/curves")
+    output = run("time-of-day", *COUNT_INPUTS, "--code", "A", "--days", "2024-01-01=holiday")
+    curves = spark.read.parquet(f"{output}/curves")
     assert rows(curves, "hour_of_day", "vehicles") == [(21, 3), (21 + 10 / 60, 2), (21.5, 0)]
     assert set(rows(curves, "label")) == {("2024-01-01 (holiday)",)}
 
@@ -81,6 +83,7 @@ def test_query(run, spark, tables):
     ("words", "complaint"),
     [
         (("demand", "--routes", "routes.xml"), "at least one count input"),
+        (("demand", "--routes", "routes.xml", "--edge-counts", "edges.xml", "--total", "1,2"), "unusable totals"),
         (("scenario", *COUNT_INPUTS, "--routes", "routes.xml", "broken.xml", *PERIOD), "broken.xml: no element found"),
     ],
 )

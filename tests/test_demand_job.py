@@ -3,12 +3,13 @@
 import pytest
 
 from tests.support import frame, rows
-from turnwise.jobs.demand import Demand, DemandInputs, DemandOptions
+from turnwise.jobs.demand_settings import DemandInputs, DemandOptions
+from turnwise.jobs.synthesis import pose, solve
 from turnwise.operators.sampling import SamplingRules
 from turnwise.sinks.demand_xml import DemandStyle
 
 
-def solve(spark, options, *cases):
+def demands(spark, options, *cases):
     """A case is its routes, its values by `<kind> <loc>` over one quarter hour, and maybe a total."""
     routes, observations, corridors = [], [], []
     for corridor, (paths, values, *total) in enumerate(cases):
@@ -21,13 +22,13 @@ def solve(spark, options, *cases):
         frame(spark, "observations", observations),
         corridors=frame(spark, "corridors", corridors) if any(len(case) > 2 for case in cases) else None,
     )
-    volumes = rows(Demand(inputs, options).volumes, "corridor_id", "edges", "uses")
+    volumes = rows(solve(pose(inputs, options), options), "corridor_id", "edges", "uses")
     return [{edges: uses for at, edges, uses in volumes if at == corridor and uses} for corridor in range(len(cases))]
 
 
 def test_default_sampling(spark):
     ratios = {"ratio a b": 0.75, "ratio a c": 0.25}
-    blocked, unrestricted, bottleneck, gap, od, topped_up, endless, spread = solve(
+    blocked, unrestricted, bottleneck, gap, od, topped_up, endless, spread = demands(
         spark,
         DemandOptions(),
         (["a b"], {"edge a": 5, "edge b": 0}),
@@ -45,7 +46,7 @@ def test_default_sampling(spark):
 
 
 def test_gaps_extra_pairs_percentages_and_weights(spark):
-    gap, od, percentages, weighted, topped_up = solve(
+    gap, od, percentages, weighted, topped_up = demands(
         spark,
         DemandOptions(rules=SamplingRules(weighted=True), max_gap=1, extra_od=True, ratio_total=100),
         (["a b c", "a b b c"], {"turn a c": 4}),
@@ -62,13 +63,13 @@ def test_gaps_extra_pairs_percentages_and_weights(spark):
 
 def test_a_cost_per_vehicle_prefers_long_routes(spark):
     options = DemandOptions(["edge"], calibrate="full", vehicle_cost=0.5)
-    assert solve(spark, options, (["a", "b", "a b"], {"edge a": 5, "edge b": 3})) == [{"a": 2, "a b": 3}]
+    assert demands(spark, options, (["a", "b", "a b"], {"edge a": 5, "edge b": 3})) == [{"a": 2, "a b": 3}]
 
 
 @pytest.mark.parametrize(("bound", "expected"), [(3, {"a": 5}), (0, {"a": 2, "z": 1})])
 def test_input_routes_change_by_at_most_the_bound(spark, bound, expected):
     options = DemandOptions(["edge"], calibrate=bound, calibrate_input=True)
-    assert solve(spark, options, (["a", "a", "z"], {"edge a": 10})) == [expected]
+    assert demands(spark, options, (["a", "a", "z"], {"edge a": 10})) == [expected]
 
 
 @pytest.mark.parametrize(

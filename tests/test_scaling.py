@@ -12,7 +12,7 @@ from turnwise.operators.grids import with_bounds
 from turnwise.operators.ordering import sum_before
 from turnwise.operators.sampling import sample_routes
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
-from turnwise.operators.trips import expand_trips
+from turnwise.operators.trips import DEPARTURE_ORDER, expand_trips
 from turnwise.plans import catalog, routes, volumes
 from turnwise.plans.network import Network
 from turnwise.sources.tables import read_table
@@ -42,16 +42,16 @@ def test_joins_are_equi_joins_that_force_no_broadcast(cluster, tables, plan_of,
 
 
 def test_a_period_and_its_columns_reach_the_scan(cluster, tables, plan_of):
-    period = counts.in_period(read_table(cluster, tables("odd").folder, "turn_counts"), "2024-10-28", "2024-10-29")
-    plan = plan_of(counts.bin_volumes(period))
+    feed = read_table(cluster, tables("odd").folder, "turn_counts")
+    plan = plan_of(counts.bin_volumes(feed.where(counts.is_in_period("2024-10-28", "2024-10-29"))))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_update_time.*LessThanOrEqual\(data_update_time", plan)
     assert "partial_sum" in plan and "direction" not in plan
 
 
 def test_trips_are_expanded_numbered_and_sorted_without_being_shuffled(cluster, plan_of):
     uses = frame(cluster, "corridor_id bigint, interval_idx bigint, edges string, uses bigint", [(1, 0, "a", 500)])
-    plan = plan_of(expand_trips(with_bounds(uses, 900)).orderBy("corridor_id", "interval_idx", "position"))
-    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    plan = plan_of(expand_trips(with_bounds(uses, 900)).orderBy("corridor_id", "interval_idx", *DEPARTURE_ORDER))
+    assert plan.count("Exchange") == plan.count("Sort") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
 def test_running_sums_of_a_hot_group_are_taken_in_slices(spark):

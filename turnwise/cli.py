@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from turnwise.functions.calendar import LOCAL_ZONE, UTC
 from turnwise.functions.traffic import GEH_OK
 from turnwise.jobs import demand, reports, scenarios, warehouse
+from turnwise.jobs.demand_settings import INPUT_TABLES, DemandInputs, DemandOptions
 from turnwise.keys import ALL_KINDS
 from turnwise.operators.sampling import DEFAULT_SEED, SamplingRules
 from turnwise.operators.trips import FLOW_STYLES
@@ -63,9 +64,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> str:
     return backfill.folder
 
 
-def _demand_options(args: Namespace, kinds: Sequence[str]) -> demand.DemandOptions:
+def _demand_options(args: Namespace, kinds: Sequence[str], strict: bool = False) -> DemandOptions:
     traveller = "person" if args.pedestrians else "vehicle"
-    return demand.DemandOptions(
+    style = DemandStyle(traveller, args.prefix, dict(args.attribute), args.named_routes, args.distribution, args.flows)
+    return DemandOptions(
         kinds=kinds,
         rules=SamplingRules(args.weighted, args.min_locations, args.ratio_tolerance),
         max_gap=args.max_gap,
@@ -79,7 +81,8 @@ def _demand_options(args: Namespace, kinds: Sequence[str]) -> demand.DemandOptio
         geh_ok=args.geh_ok,
         precision=args.precision,
         histograms=args.histograms,
-        style=DemandStyle(traveller, args.prefix, dict(args.attribute), args.named_routes, args.distribution, args.flows),
+        style=style,
+        strict=strict,
         seed=args.seed,
     )
 
@@ -87,23 +90,25 @@ def _demand_options(args: Namespace, kinds: Sequence[str]) -> demand.DemandOptio
 def _demand_from_files(spark: SparkSession, args: Namespace) -> str:
     """Synthesize one study's demand from its route and count files."""
     paths = {role: getattr(args, role) for role in _FILE_OPTIONS.values() if getattr(args, role)}
-    options = _demand_options(args, [kind for kind, (role, _) in HOMES.items() if role in paths])
+    options = _demand_options(args, [kind for kind, (role, _) in HOMES.items() if role in paths], strict=True)
     settings = spark.createDataFrame([(0, None, args.begin, args.end, args.interval, args.total)], SCHEMAS["corridors"])
+    if unknown := dict(args.value_attribute).keys() - ALL_KINDS:
+        raise ValueError(f"unknown kinds {sorted(unknown)}; the kinds are {ALL_KINDS}")
     attributes = ValueAttributes(**{kind: name or None for kind, name in args.value_attribute})
     files = read_study_files(spark, paths)
-    return demand.synthesize_from_files(files, args.output, options, attributes=attributes, settings=settings).folder
+    return demand.synthesize_from_files(files, args.output, options, attributes, settings).folder
 
 
 def _demand_from_tables(spark: SparkSession, args: Namespace) -> str:
     """Synthesize the demand of every corridor in the tables, each on its own grid and totals."""
-    inputs = demand.DemandInputs(*read_tables(spark, args.tables, *demand.INPUT_TABLES))
+    inputs = DemandInputs(*read_tables(spark, args.tables, *INPUT_TABLES))
     return demand.synthesize_demand(inputs, args.output, _demand_options(args, args.kinds)).folder
 
 
 def _daily_report(spark: SparkSession, args: Namespace) -> str:
     """Report vehicles per intersection name and day."""
-    intersections = load_intersections(spark, args.intersections)
-    return reports.report_daily_volumes(args.counts, intersections, args.first, args.last, args.output, args.zone).folder
+    inputs = args.counts, load_intersections(spark, args.intersections)
+    return reports.report_daily_volumes(*inputs, args.first, args.last, args.output, args.zone).folder
 
 
 def _time_of_day(spark: SparkSession, args: Namespace) -> str:

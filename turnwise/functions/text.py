@@ -50,6 +50,11 @@ def last_id(single_spaced_column: str) -> Column:
     return F.expr(f"substring_index({single_spaced_column}, ' ', -1)")
 
 
+def neighbours(array: str) -> str:
+    """SQL text for the pairs of consecutive items of an array that is not empty."""
+    return f"arrays_zip(slice({array}, 1, size({array}) - 1), slice({array}, 2, size({array})))"
+
+
 def finite_sql(number: str) -> str:
     """`finite` as SQL text, for use inside a lambda."""
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"

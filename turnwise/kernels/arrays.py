@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,11 +20,18 @@ def lookup(column: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
     return pc.index_in(column, value_set=values).fill_null(-1).to_numpy()
 
 
-def adjacency(owners: np.ndarray, members: np.ndarray, n_owners: int) -> list[list[int]]:
-    """For each owner, its members in ascending order."""
-    ordered = members[np.lexsort((members, owners))].tolist()
-    ends = np.bincount(owners, minlength=n_owners).cumsum().tolist()
-    return [ordered[begin:end] for begin, end in zip([0, *ends], ends)]
+class Adjacency:
+    """The `members` of each owner in ascending order, from pairs of indices. Every owner has at least one."""
+
+    def __init__(self, owners: np.ndarray, members: np.ndarray):
+        self._flat = members[np.lexsort((members, owners))]
+        self._bounds = np.append(0, np.bincount(owners).cumsum())
+        flat = self._flat.tolist()
+        self.members = [flat[begin:end] for begin, end in pairwise(self._bounds.tolist())]
+
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """For each row of a matrix over the members, how many marked ones every owner has."""
+        return np.add.reduceat(marked[:, self._flat], self._bounds[:-1], axis=1, dtype=np.int64)
 
 
 def constants(table: pa.Table, names: list[str], length: int) -> dict[str, pa.Array]:

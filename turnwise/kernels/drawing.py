@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush, heapreplace
+from itertools import chain
 from math import inf, isnan, log, nan
 from random import Random
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnwise.kernels.arrays import adjacency, encode, lookup
+from turnwise.kernels.arrays import Adjacency, encode, lookup
 from turnwise.keys import OD_KINDS, TOTAL
 
 SAMPLE_SCHEMA = pa.schema(
@@ -54,68 +55,65 @@ class SamplingRules:
 
 
 class _Network:
-    """A corridor's passes as indices. Locations are named `<kind> <ids>`."""
+    """A corridor's passes as indices. Locations are named `<kind> <ids>`.
 
-    def __init__(self, passes: pa.Table):
+    Routes are drawn from urns: one per location, or if `weighted` one per route, at the rate of its weight.
+    """
+
+    def __init__(self, passes: pa.Table, weighted: bool):
         self.routes, route_of = encode(passes["edges"])
         self.locations, location_of = encode(passes["location"])
-        self.through = adjacency(location_of, route_of, len(self.locations))
-        self.passed = adjacency(route_of, location_of, len(self.routes))
-        by_route = np.argsort(route_of)
-        self._locations_by_route = location_of[by_route]
-        self._route_starts = np.searchsorted(route_of[by_route], np.arange(len(self.routes)))
-        self.weights = passes["weight"].to_numpy()[by_route[self._route_starts]]
+        self.through, self.passed = Adjacency(location_of, route_of), Adjacency(route_of, location_of)
+        self.weights = np.zeros(len(self.routes))
+        self.weights[route_of] = passes["weight"].to_numpy()
+        self.urns = [[route] for route in range(len(self.routes))] if weighted else self.through.members
+        self.rates = self.weights.tolist() if weighted else [1.0] * len(self.locations)
         self.needs_od = passes["needs_od"][0].as_py()
         names = pc.split_pattern(self.locations, " ", max_splits=2)
         kinds = pc.list_element(names, 0).to_numpy(zero_copy_only=False)
         self.is_od = np.isin(kinds, OD_KINDS)
         self.approach_of_ratio = {int(at): names[at][1].as_py() for at in np.flatnonzero(kinds == "ratio")}
 
-    def per_route(self, marked: np.ndarray) -> np.ndarray:
-        """How many marked locations each route passes. Both matrices have a row per interval."""
-        return np.add.reduceat(marked[:, self._locations_by_route], self._route_starts, axis=1, dtype=np.int64)
-
 
-class _Urns:
-    """Groups of routes that come up at random, each at its own rate, and give one of their open routes.
+class _Lottery:
+    """The order in which urns come up, each at its own rate, to give one of their open routes.
 
     Every urn waits an exponential time for its next turn. Such waits have no memory, so an urn can
     leave the queue when it is found empty, and return when a route reopens, without any bias. Urns
-    of rate 0 come up only when all others are empty.
+    of rate 0 come up only when all others are empty. `blocks` counts what closes each route.
     """
 
-    def __init__(self, routes: dict[int, list[int]], rates: dict[int, float], blocks: list[int], random: Random):
-        self.routes, self.rates, self.blocks, self.uniform = routes, rates, blocks, random.random
-        self.thinned: dict[int, list[int]] = {}
+    def __init__(self, network: _Network, blocks: list[int], random: Random):
+        self.network, self.blocks, self.uniform = network, blocks, random.random
+        self.queue: list[tuple[bool, float, int]] = []
+        self.left_in: dict[int, list[int]] = {}
         self.clocks = {False: 0.0, True: 0.0}
-        self.queue = sorted(map(self._next_turn, routes))
 
-    def _next_turn(self, urn: int) -> tuple[bool, float, int]:
-        rate = self.rates[urn]
-        return not rate, self.clocks[not rate] - log(1.0 - self.uniform()) / (rate or 1.0), urn
+    def fill(self, urns: Iterable[int]) -> None:
+        """Give these urns all their routes again, and a place in the queue if they have none."""
+        for urn in urns:
+            if urn not in self.left_in:
+                rate = self.network.rates[urn]
+                heappush(self.queue, (not rate, self.clocks[not rate] - log(1.0 - self.uniform()) / (rate or 1.0), urn))
+            self.left_in[urn] = self.network.urns[urn]
 
     def __iter__(self) -> Iterator[int]:
-        queue, blocks, uniform = self.queue, self.blocks, self.uniform
+        queue, left_in, blocks, rates, uniform = self.queue, self.left_in, self.blocks, self.network.rates, self.uniform
         while queue:
             last_resort, now, urn = queue[0]
-            routes = self.thinned.get(urn) or self.routes[urn]
+            routes = left_in[urn]
             route = routes[int(uniform() * len(routes))]
             if blocks[route]:
-                routes = self.thinned[urn] = [other for other in routes if not blocks[other]]
+                routes = left_in[urn] = [other for other in routes if not blocks[other]]
                 if not routes:
+                    del left_in[urn]
                     heappop(queue)
                     continue
                 route = routes[int(uniform() * len(routes))]
             self.clocks[last_resort] = now
-            heapreplace(queue, self._next_turn(urn))
+            heapreplace(queue, (last_resort, now - log(1.0 - uniform()) / (rates[urn] or 1.0), urn))
             yield route
 
-    def refill(self, urns: Iterable[int]) -> None:
-        """Put back the routes that were taken out of these urns for being closed."""
-        for urn in urns:
-            if urn in self.thinned and not self.thinned.pop(urn):
-                heappush(self.queue, self._next_turn(urn))
-
 
 class _Quotas:
     """Turn ratios as quotas that grow with the traffic of their approach, closing and reopening routes."""
@@ -130,7 +128,7 @@ class _Quotas:
 
     def record(self, route: int) -> list[int]:
         """Count a trip, and return the routes that it reopens."""
-        turns = [turn for turn in self.network.passed[route] if turn in self.trips]
+        turns = [turn for turn in self.network.passed.members[route] if turn in self.trips]
         for turn in turns:
             self.trips[turn] += 1
         relieved = []
@@ -140,10 +138,10 @@ class _Quotas:
                 full = self.trips[turn] >= traffic * self.ratios[turn] + self.tolerance
                 if full != self.full[turn]:
                     self.full[turn] = full
-                    for other in self.network.through[turn]:
+                    for other in self.network.through.members[turn]:
                         self.blocks[other] += 1 if full else -1
                     if not full:
-                        relieved += self.network.through[turn]
+                        relieved += self.network.through.members[turn]
         return [other for other in relieved if not self.blocks[other]]
 
 
@@ -156,28 +154,20 @@ def _any_open(candidates: set[int], blocks: list[int]) -> bool:
     return False
 
 
-def _draw(
-    network: _Network, room: list[float], blocks: list[int], total: float, rules: SamplingRules, random: Random
-) -> list[int]:
-    """Trips per route. `room` starts as the targets, NaN where there is none; `blocks` counts what closes a route."""
-    through, passed = network.through, network.passed
-    measured = {location: through[location] for location, target in enumerate(room) if not isnan(target)}
-    if rules.weighted:
-        passing = sorted(set().union(*measured.values()))
-        rates = dict(zip(passing, network.weights[passing].tolist()))
-        urns = _Urns({route: [route] for route in passing}, rates, blocks, random)
-    else:
-        urns = _Urns(measured, dict.fromkeys(measured, 1.0), blocks, random)
-    ratios = {turn: max(room[turn], 0.0) for turn in network.approach_of_ratio if turn in measured}
+def _draw(network: _Network, lottery: _Lottery, room: list[float], total: float, rules: SamplingRules) -> list[int]:
+    """Trips per route. `room` starts as the interval's targets, with NaN where there is none."""
+    through, passed, blocks = network.through.members, network.passed.members, lottery.blocks
+    ratios = {turn: max(room[turn], 0.0) for turn in network.approach_of_ratio if not isnan(room[turn])}
     quotas = _Quotas(network, ratios, blocks, rules.ratio_tolerance)
+    measured = {location for location, target in enumerate(room) if not isnan(target)} if ratios else set()
     for turn in ratios:
         room[turn] = nan
     # Ratios alone never run out, so without a total the draws end with the last open counted route.
     endless = bool(ratios) and total == inf
-    counted = set().union(*(through[location] for location in measured.keys() - ratios)) if endless else set()
+    counted = set().union(*(through[location] for location in measured.difference(ratios)))
     maybe_open = set(counted)
     uses = [0] * len(passed)
-    for route in urns:
+    for route in lottery:
         if total <= 0 or (endless and not _any_open(maybe_open, blocks)):
             break
         uses[route] += 1
@@ -187,10 +177,10 @@ def _draw(
             if room[location] == 0.0:
                 for other in through[location]:
                     blocks[other] += 1
-        if ratios:
-            reopened = quotas.record(route)
+        if ratios and (reopened := quotas.record(route)):
             maybe_open.update(counted.intersection(reopened))
-            urns.refill(reopened if rules.weighted else (location for other in reopened for location in passed[other]))
+            their_locations = chain.from_iterable(passed[other] for other in reopened)
+            lottery.fill(reopened if rules.weighted else sorted(measured.intersection(their_locations)))
     return uses
 
 
@@ -202,7 +192,7 @@ def sample_block(rules: SamplingRules, seeds: Sequence[int], limits: pa.Table, p
     """
     if not limits.num_rows or not passes.num_rows:
         return SAMPLE_SCHEMA.empty_table()
-    network, corridor = _Network(passes), limits["corridor_id"][0].as_py()
+    network, corridor = _Network(passes, rules.weighted), limits["corridor_id"][0].as_py()
     intervals, row = np.unique(limits["interval_idx"].to_numpy(), return_inverse=True)
     # After the locations comes the total, and last a column that takes the locations without routes.
     column = lookup(limits["location"], pa.concat_arrays([network.locations, pa.array([TOTAL])]))
@@ -211,14 +201,17 @@ def sample_block(rules: SamplingRules, seeds: Sequence[int], limits: pa.Table, p
     amounts[row, column] = limits["target"].to_numpy()
     targets, totals = amounts[:, :-2], amounts[:, -2].tolist()
 
-    n_locations = network.per_route(~np.isnan(targets))
-    blocks = network.per_route(targets <= 0) + (n_locations < rules.min_locations)
+    measured = ~np.isnan(targets)
+    n_locations = network.passed.count(measured)
+    blocks = network.passed.count(targets <= 0) + (n_locations < rules.min_locations)
     if network.needs_od:
-        blocks += network.per_route(network.is_od & ~np.isnan(targets)) == 0
+        blocks += network.passed.count(network.is_od & measured) == 0
+    open_urns = blocks == 0 if rules.weighted else measured & (network.through.count(blocks == 0) > 0)
     uses = np.zeros((len(seeds), *blocks.shape), np.int64)
     for run, at in np.ndindex(len(seeds), len(intervals)):
-        random = Random(f"{seeds[run]}/{corridor}/{intervals[at]}")
-        uses[run, at] = _draw(network, targets[at].tolist(), blocks[at].tolist(), totals[at], rules, random)
+        lottery = _Lottery(network, blocks[at].tolist(), Random(f"{seeds[run]}/{corridor}/{intervals[at]}"))
+        lottery.fill(open_urns[at].nonzero()[0].tolist())
+        uses[run, at] = _draw(network, lottery, targets[at].tolist(), totals[at], rules)
 
     run, at, route = np.nonzero((blocks == 0) | (uses > 0))
     keys = [np.full(len(route), corridor), np.take(seeds, run), intervals[at], network.routes.take(route)]

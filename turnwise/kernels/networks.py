@@ -24,8 +24,9 @@ def label_components(keys: list[str], ties: pa.Table) -> pa.Table:
         np.minimum.at(merged, label[member_of], least[tie_of])
         merged = merged[merged]
         if np.array_equal(merged, label):
-            return pa.table({**constants(ties, keys, len(members)), "member": members, "component": members.take(label)})
+            break
         label = merged
+    return pa.table({**constants(ties, keys, len(members)), "member": members, "component": members.take(label)})
 
 
 def fit_margins(sweeps: int, cells: pa.Table) -> pa.Table:

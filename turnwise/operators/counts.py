@@ -28,9 +28,9 @@ def total_vehicles() -> Column:
     return F.expr("coalesce(sum(vehicle_count), 0) AS vehicles")
 
 
-def in_period(counts: DataFrame, start: str | datetime, end: str | datetime, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Rows from `start` to `end`, both included. Bounds without an offset are local time."""
-    return counts.where(F.col("data_update_time").between(calendar.instant(start, zone), calendar.instant(end, zone)))
+def is_in_period(start: str | datetime, end: str | datetime, zone: str = LOCAL_ZONE) -> Column:
+    """Whether a row's time is from `start` to `end`, both included. Bounds without an offset are local time."""
+    return F.col("data_update_time").between(calendar.instant(start, zone), calendar.instant(end, zone))
 
 
 def on_dates(counts: DataFrame, first: str | date, last: str | date, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -66,7 +66,8 @@ def binned_rows(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
 
 def movement_bins(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """`vehicles` per movement and quarter hour, over complete rows."""
-    return binned_rows(counts, also_by).groupBy(*also_by, *MOVEMENT, "bin_start").agg(F.expr("sum(vehicles) AS vehicles"))
+    rows = binned_rows(counts, also_by)
+    return rows.groupBy(*also_by, *MOVEMENT, "bin_start").agg(F.expr("sum(vehicles) AS vehicles"))
 
 
 def bin_volumes(counts: DataFrame, width_s: int = BIN_S) -> DataFrame:
@@ -83,13 +84,13 @@ def fill_empty_bins(bins: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Detectors leave out zeros, and the difference matters: a zero blocks every route through the
     movement, while a missing count restricts nothing. Other columns are null in the added rows.
+    However often a detector reports, a movement has at most 96 bins a day to be put in order.
     """
     series = [*MOVEMENT, *within]
     others = [column for column in bins.columns if column not in (*series, "bin_start", "vehicles")]
     following = f"lead(own) OVER (PARTITION BY {', '.join(series)} ORDER BY own)"
-    runs = bins.selectExpr("* EXCEPT (bin_start)", f"{BIN_NUMBER} AS own").selectExpr(
-        "*", f"coalesce({following} - 1, own) AS last_empty"
-    )
+    numbered = bins.selectExpr("* EXCEPT (bin_start)", f"{BIN_NUMBER} AS own")
+    runs = numbered.selectExpr("*", f"coalesce({following} - 1, own) AS last_empty")
     return explode_range(runs, "own", "last_empty", "number").selectExpr(
         *series,
         f"timestamp_seconds(number * {BIN_S}) AS bin_start",
@@ -118,7 +119,7 @@ def turn_targets(turns: DataFrame, interval_idx: str = BIN_NUMBER) -> DataFrame:
 
 def turn_locations(targets: DataFrame) -> DataFrame:
     """The turns that a route could pass. A direction with white space in it names no edge."""
-    return targets.select(*LOCATION).distinct().where(r"loc RLIKE r'\A\S+ \S+\z'")
+    return targets.select(*LOCATION).distinct().where("substring_index(loc, ' ', 2) = loc")
 
 
 def hourly_turn_ratios(counts: DataFrame, intersections: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -23,7 +23,10 @@ def day_shapes(counts: DataFrame, min_hours: int = 20, zone: str = LOCAL_ZONE) -
     days = (
         hourly_cells(counts, zone)
         .groupBy(*_DAY)
-        .agg(F.expr("sum(vehicles) AS vehicles"), F.expr("map_from_entries(collect_list((local_hour, vehicles))) AS hours"))
+        .agg(
+            F.expr("sum(vehicles) AS vehicles"),
+            F.expr("map_from_entries(collect_list((local_hour, vehicles))) AS hours"),
+        )
         .where(f"size(hours) >= {min_hours} AND vehicles > 0")
     )
     shape = "transform(sequence(0, 23), hour -> coalesce(try_element_at(hours, hour), 0) / vehicles) AS shape"
@@ -39,8 +42,8 @@ def cluster_days(
     cluster's `mean_shape`.
     """
     # The starting centres are drawn by row position, so the rows are put in a fixed order first.
-    ordered = days.repartition(task_count(days), *_DAY).sortWithinPartitions(*_DAY)
-    days = materialize(ordered.withColumn("features", array_to_vector("shape")))
+    ordered = materialize(days).repartition(task_count(days), *_DAY).sortWithinPartitions(*_DAY)
+    days = ordered.withColumn("features", array_to_vector("shape"))
     if days.isEmpty():
         assigned = days.withColumn("cluster_id", F.lit(0))
     else:

@@ -88,11 +88,12 @@ def with_grid(frame: DataFrame, grid: Grid) -> DataFrame:
 
 
 def start_of(index: str) -> str:
+    """SQL text for the start of an interval, in a frame from `with_grid`."""
     return f"(origin_s + ({index}) * width_s)"
 
 
 def index_of(seconds: str) -> str:
-    """The interval that holds a time, corrected where the division rounds across a boundary."""
+    """SQL text for the interval that holds a time, corrected where the division rounds across a boundary."""
     guess = f"floor(({seconds} - origin_s) / width_s)"
     return f"({guess} - int({start_of(guess)} > {seconds}) + int({start_of(f'{guess} + 1')} <= {seconds}))"
 
@@ -129,7 +130,9 @@ def in_every_interval(timeless: DataFrame, intervals: DataFrame) -> DataFrame:
 def _overlaps(observations: DataFrame, grid: Grid) -> DataFrame:
     """One row per observation and interval that share time, with `overlap_s`. Touching ends share none."""
     spans = with_grid(observations, grid).selectExpr(
-        "*", f"greatest({index_of('begin_s')}, first_idx) AS from_idx", f"least({index_of('end_s')}, last_idx) AS to_idx"
+        "*",
+        f"greatest({index_of('begin_s')}, first_idx) AS from_idx",
+        f"least({index_of('end_s')}, last_idx) AS to_idx",
     )
     overlap = f"least(end_s, {start_of('interval_idx + 1')}) - greatest(begin_s, {start_of('interval_idx')})"
     pieces = explode_range(spans, "from_idx", "to_idx", "interval_idx")
@@ -144,7 +147,10 @@ def count_targets(observations: DataFrame, grid: Grid) -> DataFrame:
     return (
         _overlaps(observations.where("kind <> 'ratio'"), grid)
         .groupBy(*TARGET)
-        .agg(F.expr("sum(bigint(measured * (overlap_s / (end_s - begin_s)))) AS target"), F.expr("count(*) AS n_sources"))
+        .agg(
+            F.expr("sum(bigint(measured * (overlap_s / (end_s - begin_s)))) AS target"),
+            F.expr("count(*) AS n_sources"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.functions.text import neighbours
 from turnwise.kernels.networks import PATH_SCHEMA, search_paths
 from turnwise.operators.limits import cogroup_in_tasks
 from turnwise.operators.sizing import by_size, oversized_groups
@@ -25,26 +26,26 @@ def _search_in_tasks(origins: DataFrame, links: DataFrame) -> DataFrame:
 
 def _search_by_joins(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Advance the frontiers of all origins by one edge per join."""
-    visit = ["corridor_id", "origin", "edge"]
-    frontier = materialize(origins.selectExpr(*visit[:2], "origin AS edge", "origin AS edges", "false AS is_destination"))
+    source = ["corridor_id", "origin"]
+    frontier = materialize(origins.selectExpr(*source, "origin AS edge", "origin AS edges", "false AS is_destination"))
     reached = frontier
     while not frontier.isEmpty():
         frontier = materialize(
             frontier.drop("is_destination")
             .join(links, ["corridor_id", "edge"])
-            .groupBy(*visit[:2], F.col("next_edge").alias("edge"))
+            .groupBy(*source, F.col("next_edge").alias("edge"))
             .agg(F.expr("min(concat(edges, ' ', next_edge)) AS edges"), F.expr("any(is_destination) AS is_destination"))
-            .join(reached, visit, "left_anti")
+            .join(reached, [*source, "edge"], "left_anti")
         )
         reached = reached.unionByName(frontier)
-    return reached.where("is_destination").selectExpr(*visit[:2], "edge AS destination", "edges")
+    return reached.where("is_destination").selectExpr(*source, "edge AS destination", "edges")
 
 
 def missing_routes(routes: DataFrame) -> DataFrame:
     """A shortest path for each connected origin and destination of the routes that no route joins."""
     ends = with_endpoints(routes)
     destinations = ends.selectExpr("corridor_id", "destination AS next_edge", "true AS is_destination").distinct()
-    steps = "inline(arrays_zip(slice(ids, 1, size(ids) - 1), slice(ids, 2, size(ids)))) AS (edge, next_edge)"
+    steps = f"inline({neighbours('ids')}) AS (edge, next_edge)"
     links, known = materialize_all(
         routes.withColumn("ids", F.split("edges", " "))
         .selectExpr("corridor_id", steps)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions import calendar
 from turnwise.functions.calendar import DAY_S, LOCAL_ZONE
-from turnwise.functions.text import finite_sql, read_number
+from turnwise.functions.text import finite_sql, neighbours, read_number
 from turnwise.operators.counts import IS_IDENTIFIED, total_vehicles
 from turnwise.session import materialize
 
@@ -20,7 +20,8 @@ def schedule_ranges(schedules: DataFrame) -> DataFrame:
     That is the program of the latest switch so far, the later one on ties, or else `start_program`.
     The period is a day unless it is positive, and `ref_time_s` is 0 unless it is given.
     """
-    numbered = "transform(coalesce(switches, array()), (switch, place) -> struct(switch.time_s, place, switch.program_id))"
+    numbered = """transform(coalesce(switches, array()),
+                            (switch, place) -> struct(switch.time_s, place, switch.program_id))"""
     cuts = "sort_array(array_union(array(0, period_s), filter(switches.time_s, at -> at > 0 AND at < period_s)))"
     return (
         schedules.withColumns(
@@ -31,7 +32,7 @@ def schedule_ranges(schedules: DataFrame) -> DataFrame:
             }
         )
         .withColumn("cuts", F.expr(cuts))
-        .selectExpr("*", "inline(arrays_zip(slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts)))) AS (from_s, to_s)")
+        .selectExpr("*", f"inline({neighbours('cuts')}) AS (from_s, to_s)")
         .withColumn("latest", F.expr("array_max(filter(switches, switch -> switch.time_s <= from_s))"))
         .withColumn("program_id", F.expr("if(latest IS NULL, start_program, latest.program_id)"))
         .drop("cuts", "latest", "switches", "start_program")
@@ -48,8 +49,8 @@ def with_active_program(
     """
     followed = schedules.where("code IS NOT NULL").groupBy("code").agg(F.expr("min(schedule_id) AS schedule_id"))
     named = F.expr("filter(switches, switch -> switch.program_id IS NOT NULL)")
-    ranges = schedule_ranges(schedules.join(followed, ["code", "schedule_id"], "left_semi").withColumn("switches", named))
-    plans = intersections.select("intersection_id", "code").join(ranges, "code", "left")
+    in_force = schedules.join(followed, ["code", "schedule_id"], "left_semi").withColumn("switches", named)
+    plans = intersections.select("intersection_id", "code").join(schedule_ranges(in_force), "code", "left")
     return (
         counts.where(IS_IDENTIFIED)
         .withColumns(

@@ -18,6 +18,7 @@ from turnwise.operators.zones import with_endpoints
 from turnwise.session import task_count
 
 FLOW_STYLES = ("number", "probability", "poisson")
+DEPARTURE_ORDER = ["depart_s", "trip_id"]
 
 # The greatest rate per second that still shows as a probability of 1.0000.
 _MAX_PROBABILITY = 1.00004
@@ -72,7 +73,7 @@ def edge_volumes(volumes: DataFrame) -> DataFrame:
 
 def number_trips(trips: DataFrame) -> DataFrame:
     """Add each trip's `position` in its interval, by departure and then `trip_id`."""
-    return number_rows(trips, INTERVAL, ["depart_s", "trip_id"], "position", in_key_order=True)
+    return number_rows(trips, INTERVAL, DEPARTURE_ORDER, "position", in_key_order=True)
 
 
 def scale_volumes(volumes: DataFrame, factor: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -84,28 +85,28 @@ def scale_volumes(volumes: DataFrame, factor: float, seed: int = DEFAULT_SEED) -
 
 
 def expand_trips(volumes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per use, with a uniform `depart_s` from `begin_s` up to `end_s` and its `position` by departure.
+    """One row per use, with a `trip_id`, a uniform `depart_s` from `begin_s` up to `end_s`, and its `position`.
 
     As long as every interval fits a task, the volumes are shuffled, into ranges of intervals, and the
     far larger trips are not: neither here nor on their way into sorted files. The volumes are read
     more than once, so pass a frame that is materialized.
     """
-    volumes = volumes.where("uses > 0").withColumn("_route", F.xxhash64(*VOLUME))
-    order = ["depart_s", "_route", "_use"]
+    volumes = volumes.where("uses > 0").withColumn("_volume", F.xxhash64(*VOLUME))
 
     def departing(uses: DataFrame) -> DataFrame:
-        drawn = uses.withColumn("_draw", uniform(seed, "departure", ["_route", "_use"]))
         moment = "begin_s + _draw * (end_s - begin_s)"
-        return drawn.selectExpr("*", f"if({moment} < end_s, {moment}, begin_s) AS depart_s")
+        return (
+            uses.selectExpr("* EXCEPT (uses, _volume, _use)", "xxhash64(_volume, _use) AS trip_id")
+            .withColumn("_draw", uniform(seed, "departure", ["trip_id"]))
+            .selectExpr("* EXCEPT (_draw)", f"if({moment} < end_s, {moment}, begin_s) AS depart_s")
+        )
 
-    if oversized_groups(volumes, INTERVAL, "uses") is None:
-        runs = cut_range(volumes, "1", "uses", _TRIPS_PER_ROW).repartitionByRange(task_count(volumes), *INTERVAL)
-        window = f"PARTITION BY {', '.join(INTERVAL)} ORDER BY {', '.join(order)}"
-        trips = departing(explode_runs(runs, "_use")).selectExpr("*", f"row_number() OVER ({window}) - 1L AS position")
-    else:
+    if oversized_groups(volumes, INTERVAL, "uses") is not None:
         trips = departing(explode_range(volumes, "1", "uses", "_use", spread=True))
-        trips = sum_before_in_slices(trips, INTERVAL, order, "1", "position")
-    return trips.drop("uses", "_route", "_use", "_draw")
+        return sum_before_in_slices(trips, INTERVAL, DEPARTURE_ORDER, "1", "position")
+    runs = cut_range(volumes, "1", "uses", _TRIPS_PER_ROW).repartitionByRange(task_count(volumes), *INTERVAL)
+    window = f"PARTITION BY {', '.join(INTERVAL)} ORDER BY {', '.join(DEPARTURE_ORDER)}"
+    return departing(explode_runs(runs, "_use")).selectExpr("*", f"row_number() OVER ({window}) - 1L AS position")
 
 
 def as_flows(volumes: DataFrame, style: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:

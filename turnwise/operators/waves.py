@@ -83,7 +83,9 @@ def _open_passes(routes: DataFrame, rooms: DataFrame) -> DataFrame:
         .agg(F.expr("min(room) AS least_room"), F.expr("collect_list(struct(location, room)) AS rooms"))
         .where("least_room > 0")
     )
-    running = open_routes.groupBy(*_PROBLEM).agg(F.expr("max(weight) AS heaviest"), F.expr("bool_or(finite) AS goes_on"))
+    running = open_routes.groupBy(*_PROBLEM).agg(
+        F.expr("max(weight) AS heaviest"), F.expr("bool_or(finite) AS goes_on")
+    )
     return open_routes.join(running.where("goes_on"), _PROBLEM).selectExpr(
         *_ROUTE, "least_room", "if(heaviest > 0, weight / heaviest, 1) AS weight", "inline(rooms)"
     )

@@ -31,6 +31,7 @@ def zone_edges(definitions: DataFrame) -> DataFrame:
 
 
 def with_endpoints(paths: DataFrame) -> DataFrame:
+    """Add the first and the last of the `edges` as `origin` and `destination`."""
     return paths.withColumns({"origin": first_id("edges"), "destination": last_id("edges")})
 
 
@@ -44,4 +45,5 @@ def with_zones(endpoints: DataFrame, zones: DataFrame, how: str = "inner") -> Da
 def zone_matrix(volumes: DataFrame, zones: DataFrame) -> DataFrame:
     """`trips` per interval and pair of zones. Null stands for an end that lies in no zone."""
     pairs = with_endpoints(volumes).groupBy(*INTERVAL, "origin", "destination").agg(F.expr("sum(uses) AS trips"))
-    return with_zones(pairs, zones, "left").groupBy(*INTERVAL, "from_zone", "to_zone").agg(F.expr("sum(trips) AS trips"))
+    zoned = with_zones(pairs, zones, "left")
+    return zoned.groupBy(*INTERVAL, "from_zone", "to_zone").agg(F.expr("sum(trips) AS trips"))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.functions.calendar import BIN_S
 from turnwise.keys import INTERVAL, ROUTE
 from turnwise.operators.balancing import balance_matrix
 from turnwise.operators.calibration import calibrate_routes, calibration_outcome
 from turnwise.operators.observations import location_totals
 from turnwise.operators.sampling import sample_routes
-from turnwise.operators.totals import input_totals
 from turnwise.plans.network import Network, begin_s
 from turnwise.session import materialize, materialize_all
 
@@ -42,7 +40,7 @@ def calibrate_routes_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_fewer_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best volumes when every trip has a price and the input's number of vehicles may not be exceeded."""
     network, targets, passes = _turns_and_edges(spark, data_dir)
-    totals = materialize(input_totals(network.table("input_trips"), BIN_S, intervals=targets.select(*INTERVAL).distinct()))
+    totals = network.totals(targets)
     best = _with_outcome(calibrate_routes(targets, passes, totals=totals, vehicle_cost=VEHICLE_COST), targets)
     cost = f"{VEHICLE_COST}D * trips + net_deficit AS cost"
     return best.join(totals, INTERVAL).selectExpr("corridor_id", begin_s(), "edges", "total", cost, "x", "uses")

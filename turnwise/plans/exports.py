@@ -43,7 +43,8 @@ def _export(spark: SparkSession, data_dir: str, style: DemandStyle) -> str:
 
         def write() -> None:
             if style.flows:
-                run.write({"flow_fallbacks": writer.write_flows(_volumes(network, style.traveller), run.path("demand"))})
+                fallbacks = writer.write_flows(_volumes(network, style.traveller), run.path("demand"))
+                run.write({"flow_fallbacks": fallbacks})
             else:
                 writer.write_trips(_numbered(network.trips(style.traveller)), run.path("demand"))
 
@@ -58,9 +59,9 @@ def _read_distributions(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input's vehicles per route and quarter hour as new trips with random departures."""
-    return trips.expand_trips(materialize(_volumes(Network(spark, data_dir)))).selectExpr(
-        "corridor_id", begin_s(), "position", "concat(bigint(begin_s), '_', position) AS vehicle_id", "depart_s", "edges"
-    )
+    expanded = trips.expand_trips(materialize(_volumes(Network(spark, data_dir))))
+    vehicle_id = "concat(bigint(begin_s), '_', position) AS vehicle_id"
+    return expanded.selectExpr("corridor_id", begin_s(), "position", vehicle_id, "depart_s", "edges")
 
 
 def round_scaled_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ used AS (SELECT corridor_id, begin_s, idx, edges, count(*) AS n FROM numbered GR
 
 WRITE_VEHICLES_XML = f"""
 WITH {_demand("vehicle")}
-SELECT corridor_id, position, 'v' || begin_s || '_' || k AS vehicle_id, depart, 'best' AS depart_lane, edges FROM numbered"""
+SELECT corridor_id, position, 'v' || begin_s || '_' || k AS vehicle_id, depart, 'best' AS depart_lane, edges
+FROM numbered"""
 
 WRITE_PERSONS_XML = f"""
 WITH {_demand("person")} SELECT corridor_id, position, begin_s || '_' || k AS person_id, depart, edges FROM numbered"""

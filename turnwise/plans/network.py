@@ -8,14 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.functions.calendar import BIN_S
-from turnwise.keys import ALL_KINDS, ROUTE
+from turnwise.keys import ALL_KINDS, INTERVAL, ROUTE
 from turnwise.operators.grids import count_targets
 from turnwise.operators.matching import match_routes
 from turnwise.operators.observations import locations_of, usable_observations
 from turnwise.operators.routes import distinct_routes
+from turnwise.operators.totals import input_totals
 from turnwise.operators.trips import usable_trips
 from turnwise.operators.zones import zone_edges
-from turnwise.session import materialize_all
+from turnwise.session import materialize, materialize_all
 from turnwise.sources.tables import read_table
 
 
@@ -63,3 +64,8 @@ class Network:
     def targets_and_passes(self, width_s: int = BIN_S) -> list[DataFrame]:
         """Both materialized, for operators that read them more than once."""
         return materialize_all(self.targets(width_s), self.passes())
+
+    def totals(self, targets: DataFrame) -> DataFrame:
+        """The input demand's vehicles as the `total` of each quarter hour that has targets, materialized."""
+        intervals = targets.select(*INTERVAL).distinct()
+        return materialize(input_totals(self.table("input_trips"), BIN_S, intervals=intervals))

@@ -64,7 +64,8 @@ GROUP BY ALL"""
 ROUTE_HISTOGRAMS = f"""
 WITH {network()},
 members AS (
-    SELECT corridor_id, path, 'routes' AS population FROM routes UNION ALL SELECT corridor_id, path, 'trips' FROM trips),
+    SELECT corridor_id, path, 'routes' AS population FROM routes
+    UNION ALL SELECT corridor_id, path, 'trips' FROM trips),
 {passes("members")},
 sized AS (
     SELECT corridor_id, population, len(path) AS edges, coalesce(n, 0) AS locations

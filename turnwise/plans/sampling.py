@@ -90,7 +90,7 @@ def sample_routes_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet turn counts with the input's number of vehicles, topping up on uncounted routes. Shortfalls are reported."""
     network = Network(spark, data_dir, ["turn"])
     targets, passes = network.targets_and_passes()
-    totals = materialize(input_totals(network.table("input_trips"), BIN_S, intervals=targets.select(*INTERVAL).distinct()))
+    totals = network.totals(targets)
     drawn, routes = materialize_all(
         sample_routes(targets, passes, totals=totals).select(*VOLUME, "uses"),
         routes_by_interval(network.routes.select(*ROUTE), totals, targets, passes),

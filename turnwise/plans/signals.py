@@ -12,7 +12,8 @@ from turnwise.sources.tables import read_table, read_tables
 
 def volume_by_signal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic per signal program. The counts, tagged with the program in force, are written as a table."""
-    tagged = signals.with_active_program(*read_tables(spark, data_dir, "turn_counts", "intersections", "signal_schedules"))
+    tables = read_tables(spark, data_dir, "turn_counts", "intersections", "signal_schedules")
+    tagged = signals.with_active_program(*tables)
     return signals.program_volumes(publish(work_folder(spark, "signal-plans"), tagged=tagged).table("tagged"))
 
 

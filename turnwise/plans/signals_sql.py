@@ -22,7 +22,8 @@ switched AS (
     WHERE switch.time_s IS NOT NULL AND switch.program_id IS NOT NULL GROUP BY ALL),
 clocked AS (
     SELECT code, local_date, vehicle_count, start_program,
-           ((hour(wall) * 3600 + minute(wall) * 60 + second(wall) - coalesce(ref_time_s, 0)) % cycle + cycle) % cycle AS at_s
+           ((hour(wall) * 3600 + minute(wall) * 60 + second(wall) - coalesce(ref_time_s, 0))
+            % cycle + cycle) % cycle AS at_s
     FROM timed JOIN intersections USING (intersection_id) LEFT JOIN followed USING (code))
 SELECT clocked.code, local_date, coalesce(switched.program_id, start_program) AS program_id, count(*) AS n_rows,
        {VEHICLES} AS vehicles

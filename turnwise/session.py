@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loops and micro-batches repeat their plans, which hold more generated classes than the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -88,19 +90,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a table in the shared folder, and so cut its lineage.
 
     Unlike a checkpoint, a table is read column by column and has a measured size, so the joins that
-    follow are planned on facts. Dictionary encoding is off because it would make repeated routes
-    look a hundred times smaller than they are in memory, and thereby fit for a broadcast.
+    follow are planned on facts. Routes are stored without a dictionary, which would make them look
+    a hundred times smaller than they are in memory, and thereby fit for a broadcast.
     """
     spark = frame.sparkSession
     folder = _scratch_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "table")
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    frame.write.option("parquet.enable.dictionary#edges", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """Materialize independent frames side by side."""
-    return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+def materialize_all(first: DataFrame, *others: DataFrame | None) -> list[DataFrame | None]:
+    """Materialize independent frames side by side. An absent frame stays absent."""
+    present = [frame for frame in (first, *others) if frame is not None]
+    done = iter(concurrently(first.sparkSession, *(partial(materialize, frame) for frame in present)))
+    return [None if frame is None else next(done) for frame in (first, *others)]
 
 
 def task_count(frame: DataFrame) -> int:

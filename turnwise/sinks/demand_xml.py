@@ -17,7 +17,7 @@ from turnwise.functions.markup import closing, constant, element, elements_from_
 from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.routes import index_routes
 from turnwise.operators.sampling import DEFAULT_SEED
-from turnwise.operators.trips import FLOW_STYLES, as_flows, attach_stops
+from turnwise.operators.trips import DEPARTURE_ORDER, FLOW_STYLES, as_flows, attach_stops
 from turnwise.session import materialize
 from turnwise.sinks.documents import Section, with_document, write_documents
 
@@ -76,10 +76,10 @@ class DemandWriter:
     seed: int = DEFAULT_SEED
 
     def write_trips(self, trips: DataFrame, folder: str) -> None:
-        """Write trips that have a `depart_s` and a `position` in their interval, and maybe their own `stops`."""
-        trips, definitions, order = self._placed(trips), [], ["position"]
+        """Write the trips from `expand_trips` or `number_trips`, which may bring their own `stops`."""
+        trips, definitions, order = self._placed(trips), [], DEPARTURE_ORDER
         if self.style.defines_routes:
-            trips, order = self._indexed(trips), ["position", "route_idx"]
+            trips, order = self._indexed(trips), [*DEPARTURE_ORDER, "route_idx"]
             volumes = trips.groupBy(*_PLACE, "edges", "route_idx").agg(F.expr("count(*) AS uses"))
             definitions = self._definitions(volumes)
         own = {"id": self._id("position"), "depart": fixed("depart_s")}

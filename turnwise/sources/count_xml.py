@@ -98,7 +98,8 @@ class CountFiles:
     def _findings(self, values: DataFrame) -> DataFrame:
         fault = """CASE WHEN text IS NULL THEN 'missing_value' WHEN measured IS NULL THEN 'unreadable_value'
                         ELSE 'no_location' END AS finding"""
-        bad_values = values.where("loc IS NULL OR measured IS NULL").selectExpr(*_FINDING, "loc", fault, "text AS detail")
+        unusable = values.where("loc IS NULL OR measured IS NULL")
+        bad_values = unusable.selectExpr(*_FINDING, "loc", fault, "text AS detail")
         bad_intervals = self._elements.where("NOT sound OR size(children) = 0").selectExpr(
             *_FINDING, "if(sound, 'childless_interval', 'unsound_interval') AS finding", "to_json(attributes) AS detail"
         )

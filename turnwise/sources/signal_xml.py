@@ -12,8 +12,9 @@ from turnwise.sources.study_files import Parsed, attribute, broken_files, childr
 def read_signal_phases(files: DataFrame) -> Parsed:
     """One row per phase of every actuated or NEMA program, with the program's parameters as `key=value;...`."""
     elements = xml_elements(files, {"signals": ("tlLogic",)})
+    key, value = attribute("key", "param"), attribute("value", "param")
     pairs = f"""filter(
-        transform({children("param")}, param -> struct({attribute("key", "param")} AS key, {attribute("value", "param")} AS value)),
+        transform({children("param")}, param -> struct({key} AS key, {value} AS value)),
         pair -> pair.key IS NOT NULL AND pair.value IS NOT NULL)"""
     params = """array_join(transform(array_sort(array_distinct(pairs.key)),
         key -> concat(key, '=', element_at(filter(pairs, pair -> pair.key = key), -1).value)), ';')"""
