@@ -10,7 +10,10 @@ from tests.support import Answer, session_with
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.session import build_session
 
-QUERIES_AT_ONCE = 4
+QUERIES_AT_ONCE = 5
+
+# Most code runs once on a few rows here, so optimising it would cost more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=1g"
 
 
 def pytest_collection_modifyitems(items):
@@ -26,8 +29,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
-            # Most code runs once on a few rows here, so optimising it would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -60,7 +62,8 @@ def started_runs(request, spark, tables):
         session = spark if run.group_limit is None else session_with(spark, {GROUP_LIMIT_SETTING: run.group_limit})
         return Answer(run.query(session, inputs.folder).toArrow(), inputs)
 
-    runs = dict.fromkeys(item.callspec.params["answer"] for item in request.session.items if "answer" in item.fixturenames)
+    waiting = [item for item in request.session.items if "answer" in item.fixturenames]
+    runs = dict.fromkeys(item.callspec.params["answer"] for item in waiting)
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {run: pool.submit(compute, run, tables(run.tables)) for run in runs}
     pool.shutdown(cancel_futures=True)

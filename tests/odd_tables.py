@@ -1,4 +1,4 @@
-"""Small input tables with every kind of fault. All rows, and the damaged files among them, are made up for the tests."""
+"""Small input tables with every kind of fault. All rows and damaged files are made up for the tests."""
 
 import json
 from datetime import date, timedelta
@@ -94,7 +94,9 @@ id\\1,2024-10-28 05:00:00,#N,S,1
 ROUTES_XML = """<?xml version="1.0" encoding="UTF-8"?>
 <routes xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance" xsi:noNamespaceSchemaLocation="routes.xsd">
   <!-- <route id="hidden" edges="x y"/> -->
-  <route id='r0' edges=' a  b&#9;c ' probability="2.5e-1"><stop lane="a_0" duration="5"/><stop busStop="R&amp;D"/></route>
+  <route id='r0' edges=' a  b&#9;c ' probability="2.5e-1">
+    <stop lane="a_0" duration="5"/><stop busStop="R&amp;D"/>
+  </route>
   <route edges="a d" probability="often"/>
   <route id="" edges="b c" probability="-1"/>
   <route id="blank" edges=" "/>
@@ -127,8 +129,10 @@ ZONES_XML = """<additional>
 SIGNALS_XML = """<additional>
   <tlLogic id="J1" type="NEMA"/>
   <tlLogic id="J1" type="actuated" programID="p1" offset="x">
-    <param key="b" value="1"/><param key="a" value="x;y"/><param key="b" value="2"/><param key="b"/><param key="a-" value=""/>
-    <phase duration="30" state="GgrR" minDur="5" maxDur="1e2" name=" 2"/><phase duration="4s" vehext="2" yellow="3" red=".5"/>
+    <param key="b" value="1"/><param key="a" value="x;y"/><param key="b" value="2"/>
+    <param key="b"/><param key="a-" value=""/>
+    <phase duration="30" state="GgrR" minDur="5" maxDur="1e2" name=" 2"/>
+    <phase duration="4s" vehext="2" yellow="3" red=".5"/>
   </tlLogic>
   <WAUT id="w1" refTime="1:00:00" period="-1" startProg="off">
     <wautSwitch time="7200" to="p2"/><wautSwitch time="1:00:00" to="p1"/><wautSwitch time="7200" to="p3"/>
@@ -220,7 +224,8 @@ def _signal_tables(random):
         state = random.choice(["GGrr", "yygr", "rY", "", None, "rrrrG"])
         return random.choice([None, *[(seconds[0], state, *seconds[1:], random.choice(["1", "2", " 2", None]))] * 5])
 
-    params = [("cycleTime", "33"), ("cycleTime", "x"), ("cycleTime", None), ("total-cycle-length", "3e1"), ("ring1", "1,2")]
+    params = [("cycleTime", "33"), ("cycleTime", "x"), ("cycleTime", None)]
+    params += [("total-cycle-length", "3e1"), ("ring1", "1,2")]
     programs = [
         (
             logic,
@@ -249,7 +254,8 @@ def build(seed=7):
     random = Random(seed)
     paths = {corridor: _paths(random) for corridor in (1, 2, 3, 4, 6, 11)}
     stops = [None, None, [], [("S&1", None, 30.0)], [(None, "a_0", 2.5), None, ("S2", None, nan)]]
-    lists = [(corridor, _typed(random, path)) for corridor in (1, 2, 3, 4) for path in paths[corridor] + paths[corridor][:6]]
+    listed = {corridor: paths[corridor] + paths[corridor][:6] for corridor in (1, 2, 3, 4)}
+    lists = [(corridor, _typed(random, path)) for corridor in listed for path in listed[corridor]]
     candidates = [
         (element, corridor, random.choice(["r1", "r2", None]), edges, random.choice([None, 0.5, 3, 0, -1, nan, inf]))
         for element, (corridor, edges) in enumerate([*lists, *TURN_ROUTES, (1, None)])
@@ -262,10 +268,12 @@ def build(seed=7):
     ]
     sides = [None, [], ["a"], ["b", None, "c"], ["d", "e"]]
     zones = [
-        (corridor, zone, random.choice([None, " ", _typed(random, random.sample(EDGES[:5], 3))]), *random.sample(sides, 2))
+        (corridor, zone, random.choice([None, " ", edges]), *random.sample(sides, 2))
         for corridor in (1, 2, 11)
         for zone in ZONES * 3
+        for edges in [_typed(random, random.sample(EDGES[:5], 3))]
     ]
+    observed = (_observations(random, corridor, paths[corridor]) for corridor in (1, 2, 3, 4, 6))
     delivered = [at("2024-11-05 00:00") + timedelta(days=days) for days in (1, 2, 0, 2, 3, 3, 3)]
     return {
         "turn_counts": _turn_counts(random),
@@ -274,7 +282,7 @@ def build(seed=7):
         "count_files": [(n, f"{n}.csv", *file) for n, file in enumerate(zip(delivered, COUNT_FILES))],
         "corridors": CORRIDORS,
         "candidate_routes": [(*candidate, random.choice(stops)) for candidate in candidates],
-        "observations": [row for corridor in (1, 2, 3, 4, 6) for row in _observations(random, corridor, paths[corridor])],
+        "observations": [row for rows in observed for row in rows],
         "zone_definitions": [(n, *zone) for n, zone in enumerate(zones)],
         "input_trips": [(n, *trip) for n, trip in enumerate([*trips, *[(12, "vehicle", 5.0, "rush")] * 901])],
         "study_files": [(n, *file) for n, file in enumerate(STUDY_FILES)],

@@ -91,7 +91,8 @@ def test_an_input_demand_is_corrected_only_where_that_can_help(answer):
             status = "infeasible" if any(lowest[at] > target for at, target in targets.items()) else "solved"
         if status == "solved":
             interval.assert_not_overfilled(volumes)
-            assert all(abs(x - prior[path]) <= 20 + 1e-9 if path in interval.counted else x == 0 for path, x in volumes.items())
+            for path, x in volumes.items():
+                assert abs(x - prior[path]) <= 20 + 1e-9 if path in interval.counted else x == 0
             assert achieved(interval, rows) == approx(optimum(interval, prior=prior, bound=20), abs=1e-6)
         else:
             assert volumes == prior

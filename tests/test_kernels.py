@@ -37,7 +37,8 @@ def draw(network, targets, rules=SamplingRules(), intervals=(0,), reverse=False)
         for location in locations
     ]
     uses = {interval: dict.fromkeys(network, 0) for interval in intervals}
-    for row in sample_block(rules, [42], *(pa.Table.from_pylist(rows[::step]) for rows in (limits, passes))).to_pylist():
+    block = [pa.Table.from_pylist(rows[::step]) for rows in (limits, passes)]
+    for row in sample_block(rules, [42], *block).to_pylist():
         uses[row["interval_idx"]][row["edges"]] = row["uses"]
     return uses
 
@@ -80,7 +81,8 @@ def exact_outcomes(network, targets, weighted):
 )
 def test_draws_have_the_distribution_of_single_draws(network, targets, weighted):
     runs, expected = 8000, exact_outcomes(network, targets, weighted)
-    seen = Counter(tuple(uses.values()) for uses in draw(network, targets, SamplingRules(weighted), range(runs)).values())
+    demands = draw(network, targets, SamplingRules(weighted), range(runs))
+    seen = Counter(tuple(uses.values()) for uses in demands.values())
     assert set(seen) <= set(expected)
     for outcome, chance in expected.items():
         assert abs(seen[outcome] - runs * chance) <= 4 * math.sqrt(runs * chance) + 2

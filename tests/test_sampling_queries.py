@@ -102,14 +102,15 @@ def test_totals_are_reached_unless_nothing_can_be_added(answer):
         assert sum(uses.values()) == total or interval.counted == set(interval.passed)
 
 
-@examines(sampling.sample_routes_ratios)
+@examines(sampling.sample_routes_ratios, group_limits=[5])
 def test_edge_counts_are_met_within_the_turn_ratios(answer):
     ratios = summed_ratios(answer.inputs)
     for (corridor, _), interval, rows in problems(answer, "edge"):
         uses = uses_of(rows)
         assert set(rows) == set(interval.passed)
         interval.assert_not_overfilled(uses)
-        assert not interval.open_routes(uses) & routes_within_quota(answer.inputs.interval(corridor, ratios[corridor]), uses)
+        turns = answer.inputs.interval(corridor, ratios[corridor])
+        assert not interval.open_routes(uses) & routes_within_quota(turns, uses)
 
 
 @examines(sampling.sample_routes_ratios_only)
@@ -157,8 +158,10 @@ def test_a_scenarios_fit_accounts_for_every_count(answer):
 
 @examines(warehouse.stream_counts_to_demand)
 def test_streamed_demand_meets_the_final_counts(answer):
-    inputs = answer.inputs
-    intervals = {(key[0], instant_of(key[1])): inputs.interval(key[0], wanted) for key, wanted in inputs.turn_targets().items()}
+    intervals = {
+        (corridor, instant_of(start)): answer.inputs.interval(corridor, wanted)
+        for (corridor, start), wanted in answer.inputs.turn_targets().items()
+    }
     for _, interval, rows in paired(intervals, answer.routes_by("corridor_id", "bin_start")):
         interval.assert_sampled(rows)
 

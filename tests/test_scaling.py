@@ -38,7 +38,8 @@ def cluster(spark):
     [routes.match_routes_gap, routes.uncovered_locations, volumes.volume_rollup, volumes.volume_anomalies],
 )
 def test_joins_are_equi_joins_that_force_no_broadcast(cluster, tables, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Arrow", plan_of(query(cluster, tables("odd").folder)))
+    plan = plan_of(query(cluster, tables("odd").folder))
+    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Arrow", plan)
 
 
 def test_a_period_and_its_columns_reach_the_scan(cluster, tables, plan_of):

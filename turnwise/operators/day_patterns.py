@@ -13,9 +13,10 @@ from turnwise.functions.calendar import LOCAL_ZONE
 from turnwise.functions.sums import exact_sum
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.volumes import hourly_cells
-from turnwise.session import concurrently, materialize, task_count
+from turnwise.session import concurrently, materialize
 
 _DAY = ["intersection_id", "local_date"]
+_DAYS_PER_TASK = 100_000
 
 
 def day_shapes(counts: DataFrame, min_hours: int = 20, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -41,10 +42,12 @@ def cluster_days(
     Returns the days with their `cluster_id` and squared `distance` from its mean, and each
     cluster's `mean_shape`.
     """
-    # The starting centres are drawn by row position, so the rows are put in a fixed order first.
-    ordered = materialize(days).repartition(task_count(days), *_DAY).sortWithinPartitions(*_DAY)
+    # The starting centres are drawn by partition and position, so both are made to depend on the data alone.
+    days = materialize(days)
+    n_days = days.count()
+    ordered = days.repartition(n_days // _DAYS_PER_TASK + 1, *_DAY).sortWithinPartitions(*_DAY)
     days = ordered.withColumn("features", array_to_vector("shape"))
-    if days.isEmpty():
+    if not n_days:
         assigned = days.withColumn("cluster_id", F.lit(0))
     else:
         learners = (KMeans(k=clusters, seed=seed + n, initSteps=4, maxIter=100, tol=1e-6) for n in range(starts))

@@ -5,15 +5,20 @@ from turnwise.plans.shared_sql import TARGETS, geh, network, passes, spaced
 
 _LOADS = f"""{passes("vehicles")},
 loads AS (
-    SELECT corridor_id, begin_s, kind, loc, count(*) AS n FROM vehicles JOIN passes USING (corridor_id, path) GROUP BY ALL)"""
+    SELECT corridor_id, begin_s, kind, loc, count(*) AS n
+    FROM vehicles JOIN passes USING (corridor_id, path) GROUP BY ALL)"""
 
 _COUNT_FIT = f"""{network(COUNT_KINDS)}, {TARGETS}, {_LOADS},
 scored AS (
-    SELECT targets.*, coalesce(n, 0) AS assigned, target - assigned AS deficit, {geh("4 * target", "4 * assigned")} AS geh
+    SELECT targets.*, coalesce(n, 0) AS assigned, target - assigned AS deficit,
+           {geh("4 * target", "4 * assigned")} AS geh
     FROM targets LEFT JOIN loads USING (corridor_id, begin_s, kind, loc)),
-driven AS (SELECT corridor_id, begin_s, count(*) AS n_trips, count(DISTINCT path) AS n_routes FROM vehicles GROUP BY ALL),
+driven AS (
+    SELECT corridor_id, begin_s, count(*) AS n_trips, count(DISTINCT path) AS n_routes
+    FROM vehicles GROUP BY ALL),
 fitted AS (
-    SELECT corridor_id, begin_s, coalesce(n_trips, 0) AS trips, coalesce(n_routes, 0) AS routes, count(target) AS locations,
+    SELECT corridor_id, begin_s, coalesce(n_trips, 0) AS trips, coalesce(n_routes, 0) AS routes,
+           count(target) AS locations,
            coalesce(sum(target), 0)::BIGINT AS measured, coalesce(sum(assigned), 0)::BIGINT AS achieved,
            sum(if(deficit > 0, deficit, 0))::BIGINT AS underflow, sum(if(deficit < 0, deficit, 0))::BIGINT AS overflow,
            100 * sum(assigned) / nullif(sum(target), 0) AS achieved_pct,
@@ -64,7 +69,8 @@ SELECT vehicles.corridor_id, (floor(depart_s / 3600) * 3600)::BIGINT AS begin_s,
        destination.zone_id AS to_zone, count(*) AS trips
 FROM vehicles
 LEFT JOIN zones origin ON origin.corridor_id = vehicles.corridor_id AND list_contains(origin.sources, path[1])
-LEFT JOIN zones destination ON destination.corridor_id = vehicles.corridor_id AND list_contains(destination.sinks, path[-1])
+LEFT JOIN zones destination
+    ON destination.corridor_id = vehicles.corridor_id AND list_contains(destination.sinks, path[-1])
 GROUP BY ALL"""
 
 DEMAND_EDGE_COUNTS = f"""

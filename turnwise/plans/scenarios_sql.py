@@ -9,7 +9,8 @@ summed AS (
            epoch(bin)::BIGINT AS start_s, {VEHICLES} AS vehicles
     FROM turns WHERE wall BETWEEN '2024-10-28 00:00:00' AND '2024-11-03 23:59:59' GROUP BY ALL),
 spans AS (
-    SELECT corridor_id, movement, from_edge, to_edge, unnest(generate_series(min(start_s), max(start_s), 900)) AS start_s
+    SELECT corridor_id, movement, from_edge, to_edge,
+           unnest(generate_series(min(start_s), max(start_s), 900)) AS start_s
     FROM summed GROUP BY corridor_id, movement, from_edge, to_edge),
 filled AS (SELECT *, {local("to_timestamp(start_s)")} AS wall FROM spans NATURAL LEFT JOIN summed)
 SELECT corridor_id, start_s - min(start_s) OVER (PARTITION BY corridor_id) AS begin_s,

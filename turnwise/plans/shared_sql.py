@@ -53,7 +53,8 @@ timed AS (
     FROM turn_counts WHERE intersection_id IS NOT NULL AND data_update_time IS NOT NULL),
 complete AS (SELECT * FROM timed WHERE entrance_direction IS NOT NULL AND exit_direction IS NOT NULL),
 turns AS (
-    SELECT *, code || '-' || entrance_direction || '-in' AS from_edge, code || '-' || exit_direction || '-out' AS to_edge
+    SELECT *, code || '-' || entrance_direction || '-in' AS from_edge,
+           code || '-' || exit_direction || '-out' AS to_edge
     FROM complete JOIN intersections USING (intersection_id)),
 bins AS (
     SELECT intersection_id, bin, local_date, (hour(wall) * 4 + minute(wall) // 15)::INT AS slot, {VEHICLES} AS vehicles
@@ -113,6 +114,7 @@ def share(begin: str, end: str) -> str:
 
 TARGETS = f"""
 targets AS (
-    SELECT corridor_id, step * 900 AS begin_s, kind, loc, sum({share("step * 900", "step * 900 + 900")})::BIGINT AS target
+    SELECT corridor_id, step * 900 AS begin_s,
+           kind, loc, sum({share("step * 900", "step * 900 + 900")})::BIGINT AS target
     FROM usable, range(floor(usable.begin_s / 900)::BIGINT, ceil(usable.end_s / 900)::BIGINT) steps(step)
     WHERE kind <> 'ratio' GROUP BY ALL)"""

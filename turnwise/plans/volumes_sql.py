@@ -89,7 +89,9 @@ FROM cells GROUP BY corridor_id, day_type, local_date, n_days"""
 
 TURN_RATIOS_FROM_COUNTS = f"""
 WITH {COUNTS},
-hourly AS (SELECT corridor_id, from_edge, to_edge, hour(wall)::INT AS local_hour, {VEHICLES} AS vehicles FROM turns GROUP BY ALL),
+hourly AS (
+    SELECT corridor_id, from_edge, to_edge, hour(wall)::INT AS local_hour, {VEHICLES} AS vehicles
+    FROM turns GROUP BY ALL),
 approaches AS (SELECT from_edge, local_hour, sum(vehicles) AS total FROM hourly GROUP BY ALL)
 SELECT hourly.*, CASE WHEN total > 0 THEN vehicles / total END AS ratio
 FROM hourly JOIN approaches USING (from_edge, local_hour)"""
@@ -100,7 +102,8 @@ SELECT corridor_id, edge, {bin_of("data_update_time", 3600)} AS hour_start, {VEH
 FROM (SELECT *, from_edge AS edge FROM turns UNION ALL SELECT *, to_edge FROM turns) GROUP BY ALL"""
 
 COUNT_COVERAGE = f"""
-SELECT intersection_id, code, name, count(received_at) AS n_rows, min(utc_date) AS first_date, max(utc_date) AS last_date,
+SELECT intersection_id, code, name, count(received_at) AS n_rows, min(utc_date) AS first_date,
+       max(utc_date) AS last_date,
        count(DISTINCT utc_date) AS n_dates,
        count(DISTINCT (entrance_direction, exit_direction)) FILTER (entrance_direction || exit_direction IS NOT NULL)
            AS n_movements,
@@ -134,7 +137,9 @@ counted AS (
 steps AS (
     SELECT corridor_id, element_id, unnest({ids("edges")}) AS edge, generate_subscripts({ids("edges")}, 1) AS place
     FROM candidate_routes),
-visits AS (SELECT *, rank() OVER (PARTITION BY element_id ORDER BY place) AS turn FROM steps JOIN counted USING (corridor_id, edge)),
+visits AS (
+    SELECT *, rank() OVER (PARTITION BY element_id ORDER BY place) AS turn
+    FROM steps JOIN counted USING (corridor_id, edge)),
 links AS (
     SELECT DISTINCT here.corridor_id, here.edge AS from_edge, there.edge AS to_edge
     FROM visits here JOIN visits there ON there.element_id = here.element_id AND there.turn = here.turn + 1
@@ -143,7 +148,8 @@ SELECT corridor_id, from_edge, to_edge, local_date, sent, arrived,
        CASE WHEN greatest(sent, arrived) > 0 THEN (arrived - sent) / greatest(sent, arrived) END AS imbalance
 FROM links
 JOIN (SELECT to_edge AS from_edge, local_date, {VEHICLES} AS sent FROM turns GROUP BY ALL) USING (from_edge)
-JOIN (SELECT from_edge AS to_edge, local_date, {VEHICLES} AS arrived FROM turns GROUP BY ALL) USING (to_edge, local_date)"""
+JOIN (SELECT from_edge AS to_edge, local_date, {VEHICLES} AS arrived FROM turns GROUP BY ALL)
+    USING (to_edge, local_date)"""
 
 VOLUME_ANOMALIES = f"""
 WITH {COUNTS},
@@ -152,4 +158,5 @@ peers AS (
     SELECT intersection_id, day_type, slot, median(vehicles::DOUBLE) AS usual, mad(vehicles::DOUBLE) AS spread
     FROM labelled GROUP BY ALL HAVING count(*) >= 5)
 SELECT intersection_id, bin AS bin_start, day_type, vehicles, usual, spread
-FROM labelled JOIN peers USING (intersection_id, day_type, slot) WHERE abs(vehicles - usual) > 6 * greatest(spread, 1)"""
+FROM labelled JOIN peers USING (intersection_id, day_type, slot)
+WHERE abs(vehicles - usual) > 6 * greatest(spread, 1)"""

@@ -20,7 +20,8 @@ FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM turns) GROUP BY ALL"""
 
 STREAM_ROLLING_HOUR = f"""
 WITH {COUNTS}
-SELECT intersection_id, to_timestamp(epoch(bin) - 900 * back) AS window_start, {VEHICLES} AS vehicles, count(*) AS n_rows
+SELECT intersection_id, to_timestamp(epoch(bin) - 900 * back) AS window_start, {VEHICLES} AS vehicles,
+       count(*) AS n_rows
 FROM timed, range(4) steps(back)
 WHERE epoch_us(received_at) - epoch_us(data_update_time) <= 3600000000 GROUP BY ALL"""
 
@@ -42,6 +43,8 @@ hours AS (
     SELECT intersection_id, {bin_of("data_update_time", 3600)} AS hour_start, hour(wall) AS local_hour,
            isodow(wall) > 5 AS weekend, local_date >= '2024-11-04' AS live, {VEHICLES} AS vehicles
     FROM timed GROUP BY ALL),
-history AS (SELECT intersection_id, local_hour, weekend, avg(vehicles) AS expected FROM hours WHERE NOT live GROUP BY ALL)
+history AS (
+    SELECT intersection_id, local_hour, weekend, avg(vehicles) AS expected
+    FROM hours WHERE NOT live GROUP BY ALL)
 SELECT intersection_id, hour_start, vehicles, expected, {geh("vehicles", "expected")} AS geh
 FROM hours JOIN history USING (intersection_id, local_hour, weekend) WHERE live AND geh >= 5"""
