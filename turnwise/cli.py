@@ -41,6 +41,7 @@ _LIVE_JOBS = {
     "bins": (live.LiveBins, ()),
     "rolling-hours": (live.LiveRollingHours, ()),
     "sessions": (live.LiveSessions, ()),
+    "detector-status": (live.LiveDetectorStatus, ()),
     "daily-totals": (live.LiveDailyTotals, ("intersections",)),
     "alerts": (live.LiveAlerts, ("turn_counts",)),
     "demand": (LiveDemand, ("intersections", "candidate_routes")),

@@ -120,29 +120,29 @@ class _Quotas:
 
     def __init__(self, network: _Network, ratios: dict[int, float], blocks: list[int], tolerance: float):
         self.network, self.ratios, self.blocks, self.tolerance = network, ratios, blocks, tolerance
-        self.trips = dict.fromkeys(ratios, 0)
         self.full = {turn: ratio <= 0 for turn, ratio in ratios.items()}
-        self.siblings: dict[str, list[int]] = {}
-        for turn in ratios:
-            self.siblings.setdefault(network.approach_of_ratio[turn], []).append(turn)
+        # The turns of one approach share one tally of their trips.
+        approaches: dict[str, dict[int, int]] = {}
+        self.tallies = {turn: approaches.setdefault(network.approach_of_ratio[turn], {}) for turn in ratios}
+        for turn, tally in self.tallies.items():
+            tally[turn] = 0
 
     def record(self, route: int) -> list[int]:
         """Count a trip, and return the routes that it reopens."""
-        turns = [turn for turn in self.network.passed.members[route] if turn in self.trips]
-        for turn in turns:
-            self.trips[turn] += 1
-        relieved = []
-        for siblings in (self.siblings[self.network.approach_of_ratio[turn]] for turn in turns):
-            traffic = sum(self.trips[turn] for turn in siblings)
-            for turn in siblings:
-                full = self.trips[turn] >= traffic * self.ratios[turn] + self.tolerance
+        through, blocks, relieved = self.network.through.members, self.blocks, []
+        for taken in filter(self.tallies.__contains__, self.network.passed.members[route]):
+            tally = self.tallies[taken]
+            tally[taken] += 1
+            traffic = sum(tally.values())
+            for turn, trips in tally.items():
+                full = trips >= traffic * self.ratios[turn] + self.tolerance
                 if full != self.full[turn]:
-                    self.full[turn] = full
-                    for other in self.network.through.members[turn]:
-                        self.blocks[other] += 1 if full else -1
+                    self.full[turn], change = full, 1 if full else -1
+                    for other in through[turn]:
+                        blocks[other] += change
                     if not full:
-                        relieved += self.network.through.members[turn]
-        return [other for other in relieved if not self.blocks[other]]
+                        relieved += through[turn]
+        return [other for other in relieved if not blocks[other]]
 
 
 def _any_open(candidates: set[int], blocks: list[int]) -> bool:

@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
 
-PIECE_SCHEMA = "document string, part int, piece string"
+PIECE_SCHEMA = "document string, piece string"
 _COPY_BYTES = 8 << 20
 
 # Characters that XML cannot carry in any spelling. They are written as question marks.
@@ -61,8 +60,7 @@ def write_pieces(
                 stream.write(content)
             stream.write(footer)
     if pieces:
-        parts = np.full(len(pieces), TaskContext.get().partitionId(), np.int32)
-        yield pa.record_batch({"document": documents, "part": parts, "piece": pieces})
+        yield pa.record_batch({"document": documents, "piece": pieces})
 
 
 def _splice(staging: str, pieces: list[str], header: bytes, footer: bytes) -> str:

@@ -102,6 +102,8 @@ def pack_interval(routes: pa.Table, rooms: pa.Table) -> pa.Table:
     routes = routes.sort_by("edges").combine_chunks()
     locations, location_of = encode(pc.list_flatten(routes["locations"]))
     route_of = pc.list_parent_indices(routes["locations"]).to_numpy()
+    # Sums in a fixed order round alike, so that ties between optima are broken alike on every run.
+    location_of = location_of[np.lexsort((location_of, route_of))]
     room = rooms["room"].to_numpy()[lookup(locations, rooms["location"].combine_chunks())]
     extra, price = maximize(location_of, route_of, routes["gain"].to_numpy(), routes["span"].to_numpy(), room)
     used, priced = np.flatnonzero(extra), np.flatnonzero(price > TOLERANCE)

@@ -21,11 +21,23 @@ from turnwise.session import materialize
 
 DEFAULT_SEED = 42
 
-# In judging an interval's size, this many counted vehicles weigh as much as one row.
+# In judging an interval's size, this many vehicles weigh as one row, and a turn ratio is taken to draw this many.
 _VEHICLES_PER_ROW = 10
+_VEHICLES_PER_RATIO = 300
 _TICKETS_AT_TOP_WEIGHT = 2**30
 
 
+def _interval_sizes(limits: DataFrame, passes: DataFrame) -> DataFrame:
+    """The `rows` that sampling an interval amounts to: its limits, its draws and its corridor's passes."""
+    vehicles = f"if(startswith(location, 'ratio '), {_VEHICLES_PER_RATIO}, greatest(target, 0))"
+    return (
+        limits.groupBy(*INTERVAL)
+        .agg(F.expr(f"sum(1 + {vehicles} / {_VEHICLES_PER_ROW}) AS own_rows"))
+        .join(passes.groupBy("corridor_id").agg(F.expr("count(*) AS network_rows")), "corridor_id", "left")
+        .selectExpr(*INTERVAL, "own_rows + coalesce(network_rows, 0) AS rows")
+    )
+
+
 def sample_routes(
     targets: DataFrame,
     passes: DataFrame,
@@ -52,28 +64,23 @@ def sample_routes(
     network = with_od_rule(passes, od_corridors).selectExpr(
         *ROUTE, f"{LOCATION_NAME} AS location", "weight" if rules.weighted else "1D AS weight", "needs_od"
     )
-    sizes = materialize(
-        limits.groupBy(*INTERVAL)
-        .agg(F.expr(f"sum(1 + greatest(target, 0) / {_VEHICLES_PER_ROW}) AS own_rows"))
-        .join(passes.groupBy("corridor_id").agg(F.expr("count(*) AS network_rows")), "corridor_id", "left")
-        .selectExpr(*INTERVAL, "own_rows + coalesce(network_rows, 0) AS rows")
-    )
     in_tasks = partial(cogroup_in_tasks, kernel=partial(sample_block, rules, tuple(seeds)), schema=SAMPLE_SCHEMA)
 
-    def in_blocks(small: DataFrame, their_limits: DataFrame) -> DataFrame:
-        copies = network.join(with_block(small).select(*BLOCK).distinct(), "corridor_id")
-        return in_tasks(with_block(their_limits), copies, BLOCK)
+    def in_blocks(small: DataFrame) -> DataFrame:
+        small = with_block(small)
+        return in_tasks(small, network.join(small.select(*BLOCK).distinct(), "corridor_id"), BLOCK)
 
-    def one_by_one(large: DataFrame, their_limits: DataFrame) -> DataFrame:
+    def one_by_one(large: DataFrame) -> DataFrame:
+        sizes = materialize(_interval_sizes(large, passes))
         return by_size(
-            oversized_groups(large, INTERVAL, "rows"),
-            [their_limits, in_every_interval(network, large.select(*INTERVAL))],
+            oversized_groups(sizes, INTERVAL, "rows"),
+            [large, in_every_interval(network, sizes.select(*INTERVAL))],
             partial(in_tasks, keys=INTERVAL),
             partial(sample_in_waves, rules=rules, seeds=seeds),
         )
 
-    too_large_for_a_block = oversized_groups(sizes, INTERVAL, f"rows * {BLOCK_INTERVALS}")
-    return by_size(too_large_for_a_block, [sizes, limits], in_blocks, one_by_one)
+    too_large_for_a_block = oversized_groups(_interval_sizes(limits, passes), INTERVAL, f"rows * {BLOCK_INTERVALS}")
+    return by_size(too_large_for_a_block, [limits], in_blocks, one_by_one)
 
 
 def routes_by_interval(routes: DataFrame, intervals: DataFrame, targets: DataFrame, passes: DataFrame) -> DataFrame:

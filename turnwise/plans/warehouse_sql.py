@@ -48,3 +48,11 @@ history AS (
     FROM hours WHERE NOT live GROUP BY ALL)
 SELECT intersection_id, hour_start, vehicles, expected, {geh("vehicles", "expected")} AS geh
 FROM hours JOIN history USING (intersection_id, local_hour, weekend) WHERE live AND geh >= 5"""
+
+STREAM_DETECTOR_STATUS = f"""
+WITH {COUNTS}
+SELECT intersection_id, count(*) AS n_rows,
+       count(*) FILTER (epoch_us(received_at) - epoch_us(data_update_time) > 3600000000) AS late_rows,
+       max(data_update_time) AS last_report, max(received_at) AS last_received_at,
+       ((SELECT floor(epoch(max(received_at))) FROM timed) - floor(epoch(max(received_at))))::BIGINT AS silent_s
+FROM timed GROUP BY intersection_id"""

@@ -18,29 +18,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.kernels.files import locate
 
-SESSION_DEFAULTS = {
+# Settings that can only be made when a session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their plans, which hold more generated classes than the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that give way to those of the cluster or the caller.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Counts compress to a few bytes a row, so a megabyte is already worth sharing among cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loops and micro-batches repeat their plans, which hold more generated classes than the default cache.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on any of its settings."""
-    builder = SparkSession.builder.appName("turnwise").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("turnwise").config(map={**_START_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults, chosen = dict(_DEFAULT_SETTINGS), spark.sparkContext.getConf()
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -61,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="turnwise-"))
     return context.getCheckpointDir()

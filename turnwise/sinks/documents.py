@@ -62,6 +62,7 @@ def write_documents(
     staging = f"{target}/_staging-{uuid.uuid4().hex}"
     frame = (f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}>\n'.encode(), f"</{root}>\n".encode())
     pieces = lines.mapInArrow(partial(files.write_pieces, staging, *frame), files.PIECE_SCHEMA)
+    pieces = pieces.withColumn("part", F.spark_partition_id())
     if also_empty is not None:
         pieces = pieces.unionByName(with_document(also_empty).select("document"), allowMissingColumns=True)
     published = (

@@ -45,19 +45,15 @@ class CountFiles:
         self, files: DataFrame, kinds: Sequence[str] = ALL_KINDS, attributes: ValueAttributes = ValueAttributes()
     ):
         self.names = {kind: name for kind, name in asdict(attributes).items() if name and kind in kinds}
-        measured = "filter(children, child -> child.tag IN ('edge', 'edgeRelation', 'tazRelation'))"
-        self._elements = (
-            xml_elements(files, {HOMES[kind][0]: ("interval",) for kind in kinds})
-            .withColumns(
-                {
-                    "interval_id": F.expr(attribute("id")),
-                    "begin_s": read_clock(attribute("begin")),
-                    "end_s": read_clock(attribute("end")),
-                    "children": F.expr(measured),
-                }
-            )
-            .withColumn("sound", F.expr("if(tag IS NULL, NULL, coalesce(begin_s < end_s, false))"))
+        intervals = xml_elements(
+            files,
+            {HOMES[kind][0]: ("interval",) for kind in kinds},
+            interval_id=F.expr(attribute("id")),
+            begin_s=read_clock(attribute("begin")),
+            end_s=read_clock(attribute("end")),
+            children=F.expr("filter(children, child -> child.tag IN ('edge', 'edgeRelation', 'tazRelation'))"),
         )
+        self._elements = intervals.selectExpr("*", "if(tag IS NULL, NULL, coalesce(begin_s < end_s, false)) AS sound")
 
     def spans(self) -> DataFrame:
         """The sound intervals, with or without children."""
@@ -75,10 +71,11 @@ class CountFiles:
 
     def _values(self) -> DataFrame:
         """One row per value that a child has of the wanted kinds, or one without `text` if it has none."""
-        offers = [
-            f"""if((file_role, tag) = {HOMES[kind]}, named_struct('kind', '{kind}', 'text', {attribute(name)}), NULL)"""
-            for kind, name in self.names.items()
-        ]
+        offers = []
+        for kind, name in self.names.items():
+            role, tag = HOMES[kind]
+            value = f"named_struct('kind', '{kind}', 'text', {attribute(name)})"
+            offers.append(f"if(file_role = '{role}' AND tag = '{tag}', {value}, NULL)")
         wanted = f"array_compact(cast(array({', '.join(offers)}) AS array<struct<kind string, text string>>))"
         return (
             self._children()

@@ -17,13 +17,12 @@ def read_routes(files: DataFrame) -> Parsed:
     An unreadable probability is reported and counts as a missing one; `weight_readable` is false
     there. `stops` keeps all attributes of each stop, whatever their names.
     """
-    elements = xml_elements(files, {"routes": ("route", "walk")})
-    typed, has_edges = attribute("probability"), has_ids(attribute("edges"))
-    routes = (
-        elements.where("tag IS NOT NULL")
-        .withColumns({"probability": read_number(typed), "edges": single_spaced(attribute("edges"))})
-        .withColumn("weight_readable", F.expr(f"{typed} IS NULL OR probability IS NOT NULL"))
+    typed, has_edges = attribute("probability"), has_ids("edges")
+    elements = xml_elements(
+        files, {"routes": ("route", "walk")}, probability=read_number(typed), edges=single_spaced(attribute("edges"))
     )
+    readable = F.expr(f"{typed} IS NULL OR probability IS NOT NULL")
+    routes = elements.where("tag IS NOT NULL").withColumn("weight_readable", readable)
     rows = routes.where(has_edges).selectExpr(
         f"{_READING_ORDER} AS element_id",
         "study_id AS corridor_id",

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,15 +47,17 @@ def read_study_files(spark: SparkSession, paths: Mapping[str, Sequence[str]], st
 
 def _parse(files: DataFrame, roles: Sequence[str], parse: Callable, schema: pa.Schema) -> DataFrame:
     chosen = files.where(F.col("file_role").isin(*roles)).repartition(task_count(files), "file_id")
-    return materialize(chosen.mapInArrow(partial(parsing.parse_files, parse, schema), from_arrow_schema(schema)))
+    return chosen.mapInArrow(partial(parsing.parse_files, parse, schema), from_arrow_schema(schema))
 
 
-def xml_elements(files: DataFrame, tags_by_role: Mapping[str, Sequence[str]]) -> DataFrame:
+def xml_elements(files: DataFrame, tags_by_role: Mapping[str, Sequence[str]], **derived: Column) -> DataFrame:
     """Elements with their `position` among those asked for, their `tag`, `attributes` and `children`.
 
-    Every file also has one row without a tag, which holds the `error` if the file is broken.
+    Every file also has one row without a tag, which holds the `error` if the file is broken. The
+    result is materialized together with the `derived` columns, so later filters do not repeat their work.
     """
-    return _parse(files, list(tags_by_role), partial(parsing.xml_rows, dict(tags_by_role)), parsing.ELEMENT_SCHEMA)
+    parse = partial(parsing.xml_rows, dict(tags_by_role))
+    return materialize(_parse(files, list(tags_by_role), parse, parsing.ELEMENT_SCHEMA).withColumns(derived))
 
 
 def attribute(name: str, of: str = "attributes") -> str:
@@ -76,6 +78,6 @@ def broken_files(parsed: DataFrame) -> DataFrame:
 
 def read_register(files: DataFrame) -> Parsed:
     """The intersections that 'config' files list: `code`, `intersection_id` and `name`."""
-    members = _parse(files, ["config"], parsing.register_rows, parsing.MEMBER_SCHEMA)
+    members = materialize(_parse(files, ["config"], parsing.register_rows, parsing.MEMBER_SCHEMA))
     rows = members.where("code IS NOT NULL").select("file_id", "code", "study_id", "intersection_id", "name")
     return Parsed(rows, broken_files(members))
