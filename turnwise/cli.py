@@ -256,6 +256,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Settings or inputs that a job refuses end it with a usage error."""
     parser = _parser()
     args = parser.parse_args(argv)
     spark = spark or build_session()

@@ -57,14 +57,17 @@ def bin_start(instant_column: str, width_s: int = BIN_S) -> Column:
 
 
 def calendar_date(instant_column: str, zone: str = LOCAL_ZONE) -> Column:
+    """The date that the wall clock shows at an instant."""
     return F.expr(_date(instant_column, zone))
 
 
 def second_of_day(instant_column: str, zone: str = LOCAL_ZONE) -> Column:
+    """The wall clock's reading in whole seconds after 00:00."""
     return F.expr(_second(instant_column, zone))
 
 
 def microsecond_of_day(instant_column: str, zone: str = LOCAL_ZONE) -> Column:
+    """The wall clock's reading in microseconds after 00:00."""
     return F.expr(f"pmod(unix_micros({_wall(instant_column, zone)}), {DAY_S * 1_000_000})")
 
 
@@ -98,4 +101,5 @@ def week_start(date_column: str) -> Column:
 
 
 def is_weekend(date_column: str) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
     return F.expr(f"weekday({date_column}) >= 5")

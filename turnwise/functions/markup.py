@@ -49,10 +49,12 @@ def element(tag: str, attributes: Mapping[str, str], children: str | None = None
 
 
 def opening(tag: str, attributes: Mapping[str, str], indent: int = 0) -> str:
+    """The start tag of an element that spans several lines."""
     return f"concat({_start(tag, attributes, indent)}, '>')"
 
 
 def closing(tag: str, indent: int = 0) -> str:
+    """The end tag that belongs to an `opening`."""
     return f"'{'  ' * indent}</{tag}>'"
 
 

@@ -43,10 +43,12 @@ def id_array(column: str) -> Column:
 
 
 def first_id(single_spaced_column: str) -> Column:
+    """The id with which a list in canonical form starts."""
     return F.expr(f"substring_index({single_spaced_column}, ' ', 1)")
 
 
 def last_id(single_spaced_column: str) -> Column:
+    """The id with which a list in canonical form ends."""
     return F.expr(f"substring_index({single_spaced_column}, ' ', -1)")
 
 

@@ -22,10 +22,12 @@ def geh(measured: str, modelled: str) -> Column:
 
 
 def entering_edge(code: str = "code", direction: str = "entrance_direction") -> Column:
+    """The edge on which traffic reaches an intersection from one of its legs."""
     return F.expr(f"concat({code}, '-', {direction}, '-in')")
 
 
 def leaving_edge(code: str = "code", direction: str = "exit_direction") -> Column:
+    """The edge on which traffic leaves an intersection by one of its legs."""
     return F.expr(f"concat({code}, '-', {direction}, '-out')")
 
 

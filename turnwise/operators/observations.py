@@ -29,6 +29,7 @@ def unusable_observations(observations: DataFrame) -> DataFrame:
 
 
 def locations_of(observations: DataFrame) -> DataFrame:
+    """The distinct places at which usable observations were made, whatever their time or value."""
     return observations.select(*LOCATION).distinct()
 
 

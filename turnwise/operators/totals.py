@@ -50,6 +50,7 @@ def total_lists(corridors: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def rejected_lists(corridors: DataFrame, grids: DataFrame) -> DataFrame:
+    """The `total_lists` that cannot be used, with the number of items that was expected."""
     return total_lists(corridors, grids).where("NOT accepted").drop("accepted")
 
 

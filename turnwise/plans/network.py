@@ -51,9 +51,11 @@ class Network:
         return zone_edges(self.table("zone_definitions"))
 
     def trips(self, traveller: str | None = "vehicle") -> DataFrame:
+        """The usable trips of the input demand; those of all travellers if `traveller` is None."""
         return usable_trips(self.table("input_trips"), traveller)
 
     def targets(self, width_s: int = BIN_S) -> DataFrame:
+        """The counts spread onto a grid that starts at second 0 in every corridor."""
         return count_targets(self.observations, width_s)
 
     def passes(self, driven: DataFrame | None = None) -> DataFrame:

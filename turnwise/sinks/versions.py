@@ -37,9 +37,11 @@ class Version:
         return self.folder.rpartition("/")[2]
 
     def path(self, output: str) -> str:
+        """Where one of the outputs lies."""
         return f"{self.folder}/{output}"
 
     def table(self, output: str) -> DataFrame:
+        """Read an output that was written as a table."""
         return self.spark.read.parquet(self.path(output))
 
     def write(self, tables: Mapping[str, DataFrame], *other_writes: Callable[[], Any]) -> None:

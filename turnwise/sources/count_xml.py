@@ -86,6 +86,7 @@ class CountFiles:
         )
 
     def observations(self) -> DataFrame:
+        """One row per readable value at a named location in a sound interval. A study is a corridor."""
         return (
             self._values()
             .where("loc IS NOT NULL AND measured IS NOT NULL")

@@ -71,6 +71,7 @@ def children(tag: str) -> str:
 
 
 def broken_files(parsed: DataFrame) -> DataFrame:
+    """A finding for every file that is not well-formed, with the parser's complaint."""
     return parsed.where("error IS NOT NULL").selectExpr(
         "file_id", "study_id", "file_role", "'broken_file' AS finding", "error AS detail"
     )
