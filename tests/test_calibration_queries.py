@@ -50,7 +50,7 @@ def test_full_calibration_explains_the_most_traffic(answer):
         assert all(row.achieved == best for row in rows.values())
 
 
-@examines(calibration.calibrate_fewer_vehicles, group_limits=[500])
+@examines(calibration.calibrate_fewer_vehicles, group_limits=[30])
 def test_priced_trips_stay_under_the_total_at_least_cost(answer):
     for key, interval, rows in solved(answer):
         total, trips = answer.inputs.departures[key], sum(row.x for row in rows.values())

@@ -1,4 +1,4 @@
-"""The draw loop and the simplex steps on their own, without Spark."""
+"""The draw loop and the linear programs on their own, without Spark."""
 
 import math
 from collections import Counter
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.brute_force import Interval, best_gain
 from turnwise.kernels.drawing import SamplingRules, sample_block
-from turnwise.kernels.simplex import maximize
+from turnwise.kernels.programs import Program, maximize
 
 WEIGHTS = {"x": 3.0, "y": 1.0, "z": 0.5, "w": 0.0}
 CONTENDED = {"x": ["edge a"], "y": ["edge a", "edge b"], "z": ["edge a", "edge b", "edge c"], "w": ["edge c"]}
@@ -108,19 +108,23 @@ def test_an_intervals_draws_depend_on_nothing_else_in_its_block():
 def solve(passed, rooms, gains, span):
     """The volumes, which must fit the rooms, and the prices."""
     route_of, location_of = np.array([(route, at) for route, locations in enumerate(passed) for at in locations]).T
-    volume, price = maximize(location_of, route_of, np.array(gains), np.full(len(passed), float(span)), np.array(rooms))
+    spans = np.full(len(passed), float(span))
+    volume, price = maximize(Program(location_of, route_of, np.array(gains), spans, np.array(rooms)))
     assert 0 <= volume.min() and volume.max() <= span
     assert (np.bincount(location_of, volume[route_of], len(rooms)) <= np.array(rooms) + 1e-7).all()
     return volume, price
 
 
+@pytest.mark.parametrize("idle_locations", [0, 300])
 @repeatable
 @given(networks, counts, st.sampled_from([0, 0.5, 0.99]), st.sampled_from([0, 1, 4, math.inf]))
-def test_small_programs_are_solved_to_the_optimum(passed, rooms, cost, span):
+def test_small_programs_are_solved_to_the_optimum(idle_locations, passed, rooms, cost, span):
+    """Locations without routes make a program large enough for the second method."""
     gains = [len(locations) - cost for locations in passed]
     limits = [([n for n, locations in enumerate(passed) if at in locations], room) for at, room in enumerate(rooms)]
     limits += [([n], span) for n in range(len(passed)) if span < math.inf]
-    assert solve(passed, rooms, gains, span)[0] @ gains == pytest.approx(best_gain(gains, limits), abs=1e-6)
+    volume, _ = solve(passed, rooms + [0] * idle_locations, gains, span)
+    assert volume @ gains == pytest.approx(best_gain(gains, limits), abs=1e-6)
 
 
 @pytest.mark.parametrize("largest_room", [1, 1000])
@@ -132,3 +136,14 @@ def test_after_a_long_run_of_steps_the_prices_prove_the_optimum(largest_room):
     volume, price = solve(passed, rooms, gains, math.inf)
     assert price.min() >= -1e-8 and all(price[locations].sum() >= len(locations) - 1e-8 for locations in passed)
     assert volume @ gains == pytest.approx(price @ rooms, rel=1e-9)
+
+
+def test_a_network_of_thousands_of_locations_is_filled_completely():
+    """The counts are those of a real demand, so nothing needs to be left over."""
+    random = np.random.default_rng(2)
+    passed = [np.unique((start + random.integers(0, 40, 5)) % 3000) for start in random.integers(0, 3000, 15_000)]
+    rooms = np.zeros(3000)
+    for locations in passed:
+        rooms[locations] += random.integers(0, 4)
+    gains = list(map(len, passed))
+    assert solve(passed, rooms, gains, math.inf)[0] @ gains == pytest.approx(rooms.sum(), abs=1e-6)

@@ -10,6 +10,7 @@ from turnwise.operators import counts
 from turnwise.operators.balancing import balance_matrix
 from turnwise.operators.grids import with_bounds
 from turnwise.operators.ordering import sum_before
+from turnwise.operators.packing import pack_routes
 from turnwise.operators.sampling import sample_routes
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.operators.trips import DEPARTURE_ORDER, expand_trips
@@ -70,6 +71,25 @@ def test_a_sample_does_not_depend_on_how_the_work_is_divided(spark, tables):
     assert sampled({}) == sampled({GROUP_LIMIT_SETTING: 500, "spark.sql.shuffle.partitions": 5})
 
 
+def test_a_toll_shares_a_total_among_independent_parts_as_well_as_one_program_would(spark):
+    paths = {"a": 0.5, "a b": 1.5, "c": 0.5, "c d e": 2.5, "f g": 1.5, "g h": 1.5}
+    counted = dict(zip("abcdefgh", [9, 2, 6, 3, 5, 4, 5, 4]))
+    totals = [0, 2, 7, 12, 100, None]
+    program = "corridor_id bigint, interval_idx bigint, edges string, locations array<string>, span double, gain double"
+    offered, room = [], []
+    for n, total in enumerate(totals):
+        capped = {} if total is None else {"total": total}
+        offered += [(1, n, path, [*path.split(), *capped], 50, gain) for path, gain in paths.items()]
+        room += [(1, n, *limit) for limit in (counted | capped).items()]
+    session = session_with(spark, {GROUP_LIMIT_SETTING: 5})
+    rooms = frame(session, "corridor_id bigint, interval_idx bigint, location string, room double", room)
+    packed = rows(pack_routes(frame(session, program, offered), rooms), "interval_idx", "edges", "extra")
+    intervals = [{path: extra for at, path, extra in packed if at == n} for n in range(len(totals))]
+    assert [sum(volumes.values()) for volumes in intervals] == approx([0, 2, 7, 12, 20, 20])
+    gained = [sum(paths[path] * extra for path, extra in volumes.items()) for volumes in intervals]
+    assert gained == approx([0, 5, 13.5, 19, 23, 23])
+
+
 def test_a_matrix_is_balanced_alike_in_a_task_and_by_joins(spark, tables):
     def balanced(settings):
         network = Network(session_with(spark, settings), tables("odd").folder)

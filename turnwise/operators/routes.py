@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -10,6 +12,7 @@ from turnwise.functions.markup import plain
 from turnwise.functions.text import finite, finite_sql, has_ids, single_spaced
 from turnwise.keys import ROUTE
 from turnwise.operators.ordering import number_rows
+from turnwise.session import materialize
 
 
 def _with_edges(candidates: DataFrame) -> DataFrame:
@@ -40,6 +43,17 @@ def index_routes(routes: DataFrame) -> DataFrame:
     return number_rows(routes, ["corridor_id"], ["split(edges, ' ')"], "route_idx")
 
 
+def under_short_names(frame: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `work` with the frame's `edges` replaced by short names that sort alike, and restore them in its result.
+
+    In a large network routes are long and pass many locations, so their text would outweigh all else.
+    """
+    ranked = number_rows(frame.select(*ROUTE).distinct(), ["corridor_id"], ["edges"], "rank")
+    names = materialize(ranked.selectExpr(*ROUTE, "lpad(rank, 16, '0') AS name"))
+    renamed = materialize(frame.join(names, ROUTE).drop("edges").withColumnRenamed("name", "edges"))
+    return work(renamed).withColumnRenamed("edges", "name").join(names, ["corridor_id", "name"]).drop("name")
+
+
 def route_findings(candidates: DataFrame) -> DataFrame:
     """Elements that are dropped ('no_edges') or kept with weight 0 ('weight_not_positive')."""
     finding = F.when(~has_ids("edges"), "no_edges").when(finite("probability") <= 0, "weight_not_positive")

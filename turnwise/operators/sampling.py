@@ -15,6 +15,7 @@ from turnwise.operators.eligibility import with_od_rule
 from turnwise.operators.grids import BLOCK, BLOCK_INTERVALS, in_every_interval, with_block
 from turnwise.operators.limits import LOCATION_NAME, cogroup_in_tasks, interval_limits
 from turnwise.operators.ordering import explode_range, sum_before
+from turnwise.operators.routes import under_short_names
 from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.operators.waves import sample_in_waves
 from turnwise.session import materialize
@@ -38,6 +39,31 @@ def _interval_sizes(limits: DataFrame, passes: DataFrame) -> DataFrame:
     )
 
 
+def _sample_in_tasks(
+    limits: DataFrame, network: DataFrame, keys: Sequence[str], rules: SamplingRules, seeds: Sequence[int]
+) -> DataFrame:
+    return cogroup_in_tasks(limits, network, keys, partial(sample_block, rules, tuple(seeds)), SAMPLE_SCHEMA)
+
+
+def _sample_in_blocks(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
+    limits = with_block(limits)
+    return _sample_in_tasks(limits, network.join(limits.select(*BLOCK).distinct(), "corridor_id"), BLOCK, rules, seeds)
+
+
+def _sample_one_by_one(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
+    sizes = materialize(_interval_sizes(limits, network))
+
+    def sample(passes: DataFrame) -> DataFrame:
+        return by_size(
+            oversized_groups(sizes, INTERVAL, "rows"),
+            [limits, in_every_interval(passes, sizes.select(*INTERVAL))],
+            partial(_sample_in_tasks, keys=INTERVAL, rules=rules, seeds=seeds),
+            partial(sample_in_waves, rules=rules, seeds=seeds),
+        )
+
+    return under_short_names(network.join(sizes.select("corridor_id").distinct(), "corridor_id"), sample)
+
+
 def sample_routes(
     targets: DataFrame,
     passes: DataFrame,
@@ -64,23 +90,12 @@ def sample_routes(
     network = with_od_rule(passes, od_corridors).selectExpr(
         *ROUTE, f"{LOCATION_NAME} AS location", "weight" if rules.weighted else "1D AS weight", "needs_od"
     )
-    in_tasks = partial(cogroup_in_tasks, kernel=partial(sample_block, rules, tuple(seeds)), schema=SAMPLE_SCHEMA)
-
-    def in_blocks(small: DataFrame) -> DataFrame:
-        small = with_block(small)
-        return in_tasks(small, network.join(small.select(*BLOCK).distinct(), "corridor_id"), BLOCK)
-
-    def one_by_one(large: DataFrame) -> DataFrame:
-        sizes = materialize(_interval_sizes(large, passes))
-        return by_size(
-            oversized_groups(sizes, INTERVAL, "rows"),
-            [large, in_every_interval(network, sizes.select(*INTERVAL))],
-            partial(in_tasks, keys=INTERVAL),
-            partial(sample_in_waves, rules=rules, seeds=seeds),
-        )
-
-    too_large_for_a_block = oversized_groups(_interval_sizes(limits, passes), INTERVAL, f"rows * {BLOCK_INTERVALS}")
-    return by_size(too_large_for_a_block, [limits], in_blocks, one_by_one)
+    return by_size(
+        oversized_groups(_interval_sizes(limits, passes), INTERVAL, f"rows * {BLOCK_INTERVALS}"),
+        [limits],
+        partial(_sample_in_blocks, network=network, rules=rules, seeds=seeds),
+        partial(_sample_one_by_one, network=network, rules=rules, seeds=seeds),
+    )
 
 
 def routes_by_interval(routes: DataFrame, intervals: DataFrame, targets: DataFrame, passes: DataFrame) -> DataFrame:
