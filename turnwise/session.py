@@ -87,14 +87,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep what the block materializes in a new folder, and remove that folder when the block ends."""
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what the block materializes in a new folder, and remove that folder when the block ends.
+
+    Yields a function that materializes a frame outside the folder, for the block's result.
+    """
+    keep = partial(copy_context().run, materialize)
     folder = qualify(spark, work_folder(spark, "scratch"))
     system, path = locate(folder)
     system.create_dir(path)
     outer = _scratch_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scratch_folder.reset(outer)
         system.delete_dir(path)
