@@ -1,0 +1,73 @@
+"""Joins and pairings that stay even when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnwise.session import materialize, task_count
+
+BROADCAST_LIMIT_SETTING = "spark.turnwise.maxBroadcastRows"
+DEFAULT_BROADCAST_LIMIT = 500_000
+
+_ROWS_PER_SALT = 100
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join rows, which are read twice, to a table with few rows per key; `how` is 'inner' or 'left'.
+
+    The rows of the most frequent keys are dealt out by their column `spread`, and the table's row
+    is repeated for each share. As many keys are treated so as there are tasks, which bounds the
+    broadcast; no other key can hold more than one task's share of the rows.
+    """
+    tasks = task_count(rows)
+    hot = F.broadcast(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("_rows"))
+        .where(f"_rows > {_ROWS_PER_SALT}")
+        .orderBy(F.desc("_rows"), key)
+        .limit(tasks)
+        .selectExpr(key, f"int(least(ceil(_rows / {_ROWS_PER_SALT}), {4 * tasks})) AS _salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread), salts)).drop("_salts")
+    table = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def measured_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Count a narrow, stored table; broadcast it if it is within the limit, and else use `salted_join`."""
+    if table.count() <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread, how)
+
+
+def tile(rows: DataFrame, spread: str, block: int, weight: str = "1") -> DataFrame:
+    """Cut each `bucket` into tiles, so that every `probing` row meets every `indexed` row in exactly one.
+
+    Either side is dealt by the column `spread` into blocks of about `block` in `weight`, and a tile
+    is a block of each side. A row may be on both sides; it comes out once per `tile`, with the two
+    flags saying what it is there. A bucket that is small on both sides is a single tile.
+    """
+    blocks = rows.groupBy("bucket").agg(
+        F.expr(f"ceil(sum(if(probing, {weight}, 0)) / {block}) AS _down"),
+        F.expr(f"ceil(sum(if(indexed, {weight}, 0)) / {block}) AS _across"),
+    )
+    large = materialize(blocks.where("_down > 1 OR _across > 1"))
+    placed = (
+        measured_join(rows, large, "bucket", spread, "left")
+        .fillna(1, ["_down", "_across"])
+        .where("_down > 0 AND _across > 0")
+        .selectExpr(
+            "* EXCEPT (probing, indexed)",
+            f"if(probing, pmod(xxhash64({spread}), _down), NULL) AS _row",
+            f"if(indexed, pmod(xxhash64({spread}), _across), NULL) AS _column",
+        )
+    )
+    along_row = "if(_row IS NULL, array(), sequence(_row * _across, (_row + 1) * _across - 1))"
+    along_column = "if(_column IS NULL, array(), sequence(_column, _down * _across - 1, _across))"
+    return placed.selectExpr("*", f"explode(array_union({along_row}, {along_column})) AS tile").selectExpr(
+        "* EXCEPT (_down, _across, _row, _column)",
+        "tile DIV _across <=> _row AS probing",
+        "tile % _across <=> _column AS indexed",
+    )
