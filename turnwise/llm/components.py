@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm.arrays import mix
-from turnwise.llm.skew import measured_join, salted_join, tile
 from turnwise.llm.tasks import Columns, map_groups
+from turnwise.llm.tiles import tile
+from turnwise.operators.skew import measured_join, salted_join
 from turnwise.session import materialize, task_count
 
 LINKS_PER_TASK = 1_000_000

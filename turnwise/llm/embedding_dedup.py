@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from turnwise.llm.arrays import nest_rows
 from turnwise.llm.components import connected_components, least_in_component, unite
-from turnwise.llm.skew import salted_join, tile
 from turnwise.llm.tasks import Columns, annotate, map_groups, share
+from turnwise.llm.tiles import tile
 from turnwise.llm.vectors import as_matrix, has_direction, normalized, shape_of, sides
+from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch, task_count
 
 _MIN_SHARED = 3

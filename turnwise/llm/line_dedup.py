@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
 from turnwise.llm.components import least_in_component, link_within_buckets
-from turnwise.llm.skew import salted_join
 from turnwise.llm.tasks import Columns, document_key, map_batches, map_groups, releasing_shuffles
+from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch, task_count
 
 _SHINGLES_AT_ONCE = 1 << 17

@@ -9,7 +9,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnwise.llm.skew import measured_join
+from turnwise.operators.skew import measured_join
 from turnwise.session import materialize, scratch
 
 ANY = "*"

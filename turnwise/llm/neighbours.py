@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnwise.llm.arrays import nest_rows, runs, spans
-from turnwise.llm.skew import tile
 from turnwise.llm.tasks import Columns, annotate, map_batches, map_groups
+from turnwise.llm.tiles import tile
 from turnwise.llm.vectors import as_matrix, has_direction, normalized, shape_of, sides
 from turnwise.session import materialize, scratch, task_count
 

@@ -14,11 +14,11 @@ from turnwise.llm.neighbours import fit_index, nearest_neighbours
 from turnwise.llm.pieces import decode_pieces, encode_pieces, load_transducer
 from turnwise.llm.recipe import END_ID, MIXTURE, PIECE_MODEL, SUBWORD_TOKENIZER, domain_of
 from turnwise.llm.simhash import simhash_groups
-from turnwise.llm.skew import measured_join
 from turnwise.llm.tasks import document_key
 from turnwise.llm.token_store import read_token_store, write_token_store
 from turnwise.llm.toxicity import score_toxicity, train_toxicity
 from turnwise.llm.unigrams import count_unigrams, score_unigrams
+from turnwise.operators.skew import measured_join
 from turnwise.session import materialize, scratch, work_folder
 
 

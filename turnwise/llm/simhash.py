@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from turnwise.llm.arrays import byte_strings, owners_of, portions, spans
 from turnwise.llm.components import least_in_component, link_within_buckets
-from turnwise.llm.skew import salted_join
 from turnwise.llm.tasks import annotate, document_key
+from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch
 
 _HASH_SEED = 42

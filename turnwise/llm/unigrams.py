@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
-from turnwise.llm.skew import salted_join
 from turnwise.llm.tasks import Columns, annotate, map_partitions, share
+from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch
 
 _COUNTS_AT_ONCE = 1_000_000
