@@ -7,7 +7,7 @@ is a proper distribution over the whole vocabulary, and cheap enough to learn fr
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log, log10, prod, sqrt
 from types import SimpleNamespace
@@ -17,10 +17,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from turnwise.llm.arrays import offsets_of, spans
 
-# Logits are in bits, and are clipped instead of shifted by their maximum. Both make a softmax much cheaper.
-_LOGIT_LIMIT = 40
 _COUNT_SMOOTHING = 0.1
 
+# Logits are in bits. Up to this size, their powers and the sums and ratios of these fit single precision.
+_SAFE_BITS = 40
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -42,6 +43,14 @@ class Architecture:
             raise ValueError("sizes must be positive, and the overlap shorter than the context")
 
 
+def _powers(logits: np.ndarray, peaks: Callable[[], np.ndarray]) -> np.ndarray:
+    """2 to the logits, in place. Finding each softmax's peak costs more than the rest, so it waits until needed."""
+    if max(logits.max(), -logits.min()) > _SAFE_BITS:
+        logits -= peaks()
+        logits.clip(-2 * _SAFE_BITS, 0, out=logits)
+    return np.exp2(logits, out=logits)
+
+
 class AttentionModel:
     """The network for a vocabulary whose last id ends a text, and also stands before its first token.
 
@@ -90,16 +99,15 @@ class AttentionModel:
         embedded = embedded.reshape(-1, width)
         projected = (embedded @ weights.projections).reshape(n_windows, length, 3, width)
         queries, keys, values = np.moveaxis(projected, 2, 0)
-        attention = queries @ keys.swapaxes(1, 2).copy()
-        np.exp2(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
-        attention *= np.tri(length, dtype=attention.dtype)
+        scores, visible = queries @ keys.swapaxes(1, 2).copy(), np.tri(length, dtype=bool)
+        attention = _powers(scores, lambda: np.where(visible, scores, -np.inf).max(axis=2, keepdims=True))
+        attention *= visible.astype(attention.dtype)
         attention *= (1 / (attention.reshape(-1, length) @ np.ones(length, attention.dtype))).reshape(-1, length, 1)
         gathered = (attention @ values).reshape(-1, width)
         mixed = embedded + gathered
         hidden = np.maximum(mixed @ weights.up, 0)
         final = hidden @ weights.down + mixed
-        odds = weights.output @ final.T
-        np.exp2(odds.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=odds), out=odds)
+        logits = weights.output @ final.T
         return SimpleNamespace(
             rows=rows.ravel(),
             embedded=embedded,
@@ -109,7 +117,7 @@ class AttentionModel:
             mixed=mixed,
             hidden=hidden,
             final=final,
-            odds=odds,
+            odds=_powers(logits, lambda: logits.max(axis=0)),
         )
 
     def log_probabilities(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
