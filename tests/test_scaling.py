@@ -1,17 +1,19 @@
 """Properties that only matter on a cluster, checked in plans and by forcing the paths meant for huge groups."""
 
 import re
+from collections import Counter
 
 import pytest
 from pytest import approx
 
 from tests.support import examines, frame, rows, session_with
+from tests.test_kernels import CONTENDED, TURNING, WEIGHTS, exact_outcomes
 from turnwise.operators import counts
 from turnwise.operators.balancing import balance_matrix
 from turnwise.operators.grids import with_bounds
 from turnwise.operators.ordering import sum_before
 from turnwise.operators.packing import pack_routes
-from turnwise.operators.sampling import sample_routes
+from turnwise.operators.sampling import SamplingRules, sample_routes
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.operators.trips import DEPARTURE_ORDER, expand_trips
 from turnwise.plans import catalog, routes, volumes
@@ -71,6 +73,54 @@ def test_a_sample_does_not_depend_on_how_the_work_is_divided(spark, tables):
     assert sampled({}) == sampled({GROUP_LIMIT_SETTING: 500, "spark.sql.shuffle.partitions": 5})
 
 
+def repeated_problem(session, network, targets, n_intervals):
+    """The arguments of `sample_routes` for the same targets in many intervals."""
+    passes = [(1, route, *at.split(" ", 1), WEIGHTS.get(route[0], 0.0)) for route in network for at in network[route]]
+    passes = frame(session, "corridor_id bigint, edges string, kind string, loc string, weight double", passes)
+    wanted = [(1, n, *at.split(" ", 1), targets[at]) for n in range(n_intervals) for at in targets if at != "total"]
+    wanted = frame(session, "corridor_id bigint, interval_idx bigint, kind string, loc string, target double", wanted)
+    totals = [(1, n, targets["total"]) for n in range(n_intervals) if "total" in targets]
+    weights = [(1, route, WEIGHTS.get(route[0], 0.0)) for route in network]
+    return {
+        "targets": wanted,
+        "passes": passes,
+        "totals": frame(session, "corridor_id bigint, interval_idx bigint, total bigint", totals),
+        "routes": frame(session, "corridor_id bigint, edges string, weight double", weights),
+    }
+
+
+@pytest.mark.parametrize(
+    ("rules", "more_targets"),
+    [
+        (SamplingRules(), {}),
+        (SamplingRules(), {"ratio a b": 0.75, "ratio a c": 0.25, "ratio p q": 0.5, "ratio p r": 0.5}),
+        (SamplingRules(weighted=True), {"ratio a b": 0.75, "ratio a c": 0.25, "total": 1500}),
+        (SamplingRules(weighted=True, min_locations=0), {"total": 700}),
+    ],
+    ids=["plain", "ratios", "weighted ratios under a total", "uncounted routes"],
+)
+def test_a_divided_interval_draws_the_rows_of_a_whole_one(spark, rules, more_targets):
+    apart = {"x2": ["edge m"], "y2": ["edge m", "edge n"], "w2": ["edge n"], "y3": ["ratio p q"], "z3": ["ratio p r"]}
+    network = TURNING | apart | {"z4": [], "w4": ["edge k"]}
+    targets = {"edge a": 1000, "edge c": 90, "edge m": 40, "edge n": 70, "edge k": 300} | more_targets
+
+    def sampled(settings):
+        drawn = sample_routes(rules=rules, **repeated_problem(session_with(spark, settings), network, targets, 5))
+        return rows(drawn, "interval_idx", "edges", "n_locations", "uses")
+
+    assert sampled({}) == sampled({GROUP_LIMIT_SETTING: 2})
+
+
+def test_divided_intervals_follow_the_law_of_single_draws(spark):
+    network, targets = CONTENDED | {"v": ["edge d"]}, {"edge a": 5, "edge b": 2, "edge c": 3, "edge d": 2, "total": 6}
+    problem = repeated_problem(session_with(spark, {GROUP_LIMIT_SETTING: 2}), network, targets, 1500)
+    uses = {row[:2]: row[2] for row in rows(sample_routes(**problem), "interval_idx", "edges", "uses")}
+    seen = Counter(tuple(uses[n, route] for route in network) for n in range(1500))
+    expected = exact_outcomes(network, targets, weighted=False)
+    assert set(seen) <= set(expected)
+    assert all(abs(seen[demand] - 1500 * odds) <= 4 * (1500 * odds) ** 0.5 + 2 for demand, odds in expected.items())
+
+
 def test_a_toll_shares_a_total_among_independent_parts_as_well_as_one_program_would(spark):
     paths = {"a": 0.5, "a b": 1.5, "c": 0.5, "c d e": 2.5, "f g": 1.5, "g h": 1.5}
     counted = dict(zip("abcdefgh", [9, 2, 6, 3, 5, 4, 5, 4]))

@@ -3,23 +3,26 @@
 Each draw changes what the next may be, so this is the one step of sampling that is sequential. The
 block's network is indexed once and serves all its intervals, and the cost of a draw does not grow
 with the size of the network.
+
+Every urn has a random stream and a clock of its own. Parts of a network that share nothing therefore
+draw the same trips at the same times, whether they are run together or apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 from heapq import heappop, heappush, heapreplace
-from itertools import chain
-from math import inf, isnan, log, nan
-from random import Random
+from itertools import chain, islice
+from math import isnan, log, nan
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnwise.kernels.arrays import Adjacency, encode, lookup
-from turnwise.keys import OD_KINDS, TOTAL
+from turnwise.kernels.arrays import Adjacency, constants, encode, lookup
+from turnwise.keys import DRAWS, OD_KINDS, TOTAL
 
 SAMPLE_SCHEMA = pa.schema(
     {
@@ -32,6 +35,22 @@ SAMPLE_SCHEMA = pa.schema(
         "uses": pa.int64(),
     }
 )
+TIMELINE_SCHEMA = pa.schema(
+    {
+        "corridor_id": pa.int64(),
+        "interval_idx": pa.int64(),
+        "part": pa.int64(),
+        "draw": pa.int64(),
+        "resort": pa.float64(),
+        "moment": pa.float64(),
+        "change": pa.int64(),
+        "cut_short": pa.bool_(),
+    }
+)
+
+# The multiplier of the 128-bit PCG generators. The top 64 bits of such a congruential stream pass BigCrush.
+_MULTIPLIER, _STATE_MASK = 0x2360ED051FC65DA44385DF649FCCF645, 2**128 - 1
+_TO_FRACTION = 2.0**-128
 
 
 @dataclass(frozen=True)
@@ -39,7 +58,8 @@ class SamplingRules:
     """How routes are drawn.
 
     weighted: draw among all open routes by weight, instead of a location first and then a route.
-    min_locations: the fewest locations that a route must pass in the interval.
+    min_locations: the fewest locations that a route must pass in the interval. With 0, uncounted routes
+        compete by weight for an interval's total, for as long as a counted route is open.
     ratio_tolerance: the trips by which a turn may run ahead of its ratio.
     """
 
@@ -48,8 +68,8 @@ class SamplingRules:
     ratio_tolerance: float = 1.0
 
     def __post_init__(self):
-        if self.min_locations < 1:
-            raise ValueError("min_locations must be at least 1; uncounted routes are only used to reach a total")
+        if self.min_locations < (0 if self.weighted else 1):
+            raise ValueError("min_locations must be at least 1, or 0 when drawing by weight")
         if self.ratio_tolerance < 0:
             raise ValueError("ratio_tolerance must not be negative")
 
@@ -68,6 +88,9 @@ class _Network:
         self.weights[route_of] = passes["weight"].to_numpy()
         self.urns = [[route] for route in range(len(self.routes))] if weighted else self.through.members
         self.rates = self.weights.tolist() if weighted else [1.0] * len(self.locations)
+        keys = np.zeros(len(self.urns), np.int64)
+        keys[route_of if weighted else location_of] = passes["urn"].to_numpy()
+        self.urn_keys = keys.view(np.uint64).tolist()
         self.needs_od = passes["needs_od"][0].as_py()
         names = pc.split_pattern(self.locations, " ", max_splits=2)
         kinds = pc.list_element(names, 0).to_numpy(zero_copy_only=False)
@@ -80,38 +103,53 @@ class _Lottery:
 
     Every urn waits an exponential time for its next turn. Such waits have no memory, so an urn can
     leave the queue when it is found empty, and return when a route reopens, without any bias. Urns
-    of rate 0 come up only when all others are empty. `blocks` counts what closes each route.
+    of rate 0 are a last resort, with a clock of their own that restarts the ordinary one. `blocks`
+    counts what closes each route.
     """
 
-    def __init__(self, network: _Network, blocks: list[int], random: Random):
-        self.network, self.blocks, self.uniform = network, blocks, random.random
+    def __init__(self, network: _Network, blocks: list[int], key: str):
+        self.network, self.blocks = network, blocks
+        self.key = int.from_bytes(blake2b(key.encode(), digest_size=16).digest())
         self.queue: list[tuple[bool, float, int]] = []
         self.left_in: dict[int, list[int]] = {}
-        self.clocks = {False: 0.0, True: 0.0}
+        self.states: dict[int, int] = {}
+        self.resort = self.moment = 0.0
+
+    def _first_state(self, urn: int) -> int:
+        state = (self.key ^ self.network.urn_keys[urn]) * _MULTIPLIER & _STATE_MASK
+        return state ^ state >> 64 | 1
 
     def fill(self, urns: Iterable[int]) -> None:
         """Give these urns all their routes again, and a place in the queue if they have none."""
         for urn in urns:
             if urn not in self.left_in:
-                rate = self.network.rates[urn]
-                heappush(self.queue, (not rate, self.clocks[not rate] - log(1.0 - self.uniform()) / (rate or 1.0), urn))
+                state = self.states[urn] = (self.states.get(urn) or self._first_state(urn)) * _MULTIPLIER & _STATE_MASK
+                rate, wait = self.network.rates[urn], -log(state * _TO_FRACTION)
+                heappush(self.queue, (False, self.moment + wait / rate, urn) if rate else (True, self.resort + wait, urn))
             self.left_in[urn] = self.network.urns[urn]
 
     def __iter__(self) -> Iterator[int]:
-        queue, left_in, blocks, rates, uniform = self.queue, self.left_in, self.blocks, self.network.rates, self.uniform
+        """A state's top 32 bits pick the route, and those below them the wait for the next turn."""
+        queue, left_in, blocks, rates, states = self.queue, self.left_in, self.blocks, self.network.rates, self.states
         while queue:
             last_resort, now, urn = queue[0]
-            routes = left_in[urn]
-            route = routes[int(uniform() * len(routes))]
+            routes, state = left_in[urn], states[urn] * _MULTIPLIER & _STATE_MASK
+            route = routes[(state >> 96) * len(routes) >> 32]
             if blocks[route]:
                 routes = left_in[urn] = [other for other in routes if not blocks[other]]
                 if not routes:
                     del left_in[urn]
                     heappop(queue)
                     continue
-                route = routes[int(uniform() * len(routes))]
-            self.clocks[last_resort] = now
-            heapreplace(queue, (last_resort, now - log(1.0 - uniform()) / (rates[urn] or 1.0), urn))
+                state = state * _MULTIPLIER & _STATE_MASK
+                route = routes[(state >> 96) * len(routes) >> 32]
+            states[urn], wait = state, -log((state & 0xFFFF_FFFF_FFFF_FFFF_FFFF_FFFF) * 2.0**-96)
+            if last_resort:
+                self.resort, self.moment = now, 0.0
+                heapreplace(queue, (True, now + wait, urn))
+            else:
+                self.moment = now
+                heapreplace(queue, (False, now + wait / rates[urn], urn))
             yield route
 
 
@@ -145,74 +183,118 @@ class _Quotas:
         return [other for other in relieved if not blocks[other]]
 
 
-def _any_open(candidates: set[int], blocks: list[int]) -> bool:
-    """Whether one of the routes is open. Closed ones met on the way are dropped from the set."""
-    while candidates:
-        if not blocks[route := candidates.pop()]:
-            candidates.add(route)
-            return True
-    return False
-
-
-def _draw(network: _Network, lottery: _Lottery, room: list[float], total: float, rules: SamplingRules) -> list[int]:
-    """Trips per route. `room` starts as the interval's targets, with NaN where there is none."""
-    through, passed, blocks = network.through.members, network.passed.members, lottery.blocks
-    ratios = {turn: max(room[turn], 0.0) for turn in network.approach_of_ratio if not isnan(room[turn])}
-    quotas = _Quotas(network, ratios, blocks, rules.ratio_tolerance)
-    measured = {location for location, target in enumerate(room) if not isnan(target)} if ratios else set()
-    for turn in ratios:
-        room[turn] = nan
-    # Ratios alone never run out, so without a total the draws end with the last open counted route.
-    endless = bool(ratios) and total == inf
-    counted = set().union(*(through[location] for location in measured.difference(ratios)))
-    maybe_open = set(counted)
-    uses = [0] * len(passed)
-    for route in lottery:
-        if total <= 0 or (endless and not _any_open(maybe_open, blocks)):
-            break
-        uses[route] += 1
-        total -= 1
-        for location in passed[route]:
-            room[location] -= 1.0
-            if room[location] == 0.0:
-                for other in through[location]:
-                    blocks[other] += 1
-        if ratios and (reopened := quotas.record(route)):
-            maybe_open.update(counted.intersection(reopened))
-            their_locations = chain.from_iterable(passed[other] for other in reopened)
-            lottery.fill(reopened if rules.weighted else sorted(measured.intersection(their_locations)))
-    return uses
+class _Run:
+    """The draws of one interval. `room` starts as its targets, with NaN where there is none.
+
+    Turn ratios never run out, and neither do uncounted routes. So they may only draw while the run is
+    `wanted`: while a route that passes a count is open or, under a total, one that passes any location.
+    """
+
+    def __init__(self, lottery: _Lottery, room: list[float], has_total: bool, rules: SamplingRules):
+        self.lottery, self.room, self.weighted, network = lottery, room, rules.weighted, lottery.network
+        ratios = {turn: max(room[turn], 0.0) for turn in network.approach_of_ratio if not isnan(room[turn])}
+        self.quotas = _Quotas(network, ratios, lottery.blocks, rules.ratio_tolerance) if ratios else None
+        self.measured = {location for location, target in enumerate(room) if not isnan(target)}
+        self.wanting = self.measured if has_total else self.measured.difference(ratios)
+        self.may_outlast = rules.min_locations == 0 if has_total else bool(ratios)
+        self.counted = self.maybe_open = None
+        for turn in ratios:
+            room[turn] = nan
+
+    def wanted(self) -> bool:
+        """Closed routes met on the way are not looked at again until they reopen."""
+        if self.counted is None:
+            self.counted = set().union(*(self.lottery.network.through.members[location] for location in self.wanting))
+            self.maybe_open = set(self.counted)
+        while self.maybe_open:
+            if not self.lottery.blocks[route := self.maybe_open.pop()]:
+                self.maybe_open.add(route)
+                return True
+        return False
+
+    def __iter__(self) -> Iterator[int]:
+        """One route after the other, until none is open."""
+        lottery, room, quotas, blocks = self.lottery, self.room, self.quotas, self.lottery.blocks
+        through, passed = lottery.network.through.members, lottery.network.passed.members
+        for route in lottery:
+            for location in passed[route]:
+                room[location] -= 1.0
+                if room[location] == 0.0:
+                    for other in through[location]:
+                        blocks[other] += 1
+            if quotas and (reopened := quotas.record(route)):
+                if self.counted:
+                    self.maybe_open.update(self.counted.intersection(reopened))
+                their_locations = chain.from_iterable(passed[other] for other in reopened)
+                lottery.fill(reopened if self.weighted else self.measured.intersection(their_locations))
+            yield route
+
+    def while_wanted(self) -> Iterable[int]:
+        return (route for _, route in zip(iter(self.wanted, False), self)) if self.may_outlast else self
+
+
+class _Block:
+    """Some intervals of one network, as matrices with a row per interval."""
+
+    def __init__(self, rules: SamplingRules, limits: pa.Table, passes: pa.Table):
+        self.rules, self.corridor = rules, limits["corridor_id"][0].as_py()
+        self.network = network = _Network(passes, rules.weighted)
+        self.intervals, row = np.unique(limits["interval_idx"].to_numpy(), return_inverse=True)
+        # After the locations come two limits on all trips, and last a column that takes the locations without routes.
+        column = lookup(limits["location"], pa.concat_arrays([network.locations, pa.array([TOTAL, DRAWS])]))
+        amounts = np.full((len(self.intervals), len(network.locations) + 3), nan)
+        amounts[row, column] = limits["target"].to_numpy()
+        self.targets = amounts[:, :-3]
+        self.totals, self.draws = ([None if isnan(n) else max(int(n), 0) for n in amounts[:, at]] for at in (-3, -2))
+
+        measured = ~np.isnan(self.targets)
+        self.n_locations = network.passed.count(measured)
+        fewest = np.maximum(rules.min_locations, np.isnan(amounts[:, [-3]]))
+        self.blocks = network.passed.count(self.targets <= 0) + (self.n_locations < fewest)
+        if network.needs_od:
+            self.blocks += network.passed.count(network.is_od & measured) == 0
+        is_open = self.blocks == 0
+        self.open_urns = is_open if rules.weighted else measured & (network.through.count(is_open) > 0)
+
+    def run(self, seed: int, at: int) -> _Run:
+        lottery = _Lottery(self.network, self.blocks[at].tolist(), f"{seed}/{self.corridor}/{self.intervals[at]}")
+        lottery.fill(self.open_urns[at].nonzero()[0].tolist())
+        return _Run(lottery, self.targets[at].tolist(), self.totals[at] is not None, self.rules)
+
+    def uses(self, seed: int, at: int) -> list[int]:
+        run, uses, exactly = self.run(seed, at), [0] * len(self.network.routes), self.draws[at]
+        for route in islice(run.while_wanted(), self.totals[at]) if exactly is None else islice(run, exactly):
+            uses[route] += 1
+        return uses
 
 
 def sample_block(rules: SamplingRules, seeds: Sequence[int], limits: pa.Table, passes: pa.Table) -> pa.Table:
     """Rows for the routes that are open at the start of an interval or get trips in it.
 
-    An interval's generator is seeded by its own keys and sees routes and locations in sorted order,
-    so its result depends neither on row order nor on what else is in the block.
+    Streams are seeded by the keys of their interval and urn, and see routes in sorted order, so the
+    result depends neither on row order nor on what else is in the block.
     """
     if not limits.num_rows or not passes.num_rows:
         return SAMPLE_SCHEMA.empty_table()
-    network, corridor = _Network(passes, rules.weighted), limits["corridor_id"][0].as_py()
-    intervals, row = np.unique(limits["interval_idx"].to_numpy(), return_inverse=True)
-    # After the locations comes the total, and last a column that takes the locations without routes.
-    column = lookup(limits["location"], pa.concat_arrays([network.locations, pa.array([TOTAL])]))
-    amounts = np.full((len(intervals), len(network.locations) + 2), nan)
-    amounts[:, -2] = inf
-    amounts[row, column] = limits["target"].to_numpy()
-    targets, totals = amounts[:, :-2], amounts[:, -2].tolist()
-
-    measured = ~np.isnan(targets)
-    n_locations = network.passed.count(measured)
-    blocks = network.passed.count(targets <= 0) + (n_locations < rules.min_locations)
-    if network.needs_od:
-        blocks += network.passed.count(network.is_od & measured) == 0
-    open_urns = blocks == 0 if rules.weighted else measured & (network.through.count(blocks == 0) > 0)
-    uses = np.zeros((len(seeds), *blocks.shape), np.int64)
-    for run, at in np.ndindex(len(seeds), len(intervals)):
-        lottery = _Lottery(network, blocks[at].tolist(), Random(f"{seeds[run]}/{corridor}/{intervals[at]}"))
-        lottery.fill(open_urns[at].nonzero()[0].tolist())
-        uses[run, at] = _draw(network, lottery, targets[at].tolist(), totals[at], rules)
-
-    run, at, route = np.nonzero((blocks == 0) | (uses > 0))
-    keys = [np.full(len(route), corridor), np.take(seeds, run), intervals[at], network.routes.take(route)]
-    return pa.table([*keys, network.weights[route], n_locations[at, route], uses[run, at, route]], schema=SAMPLE_SCHEMA)
+    block = _Block(rules, limits, passes)
+    uses = np.array([[block.uses(seed, at) for at in range(len(block.intervals))] for seed in seeds])
+    run, at, route = np.nonzero((block.blocks == 0) | (uses > 0))
+    keys = [np.full(len(route), block.corridor), np.take(seeds, run), block.intervals[at]]
+    routes = [block.network.routes.take(route), block.network.weights[route], block.n_locations[at, route]]
+    return pa.table([*keys, *routes, uses[run, at, route]], schema=SAMPLE_SCHEMA)
+
+
+def time_draws(rules: SamplingRules, seed: int, limits: pa.Table, passes: pa.Table) -> pa.Table:
+    """The timeline of one part of one interval: its start as draw 0, then as many draws as its limit allows.
+
+    `change` is +1 where the part begins to want draws, and -1 where it ceases to.
+    """
+    if not limits.num_rows or not passes.num_rows:
+        return TIMELINE_SCHEMA.empty_table()
+    block = _Block(rules, limits, passes)
+    run, (budget,) = block.run(seed, 0), block.draws
+    steps = ((run.lottery.resort, run.lottery.moment, run.wanted()) for _ in chain([None], islice(run, budget)))
+    resort, moment, wanted = np.fromiter(steps, np.dtype((float, 3))).T
+    draw, keys = np.arange(len(moment)), constants(limits, TIMELINE_SCHEMA.names[:3], len(moment))
+    change = np.diff(wanted, prepend=0).astype(np.int64)
+    return pa.table([*keys.values(), draw, resort, moment, change, draw == budget], schema=TIMELINE_SCHEMA)

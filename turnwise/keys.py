@@ -15,3 +15,6 @@ ALL_KINDS = (*COUNT_KINDS, "ratio")
 
 # The name under which an interval's total stands among its locations, as one that every route passes.
 TOTAL = "total"
+
+# The name of the limit that tells one part of a divided interval how many trips to draw.
+DRAWS = "draws"

@@ -120,11 +120,13 @@ def with_block(frame: DataFrame) -> DataFrame:
 def in_every_interval(timeless: DataFrame, intervals: DataFrame) -> DataFrame:
     """Repeat what holds for a whole corridor, such as its routes, in each of its intervals.
 
-    Rows are copied per block first, so that the expansion of one corridor is not one task's work.
+    A block's intervals travel as one array and are unpacked only after the rows have been dealt out
+    by their own values, so a corridor's product is spread over all tasks and is never shuffled.
     """
-    intervals = with_block(intervals)
-    copies = timeless.join(intervals.select(*BLOCK).distinct(), "corridor_id")
-    return copies.repartition(task_count(copies)).join(intervals, BLOCK).drop("block")
+    own = [column for column in intervals.columns if column != "corridor_id"]
+    blocks = with_block(intervals).groupBy(*BLOCK).agg(F.collect_list(F.struct(*own)).alias("series"))
+    dealt = timeless.join(blocks, "corridor_id").repartition(task_count(timeless), *timeless.columns, "block")
+    return dealt.select(*timeless.columns, F.inline("series"))
 
 
 def _overlaps(observations: DataFrame, grid: Grid) -> DataFrame:

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.functions.draws import uniform
-from turnwise.kernels.drawing import SAMPLE_SCHEMA, SamplingRules, sample_block
-from turnwise.keys import INTERVAL, LOCATION, ROUTE, VOLUME
+from turnwise.kernels.drawing import SAMPLE_SCHEMA, TIMELINE_SCHEMA, SamplingRules, sample_block, time_draws
+from turnwise.keys import DRAWS, INTERVAL, LOCATION, ROUTE, TOTAL, VOLUME
+from turnwise.operators.components import tie_components
 from turnwise.operators.eligibility import with_od_rule
 from turnwise.operators.grids import BLOCK, BLOCK_INTERVALS, in_every_interval, with_block
 from turnwise.operators.limits import LOCATION_NAME, cogroup_in_tasks, interval_limits
 from turnwise.operators.ordering import explode_range, sum_before
 from turnwise.operators.routes import under_short_names
-from turnwise.operators.sizing import by_size, oversized_groups
-from turnwise.operators.waves import sample_in_waves
+from turnwise.operators.sizing import by_size, group_limit, oversized_groups
 from turnwise.session import materialize
 
 DEFAULT_SEED = 42
@@ -27,6 +27,12 @@ _VEHICLES_PER_ROW = 10
 _VEHICLES_PER_RATIO = 300
 _TICKETS_AT_TOP_WEIGHT = 2**30
 
+_PART = [*INTERVAL, "part"]
+_FIRST_DRAWS, _DRAWS_GROWTH = 512, 8
+
+# A location without a target, which gives the routes that pass nothing a row in the network.
+_NOWHERE = "nowhere"
+
 
 def _interval_sizes(limits: DataFrame, passes: DataFrame) -> DataFrame:
     """The `rows` that sampling an interval amounts to: its limits, its draws and its corridor's passes."""
@@ -50,18 +56,69 @@ def _sample_in_blocks(limits: DataFrame, network: DataFrame, rules: SamplingRule
     return _sample_in_tasks(limits, network.join(limits.select(*BLOCK).distinct(), "corridor_id"), BLOCK, rules, seeds)
 
 
-def _sample_one_by_one(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
-    sizes = materialize(_interval_sizes(limits, network))
-
-    def sample(passes: DataFrame) -> DataFrame:
-        return by_size(
-            oversized_groups(sizes, INTERVAL, "rows"),
-            [limits, in_every_interval(passes, sizes.select(*INTERVAL))],
-            partial(_sample_in_tasks, keys=INTERVAL, rules=rules, seeds=seeds),
-            partial(sample_in_waves, rules=rules, seeds=seeds),
+def _in_parts(network: DataFrame) -> DataFrame:
+    """Add a `part` that routes share if they share a location or the approach of a ratio.
+
+    Connected components are bundled, so that parts are about a quarter of the limit in size.
+    """
+    tie = f"""CASE WHEN startswith(location, 'ratio ') THEN substring_index(location, ' ', 2)
+                   WHEN location = '{_NOWHERE}' THEN edges ELSE location END AS tie"""
+    components = tie_components(network.selectExpr("corridor_id", "edges AS member", tie), ["corridor_id"])
+    n_parts = network.groupBy("corridor_id").agg(F.expr(f"ceil(4 * count(*) / {group_limit(network)}) AS n_parts"))
+    parts = components.join(n_parts, "corridor_id").selectExpr(
+        "corridor_id", "member AS edges", "pmod(xxhash64(component), n_parts) AS part"
+    )
+    return materialize(network.join(parts, ROUTE))
+
+
+def _draws_per_part(limits: DataFrame, network: DataFrame, rules: SamplingRules, seed: int) -> DataFrame:
+    """How many trips each part draws before its interval reaches its total or no part wants more.
+
+    The parts' timelines are merged by their clocks. A part whose timeline ends before that moment
+    is run again with a larger budget.
+    """
+    totals = limits.where(F.col("location") == TOTAL).selectExpr(*_PART, "target AS total")
+    budgets = network.selectExpr(*_PART, f"'{DRAWS}' AS location", f"{_FIRST_DRAWS}D AS target").distinct()
+    order, kernel = ["resort", "moment", "draw", "part"], partial(time_draws, rules, seed)
+    while True:
+        timeline = materialize(cogroup_in_tasks(limits.unionByName(budgets), network, _PART, kernel, TIMELINE_SCHEMA))
+        timeline = materialize(sum_before(timeline, INTERVAL, order, "int(draw > 0)", "drawn"))
+        timeline = materialize(sum_before(timeline, INTERVAL, order, "change", "wanting").where("draw > 0"))
+        too_late = timeline.join(totals, _PART, "left").where("wanting = 0 OR drawn >= total")
+        ends = budgets.join(too_late.groupBy(*INTERVAL).agg(F.expr("min(drawn) AS trips")), INTERVAL, "left")
+        parts = materialize(
+            ends.join(timeline, _PART, "left")
+            .withColumn("in_time", F.expr("drawn < coalesce(trips, drawn + 1)"))
+            .groupBy(*budgets.columns)
+            .agg(F.expr("double(count_if(in_time)) AS kept"), F.expr("count_if(in_time AND cut_short) > 0 AS short"))
         )
+        if parts.where("short").isEmpty():
+            return parts.selectExpr(*_PART, "location", "kept AS target")
+        budgets = parts.selectExpr(*_PART, "location", f"if(short, {_DRAWS_GROWTH}, 1) * target AS target")
+
+
+def _sample_in_parts(network: DataFrame, limits: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
+    """Parts run side by side. Only a total or turn ratios make one depend on another, and only in when it stops."""
+    network = _in_parts(network)
+    places = network.selectExpr("corridor_id", f"explode(array(location, '{TOTAL}')) AS location", "part").distinct()
+    coupled = limits.where(f"location = '{TOTAL}' OR startswith(location, 'ratio ')").select(*INTERVAL).distinct()
+    network = in_every_interval(network, limits.select(*INTERVAL).distinct())
+    limits = materialize(limits.join(places, ["corridor_id", "location"]))
+    timed = materialize(limits.select(*_PART).distinct().join(coupled, INTERVAL))
+
+    def sample(seed: int) -> DataFrame:
+        draws = _draws_per_part(limits.join(timed, _PART), network.join(timed, _PART), rules, seed)
+        return _sample_in_tasks(limits.unionByName(draws), network, _PART, rules, [seed])
 
-    return under_short_names(network.join(sizes.select("corridor_id").distinct(), "corridor_id"), sample)
+    if timed.isEmpty():
+        return _sample_in_tasks(limits, network, _PART, rules, seeds)
+    return reduce(DataFrame.union, map(sample, seeds))
+
+
+def _sample_one_by_one(limits: DataFrame, network: DataFrame, rules: SamplingRules, seeds: Sequence[int]) -> DataFrame:
+    limits = materialize(limits)
+    network = network.join(limits.select("corridor_id").distinct(), "corridor_id")
+    return under_short_names(network, partial(_sample_in_parts, limits=limits, rules=rules, seeds=seeds))
 
 
 def sample_routes(
@@ -71,27 +128,33 @@ def sample_routes(
     *,
     totals: DataFrame | None = None,
     od_corridors: DataFrame | None = None,
+    routes: DataFrame | None = None,
     seeds: Sequence[int] = (DEFAULT_SEED,),
 ) -> DataFrame:
     """Draw trips in every interval until no route can take another without overfilling a target.
 
     `targets` may hold turn ratios (kind 'ratio'), which act as quotas that grow with their
     approach's traffic. `totals` caps an interval's trips. In `od_corridors`, a route must serve a
-    counted origin-destination pair. Weighted sampling needs a `weight` in `passes`.
+    counted origin-destination pair. Weighted sampling needs a `weight` in `passes`, and a minimum of
+    0 locations also needs all `routes` with theirs.
 
     Returns `uses` and `n_locations` per seed, interval and route that was open at the start or used.
 
     Every interval is measured first, so pass frames that are materialized. Small intervals go to
     tasks in blocks, each with one copy of the corridor's passes, so that the product of intervals
-    and routes is never shuffled. A large interval is a group of its own, with the same draws. One
-    that is too large for any task is sampled by `sample_in_waves`.
+    and routes is never shuffled. A large interval is divided into the parts of its network that share
+    no location. The rows are the same either way.
     """
     limits = interval_limits(targets, totals)
-    network = with_od_rule(passes, od_corridors).selectExpr(
-        *ROUTE, f"{LOCATION_NAME} AS location", "weight" if rules.weighted else "1D AS weight", "needs_od"
-    )
+    network = passes.selectExpr(*ROUTE, f"{LOCATION_NAME} AS location", "weight" if rules.weighted else "1D AS weight")
+    if rules.min_locations == 0:
+        if routes is None or totals is None:
+            raise ValueError("a minimum of 0 locations needs all routes and the intervals' totals")
+        network = materialize(network.union(routes.selectExpr(*ROUTE, f"'{_NOWHERE}'", "weight")))
+    sizes = _interval_sizes(limits, network)
+    network = with_od_rule(network, od_corridors).withColumn("urn", F.xxhash64("edges" if rules.weighted else "location"))
     return by_size(
-        oversized_groups(_interval_sizes(limits, passes), INTERVAL, f"rows * {BLOCK_INTERVALS}"),
+        oversized_groups(sizes, INTERVAL, f"rows * {BLOCK_INTERVALS}"),
         [limits],
         partial(_sample_in_blocks, network=network, rules=rules, seeds=seeds),
         partial(_sample_one_by_one, network=network, rules=rules, seeds=seeds),
