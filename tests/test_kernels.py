@@ -1,6 +1,7 @@
 """The draw loop and the linear programs on their own, without Spark."""
 
 import math
+import zlib
 from collections import Counter
 from functools import cache
 
@@ -33,6 +34,7 @@ def draw(network, targets, rules=SamplingRules(), intervals=(0,), reverse=False)
     ]
     passes = [
         {"edges": route, "location": location, "weight": WEIGHTS.get(route, 1.0), "needs_od": False}
+        | {"urn": zlib.crc32((route if rules.weighted else location).encode())}
         for route, locations in network.items()
         for location in locations
     ]
@@ -115,16 +117,46 @@ def solve(passed, rooms, gains, span):
     return volume, price
 
 
-@pytest.mark.parametrize("idle_locations", [0, 300])
+@pytest.mark.parametrize("roomy_locations", [0, 300])
 @repeatable
 @given(networks, counts, st.sampled_from([0, 0.5, 0.99]), st.sampled_from([0, 1, 4, math.inf]))
-def test_small_programs_are_solved_to_the_optimum(idle_locations, passed, rooms, cost, span):
-    """Locations without routes make a program large enough for the second method."""
+def test_small_programs_are_solved_to_an_optimal_vertex(roomy_locations, passed, rooms, cost, span):
+    """Locations that never fill up make the first route's part large enough for the second method."""
     gains = [len(locations) - cost for locations in passed]
     limits = [([n for n, locations in enumerate(passed) if at in locations], room) for at, room in enumerate(rooms)]
     limits += [([n], span) for n in range(len(passed)) if span < math.inf]
-    volume, _ = solve(passed, rooms + [0] * idle_locations, gains, span)
+    passed, rooms = [passed[0] | set(range(6, 6 + roomy_locations)), *passed[1:]], rooms + [13] * roomy_locations
+    volume, _ = solve(passed, rooms, gains, span)
     assert volume @ gains == pytest.approx(best_gain(gains, limits), abs=1e-6)
+    assert_vertex(passed, rooms, volume, span)
+
+
+def assert_vertex(passed, rooms, volume, span=math.inf):
+    """The full locations leave the routes between their bounds no freedom."""
+    loose = np.flatnonzero((volume > 1e-7) & (volume < span - 1e-7))
+    matrix, load = np.zeros((len(rooms), len(loose))), np.zeros(len(rooms))
+    for column, route in enumerate(loose):
+        matrix[list(passed[route]), column] = 1
+    for locations, trips in zip(passed, volume):
+        load[list(locations)] += trips
+    assert not len(loose) or np.linalg.matrix_rank(matrix[load > np.array(rooms) - 1e-6]) == len(loose)
+
+
+@pytest.mark.parametrize("n_locations", [256, 257, 5000])
+@pytest.mark.parametrize("under_one_total", [False, True])
+def test_equal_routes_get_whole_trips_at_every_size(n_locations, under_one_total):
+    passed = [[at, n_locations][: 1 + under_one_total] for at in range(n_locations) for _ in range(4)]
+    rooms = [10] * n_locations + [20 * n_locations] * under_one_total
+    volume, _ = solve(passed, rooms, [1] * len(passed), math.inf)
+    assert (volume == volume.round()).all() and (volume.reshape(-1, 4).sum(axis=1) == 10).all()
+
+
+def test_an_unrelated_location_changes_no_other_volume():
+    random = np.random.default_rng(3)
+    passed = [32 * (n % 8) + random.choice(32, random.integers(1, 5), replace=False) for n in range(900)]
+    rooms, gains = random.integers(0, 30, 256).tolist(), list(map(len, passed))
+    alone, joined = solve(passed, rooms, gains, 9)[0], solve([*passed, [256]], [*rooms, 7], [*gains, 1], 9)[0]
+    np.testing.assert_allclose(joined, [*alone, 7], atol=1e-12)
 
 
 @pytest.mark.parametrize("largest_room", [1, 1000])
@@ -146,4 +178,6 @@ def test_a_network_of_thousands_of_locations_is_filled_completely():
     for locations in passed:
         rooms[locations] += random.integers(0, 4)
     gains = list(map(len, passed))
-    assert solve(passed, rooms, gains, math.inf)[0] @ gains == pytest.approx(rooms.sum(), abs=1e-6)
+    volume, _ = solve(passed, rooms, gains, math.inf)
+    assert volume @ gains == pytest.approx(rooms.sum(), abs=1e-6)
+    assert_vertex(passed, rooms, volume)

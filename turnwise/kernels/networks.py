@@ -12,20 +12,24 @@ PATH_SCHEMA = pa.schema(
 )
 
 
-def label_components(keys: list[str], ties: pa.Table) -> pa.Table:
-    """Name every `member` after the least member that chains of shared ties connect it with."""
-    members, member_of = encode(ties["member"])
-    names, tie_of = encode(ties["tie"])
-    label = np.arange(len(members))
+def least_connected(member_of: np.ndarray, tie_of: np.ndarray) -> np.ndarray:
+    """For each member, the least one that chains of shared ties connect it with."""
+    label = np.arange(member_of.max() + 1)
     while True:
-        least = np.full(len(names), len(members))
+        least = np.full(tie_of.max() + 1, len(label))
         np.minimum.at(least, tie_of, label[member_of])
         merged = label.copy()
         np.minimum.at(merged, label[member_of], least[tie_of])
         merged = merged[merged]
         if np.array_equal(merged, label):
-            break
+            return label
         label = merged
+
+
+def label_components(keys: list[str], ties: pa.Table) -> pa.Table:
+    """Name every `member` after the least member of its `component`."""
+    members, member_of = encode(ties["member"])
+    label = least_connected(member_of, encode(ties["tie"])[1])
     return pa.table({**constants(ties, keys, len(members)), "member": members, "component": members.take(label)})
 
 
