@@ -43,6 +43,14 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(begin, end) for begin, end in pairwise(runs(offsets_of(costs)[:-1] // budget)))
 
 
+def pairs_within(offsets: np.ndarray, budget: int, cost: np.ndarray | int = 1) -> Iterator[tuple]:
+    """The pairs of elements that share a segment, in portions of about `budget`. A pair costs what its first does."""
+    numbers = np.arange(offsets[-1])
+    later = offsets[1:][owners_of(offsets)] - numbers - 1
+    for part in portions(later * cost, budget):
+        yield np.repeat(numbers[part], later[part]), spans(numbers[part] + 1, later[part])
+
+
 def unpack(values: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries as numbers of one type, with offsets. A null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -106,12 +114,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_rows(matrix: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the unsigned integers along the last axis."""
+    """A multiplicative 64-bit hash of the unsigned integers along the last axis. Its high bits are the well mixed."""
     hashes = np.full(matrix.shape[:-1], _GOLDEN)
     for column in np.moveaxis(matrix, -1, 0):
         hashes ^= column
         hashes *= _GOLDEN
-    return mix(hashes)
+    return hashes
 
 
 class Grams(NamedTuple):
@@ -135,8 +143,3 @@ def hashed_grams(codes: np.ndarray, offsets: np.ndarray, length: int, at_once: i
         owners = np.flatnonzero(np.diff(cuts))
         if len(starts):
             yield Grams(starts + begin, hash_rows(windows)[starts], owners, cuts[owners])
-
-
-def spell_grams(codes: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
-    """The n-grams at some positions, each as one binary value."""
-    return pack(sliding_window_view(codes, length)[starts].ravel(), np.arange(len(starts) + 1) * length)

@@ -144,7 +144,8 @@ def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         symbols, offsets = _symbols(batch["text"].filter(parts == part), order)
         for grams in arrays.hashed_grams(symbols, offsets, order, _GRAMS_AT_ONCE):
             starts, which = _distinct_grams(grams)
-            yield np.full(len(starts), part), arrays.spell_grams(symbols, starts, order), np.bincount(which)
+            spelt = arrays.pack(sliding_window_view(symbols, order)[starts].ravel(), np.arange(len(starts) + 1) * order)
+            yield np.full(len(starts), part), spelt, np.bincount(which)
 
 
 def _frequent_grams(texts: DataFrame, order: int, max_grams: int) -> pa.Table:

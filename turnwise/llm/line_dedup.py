@@ -12,23 +12,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
 from turnwise.llm.components import least_in_component, link_within_buckets
-from turnwise.llm.tasks import Columns, document_key, map_batches, map_groups, releasing_shuffles
+from turnwise.llm.tasks import Columns, annotate, document_key, map_batches, map_groups, releasing_shuffles
 from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch, task_count
 
 _SHINGLES_AT_ONCE = 1 << 17
 _POSTINGS_PER_SHARD = 1_000_000
-_MATRIX_CELLS = 1 << 22
+_WHITE_SPACE = " \t\r\x0b\x0c"
 
 # A line takes the room of one more in a block for every so many bytes.
 _LINE_BYTES = 1024
@@ -52,42 +53,83 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("the threshold must be in (0, 1], and shingles, bands and rows positive")
 
-    def band_keys(self, lines: pa.Array) -> np.ndarray:
-        """A matrix with one hash per band and line. Every line must hold a shingle."""
-        permutations = np.random.default_rng(self.seed).integers(2**32, size=self.bands * self.rows, dtype=np.uint32)
-        signatures = np.full((len(permutations), len(lines)), 2**32 - 1, np.uint32)
-        for grams in arrays.hashed_grams(*arrays.code_points(lines), self.shingle_chars, _SHINGLES_AT_ONCE):
-            shingles = grams.hashes.astype(np.uint32) | 1
-            least = [np.minimum.reduceat(shingles * odd, grams.cuts) for odd in permutations | 1]
-            covered = signatures[:, grams.owners[0] : grams.owners[-1] + 1]
-            np.minimum(covered, least, out=covered)
-        return arrays.hash_rows(signatures.reshape(self.bands, self.rows, -1).swapaxes(1, 2))
+    def band_keys(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A matrix with one hash per band and line. Multiplying by a random odd number permutes the shingles anew."""
+        odd = np.random.default_rng(self.seed).integers(2**32, size=self.bands * self.rows, dtype=np.uint32) | 1
+        signatures = np.full((len(offsets) - 1, len(odd)), 2**32 - 1, np.uint32)
+        for grams in arrays.hashed_grams(codes, offsets, self.shingle_chars, _SHINGLES_AT_ONCE):
+            shingles = (grams.hashes >> 32).astype(np.uint32) | 1
+            least = [np.minimum.reduceat(np.multiply(shingles, factor, out=shingles), grams.cuts) for factor in odd]
+            signatures[grams.owners] = np.minimum(signatures[grams.owners], np.transpose(least))
+        return arrays.hash_rows(signatures.reshape(-1, self.bands, self.rows)).T
 
     def similar_pairs(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs within each group of `line`s that reach the threshold, compared by their actual shingles."""
         codes, bounds = arrays.code_points(rows["line"])
-        counts = np.diff(bounds) - self.shingle_chars + 1
-        for begin, end in pairwise(offsets):
-            starts = arrays.spans(bounds[begin:end], counts[begin:end])
-            _, shingles = arrays.distinct(arrays.spell_grams(codes, starts, self.shingle_chars))
-            sizes, common = _overlaps(shingles, counts[begin:end])
-            first, second = np.nonzero(common / (sizes[:, None] + sizes - common) >= self.threshold)
-            yield first + begin, second + begin
-
-
-def _overlaps(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each line has, and how many each two lines have in common."""
-    n_lines = len(counts)
-    cells = np.sort(shingles.astype(np.int64) * n_lines + np.repeat(np.arange(n_lines), counts))
-    shingles, lines = np.divmod(cells[arrays.runs(cells)[:-1]], n_lines)
-    sizes, shared = np.bincount(lines), np.bincount(shingles) > 1
-    lines, columns = lines[shared[shingles]], (np.cumsum(shared) - 1)[shingles[shared[shingles]]]
-    common, width = np.zeros((n_lines, n_lines)), _MATRIX_CELLS // n_lines + 1
-    for begin, end in pairwise(arrays.runs(columns // width)):
-        holds = np.zeros((n_lines, columns[end - 1] % width + 1), np.float32)
-        holds[lines[begin:end], columns[begin:end] % width] = 1
-        common += holds @ holds.T
-    return sizes, common
+        for part in arrays.portions(np.diff(bounds[offsets]), _SHINGLES_AT_ONCE):
+            groups = offsets[part.start : part.stop + 1]
+            lines = bounds[groups[0] : groups[-1] + 1]
+            sets = _ShingleSets(codes[lines[0] : lines[-1]], lines - lines[0], groups - groups[0], self.shingle_chars)
+            for first, second in arrays.pairs_within(groups - groups[0], _SHINGLES_AT_ONCE, sets.words):
+                similar = sets.jaccard(first, second) >= self.threshold
+                yield first[similar] + groups[0], second[similar] + groups[0]
+
+
+def _numbered_shingles(codes: np.ndarray, length: int, limit: int) -> np.ndarray:
+    """For each position a number below `limit`, which is equal exactly where the shingles are."""
+    present = np.bincount(codes) > 0
+    letters, base = (np.cumsum(present) - 1)[codes], int(present.sum())
+    numbers, bound = np.zeros(len(codes) - length + 1, np.int64), 1
+    for shift in range(length):
+        numbers, bound = numbers * base + letters[shift : shift + len(numbers)], bound * base
+        if bound > min(limit, 2**63 // base):
+            values, numbers = np.unique(numbers, return_inverse=True)
+            bound = len(values)
+    return numbers
+
+
+class _ShingleSets:
+    """Lines as sets of bits over the distinct shingles of their group, each in `words` 64-bit words."""
+
+    def __init__(self, codes: np.ndarray, lines: np.ndarray, groups: np.ndarray, length: int):
+        counts, group_of = np.diff(lines) - length + 1, arrays.owners_of(groups)
+        # One sort of (group, shingle, line) drops repeats and lines up each group's columns.
+        line_bits = len(counts).bit_length()
+        shingles = _numbered_shingles(codes, length, 1 << 63 - 2 * line_bits)[arrays.spans(lines[:-1], counts)]
+        cells = np.sort(np.repeat(group_of << 63 - line_bits | np.arange(len(counts)), counts) | shingles << line_bits)
+        cells = cells[np.append(True, cells[1:] != cells[:-1])]
+        owners, shingles = cells & (1 << line_bits) - 1, cells >> line_bits
+        self._sizes = np.bincount(owners)
+        columns = np.append(0, shingles[1:] != shingles[:-1]).cumsum()
+        bounds = arrays.offsets_of(self._sizes)[groups]
+        columns -= np.repeat(columns[bounds[:-1]], np.diff(bounds))
+        self.words = (columns[bounds[1:] - 1] // 64 + 1)[group_of]
+        self._starts = arrays.offsets_of(self.words)
+        self._bits = np.zeros(self._starts[-1], np.uint64)
+        np.add.at(self._bits, self._starts[owners] + (columns >> 6), (1 << (columns & 63)).view(np.uint64))
+
+    def jaccard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        words = self.words[first]
+        one, other = (self._bits[arrays.spans(self._starts[side], words)] for side in (first, second))
+        common = np.add.reduceat(np.bitwise_count(one & other), arrays.offsets_of(words)[:-1], dtype=np.int64)
+        return common / (self._sizes[first] + self._sizes[second] - common)
+
+
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The trimmed lines that are not blank: their texts, numbers, 128-bit digests in two columns, and offsets."""
+    lines, numbers, offsets = [], [], [0]
+    for text in arrays.byte_strings(texts):
+        own = list(map(bytes.strip, text.split(b"\n")))
+        lines += compress(own, own)
+        numbers += compress(range(len(own)), own)
+        offsets.append(len(lines))
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.int64).reshape(-1, 2)
+    return pa.array(lines, pa.large_binary()), np.array(numbers, np.int32), digests, np.array(offsets)
+
+
+def _line_digests(texts: pa.Array) -> Columns:
+    _, numbers, digests, offsets = _split_lines(texts)
+    return [arrays.nest(pa.StructArray.from_arrays([numbers, *digests.T], ["line_no", "digest", "check"]), offsets)]
 
 
 def _packed(postings: np.ndarray, shards: np.ndarray, collided: bool) -> Columns:
@@ -96,14 +138,17 @@ def _packed(postings: np.ndarray, shards: np.ndarray, collided: bool) -> Columns
     return shards[offsets[:-1]], np.full(len(offsets) - 1, collided), arrays.pack(postings.ravel(), 2 * offsets)
 
 
-def _post_bands(similarity: LineSimilarity, n_shards: int, lines: pa.RecordBatch) -> Iterator[Columns]:
+def _post_bands(similarity: LineSimilarity, n_shards: int, texts: pa.RecordBatch) -> Iterator[Columns]:
     """Send one posting (band, digest) per distinct band of the batch to the band's shard.
 
     Postings that collide within the batch need no meeting. They are dealt out evenly, so a band
     that a crowd of lines shares reaches its shard only once per batch.
     """
-    digests, first = np.unique(lines["digest"].to_numpy().view(np.uint64), return_index=True)
-    bands = similarity.band_keys(lines["line"].take(first)).ravel()
+    lines, _, digests, _ = _split_lines(texts["text"])
+    digests, first = np.unique(digests[:, 0].view(np.uint64), return_index=True)
+    codes, bounds = arrays.code_points(lines.take(first))
+    shingled = np.diff(bounds) >= similarity.shingle_chars
+    bands, digests = similarity.band_keys(codes, bounds)[:, shingled].ravel(), digests[shingled]
     order = np.argsort(bands)
     postings = np.column_stack([bands[order], digests[order % len(digests)]])
     offsets = arrays.runs(postings[:, 0])
@@ -125,22 +170,18 @@ def _colliding_postings(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[C
         yield bands[collided], digests[collided]
 
 
-def _candidates(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
+def _candidates(texts: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
     """The `digest` of each line that shares a band, once for each `bucket`: the least digest in such a band."""
-    n_shards = max(task_count(lines), ceil(n_lines * similarity.bands / _POSTINGS_PER_SHARD))
-    shingled = lines.where(F.length(F.left("line", F.lit(similarity.shingle_chars))) == similarity.shingle_chars)
-    posted = map_batches(
-        shingled.select("digest", "line"),
-        partial(_post_bands, similarity, n_shards),
-        "shard bigint, collided boolean, postings binary",
-    )
+    n_shards = max(task_count(texts), ceil(n_lines * similarity.bands / _POSTINGS_PER_SHARD))
+    post = partial(_post_bands, similarity, n_shards)
+    posted = map_batches(texts.select("text"), post, "shard bigint, collided boolean, postings binary")
     colliding = materialize(map_groups(posted, ["shard"], _colliding_postings, "band bigint, digest bigint", n_shards))
     leaders = colliding.groupBy("band").agg(F.min("digest").alias("bucket"))
     return materialize(salted_join(colliding, leaders, "band", "digest").select("bucket", "digest").distinct())
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+    return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -154,16 +195,11 @@ def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _surviving_lines(texts: DataFrame, similarity: LineSimilarity, block_lines: int) -> DataFrame:
     """Per document `key`, the numbers of its lines that are the first of their component, as `kept`."""
-    lines = (
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", _trimmed(F.col("line")))
-        .where("line != ''")
-        .withColumn("digest", F.xxhash64("line"))
-    )
-    # The second checksum keeps different lines apart even among trillions.
-    firsts = lines.groupBy("digest", F.crc32("line")).agg(F.expr("min((key, line_no)) AS place"), F.expr("count(*) n"))
+    lines = annotate(texts, "text", _line_digests, "lines array<struct<line_no int, digest bigint, check bigint>>")
+    copies = lines.select("key", F.inline("lines")).groupBy("digest", "check")
+    firsts = copies.agg(F.expr("min((key, line_no)) AS place"), F.expr("count(*) AS n"))
     firsts = materialize(firsts.selectExpr("monotonically_increasing_id() AS node", "digest", "place", "n"))
-    candidates = _candidates(lines, firsts.selectExpr("sum(n)").first()[0] or 0, similarity)
+    candidates = _candidates(texts, firsts.selectExpr("sum(n)").first()[0] or 0, similarity)
     fetched = materialize(_line_texts(texts, firsts.join(candidates.select("digest").distinct(), "digest")))
     members = materialize(candidates.join(fetched, "digest").drop("digest"))
     weight = f"least(1 + octet_length(line) DIV {_LINE_BYTES}, {block_lines})"
@@ -197,9 +233,8 @@ def drop_repeated_lines(
 
     joined = documents.select(key, F.struct("*").alias("row")).join(survivors, "key", "left")
     original = F.col("row")[text]
-    split = joined.select(
-        "row", F.coalesce("kept", F.array()).alias("kept"), F.split(F.coalesce(original, F.lit("")), "\n").alias("lines")
-    )
+    lines = F.split(F.coalesce(original, F.lit("")), "\n")
+    split = joined.select("row", F.coalesce("kept", F.array()).alias("kept"), lines.alias("lines"))
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number)))
     remaining = F.transform(F.sort_array(F.concat("kept", "blanks")), lambda number: F.get("lines", number))
     n_lines = F.size("lines") - F.size("blanks")

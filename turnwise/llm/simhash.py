@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.llm.arrays import byte_strings, owners_of, portions, spans
+from turnwise.llm.arrays import byte_strings, pairs_within
 from turnwise.llm.components import least_in_component, link_within_buckets
 from turnwise.llm.tasks import annotate, document_key
 from turnwise.operators.skew import salted_join
@@ -70,10 +70,8 @@ def _postings(nodes: DataFrame, max_distance: int, list_length: int) -> DataFram
 
 def _close_pairs(max_distance: int, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple]:
     """Tally the bytes that the fingerprints on a list share; verify those that reach the guaranteed minimum."""
-    prints, numbers = rows["node"].to_numpy().view(np.uint64), np.arange(rows.num_rows)
-    later = offsets[1:][owners_of(offsets)] - numbers - 1
-    for part in portions(later, _PAIRS_AT_ONCE):
-        first, second = np.repeat(numbers[part], later[part]), spans(numbers[part] + 1, later[part])
+    prints = rows["node"].to_numpy().view(np.uint64)
+    for first, second in pairs_within(offsets, _PAIRS_AT_ONCE):
         differences = prints[first] ^ prints[second]
         shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
         retained = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
