@@ -171,7 +171,8 @@ def write_token_store(
     index.write.parquet(f"{folder}/index")
     shards = spark.read.schema(index.schema).parquet(f"{folder}/index").groupBy("shard")
     shards = shards.agg(F.expr("count(*) AS n_documents"), F.expr("sum(n_tokens) AS n_tokens"))
-    shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start").write.parquet(f"{folder}/manifest")
+    manifest = shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def _read_shards(folder: str, packed: bool, requests: pa.RecordBatch) -> Iterator[Columns]:
@@ -180,11 +181,11 @@ def _read_shards(folder: str, packed: bool, requests: pa.RecordBatch) -> Iterato
         with system.open_input_file(f"{path}/{request['shard']}") as file:
             shard = ShardReader(file)
             frames = np.sort(request.get("frames", np.arange(len(shard.doc_ids))))
-            lengths = np.diff(shard.starts)[frames]
+            starts, lengths = request["start"] + shard.starts[frames], np.diff(shard.starts)[frames]
             for part in arrays.portions(4 * lengths, _BYTES_AT_ONCE):
                 tokens, offsets = shard.read(frames[part]).astype("<i4"), arrays.offsets_of(lengths[part])
                 ids = arrays.pack(tokens, offsets) if packed else arrays.nest(tokens, offsets)
-                yield shard.doc_ids.take(frames[part]), request["start"] + shard.starts[frames[part]], lengths[part], ids
+                yield shard.doc_ids.take(frames[part]), starts[part], lengths[part], ids
 
 
 def read_token_store(

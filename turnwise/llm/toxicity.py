@@ -40,7 +40,7 @@ _PLAIN, _ADDRESSES, _REPORTS = range(3)
 # A term's evidence is its hits per so many words, counting as many extra words, and never more than the limit.
 _PASSAGE_WORDS, _MOST_EVIDENCE = 100, 2.0
 
-# The pull of the prior weights, and the price of any weight, against the log loss summed over texts.
+# The pull of the prior weights, and the price of a new one, against the log loss summed over texts.
 _RIDGE, _LASSO = 0.01, 0.02
 _FIT_STEPS, _FIT_RATE = 600, 0.1
 
@@ -214,11 +214,13 @@ def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     (terms, offsets), (strengths, _) = (arrays.unnest(table[name].combine_chunks()) for name in ("terms", "strengths"))
     texts, terms, strengths = arrays.owners_of(offsets), terms.to_numpy(), strengths.to_numpy()
     toxic, prior = table["toxic"].to_numpy(), np.array([*model.weights.values(), model.bias])
-    fitted, momentum, scale = prior.copy(), 0, 0
+    fitted, momentum, scale, price = prior.copy(), 0, 0, _LASSO * (prior[:-1] == 0)
     for step in range(1, _FIT_STEPS + 1):
         errors = _sigmoid(fitted[-1] + np.bincount(texts, fitted[terms] * strengths, len(toxic))) - toxic
-        gradient = np.append(np.bincount(terms, errors[texts] * strengths, len(prior) - 1) + _LASSO, errors.sum())
-        gradient += _RIDGE * (fitted - prior)
+        gradient = np.append(np.bincount(terms, errors[texts] * strengths, len(prior) - 1) + price, errors.sum())
+        # Prior weights grow with the bias, so a term that the labels never show still decides as it did.
+        anchor = np.append(prior[:-1] * max(1, fitted[-1] / min(prior[-1], -1)), prior[-1])
+        gradient += _RIDGE * (fitted - anchor)
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         fitted -= _FIT_RATE * (1 - step / _FIT_STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         fitted[:-1] = np.maximum(fitted[:-1], 0)
@@ -236,8 +238,8 @@ def _clear_innocent(model: ToxicityModel, counts: DataFrame, max_innocent: int)
     def nearest(words):
         return shared.value.read_words(arrays.byte_strings(words)).T[:2]
 
-    near = annotate(counts.where("clean > toxic"), "word", nearest, "term int, edits int").where("term >= 0 AND edits > 0")
-    found = near.orderBy(F.desc("clean"), "word").take(max_innocent)
+    near = annotate(counts.where("clean > toxic"), "word", nearest, "term int, edits int")
+    found = near.where("term >= 0 AND edits > 0").orderBy(F.desc("clean"), "word").take(max_innocent)
     rare = Counter(names[row.term] for row in found if row.clean == 1)
     innocent = model.innocent | {bytes(row.word).decode("utf-32-le") for row in found}
     return replace(model, innocent=innocent, trust={**model.trust, **{term: 1 / (1 + n) for term, n in rare.items()}})
