@@ -68,7 +68,8 @@ def test_the_query_equals_brute_force(spark):
 
 def test_very_long_lines_and_texts_are_compared_whole(spark):
     long, many = prose(1, 60_000), "\n".join(f"{number:x}" for number in range(30_000))
-    texts = [long, f"{long} and a little more", f"{long[:5000]} {prose(2, 60_000, ['qu', 'wy', 'xo', 'jh'])}", many, many]
+    same_start = long[:5000] + prose(2, 60_000, ["qu", "wy", "xo", "jh"])
+    texts = [long, f"{long} and a little more", same_start, many, many]
     found = rows(drop_repeated_lines(numbered(spark, texts)), "doc_id", "n_removed")
     assert found == [(0, 0), (1, 1), (2, 0), (3, 0), (4, 30_000)]
 
@@ -88,8 +89,9 @@ def test_bands_find_nearly_all_pairs_at_the_threshold():
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    listed = [(None, "shared line\nmine", "a"), (3, "shared line\nshared line", "b"), (3, "shared line\nshared line", "b")]
+    listed = [(None, "shared line\nmine", "a"), *[(3, "shared line\nshared line", "b")] * 2]
     documents = frame(spark, "doc_id bigint, text string, key string, row int, lines int, n_lines string", listed)
     result = drop_repeated_lines(documents)
     assert result.columns == [*documents.columns, "n_removed"]
-    assert rows(result, "key", "text", "n_lines", "n_removed") == [("a", "mine", 2, 1), *[("b", "shared line", 2, 1)] * 2]
+    found = rows(result, "key", "text", "n_lines", "n_removed")
+    assert found == [("a", "mine", 2, 1), *[("b", "shared line", 2, 1)] * 2]

@@ -51,7 +51,7 @@ def test_a_huge_text_has_the_fingerprint_of_its_words(length, n_words):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     one, other, third = (prose(seed, 50) for seed in range(3))
-    listed = [(None, one, "a"), (4, one, "b"), (4, one, "b"), (4, other, "c"), (9, one.upper(), "d"), (None, third, "e")]
+    listed = [(None, one, "a"), *[(4, one, "b")] * 2, (4, other, "c"), (9, one.upper(), "d"), (None, third, "e")]
     documents = frame(spark, "doc_id bigint, text string, key string, node int, row int, fingerprint int", listed)
     groups = rows(simhash_groups(documents), "doc_id", "component_id")
     assert groups == [(None, None), (None, 4), (4, 4), (4, 4), (4, 4), (9, 4)]
