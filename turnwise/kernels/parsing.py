@@ -1,4 +1,4 @@
-"""Strict parsing of whole XML and JSON documents into plain rows.
+"""Strict, streaming parsing of XML documents into plain rows.
 
 Spark's own parsers accept damaged documents and lose the order of unlike elements. Everything past
 well-formedness, such as what an attribute means or whether it is valid, is left to Spark.
@@ -7,68 +7,85 @@ well-formedness, such as what an attribute means or whether it is valid, is left
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
+from turnwise.kernels.files import locate
+
 _FILE = {"file_id": pa.int64(), "study_id": pa.int64(), "file_role": pa.string()}
 _NODE = {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string())}
+_CHUNK = 1 << 20
 
 ELEMENT_SCHEMA = pa.schema(
     {**_FILE, "error": pa.string(), "position": pa.int32(), **_NODE, "children": pa.list_(pa.struct(_NODE))}
 )
-MEMBER_SCHEMA = pa.schema(
-    {**_FILE, "error": pa.string(), "code": pa.string(), "intersection_id": pa.string(), "name": pa.string()}
-)
-
-
-def _node(element: ElementTree.Element) -> dict:
-    return {"tag": element.tag.rpartition("}")[2], "attributes": element.items()}
 
 
-def xml_rows(tags_by_role: Mapping[str, Sequence[str]], role: str, content: str) -> list[dict]:
-    """The elements with the role's tags, at any depth and in document order, each with its children."""
-    tags = tags_by_role[role]
-    found = (element for element in ElementTree.fromstring(content).iter() if element.tag.rpartition("}")[2] in tags)
-    return [
-        {"position": position, **_node(element), "children": [_node(child) for child in element]}
-        for position, element in enumerate(found)
-    ]
+class _Collector:
+    """A parser's target that builds no tree. It keeps the elements with some tags, each with its children."""
+
+    def __init__(self, file: dict, tags: Sequence[str]):
+        self.file, self.tags, self.position = file, tags, 0
+        self.open: list[dict | None] = [None]
+        self.finished = [file]
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        node = {"tag": tag.rpartition("}")[2], "attributes": list(attributes.items())}
+        if parent := self.open[-1]:
+            parent["children"].append(node)
+        wanted = node["tag"] in self.tags
+        self.open.append({**self.file, **node, "position": self.position, "children": []} if wanted else None)
+        self.position += wanted
+
+    def end(self, tag: str) -> None:
+        if row := self.open.pop():
+            self.finished.append(row)
+
+    def take(self) -> pa.RecordBatch:
+        rows, self.finished = self.finished, []
+        return pa.RecordBatch.from_pylist(rows, ELEMENT_SCHEMA)
+
+
+def _chunks(content: str | None, path: str | None) -> Iterator[str | bytes]:
+    """A file that is given by its path comes as bytes, so that the parser honours its declared encoding."""
+    if content is not None:
+        yield from (content[begin : begin + _CHUNK] for begin in range(0, len(content), _CHUNK))
+    elif path is not None:
+        system, path = locate(path)
+        with system.open_input_stream(path) as stream:
+            yield from iter(lambda: stream.read(_CHUNK), b"")
+
+
+def parse_xml(tags_by_role: Mapping[str, Sequence[str]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each file, a row that stands for it, then its elements at any depth, then a row with any `error`."""
+    for listed in (row for batch in batches for at in range(len(batch)) for row in batch[at : at + 1].to_pylist()):
+        collector = _Collector({name: listed[name] for name in _FILE}, tags_by_role[listed["file_role"]])
+        parser = ElementTree.XMLParser(target=collector)
+        try:
+            for number, chunk in enumerate(_chunks(listed["content"], listed.get("path"))):
+                if number:
+                    yield collector.take()
+                parser.feed(chunk)
+            parser.close()
+        except (ElementTree.ParseError, ValueError, LookupError) as error:
+            collector.finished.append({**collector.file, "error": str(error)})
+        yield collector.take()
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _member(value: object, key: str) -> object:
-    return value.get(key) if isinstance(value, dict) else None
-
-
-def _text(value: object) -> str | None:
-    if value is None:
-        return None
-    return value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value)
-
-
-def register_rows(role: str, content: str) -> list[dict]:
-    """The intersections of a configuration, keyed by code."""
-    document = json.loads(content.removeprefix("\ufeff"), parse_constant=_refuse_constant)
-    listed = _member(document, "signalized_intersections")
-    return [
-        {"code": _text(code), "intersection_id": _text(_member(entry, "id")), "name": _text(_member(entry, "name"))}
-        for code, entry in (listed.items() if isinstance(listed, dict) else ())
-    ]
+def _json_error(content: str) -> str | None:
+    try:
+        json.loads(content, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError) as error:
+        return str(error)
+    return None
 
 
-def parse_files(
-    parse: Callable[[str, str], list[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each file, one row that stands for the file and holds any `error`, then the rows parsed from it."""
-    for batch in batches:
-        for file, content in zip(batch.select(list(_FILE)).to_pylist(), batch["content"]):
-            try:
-                rows = [{}, *parse(file["file_role"], content.as_py())]
-            except (ElementTree.ParseError, ValueError, RecursionError) as error:
-                rows = [{"error": str(error)}]
-            yield pa.RecordBatch.from_pylist([file | row for row in rows], schema)
+def json_errors(documents: pa.Array) -> pa.Array:
+    """Why each document is not well-formed JSON; null if it is."""
+    return pa.array(map(_json_error, documents.fill_null("").to_pylist()), pa.string())

@@ -1,22 +1,23 @@
-"""A study's input files, held as rows of `file_id`, `study_id`, `file_role` and `content`.
+"""A study's input files, held as rows of `file_id`, `study_id`, `file_role` and `content` or `path`.
 
-Each file is parsed once, in whichever task it lands. A broken file gives no rows at all, and a bad
-value costs only its own row. Both are reported as findings.
+Each file is parsed once, as a stream, in whichever task it lands. A broken file gives no rows at
+all, and a bad value costs only its own row. Both are reported as findings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnwise.functions.text import quoted
 from turnwise.kernels import parsing
+from turnwise.operators.skew import measured_join
 from turnwise.session import materialize, task_count
 
 ROLES = ("config", "routes", "turn_data", "ratio_data", "od_data", "edge_data", "zones", "signals")
@@ -36,28 +37,30 @@ def read_study_files(spark: SparkSession, paths: Mapping[str, Sequence[str]], st
     listed = [(role, str(path)) for role, role_paths in paths.items() for path in role_paths]
     if not listed:
         raise ValueError("a study needs at least one file")
-    files = (
-        spark.read.text(path, wholetext=True).selectExpr(
-            f"{number}L AS file_id", f"bigint({study_id}) AS study_id", f"'{role}' AS file_role", "value AS content"
-        )
-        for number, (role, path) in enumerate(listed)
-    )
-    return reduce(DataFrame.union, files)
 
+    def named(number: int, role: str, path: str) -> DataFrame:
+        if role == "config":
+            found = spark.read.text(path, wholetext=True).selectExpr("value AS content", "string(NULL) AS path")
+        else:
+            found = spark.range(1, numPartitions=1).select(F.expr("string(NULL) AS content"), F.lit(path).alias("path"))
+        return found.selectExpr(f"{number}L AS file_id", f"{study_id:d}L AS study_id", f"'{role}' AS file_role", "*")
 
-def _parse(files: DataFrame, roles: Sequence[str], parse: Callable, schema: pa.Schema) -> DataFrame:
-    chosen = files.where(F.col("file_role").isin(*roles)).repartition(task_count(files), "file_id")
-    return chosen.mapInArrow(partial(parsing.parse_files, parse, schema), from_arrow_schema(schema))
+    files = ((role, unquote(uri)) for role, path in listed for uri in sorted(spark.read.text(path).inputFiles()))
+    return reduce(DataFrame.union, (named(number, *file) for number, file in enumerate(files)))
 
 
 def xml_elements(files: DataFrame, tags_by_role: Mapping[str, Sequence[str]], **derived: Column) -> DataFrame:
     """Elements with their `position` among those asked for, their `tag`, `attributes` and `children`.
 
-    Every file also has one row without a tag, which holds the `error` if the file is broken. The
-    result is materialized together with the `derived` columns, so later filters do not repeat their work.
+    Every file also has a row without a tag, and a broken one has only such rows, one with its `error`.
+    The result is materialized together with the `derived` columns, so later filters do not repeat their work.
     """
-    parse = partial(parsing.xml_rows, dict(tags_by_role))
-    return materialize(_parse(files, list(tags_by_role), parse, parsing.ELEMENT_SCHEMA).withColumns(derived))
+    chosen = files.where(F.col("file_role").isin(*tags_by_role)).repartition(task_count(files), "file_id")
+    parse = partial(parsing.parse_xml, dict(tags_by_role))
+    elements = materialize(chosen.mapInArrow(parse, from_arrow_schema(parsing.ELEMENT_SCHEMA)).withColumns(derived))
+    broken = elements.where("error IS NOT NULL").selectExpr("file_id", "true AS broken")
+    marked = measured_join(elements, broken, "file_id", "position", "left")
+    return marked.where("broken IS NULL OR tag IS NULL").drop("broken")
 
 
 def attribute(name: str, of: str = "attributes") -> str:
@@ -77,8 +80,25 @@ def broken_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _member(document: str, key: str) -> str:
+    """SQL text for a member of a JSON object, itself as text; the last one if the key is repeated."""
+    return f"from_json({document}, '{key} string').{key}"
+
+
 def read_register(files: DataFrame) -> Parsed:
-    """The intersections that 'config' files list: `code`, `intersection_id` and `name`."""
-    members = materialize(_parse(files, ["config"], parsing.register_rows, parsing.MEMBER_SCHEMA))
-    rows = members.where("code IS NOT NULL").select("file_id", "code", "study_id", "intersection_id", "name")
-    return Parsed(rows, broken_files(members))
+    """The intersections that 'config' files list: `code`, `intersection_id` and `name`.
+
+    Spark's parser overlooks some damage, such as text after the document, so that is checked apart.
+    """
+    configs = files.where("file_role = 'config'").withColumn("content", F.regexp_replace("content", "^\ufeff", ""))
+    configs = materialize(configs.withColumn("error", F.arrow_udf(parsing.json_errors, "string")("content")))
+    listed = f"from_json({_member('content', 'signalized_intersections')}, 'map<string, string>')"
+    rows = (
+        configs.where("error IS NULL")
+        .selectExpr("file_id", "study_id", f"posexplode({listed}) AS (place, code, entry)")
+        .groupBy("file_id", "code", "study_id")
+        .agg(F.expr("max_by(entry, place) AS entry"))
+        .selectExpr("*", f"{_member('entry', 'id')} AS intersection_id", f"{_member('entry', 'name')} AS name")
+        .drop("entry")
+    )
+    return Parsed(rows, broken_files(configs))
