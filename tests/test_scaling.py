@@ -10,15 +10,16 @@ from tests.support import examines, frame, rows, session_with
 from tests.test_kernels import CONTENDED, TURNING, WEIGHTS, exact_outcomes
 from turnwise.operators import counts
 from turnwise.operators.balancing import balance_matrix
-from turnwise.operators.grids import with_bounds
+from turnwise.operators.grids import in_every_interval, with_bounds
 from turnwise.operators.ordering import sum_before
 from turnwise.operators.packing import pack_routes
 from turnwise.operators.sampling import SamplingRules, sample_routes
+from turnwise.operators.signals import with_active_program
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.operators.trips import DEPARTURE_ORDER, expand_trips
 from turnwise.plans import catalog, routes, volumes
 from turnwise.plans.network import Network
-from turnwise.sources.tables import read_table
+from turnwise.sources.tables import read_table, read_tables
 
 
 @pytest.fixture
@@ -58,6 +59,20 @@ def test_trips_are_expanded_numbered_and_sorted_without_being_shuffled(cluster,
     assert plan.count("Exchange") == plan.count("Sort") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+def test_a_hot_intersection_is_never_a_key_of_its_own(cluster, tables, plan_of):
+    feed, *plans = read_tables(cluster, tables("odd").folder, "turn_counts", "intersections", "signal_schedules")
+    assert re.search(r"SortMergeJoin \[intersection_id#\d+, _salt", plan_of(with_active_program(feed, *plans)))
+    assert "hashpartitioning" not in plan_of(counts.unusable_counts(feed, plans[0]))
+
+
+def test_one_corridors_routes_and_intervals_are_spread_over_all_tasks(cluster, plan_of):
+    paths = cluster.range(600).selectExpr("1L AS corridor_id", "string(id) AS edges")
+    product = in_every_interval(paths, cluster.range(20).selectExpr("1L AS corridor_id", "id AS interval_idx"))
+    shares, plan = Counter(rows(product.selectExpr("spark_partition_id()"))), plan_of(product)
+    assert len(shares) == 3 and sum(shares.values()) == 12_000 and max(shares.values()) < 5000
+    assert plan.index("Generate") < plan.index("Exchange") and not re.search(r"Exchange.*\n.*Exchange", plan)
+
+
 def test_running_sums_of_a_hot_group_are_taken_in_slices(spark):
     records = [("hot" if n % 3 else f"cold {n % 30}", n, n % 7) for n in range(300)]
     numbers = frame(session_with(spark, {GROUP_LIMIT_SETTING: 50}), "key string, n int, value int", records)

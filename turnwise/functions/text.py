@@ -62,6 +62,11 @@ def finite_sql(number: str) -> str:
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def in_range(column: str) -> Column:
+    """Whether a double is small enough to be a count or a number of seconds, whose sums must fit 64 bits."""
+    return F.expr(f"(abs({column}) < 1e15) <=> true")
+
+
 def finite(column: str) -> Column:
     """A double with NaN and the infinities turned into null."""
     return F.expr(finite_sql(column))

@@ -17,6 +17,8 @@ from turnwise.functions.calendar import BIN_S, HOUR_S, LOCAL_ZONE
 from turnwise.functions.traffic import entering_edge, leaving_edge
 from turnwise.keys import LOCATION, MOVEMENT
 from turnwise.operators.ordering import explode_range
+from turnwise.operators.skew import measured_join
+from turnwise.session import materialize
 
 IS_IDENTIFIED = "intersection_id IS NOT NULL AND data_update_time IS NOT NULL"
 IS_COMPLETE = f"{IS_IDENTIFIED} AND entrance_direction IS NOT NULL AND exit_direction IS NOT NULL"
@@ -45,12 +47,15 @@ def with_register(frame: DataFrame, intersections: DataFrame) -> DataFrame:
 
 
 def unusable_counts(counts: DataFrame, intersections: DataFrame) -> DataFrame:
-    """Rows that no scenario can use, with the `reason`: 'incomplete' or 'unlisted'."""
-    return (
-        counts.join(intersections.select("intersection_id", "code"), "intersection_id", "left")
-        .where(f"NOT ({IS_COMPLETE}) OR code IS NULL")
-        .selectExpr(*counts.columns, f"if({IS_COMPLETE}, 'unlisted', 'incomplete') AS reason")
-    )
+    """Rows that no scenario can use, with the `reason`: 'incomplete' or 'unlisted'.
+
+    The distinct ids meet the register, so the feed itself is only filtered by the few that fail.
+    """
+    complete = counts.where(IS_COMPLETE)
+    strangers = complete.select("intersection_id").distinct().join(intersections, "intersection_id", "left_anti")
+    unlisted = measured_join(complete, materialize(strangers), "intersection_id", "data_update_time", "left_semi")
+    incomplete = counts.where(f"NOT ({IS_COMPLETE})").withColumn("reason", F.lit("incomplete"))
+    return incomplete.unionByName(unlisted.withColumn("reason", F.lit("unlisted")))
 
 
 def binned_rows(counts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.functions.sums import exact_sum
-from turnwise.functions.text import finite, read_clock
+from turnwise.functions.text import in_range, read_clock
 from turnwise.keys import INTERVAL, LOCATION, TARGET
 from turnwise.operators.ordering import explode_range
 from turnwise.session import task_count
@@ -28,7 +28,7 @@ _ENDLESS = 2**62
 def time_extents(spans: DataFrame) -> DataFrame:
     """Earliest begin, latest end and shortest length of each corridor's spans, with or without a value."""
     return (
-        spans.where(finite("end_s") > finite("begin_s"))
+        spans.where(in_range("begin_s") & in_range("end_s") & F.expr("end_s > begin_s"))
         .groupBy("corridor_id")
         .agg(
             F.expr("min(begin_s) AS earliest_s"),
@@ -57,7 +57,8 @@ def grid_settings(spans: DataFrame, corridors: DataFrame | None = None) -> DataF
         )
     problem = """CASE WHEN origin_s IS NULL THEN 'no_begin' WHEN until_s IS NULL THEN 'no_end'
                       WHEN width_s IS NULL OR width_s <= 0 THEN 'no_interval_length'
-                      WHEN origin_s >= until_s THEN 'empty_range' END"""
+                      WHEN origin_s >= until_s THEN 'empty_range'
+                      WHEN (until_s - origin_s) / width_s >= 1e15 THEN 'out_of_range' END"""
     return resolved.withColumn("problem", F.expr(problem))
 
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.functions.text import finite, has_ids, one_of, single_spaced
+from turnwise.functions.text import finite, has_ids, in_range, one_of, single_spaced
 from turnwise.keys import ALL_KINDS, LOCATION, OD_KINDS
 
 
+def _all_in_range() -> Column:
+    return in_range("measured") & in_range("begin_s") & in_range("end_s")
+
+
 def usable_observations(observations: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     """Rows of the given kinds that have a location, a value and a span, with `loc` in canonical form."""
-    complete = has_ids("loc") & finite("measured").isNotNull() & (finite("end_s") > finite("begin_s"))
+    complete = has_ids("loc") & _all_in_range() & F.expr("end_s > begin_s")
     return observations.where(one_of("kind", kinds)).where(complete).withColumn("loc", single_spaced("loc"))
 
 
@@ -24,6 +28,7 @@ def unusable_observations(observations: DataFrame) -> DataFrame:
         .when(~has_ids("loc"), "no_location")
         .when(finite("measured").isNull(), "no_value")
         .when(~(finite("end_s") > finite("begin_s")).eqNullSafe(True), "empty_span")
+        .when(~_all_in_range(), "out_of_range")
     )
     return observations.withColumn("reason", reason).where("reason IS NOT NULL")
 

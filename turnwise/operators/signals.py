@@ -9,6 +9,7 @@ from turnwise.functions import calendar
 from turnwise.functions.calendar import DAY_S, LOCAL_ZONE
 from turnwise.functions.text import finite_sql, neighbours, read_number
 from turnwise.operators.counts import IS_IDENTIFIED, total_vehicles
+from turnwise.operators.skew import salted_join
 from turnwise.session import materialize
 
 CYCLE_TOLERANCE_S = 0.01
@@ -45,21 +46,20 @@ def with_active_program(
     """Tag counts of listed intersections with the `program_id` in force at their local time.
 
     An intersection follows the least schedule bound to it; without one the program is null. This
-    as-of lookup is an equi-join on the intersection, filtered by the few pieces of its schedule.
+    as-of lookup is a salted equi-join on the intersection, filtered by the few pieces of its schedule.
     """
     followed = schedules.where("code IS NOT NULL").groupBy("code").agg(F.expr("min(schedule_id) AS schedule_id"))
     named = F.expr("filter(switches, switch -> switch.program_id IS NOT NULL)")
     in_force = schedules.join(followed, ["code", "schedule_id"], "left_semi").withColumn("switches", named)
     plans = intersections.select("intersection_id", "code").join(schedule_ranges(in_force), "code", "left")
     return (
-        counts.where(IS_IDENTIFIED)
+        salted_join(counts.where(IS_IDENTIFIED), materialize(plans), "intersection_id", "data_update_time")
         .withColumns(
             {
                 "local_date": calendar.calendar_date("data_update_time", zone),
                 "clock_s": calendar.second_of_day("data_update_time", zone),
             }
         )
-        .join(materialize(plans), "intersection_id")
         .withColumn("at_s", F.expr("pmod(clock_s - ref_time_s, period_s)"))
         .where("schedule_id IS NULL OR (at_s >= from_s AND at_s < to_s)")
         .select(*counts.columns, "code", "local_date", "program_id")

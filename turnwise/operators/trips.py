@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.functions.draws import stochastic_round, uniform
-from turnwise.functions.text import finite, has_ids, single_spaced
+from turnwise.functions.text import finite, has_ids, in_range, single_spaced
 from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.grids import Grid, index_of, with_grid
 from turnwise.operators.ordering import cut_range, explode_range, explode_runs, number_rows, sum_before_in_slices
 from turnwise.operators.sampling import DEFAULT_SEED
 from turnwise.operators.sizing import oversized_groups
+from turnwise.operators.skew import salted_join
 from turnwise.operators.zones import with_endpoints
-from turnwise.session import task_count
+from turnwise.session import materialize, task_count
 
 FLOW_STYLES = ("number", "probability", "poisson")
 DEPARTURE_ORDER = ["depart_s", "trip_id"]
@@ -30,12 +31,13 @@ _TRIPS_PER_ROW = 32
 def usable_trips(trips: DataFrame, traveller: str | None = None) -> DataFrame:
     """Trips with a departure and edges, the latter in canonical form."""
     chosen = trips if traveller is None else trips.where(F.col("traveller") == traveller)
-    return chosen.where(finite("depart_s").isNotNull() & has_ids("edges")).withColumn("edges", single_spaced("edges"))
+    return chosen.where(in_range("depart_s") & has_ids("edges")).withColumn("edges", single_spaced("edges"))
 
 
 def unusable_trips(trips: DataFrame, traveller: str) -> DataFrame:
     """One traveller's trips that cannot be exported, with the `reason`."""
     reason = F.when(~has_ids("edges"), "no_edges").when(finite("depart_s").isNull(), "no_departure")
+    reason = reason.when(~in_range("depart_s"), "out_of_range")
     return trips.where(F.col("traveller") == traveller).withColumn("reason", reason).where("reason IS NOT NULL")
 
 
@@ -127,10 +129,8 @@ def as_flows(volumes: DataFrame, style: str, keys: Sequence[str], seed: int = DE
 def attach_stops(frame: DataFrame, choices: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each row, identified by `keys`, the `stops` and `element_id` of one of its route's `n_choices`."""
     offered = choices.groupBy(*ROUTE).agg(F.expr("int(count(*)) AS n_choices"))
-    return (
-        frame.join(offered, ROUTE, "left")
-        .fillna({"n_choices": 0})
-        .withColumn("choice", F.floor(uniform(seed, "stops", keys) * F.col("n_choices")))
-        .join(choices, [*ROUTE, "choice"], "left")
-        .drop("choice")
-    )
+    drawn = frame.withColumn("_draw", uniform(seed, "stops", keys))
+    drawn = materialize(salted_join(drawn, offered, ROUTE, "_draw", "left").fillna({"n_choices": 0}))
+    choosing = drawn.where("n_choices > 0").withColumn("choice", F.expr("floor(_draw * n_choices)"))
+    stopping = salted_join(choosing, choices, [*ROUTE, "choice"], "_draw")
+    return drawn.where("n_choices = 0").unionByName(stopping, allowMissingColumns=True).drop("_draw", "choice")

@@ -17,6 +17,7 @@ from turnwise.functions.markup import closing, constant, element, elements_from_
 from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.routes import index_routes
 from turnwise.operators.sampling import DEFAULT_SEED
+from turnwise.operators.skew import salted_join
 from turnwise.operators.trips import DEPARTURE_ORDER, FLOW_STYLES, as_flows, attach_stops
 from turnwise.session import materialize
 from turnwise.sinks.documents import Section, with_document, write_documents
@@ -64,7 +65,7 @@ class DemandStyle:
 class DemandWriter:
     """Writes demand in one style, one `routes` document per corridor.
 
-    routes: gives each route's `route_idx`; by default the routes in use are indexed.
+    routes: gives the `route_idx` of rows that bring none; by default the routes in use are indexed.
     stops: the `stop_choices`, of which every written route element draws one.
     also_empty: corridors or documents that get a file even without demand.
     """
@@ -79,7 +80,7 @@ class DemandWriter:
         """Write the trips from `expand_trips` or `number_trips`, which may bring their own `stops`."""
         trips, definitions, order = self._placed(trips), [], DEPARTURE_ORDER
         if self.style.defines_routes:
-            trips, order = self._indexed(trips), [*DEPARTURE_ORDER, "route_idx"]
+            trips, order = self._indexed(trips, "trip_id"), [*DEPARTURE_ORDER, "route_idx"]
             volumes = trips.groupBy(*_PLACE, "edges", "route_idx").agg(F.expr("count(*) AS uses"))
             definitions = self._definitions(volumes)
         own = {"id": self._id("position"), "depart": fixed("depart_s")}
@@ -88,7 +89,7 @@ class DemandWriter:
 
     def write_flows(self, volumes: DataFrame, folder: str) -> DataFrame:
         """Write a flow per route and interval, or per distribution. Returns those that fell back to 'number'."""
-        volumes = self._indexed(self._placed(volumes.where("uses > 0")))
+        volumes = self._indexed(self._placed(volumes.where("uses > 0")), "interval_idx")
         definitions = self._definitions(volumes)
         keys, name = VOLUME, "route_idx"
         if self.style.distribution:
@@ -108,6 +109,10 @@ class DemandWriter:
         fallbacks = flows.where(F.col("flow_style") != self.style.flows)
         return fallbacks.selectExpr("corridor_id", f"{self._id(name)} AS flow_id", "uses", "rate")
 
+    def route_names(self, volumes: DataFrame) -> DataFrame:
+        """Add to indexed volumes the `xml_id` under which their route, or its flow, is written."""
+        return self._placed(volumes).withColumn("xml_id", F.concat(F.lit(self.style.prefix), "stem", "route_idx"))
+
     def _id(self, suffix: str) -> str:
         return f"concat({constant(self.style.prefix)}, stem, {suffix})"
 
@@ -116,12 +121,14 @@ class DemandWriter:
             rows = rows.withColumn("stem", F.expr("concat(bigint(begin_s), '_')"))
         return with_document(rows)
 
-    def _indexed(self, rows: DataFrame) -> DataFrame:
+    def _indexed(self, rows: DataFrame, spread: str) -> DataFrame:
+        if "route_idx" in rows.columns:
+            return rows
         routes = self.routes
         if routes is None:
             rows = materialize(rows)
             routes = materialize(index_routes(rows.select(*ROUTE).distinct()))
-        return rows.join(routes.select(*ROUTE, "route_idx"), ROUTE, "left")
+        return salted_join(rows, routes.select(*ROUTE, "route_idx"), ROUTE, spread, "left")
 
     def _routes(self, rows: DataFrame, keys: Sequence[str], attributes: Mapping[str, str], indent: int = 0) -> Section:
         if self.stops is not None:
