@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from turnwise.functions.calendar import LOCAL_ZONE, UTC
 from turnwise.functions.traffic import GEH_OK
-from turnwise.jobs import demand, reports, scenarios, warehouse
+from turnwise.jobs import demand, publishing, reports, scenarios, warehouse
 from turnwise.jobs.demand_settings import INPUT_TABLES, DemandInputs, DemandOptions
 from turnwise.keys import ALL_KINDS
 from turnwise.operators.sampling import DEFAULT_SEED, SamplingRules
@@ -114,8 +114,10 @@ def _daily_report(spark: SparkSession, args: Namespace) -> str:
 
 def _time_of_day(spark: SparkSession, args: Namespace) -> str:
     """Report one intersection's volume curve on each labelled date."""
-    inputs = args.counts, load_intersections(spark, args.intersections)
-    return reports.report_time_of_day(*inputs, args.code, dict(args.days), args.output, args.zone).folder
+    listed = load_intersections(spark, args.intersections)
+    if listed.where(listed.code == args.code).isEmpty():
+        raise ValueError(f"no intersection has the code {args.code!r}")
+    return reports.report_time_of_day(args.counts, listed, args.code, dict(args.days), args.output, args.zone).folder
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> str:
@@ -123,12 +125,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> str:
     counts, files = read_tables(spark, args.tables, "turn_counts", "count_files")
     warehouse.DeliveredCounts(spark, f"{args.output}/delivered_counts").ingest(files)
     bins = warehouse.CorrectedBins(spark, f"{args.output}/corrected_bins")
-    bins.start_from(counts)
+    bins.refresh(counts)
     bins.correct(files)
     warehouse.DailyVolumes(spark, f"{args.output}/daily_volumes").refresh(counts)
     return args.output
 
 
+def _publish(spark: SparkSession, args: Namespace) -> str:
+    """Take new counts and recounts, and rebuild the daily scenarios that they touch at their fixed paths."""
+    network = read_tables(spark, args.tables, "intersections", "candidate_routes")
+    job = publishing.PublishedScenarios(*network, args.output, args.name, args.zone, args.seed)
+    job.refresh(*read_tables(spark, args.tables, "turn_counts", "count_files"))
+    return args.output
+
+
 def _follow(spark: SparkSession, args: Namespace) -> str:
     """Keep a table current from count files as they land, resuming where the last run stopped."""
     job, needs = _LIVE_JOBS[args.job]
@@ -189,7 +199,7 @@ def _add_demand_options(parser: ArgumentParser) -> ArgumentParser:
     add = parser.add_argument_group("sampling").add_argument
     add("--seed", type=int, default=DEFAULT_SEED)
     add("--weighted", action="store_true", help="follow the routes' probabilities")
-    add("--min-locations", type=int, default=1, help="the fewest counts that a route must pass")
+    add("--min-locations", type=int, default=1, help="the fewest counts to pass; 0 needs --weighted and a total")
     add("--max-gap", type=int, default=0, help="uncounted edges allowed within a turn")
     add("--extra-od", action="store_true", help="allow origins and destinations that were not counted")
     add("--ratio-total", type=float, default=1.0, help="what an approach's ratios add up to")
@@ -245,6 +255,11 @@ def _parser() -> ArgumentParser:
 
     _add_tables(command("refresh", _refresh))
 
+    add = _add_tables(command("publish", _publish)).add_argument
+    add("--name", default="scenario", help="each day's files are NAME.xml and NAME_trips.xml (%(default)s)")
+    add("--zone", default=LOCAL_ZONE, help="the time zone of dates and clock times (%(default)s)")
+    add("--seed", type=int, default=DEFAULT_SEED)
+
     add = _add_tables(command("follow", _follow), required=False).add_argument
     add("job", choices=_LIVE_JOBS)
     add("--landing", required=True, help="the folder in which Parquet files of counts arrive")

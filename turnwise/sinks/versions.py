@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.kernels.files import locate
@@ -57,33 +56,51 @@ class VersionedFolder:
         self.spark = spark
         self.folder = qualify(spark, folder)
         self._system, self._log = locate(f"{self.folder}/_commits")
+        self._last_seen = 0
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._log}/{number:08d}.json"
+
+    def _read(self, number: int) -> Version:
+        with self._system.open_input_stream(self._commit_file(number)) as stream:
+            commit = json.loads(stream.read())
+        return Version(self.spark, f"{self.folder}/{commit['version']}", commit["notes"])
+
+    @staticmethod
+    def number_of(name: str) -> int:
+        return int(name.removeprefix("v").partition("-")[0])
+
+    def number(self) -> int:
+        """How many versions are finished. Commits are numbered without gaps, so a few probes replace a listing."""
+        step = 1
+        while step:
+            if self._system.get_file_info(self._commit_file(self._last_seen + step)).is_file:
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._last_seen
 
     def committed(self) -> list[str]:
         """Names of the finished versions, oldest first."""
-        entries = self._system.get_file_info(fs.FileSelector(self._log, allow_not_found=True))
-        return sorted(entry.base_name.removesuffix(".json") for entry in entries if entry.extension == "json")
+        return [self._read(number + 1).name for number in range(self.number())]
 
     def current(self) -> Version | None:
         """The newest finished version."""
-        names = self.committed()
-        if not names:
-            return None
-        with self._system.open_input_stream(f"{self._log}/{names[-1]}.json") as stream:
-            return Version(self.spark, f"{self.folder}/{names[-1]}", json.loads(stream.read()))
+        return self._read(number) if (number := self.number()) else None
 
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """A version to fill; it becomes current only if the block ends without an error."""
-        earlier = len(self.committed())
+        earlier = self.number()
         version = Version(self.spark, f"{self.folder}/v{earlier + 1:08d}-{uuid.uuid4().hex[:8]}")
         yield version
-        if len(self.committed()) != earlier:
+        if self.number() != earlier:
             raise RuntimeError(f"another job committed to {self.folder} while this one ran")
         self._system.create_dir(self._log)
-        commit = f"{self._log}/{version.name}"
-        with self._system.open_output_stream(f"{commit}.pending") as stream:
-            stream.write(json.dumps(version.notes).encode())
-        self._system.move(f"{commit}.pending", f"{commit}.json")
+        pending = f"{self._log}/{version.name}.pending"
+        with self._system.open_output_stream(pending) as stream:
+            stream.write(json.dumps({"version": version.name, "notes": version.notes}).encode())
+        self._system.move(pending, self._commit_file(earlier + 1))
 
 
 @contextmanager
