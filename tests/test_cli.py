@@ -18,10 +18,12 @@ FILES = {
     "config.json": json.dumps({"signalized_intersections": {"A": {"id": "id-1", "name": "Main & First"}}}),
     "routes.xml": """<routes>
         <vehicle id="v" depart="5"><route edges="A-N-in A-S-out"><stop parking="true" until="9"/></route></vehicle>
-        <route edges="bypass"/>
+        <route id="around" edges="bypass"/>
     </routes>""",
     "edges.xml": '<data><interval begin="0" end="0:30:00"><edge id="A-N-in" left="4"/></interval></data>',
+    # These two are damaged on purpose for the tests.
     "broken.xml": "<routes>",
+    "unreadable.xml": '<data><interval begin="0" end="900"><edge id="A-N-in" entered="many"/></interval></data>',
 }
 COUNT_INPUTS = "--counts", "counts.csv", "--intersections", "config.json"
 PERIOD = "--start", "2024-01-01 00:00:00-05:00", "--end", "2024-01-01 23:59:59"
@@ -60,6 +62,12 @@ def test_demand(run, spark):
     assert rows(summary, "lowest", "lowest_at_s", "highest") == [(1, 900, 3)]
     lengths = spark.read.parquet(f"{output}/histograms").where("population = 'trips' AND metric = 'edges'")
     assert rows(lengths, "size", "frequency") == [(1, 1), (2, 3)]
+    traced = rows(spark.read.parquet(f"{output}/trips_routes"), "xml_id", "route_id", "uses")
+    assert traced == [("x0_0", None, 2), ("x0_1", "around", 1), ("x900_0", None, 1)]
+    confirmed = spark.read.parquet(f"{output}/interval_histograms").where("metric = 'locations'")
+    assert rows(confirmed, "interval_idx", "size", "frequency") == [(0, 0, 1), (0, 1, 2), (1, 1, 1)]
+    missed = spark.read.parquet(f"{output}/mismatch_statistics").where("metric = 'underflow'")
+    assert rows(missed, "interval_idx", "highest", "highest_loc") == [(1, 1, "A-N-in")]
 
 
 def test_daily_report_uses_utc_days(run, spark):
@@ -84,6 +92,9 @@ def test_query(run, spark, tables):
     [
         (("demand", "--routes", "routes.xml"), "at least one count input"),
         (("demand", "--routes", "routes.xml", "--edge-counts", "edges.xml", "--total", "1,2"), "unusable totals"),
+        (("demand", "--routes", "routes.xml", "--edge-counts", "edges.xml", "broken.xml"), "broken_file"),
+        (("demand", "--routes", "routes.xml", "--edge-counts", "unreadable.xml"), "unreadable_value"),
+        (("time-of-day", *COUNT_INPUTS, "--code", "Z", "--days", "2024-01-01=holiday"), "no intersection has the code"),
         (("scenario", *COUNT_INPUTS, "--routes", "routes.xml", "broken.xml", *PERIOD), "broken.xml: no element found"),
     ],
 )

@@ -1,12 +1,19 @@
 """The demand job's settings, on cases small enough to work out by hand. Each corridor is one case."""
 
+from collections import Counter
+
 import pytest
 
-from tests.support import frame, rows
-from turnwise.jobs.demand_settings import DemandInputs, DemandOptions
+from tests.brute_force import prorate
+from tests.support import documents, frame, rows
+from turnwise.jobs.demand import synthesize_demand
+from turnwise.jobs.demand_settings import INPUT_TABLES, DemandInputs, DemandOptions
 from turnwise.jobs.synthesis import pose, solve
+from turnwise.keys import COUNT_KINDS
 from turnwise.operators.sampling import SamplingRules
+from turnwise.plans.scenarios import SHOWCASE_RUNS
 from turnwise.sinks.demand_xml import DemandStyle
+from turnwise.sources.tables import read_tables
 
 
 def demands(spark, options, *cases):
@@ -72,6 +79,31 @@ def test_input_routes_change_by_at_most_the_bound(spark, bound, expected):
     assert demands(spark, options, (["a", "a", "z"], {"edge a": 10})) == [expected]
 
 
+def test_a_run_with_every_setting_keeps_its_totals_and_targets_in_the_written_files(spark, tables, tmp_path):
+    odd, options = tables("odd"), SHOWCASE_RUNS["sampled"]
+    inputs = DemandInputs(*read_tables(spark, odd.folder, *INPUT_TABLES))
+    run, problem, written = synthesize_demand(inputs, tmp_path, options), pose(inputs, options), Counter()
+    grids = {row[0]: row[1:] for row in rows(problem.grid, "corridor_id", "width_s", "origin_s")}
+    for name, document in documents(run.path("trips")).items():
+        corridor = int(name.removeprefix("corridor_").removesuffix(".xml"))
+        (width, origin), paths = grids[corridor], {path.get("id"): path.get("edges") for path in document.iter("route")}
+        for vehicle in document.iter("vehicle"):
+            begin = vehicle.get("id").removeprefix("v").rpartition("_")[0] or origin
+            written[corridor, round((float(begin) - origin) / width), paths[vehicle.get("route")]] += 1
+    volumes = rows(run.table("volumes").where("uses > 0"), "corridor_id", "interval_idx", "edges", "uses")
+    assert volumes and written == {volume[:3]: volume[3] for volume in volumes}
+
+    short = {row[:2]: row[2] for row in rows(run.table("shortfalls"), "corridor_id", "interval_idx", "missing")}
+    for *interval, total in rows(problem.totals, "corridor_id", "interval_idx", "total"):
+        trips = sum(uses for *at, _, uses in volumes if at == interval)
+        assert trips + short.get(tuple(interval), 0) == max(total, 0)
+    for corridor, (width, origin) in grids.items():
+        for begin, targets in prorate(odd.observed(*COUNT_KINDS)[corridor], width, origin).items():
+            here = [corridor, round((begin - origin) / width)]
+            uses = {tuple(edges.split(" ")): uses for *at, edges, uses in volumes if at == here}
+            odd.interval(corridor, targets).assert_not_overfilled(uses)
+
+
 @pytest.mark.parametrize(
     ("settings", "arguments", "complaint"),
     [

@@ -102,6 +102,40 @@ def test_totals_are_reached_unless_nothing_can_be_added(answer):
         assert sum(uses.values()) == total or interval.counted == set(interval.passed)
 
 
+@examines(sampling.sample_routes_with_uncounted, group_limits=[10])
+def test_uncounted_routes_draw_only_while_a_counted_one_is_open(answer):
+    for key, interval, rows in problems(answer, "turn", "edge"):
+        uses, total = uses_of(rows), answer.inputs.departures[key]
+        assert {route: (row.total, row.counted) for route, row in rows.items()} == {
+            route: (total, route in interval.counted) for route in interval.passed
+        }
+        interval.assert_not_overfilled(uses)
+        assert sum(uses.values()) == total or (sum(uses.values()) < total and not interval.open_routes(uses))
+        assert interval.open_routes({}) or not any(uses.values())
+    assert any(row.uses and not row.counted for row in answer.rows)
+
+
+@examines(sampling.trace_sampled_routes)
+def test_the_written_vehicles_meet_the_counts_under_their_routes_names(answer):
+    for (corridor, begin), interval, rows in problems(answer, "turn", "edge"):
+        interval.assert_sampled(rows)
+        ranks = {route: rank for rank, route in enumerate(sorted(answer.inputs.routes[corridor]))}
+        assert all(row.xml_id == f"{begin}_{ranks[route]}" for route, row in rows.items())
+
+
+@examines(sampling.cross_validate_demand)
+def test_every_location_is_hidden_once_and_only_then_overfilled(answer):
+    scored, expected = answer.by("fold", "corridor_id", "begin_s", "kind", "loc"), {}
+    observed = answer.inputs.observed("turn", "edge")
+    ranked = {corridor: sorted({row[0] for row in own}) for corridor, own in observed.items()}
+    for (corridor, begin), interval in answer.inputs.intervals("turn", "edge").items():
+        for (kind, loc), target in interval.targets.items():
+            hiding = ranked[corridor].index((kind, loc)) % 5
+            expected |= {(fold, corridor, begin, kind, " ".join(loc)): (fold == hiding, target) for fold in range(5)}
+    assert {key: (row.hidden, row.target) for key, row in scored.items()} == expected
+    assert all(row.hidden or row.assigned <= max(row.target, 0) for row in answer.rows)
+
+
 @examines(sampling.sample_routes_ratios, group_limits=[5])
 def test_edge_counts_are_met_within_the_turn_ratios(answer):
     ratios = summed_ratios(answer.inputs)

@@ -125,7 +125,7 @@ class _Lottery:
             if urn not in self.left_in:
                 state = self.states[urn] = (self.states.get(urn) or self._first_state(urn)) * _MULTIPLIER & _STATE_MASK
                 rate, wait = self.network.rates[urn], -log(state * _TO_FRACTION)
-                heappush(self.queue, (False, self.moment + wait / rate, urn) if rate else (True, self.resort + wait, urn))
+                heappush(self.queue, (not rate, self.moment + wait / rate if rate else self.resort + wait, urn))
             self.left_in[urn] = self.network.urns[urn]
 
     def __iter__(self) -> Iterator[int]:

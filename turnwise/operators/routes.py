@@ -10,10 +10,12 @@ from pyspark.sql.types import MapType
 
 from turnwise.functions.markup import plain
 from turnwise.functions.text import finite, finite_sql, has_ids, single_spaced
-from turnwise.keys import ROUTE
+from turnwise.keys import INTERVAL, ROUTE, TARGET, VOLUME
 from turnwise.operators.ordering import number_rows
 from turnwise.session import materialize
 
+_SIZES = "stack(2, 'edges', size(split(edges, ' ')), 'locations', int(coalesce(n_locations, 0))) AS (metric, size)"
+
 
 def _with_edges(candidates: DataFrame) -> DataFrame:
     return candidates.where(has_ids("edges")).withColumn("edges", single_spaced("edges"))
@@ -30,6 +32,7 @@ def distinct_routes(candidates: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(
             F.expr("max_by(route_id, element_id) FILTER (WHERE route_id IS NOT NULL) AS route_id"),
+            F.expr("max(element_id) FILTER (WHERE route_id IS NOT NULL) AS naming_element_id"),
             F.expr("sum(greatest(coalesce(probability, 1), 0)) AS weight"),
             F.expr("count(*) AS occurrences"),
             F.expr("count_if(size(stops) > 0) AS stop_lists"),
@@ -106,10 +109,21 @@ def populations(routes: DataFrame, volumes: DataFrame) -> DataFrame:
 def size_histograms(members: DataFrame, passes: DataFrame) -> DataFrame:
     """How many members of the `populations` have a given number of edges, and of locations passed."""
     passed = passes.groupBy(*ROUTE).agg(F.expr("count(*) AS n_locations"))
-    sizes = "stack(2, 'edges', size(split(edges, ' ')), 'locations', int(coalesce(n_locations, 0))) AS (metric, size)"
     return (
         members.join(passed, ROUTE, "left")
-        .selectExpr("corridor_id", "population", "frequency", sizes)
+        .selectExpr("corridor_id", "population", "frequency", _SIZES)
         .groupBy("corridor_id", "population", "metric", "size")
         .agg(F.expr("sum(frequency) AS frequency"))
     )
+
+
+def interval_histograms(volumes: DataFrame, measured: DataFrame, passes: DataFrame) -> DataFrame:
+    """How many of an interval's trips have so many edges, and pass so many of the locations `measured` in it."""
+    driven = volumes.where("uses > 0")
+    confirmed = driven.join(passes, ROUTE).join(measured, TARGET, "left_semi")
+    return (
+        driven.join(confirmed.groupBy(*VOLUME).agg(F.expr("count(*) AS n_locations")), VOLUME, "left")
+        .selectExpr(*INTERVAL, "uses", _SIZES)
+        .groupBy(*INTERVAL, "metric", "size")
+        .agg(F.expr("sum(uses) AS frequency"))
+    )

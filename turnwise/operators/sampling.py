@@ -152,7 +152,8 @@ def sample_routes(
             raise ValueError("a minimum of 0 locations needs all routes and the intervals' totals")
         network = materialize(network.union(routes.selectExpr(*ROUTE, f"'{_NOWHERE}'", "weight")))
     sizes = _interval_sizes(limits, network)
-    network = with_od_rule(network, od_corridors).withColumn("urn", F.xxhash64("edges" if rules.weighted else "location"))
+    urn = F.xxhash64("edges" if rules.weighted else "location")
+    network = with_od_rule(network, od_corridors).withColumn("urn", urn)
     return by_size(
         oversized_groups(sizes, INTERVAL, f"rows * {BLOCK_INTERVALS}"),
         [limits],

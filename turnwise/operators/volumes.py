@@ -185,6 +185,34 @@ def hourly_cells(counts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def expanded_daily_volumes(counts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each intersection's average daily traffic: `measured_daily` over its full days, `estimated_daily` from all hours.
+
+    The full days of all intersections give each weekday and hour a factor, its usual share of an
+    average day. The estimate is the counted volume over the summed factors of the counted hours.
+    """
+    cells = hourly_cells(counts, zone).selectExpr(
+        "*", "weekday(local_date) AS weekday", "count(*) OVER (PARTITION BY intersection_id, local_date) = 24 AS full"
+    )
+    own = "OVER (PARTITION BY intersection_id)"
+    daily = f"try_divide(24D * sum(if(full, vehicles, 0)) {own}, count_if(full) {own}) AS measured_daily"
+    cells = materialize(cells.selectExpr("*", daily))
+    factor = F.expr("if(sum(measured_daily) > 0, sum(vehicles) / sum(measured_daily), NULL) AS factor")
+    # There are at most 7 * 24 factors.
+    factors = F.broadcast(cells.where("full").groupBy("weekday", "local_hour").agg(factor))
+    return (
+        cells.join(factors, ["weekday", "local_hour"], "left")
+        .groupBy("intersection_id")
+        .agg(
+            F.expr("count(*) AS hours"),
+            F.expr("sum(vehicles) AS vehicles"),
+            F.expr("count_if(full) div 24 AS full_days"),
+            F.expr("max(measured_daily) AS measured_daily"),
+            F.expr("if(sum(factor) > 0, sum(if(factor IS NULL, 0, vehicles)) / sum(factor), NULL) AS estimated_daily"),
+        )
+    )
+
+
 def representative_days(
     counts: DataFrame, intersections: DataFrame, day_types: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.calendar import BIN_S, HOUR_S
-from turnwise.keys import COUNT_KINDS, INTERVAL
+from turnwise.keys import COUNT_KINDS, INTERVAL, TARGET
 from turnwise.operators import fit
 from turnwise.operators.grids import in_every_interval, summed_ratios, with_bounds
+from turnwise.operators.routes import interval_histograms
 from turnwise.operators.trips import edge_volumes, route_volumes
 from turnwise.operators.zones import zone_matrix
 from turnwise.plans.network import Network, begin_s
@@ -42,6 +43,22 @@ def interval_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.selectExpr("corridor_id", begin_s(), "* EXCEPT (corridor_id, interval_idx)")
 
 
+def interval_mismatch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interval's GEH, underflow and overflow over its counting locations, naming the best and the worst."""
+    statistics = fit.mismatch_statistics(_count_fit(spark, data_dir)[0])
+    return statistics.selectExpr("corridor_id", begin_s(), "* EXCEPT (corridor_id, interval_idx)")
+
+
+def interval_trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interval's trips by length, and by how many of that interval's counts and of all ratios they pass."""
+    network = Network(spark, data_dir)
+    volumes = materialize(route_volumes(network.trips(), BIN_S))
+    ratios = in_every_interval(network.locations.where("kind = 'ratio'"), volumes.select(*INTERVAL).distinct())
+    measured = network.targets().select(*TARGET).unionByName(ratios)
+    histograms = interval_histograms(volumes, measured, network.passes(volumes))
+    return histograms.selectExpr("corridor_id", begin_s(), "metric", "size", "frequency")
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit across each corridor's counted intervals, pointing to the best and the worst."""
     counted = fit.interval_fit(*_count_fit(spark, data_dir)).where("locations > 0")

@@ -38,6 +38,28 @@ WRITE_MISMATCH_XML = f"WITH {_COUNT_FIT} SELECT * REPLACE ({spaced('loc')} AS lo
 
 INTERVAL_FIT = f"WITH {_COUNT_FIT} SELECT * FROM fitted"
 
+INTERVAL_MISMATCH_STATISTICS = f"""
+WITH {_COUNT_FIT},
+valued AS (
+    SELECT *, 'geh' AS metric, geh AS value FROM scored
+    UNION ALL SELECT *, if(deficit > 0, 'underflow', 'overflow'), deficit FROM scored WHERE deficit <> 0)
+SELECT corridor_id, begin_s, metric, count(*) AS locations, min(value) AS lowest, max(value) AS highest,
+       avg(value) AS mean, median(value) AS median, first(kind ORDER BY value, kind, loc) AS lowest_kind,
+       first({spaced("loc")} ORDER BY value, kind, loc) AS lowest_loc,
+       first(kind ORDER BY value DESC, kind, loc) AS highest_kind,
+       first({spaced("loc")} ORDER BY value DESC, kind, loc) AS highest_loc
+FROM valued GROUP BY ALL"""
+
+INTERVAL_TRIP_HISTOGRAMS = f"""
+WITH {network()}, {TARGETS}, {passes("vehicles")},
+sized AS (
+    SELECT trip_id, corridor_id, begin_s, len(path) AS edges,
+           count(*) FILTER (kind = 'ratio' OR target IS NOT NULL) AS locations
+    FROM vehicles LEFT JOIN passes USING (corridor_id, path) LEFT JOIN targets USING (corridor_id, begin_s, kind, loc)
+    GROUP BY ALL)
+SELECT corridor_id, begin_s, metric, size::INT AS size, count(*) AS frequency
+FROM sized UNPIVOT (size FOR metric IN (edges, locations)) GROUP BY ALL"""
+
 RUN_SUMMARY = f"""
 WITH {_COUNT_FIT}
 SELECT corridor_id, metric, count(*) AS intervals, min(value) AS lowest, max(value) AS highest, avg(value) AS mean,

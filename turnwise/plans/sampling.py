@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.functions.calendar import BIN_S, HOUR_S
 from turnwise.keys import INTERVAL, OD_KINDS, ROUTE, TARGET, VOLUME
-from turnwise.operators.grids import in_every_interval, summed_ratios
+from turnwise.operators.grids import in_every_interval, summed_ratios, with_bounds
 from turnwise.operators.matching import uncovered
 from turnwise.operators.observations import location_totals
+from turnwise.operators.routes import index_routes
 from turnwise.operators.sampling import (
     DEFAULT_SEED,
     SamplingRules,
@@ -18,9 +19,13 @@ from turnwise.operators.sampling import (
     top_up,
 )
 from turnwise.operators.totals import input_totals
+from turnwise.operators.trips import expand_trips
+from turnwise.operators.validation import cross_validate, validation_summary
 from turnwise.plans.network import Network, begin_s
 from turnwise.session import materialize, materialize_all, work_folder
-from turnwise.sinks.versions import publish
+from turnwise.sinks.demand_xml import DemandStyle, DemandWriter
+from turnwise.sinks.versions import job_run, publish
+from turnwise.sources.exported import read_elements
 
 REPLICATION_SEEDS = range(DEFAULT_SEED, DEFAULT_SEED + 5)
 
@@ -98,3 +103,40 @@ def sample_routes_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
     volumes = materialize(drawn.union(top_up(shortfalls(drawn, totals), routes.where("NOT counted"))))
     publish(work_folder(spark, "total-demand"), shortfalls=shortfalls(volumes, totals))
     return _with_uses(routes, volumes).selectExpr("corridor_id", begin_s(), "edges", "total", "counted", "uses")
+
+
+def sample_routes_with_uncounted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let routes that pass no count compete by weight for the input's number of vehicles. Shortfalls are reported."""
+    network = Network(spark, data_dir, ("turn", "edge"))
+    weighted = materialize(network.routes.select(*ROUTE, "weight"))
+    targets, passes = materialize_all(network.targets(), network.passes(weighted).join(weighted, ROUTE))
+    totals, rules = network.totals(targets), SamplingRules(weighted=True, min_locations=0)
+    drawn = materialize(sample_routes(targets, passes, rules, totals=totals, routes=weighted))
+    publish(work_folder(spark, "uncounted-demand"), shortfalls=shortfalls(drawn, totals))
+    routes = _with_uses(routes_by_interval(weighted, totals, targets, passes), drawn)
+    return routes.selectExpr("corridor_id", begin_s(), "edges", "total", "weight", "counted", "uses")
+
+
+def trace_sampled_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A demand written with named routes: each name's id in the input, and the written vehicles that refer to it."""
+    network, writer = Network(spark, data_dir, ("turn", "edge")), DemandWriter(DemandStyle(named_routes=True))
+    origins = index_routes(network.routes).select(*ROUTE, "route_idx", "route_id", "naming_element_id")
+    drawn = sample_routes(*network.targets_and_passes()).select(*VOLUME, "uses")
+    named = materialize(writer.route_names(with_bounds(drawn, BIN_S).join(origins, ROUTE)))
+    with job_run(spark, work_folder(spark, "named-demand")) as run:
+        run.write({"trips_routes": named.where("uses > 0").select("corridor_id", "xml_id", "route_id", "uses")})
+        writer.write_trips(expand_trips(named), run.path("trips"))
+    vehicles = read_elements(spark, run.path("trips"), ["vehicle"], "_route string")
+    written = vehicles.selectExpr("corridor_id", "xml._route AS xml_id").groupBy("corridor_id", "xml_id").count()
+    traced = named.join(written, ["corridor_id", "xml_id"], "left").fillna({"count": 0})
+    return traced.selectExpr(
+        "corridor_id", begin_s(), "edges", "xml_id", "route_id", "naming_element_id AS element_id", "count AS uses"
+    )
+
+
+def cross_validate_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five demands, each scored on the fifth of the counts that it never saw. Pass rates per corridor are written."""
+    targets, passes = Network(spark, data_dir, ("turn", "edge")).targets_and_passes()
+    scored = materialize(cross_validate(with_bounds(targets, BIN_S), passes))
+    publish(work_folder(spark, "cross-validation"), summary=validation_summary(scored))
+    return scored.selectExpr("fold", "corridor_id", begin_s(), "kind", "loc", "hidden", "target", "assigned", "geh")

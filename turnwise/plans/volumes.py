@@ -57,6 +57,11 @@ def weekly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.weekly_trend(read_table(spark, data_dir, "turn_counts"))
 
 
+def expand_short_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intersection's average daily traffic, estimated even from a few counted hours."""
+    return volumes.expanded_daily_volumes(read_table(spark, data_dir, "turn_counts"))
+
+
 def representative_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corridor's days ranked by how typical of their kind they are, to choose one to simulate."""
     return volumes.representative_days(*read_tables(spark, data_dir, "turn_counts", "intersections", "day_types"))

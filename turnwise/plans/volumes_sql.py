@@ -160,3 +160,18 @@ peers AS (
 SELECT intersection_id, bin AS bin_start, day_type, vehicles, usual, spread
 FROM labelled JOIN peers USING (intersection_id, day_type, slot)
 WHERE abs(vehicles - usual) > 6 * greatest(spread, 1)"""
+
+EXPAND_SHORT_COUNTS = f"""
+WITH {COUNTS},
+cells AS (SELECT intersection_id, local_date, isodow(local_date) AS day, hour(wall) AS clock, {VEHICLES} AS volume
+          FROM timed GROUP BY ALL),
+whole AS (SELECT intersection_id, local_date, sum(volume) AS total FROM cells GROUP BY ALL HAVING count(*) = 24),
+means AS (SELECT intersection_id, count(*) AS n, avg(total) AS daily FROM whole GROUP BY ALL),
+factors AS (
+    SELECT day, clock, sum(volume) / sum(daily) AS factor
+    FROM cells JOIN whole USING (intersection_id, local_date) JOIN means USING (intersection_id)
+    GROUP BY ALL HAVING sum(daily) > 0)
+SELECT intersection_id, count(*) AS hours, sum(volume)::BIGINT AS vehicles, coalesce(n, 0) AS full_days,
+       daily AS measured_daily,
+       if(sum(factor) > 0, sum(volume) FILTER (factor IS NOT NULL) / sum(factor), NULL) AS estimated_daily
+FROM cells LEFT JOIN factors USING (day, clock) LEFT JOIN means USING (intersection_id) GROUP BY ALL"""
