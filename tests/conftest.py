@@ -6,7 +6,7 @@ import pytest
 
 from tests import odd_tables
 from tests.brute_force import Tables
-from tests.support import Answer, session_with
+from tests.support import Answer, Example, session_with
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.session import build_session
 
@@ -43,10 +43,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory):
-    """Input tables by name: the 'sample' ones, small 'odd' ones full of faults, or 'empty' ones."""
+    """Input tables: the 'sample' ones, small 'odd' ones full of faults, 'empty' ones, or those of an `Example`."""
 
     @cache
     def named(name):
+        if isinstance(name, Example):
+            return Tables(odd_tables.write(tmp_path_factory.mktemp("example"), name.records))
         if name == "sample":
             return Tables(os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.001")))
         return Tables(odd_tables.write(tmp_path_factory.mktemp(name), odd_tables.build() if name == "odd" else {}))

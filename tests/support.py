@@ -18,12 +18,19 @@ from pyspark.sql.types import StructType
 from turnwise.sources.tables import SCHEMAS
 
 
+@dataclass(frozen=True, eq=False)
+class Example:
+    """Input tables given as records by name; all others are empty."""
+
+    records: dict
+
+
 @dataclass(frozen=True)
 class Run:
     """A query on a named set of tables. A low `group_limit` sends small groups down the paths meant for huge ones."""
 
     query: Callable
-    tables: str
+    tables: str | Example
     group_limit: int | None = None
 
     def __str__(self):
