@@ -11,7 +11,7 @@ from tests.support import rows
 from turnwise.llm.attention import Architecture, AttentionModel
 from turnwise.llm.lm_scoring import Vocabulary, encode_subwords, score_attention, train_attention
 from turnwise.llm.queries import document_likelihoods
-from turnwise.llm.recipe import SUBWORD_TOKENIZER
+from turnwise.llm.recipe import SUBWORD_RANKS
 from turnwise.llm.unigrams import count_unigrams, score_unigrams
 from turnwise.session import materialize
 
@@ -90,7 +90,7 @@ def test_the_model_prefers_the_order_it_learned_however_rows_are_partitioned(spa
         words = "one two three four five six seven eight nine ten".split() * 12
         return words[seed % 10 :]
 
-    vocabulary, sizes = Vocabulary(spark, SUBWORD_TOKENIZER), Architecture(batch_windows=8)
+    vocabulary, sizes = Vocabulary(spark, SUBWORD_RANKS), Architecture(batch_windows=8)
     training = materialize(encode_subwords(numbered(spark, [" ".join(counting(n)) for n in range(300)]), vocabulary))
     model, again = (train_attention(training.repartition(n), vocabulary, sizes, shard_tokens=5000) for n in (1, 5))
     np.testing.assert_allclose(model.parameters, again.parameters, atol=1e-4)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,20 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import DTypeLike
 
+_CACHE_LINE = 64
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def aligned(shape: tuple[int, ...], dtype: DTypeLike) -> np.ndarray:
+    """An array of ones that starts on a cache line, where wide vector instructions run up to twice as fast."""
+    size, itemsize = prod(shape), np.dtype(dtype).itemsize
+    room = np.ones(size + _CACHE_LINE // itemsize, dtype)
+    return room[-room.ctypes.data % _CACHE_LINE // itemsize :][:size].reshape(shape)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths, dtype=np.int64))
 

@@ -1,26 +1,26 @@
-"""A small causal self-attention network in NumPy, with its gradients.
+"""A small causal self-attention language model in NumPy.
 
-It is one block of masked attention and a feed-forward layer, each with a residual connection. It
-predicts a token's class, and corpus counts share the class among its tokens (Goodman, 2001). That
-is a proper distribution over the whole vocabulary, and cheap enough to learn from every token.
+The network predicts a token's class, and corpus counts share the class among its tokens (Goodman,
+2001). That is a proper distribution over the whole vocabulary, and cheap enough to learn from every token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import log, log10, prod, sqrt
+from math import log10, prod, sqrt
 from types import SimpleNamespace
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from turnwise.llm.arrays import offsets_of, spans
+from turnwise.llm.arrays import aligned, spans
+from turnwise.llm.attention_block import AttentionBlock
 
 _COUNT_SMOOTHING = 0.1
 
-# Logits are in bits. Up to this size, their powers and the sums and ratios of these fit single precision.
-_SAFE_BITS = 40
+# The activations of so many positions stay in a core's cache.
+_POSITIONS_AT_ONCE = 768
 
 
 @dataclass(frozen=True)
@@ -43,21 +43,13 @@ class Architecture:
             raise ValueError("sizes must be positive, and the overlap shorter than the context")
 
 
-def _powers(logits: np.ndarray, peaks: Callable[[], np.ndarray]) -> np.ndarray:
-    """2 to the logits, in place. Finding each softmax's peak costs more than the rest, so it waits until needed."""
-    if max(logits.max(), -logits.min()) > _SAFE_BITS:
-        logits -= peaks()
-        logits.clip(-2 * _SAFE_BITS, 0, out=logits)
-    return np.exp2(logits, out=logits)
-
-
 class AttentionModel:
     """The network for a vocabulary whose last id ends a text, and also stands before its first token.
 
     Untrained, it is the unigram model of the counts.
     """
 
-    def __init__(self, spellings: Sequence[str], counts: np.ndarray, sizes: Architecture, seed: int):
+    def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, sizes: Architecture, seed: int):
         self.sizes, self.end_id = sizes, len(counts) - 1
         smoothed = counts + _COUNT_SMOOTHING
         # Classes are equally frequent stretches of the sorted vocabulary: context mostly tells how a token begins.
@@ -75,14 +67,17 @@ class AttentionModel:
         self._shapes = {
             "embeddings": (len(class_counts) + len(frequent), sizes.width),
             "positions": (sizes.context, sizes.width),
-            "projections": (sizes.width, 3 * sizes.width),
-            "up": (sizes.width, sizes.hidden),
-            "down": (sizes.hidden, sizes.width),
+            "query": (sizes.width, sizes.width),
+            "value": (sizes.width, sizes.width),
+            "up": (sizes.hidden, sizes.width),
+            "down": (sizes.width, sizes.hidden),
             "output": (len(class_counts), sizes.width),
         }
         size = sum(map(prod, self._shapes.values()))
         self.parameters = np.random.default_rng(seed).normal(0, 0.5 / sqrt(sizes.width), size).astype(np.float32)
         self._named(self.parameters).output[:] = 0
+        self._cells = self._named(np.arange(size)).embeddings
+        self._blocks: dict[int, AttentionBlock] = {}
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
         views, begin = {}, 0
@@ -90,111 +85,72 @@ class AttentionModel:
             views[name], begin = flat[begin : begin + prod(shape)].reshape(shape), begin + prod(shape)
         return SimpleNamespace(**views)
 
-    def _forward(self, weights: SimpleNamespace, inputs: np.ndarray) -> SimpleNamespace:
-        """All layers' outputs for some windows. `odds` scale the priors: a row per class, a column per position."""
-        (n_windows, length), width = inputs.shape, self.sizes.width
-        rows = self._rows.take(inputs)
-        embedded = weights.embeddings.take(rows, axis=0)
-        embedded += weights.positions
-        embedded = embedded.reshape(-1, width)
-        projected = (embedded @ weights.projections).reshape(n_windows, length, 3, width)
-        queries, keys, values = np.moveaxis(projected, 2, 0)
-        scores, visible = queries @ keys.swapaxes(1, 2).copy(), np.tri(length, dtype=bool)
-        attention = _powers(scores, lambda: np.where(visible, scores, -np.inf).max(axis=2, keepdims=True))
-        attention *= visible.astype(attention.dtype)
-        attention *= (1 / (attention.reshape(-1, length) @ np.ones(length, attention.dtype))).reshape(-1, length, 1)
-        gathered = (attention @ values).reshape(-1, width)
-        mixed = embedded + gathered
-        hidden = np.maximum(mixed @ weights.up, 0)
-        final = hidden @ weights.down + mixed
-        logits = weights.output @ final.T
-        return SimpleNamespace(
-            rows=rows.ravel(),
-            embedded=embedded,
-            projected=projected,
-            attention=attention,
-            gathered=gathered,
-            mixed=mixed,
-            hidden=hidden,
-            final=final,
-            odds=_powers(logits, lambda: logits.max(axis=0)),
-        )
-
-    def log_probabilities(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The log2 probability of every token of the windows but the first, given those before it."""
-        odds, targets = self._forward(self._named(parameters), windows[:, :-1]).odds, windows[:, 1:].ravel()
-        chosen = odds.take(self._classes.take(targets) * len(targets) + np.arange(len(targets)))
-        return np.log2(self._frequencies.take(targets) * chosen / (self._priors @ odds)).reshape(len(windows), -1)
+    def _passes(self, parameters: np.ndarray, rows: np.ndarray, skip: int) -> Iterator[tuple[AttentionBlock, slice]]:
+        """Run the block forward on a few windows of embedding rows at a time."""
+        weights, step = self._named(parameters), max(1, _POSITIONS_AT_ONCE // (self.sizes.context - skip))
+        for part in (slice(begin, begin + step) for begin in range(0, len(rows), step)):
+            block = self._blocks.get(skip)
+            if block is None or (block.n_windows, block.odds.dtype) != (len(rows[part]), parameters.dtype):
+                block = self._blocks[skip] = AttentionBlock(weights, self._priors, len(rows[part]), skip)
+            block.weights = weights
+            with np.errstate(all="ignore"):
+                block.forward(rows[part])
+            yield block, part
+
+    def log_probabilities(self, parameters: np.ndarray, windows: np.ndarray, skip: int = 0) -> np.ndarray:
+        """The log2 probability of the windows' tokens after the first and `skip` more, given those before each."""
+        targets = windows[:, 1 + skip :].astype(np.intp)
+        classes, chances = self._classes.take(targets), self._frequencies.take(targets).astype(parameters.dtype)
+        for block, part in self._passes(parameters, self._rows.take(windows[:, :-1]), skip):
+            chances[part] *= block.lifts(classes[part].ravel()).reshape(block.n_windows, -1)
+        return np.log2(chances + np.finfo(chances.dtype).tiny)
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log2 probability of the counted tokens."""
-        flat = np.empty_like(parameters)
-        weights, found = self._named(parameters), self._named(flat)
-        state, targets = self._forward(weights, windows[:, :-1]), windows[:, 1:].ravel()
-        # A logit's gradient is `errors` times its row's prior and its column's scale. The small matrices take both.
-        errors, totals, classes = state.odds, self._priors @ state.odds, self._classes.take(targets)
-        errors.ravel()[classes * len(targets) + np.arange(len(targets))] -= totals / self._priors.take(classes)
-        scales = (counted.ravel() / (totals * int(counted.sum())))[:, None]
-        found.output[:] = self._priors[:, None] * (errors @ (state.final * scales))
-        by_final = errors.T @ (self._priors[:, None] * weights.output) * scales
-
-        by_hidden = by_final @ weights.down.T
-        by_hidden *= state.hidden > 0
-        found.down[:], found.up[:] = state.hidden.T @ by_final, state.mixed.T @ by_hidden
-        by_mixed = by_hidden @ weights.up.T + by_final
-
-        queries, keys, values = np.moveaxis(state.projected, 2, 0)
-        by_gathered, by_projected = by_mixed.reshape(values.shape), np.empty_like(state.projected)
-        by_score = by_gathered @ values.swapaxes(1, 2).copy()
-        by_score -= np.einsum("ij,ij->i", by_mixed, state.gathered).reshape(len(windows), -1, 1)
-        by_score *= state.attention
-        np.matmul(by_score, keys, out=by_projected[:, :, 0])
-        np.matmul(by_score.swapaxes(1, 2), queries, out=by_projected[:, :, 1])
-        np.matmul(state.attention.swapaxes(1, 2), by_gathered, out=by_projected[:, :, 2])
-        by_projected = by_projected.reshape(len(targets), -1)
-        through_exp2 = np.repeat([log(2), log(2), 1], self.sizes.width).astype(flat.dtype)
-        found.projections[:] = state.embedded.T @ by_projected * through_exp2
-
-        by_embedded = by_projected @ (weights.projections * through_exp2).T + by_mixed
-        found.positions[:] = by_embedded.reshape(values.shape).sum(axis=0)
-        for feature, column in enumerate(by_embedded.T):
-            found.embeddings[:, feature] = np.bincount(state.rows, column, len(found.embeddings))
+        rows, classes = self._rows.take(windows[:, :-1]), self._classes.take(windows[:, 1:])
+        flat = np.zeros_like(parameters)
+        found, shares = self._named(flat), counted * flat.dtype.type(1 / np.count_nonzero(counted))
+        for block, part in self._passes(parameters, rows, 0):
+            by_input = block.backward(classes[part].ravel(), shares[part].ravel(), found)
+            found.positions += by_input.sum(axis=0)
+            np.add.at(flat, self._cells.take(rows[part], axis=0).ravel(), by_input.ravel())
         return flat
 
-    def _batches(
-        self, ids: np.ndarray, offsets: np.ndarray, overlap: int, random: np.random.Generator | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Windows over texts, which of their tokens count, and their texts. Every token counts in exactly one."""
-        length, lengths = self.sizes.context, np.diff(offsets)
-        n_windows = np.maximum(1, -((overlap - lengths) // (length - overlap)))
-        texts, starts = np.repeat(np.arange(len(lengths)), n_windows), spans(0, n_windows) * (length - overlap)
+    def _windows(self, ids: np.ndarray, offsets: np.ndarray, overlap: int) -> tuple[np.ndarray, ...]:
+        """All windows of the ids, and for those that cover the texts their text, place and remaining tokens."""
+        length = self.sizes.context
+        n_windows = np.maximum(1, -((overlap - np.diff(offsets)) // (length - overlap)))
+        texts = np.repeat(np.arange(len(n_windows)), n_windows)
+        places = offsets[texts] + spans(0, n_windows) * (length - overlap)
         # Each text ends in the end id, which thereby also starts the next.
         windows = sliding_window_view(np.pad(ids, (1, length), constant_values=self.end_id), length + 1)
-        order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
-        for begin in range(0, len(order), self.sizes.batch_windows):
-            chosen = order[begin : begin + self.sizes.batch_windows]
-            text, start, steps = texts[chosen], starts[chosen], np.arange(length)
-            counted = (steps >= overlap * (start > 0)[:, None]) & (steps < (lengths[text] - start)[:, None])
-            yield windows[offsets[text] + start], counted, text
+        return windows, texts, places, (offsets[texts + 1] - places)[:, None]
+
+    def _batches(self, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        return (chosen[at : at + self.sizes.batch_windows] for at in range(0, len(chosen), self.sizes.batch_windows))
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text."""
-        totals = np.zeros(len(offsets) - 1)
-        for windows, counted, texts in self._batches(ids, offsets, self.sizes.overlap):
-            logs = self.log_probabilities(self.parameters, windows) * counted
-            np.add.at(totals, texts, logs.sum(axis=1, dtype=np.float64))
-        return totals * log10(2)
+        """The log10 probability of each text. A window scores only what it adds to the one before it."""
+        windows, texts, places, remaining = self._windows(ids, offsets, self.sizes.overlap)
+        sums, opens = np.zeros(len(texts)), places == offsets[texts]
+        for skip, chosen in ((0, opens), (self.sizes.overlap, ~opens)):
+            for batch in self._batches(np.flatnonzero(chosen)):
+                logs = self.log_probabilities(self.parameters, windows[places[batch]], skip)
+                sums[batch] = np.vecdot(logs, np.arange(skip, self.sizes.context) < remaining[batch])
+        return np.bincount(texts, sums) * log10(2)
 
     def trained(self, ids: np.ndarray, offsets: np.ndarray, rates: tuple[float, float], seed: int) -> np.ndarray:
         """The parameters after one shuffled pass of Adam over some texts, as the rate moves between two values."""
-        parameters, seen = self.parameters.copy(), 0
-        momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step, (windows, counted, _) in enumerate(self._batches(ids, offsets, 0, np.random.default_rng(seed)), 1):
-            # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(parameters, windows, counted) + 1e-15
-            momentum += 0.1 * (gradient - momentum)
-            scale += 0.01 * (gradient * gradient - scale)
-            rate = (rates[0] + (rates[1] - rates[0]) * seen / len(ids)) * sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            parameters -= rate * momentum / (np.sqrt(scale) + 1e-8)
-            seen += int(counted.sum())
+        windows, _, places, remaining = self._windows(ids, offsets, 0)
+        batches = list(self._batches(np.random.default_rng(seed).permutation(len(places))))
+        parameters, momentum, scale, move = (aligned(self.parameters.shape, np.float32) for _ in range(4))
+        parameters[:], momentum[:], scale[:] = self.parameters, 0, 0
+        for step, (batch, rate) in enumerate(zip(batches, np.linspace(*rates, len(batches), False).tolist()), 1):
+            counted = np.arange(self.sizes.context) < remaining[batch]
+            gradient = self.gradient(parameters, windows[places[batch]], counted)
+            # Both moments are kept as decaying sums. The offsets keep them from becoming slow subnormal numbers.
+            np.add(np.multiply(momentum, 0.9, out=momentum), np.add(gradient, 1e-15, out=move), out=momentum)
+            np.add(np.multiply(scale, 0.99, out=scale), np.add(np.square(move, out=move), 1e-16, out=move), out=scale)
+            np.divide(momentum, np.sqrt(scale, out=move), out=move)
+            parameters -= np.multiply(move, rate * sqrt(1 - 0.99**step) / (1 - 0.9**step), out=move)
         return parameters

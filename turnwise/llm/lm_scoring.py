@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -11,28 +13,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from turnwise.llm import arrays
 from turnwise.llm.attention import Architecture, AttentionModel
-from turnwise.llm.subwords import SubwordEncoder, WordCache, read_vocabulary
+from turnwise.llm.subwords import WordCache, read_vocabulary
 from turnwise.llm.tasks import Columns, annotate, map_groups, map_partitions, releasing_shuffles, share
 from turnwise.llm.unigrams import split_words
 
+# Where a byte-level BPE vocabulary starts a new token.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+
 
 class Vocabulary:
-    """The subwords of a `tokenizers` file, and one more id for the end of a text."""
+    """The subwords of a `tiktoken` rank file, and one more id for the end of a text."""
 
-    def __init__(self, spark: SparkSession, tokenizer: str):
-        self._encoder, self._cache = SubwordEncoder(read_vocabulary(spark, tokenizer)), WordCache()
-        self.dtype, self.size = self._encoder.dtype, self._encoder.size + 1
+    def __init__(self, spark: SparkSession, ranks: str):
+        listed = map(bytes.split, read_vocabulary(spark, ranks).splitlines())
+        self._ranks, self._cache = {b64decode(token): int(rank) for token, rank in listed}, WordCache()
+        self._encoding = Encoding(ranks, pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        self.size = len(self._ranks) + 1
+        self.dtype = np.min_scalar_type(self.size)
 
-    def spellings(self) -> list[str]:
-        return [*self._encoder.spellings(), ""]
+    def spellings(self) -> list[bytes]:
+        return [*sorted(self._ranks, key=self._ranks.get), b""]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        end = np.array(self.size - 1, self.dtype).tobytes()
-        encoded = self._encoder.encode_each([b" " + word for word in words])
-        return [ids if word else end for word, ids in zip(words, encoded)]
+        encode, end = self._encoding.encode_ordinary, [self.size - 1]
+        ids = (encode(" " + word.decode(errors="replace")) if word else end for word in words)
+        return list(map(array.tobytes, map(partial(array, self.dtype.char), ids)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._cache.joined(split_words(texts), self._encode_words)

@@ -12,7 +12,7 @@ from turnwise.llm.lm_scoring import Vocabulary, encode_subwords, score_attention
 from turnwise.llm.mixing import mix_sources
 from turnwise.llm.neighbours import fit_index, nearest_neighbours
 from turnwise.llm.pieces import decode_pieces, encode_pieces, load_transducer
-from turnwise.llm.recipe import END_ID, MIXTURE, PIECE_MODEL, SUBWORD_TOKENIZER, domain_of
+from turnwise.llm.recipe import END_ID, MIXTURE, PIECE_MODEL, SUBWORD_RANKS, SUBWORD_TOKENIZER, domain_of
 from turnwise.llm.simhash import simhash_groups
 from turnwise.llm.tasks import document_key
 from turnwise.llm.token_store import read_token_store, write_token_store
@@ -99,7 +99,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _read(spark, data_dir, "documents", "doc_id", "text").withColumns(
         {"held_out": _in_fold(10, 0), "key": document_key("doc_id", "text")}
     )
-    vocabulary = Vocabulary(spark, SUBWORD_TOKENIZER)
+    vocabulary = Vocabulary(spark, SUBWORD_RANKS)
     with scratch(spark) as keep:
         unigrams = count_unigrams(documents.where("NOT held_out"))
         base = score_unigrams(documents.select("key", "text"), unigrams).dropDuplicates(["key"])

@@ -10,6 +10,7 @@ from turnwise.llm.mixing import ANY, Mixture
 # Files in the folder named by TOKENIZER_DIR, and the id that ends a stored document.
 PIECE_MODEL = "piece_bpe_32k.model"
 SUBWORD_TOKENIZER = "byte_bpe_50k.json"
+SUBWORD_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 # The curated sources by domain. Every other source is web text.

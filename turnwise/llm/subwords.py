@@ -84,6 +84,7 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.size < 2**16 else "<u4")
+        spellings = [self._tokenizer.id_to_token(number) or "" for number in range(self.size)]
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
         self._byte_level = (
@@ -92,13 +93,10 @@ class SubwordEncoder:
             and not splitter["add_prefix_space"]
             and settings["normalizer"] is None
             and all(token["special"] for token in settings["added_tokens"])
-            and set(ByteLevel.alphabet()) <= set(self.spellings())
+            and set(ByteLevel.alphabet()) <= set(spellings)
             and not (settings["model"].get("continuing_subword_prefix") or settings["model"].get("end_of_word_suffix"))
         )
-        self._token_bytes = np.array(list(map(len, self.spellings())))
-
-    def spellings(self) -> list[str]:
-        return [self._tokenizer.id_to_token(number) or "" for number in range(self.size)]
+        self._token_bytes = np.array(list(map(len, spellings)))
 
     def _library_ids(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # Spark already keeps every core busy.
