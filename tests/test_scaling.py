@@ -16,6 +16,7 @@ from turnwise.operators.packing import pack_routes
 from turnwise.operators.sampling import SamplingRules, sample_routes
 from turnwise.operators.signals import with_active_program
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
+from turnwise.operators.skew import BROADCAST_LIMIT_SETTING, measured_join, salted_join
 from turnwise.operators.trips import DEPARTURE_ORDER, expand_trips
 from turnwise.plans import catalog, routes, volumes
 from turnwise.plans.network import Network
@@ -59,6 +60,26 @@ def test_trips_are_expanded_numbered_and_sorted_without_being_shuffled(cluster,
     assert plan.count("Exchange") == plan.count("Sort") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("one_in", [1, 16])
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, one_in):
+    settings = {"shuffle.partitions": 12, "adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+    facts = session.range(6000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS key")
+    table = session.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(facts, table, "key", "id", "left", one_in)
+    assert rows(joined, "id", "value") == rows(facts.join(table, "key", "left"), "id", "value")
+    assert max(Counter(rows(joined.selectExpr("spark_partition_id()"))).values()) < 1200
+
+
+@pytest.mark.parametrize("limit, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_within_the_limit(spark, limit, strategy):
+    session = session_with(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = measured_join(session.range(50), session.range(10), "id", "id")
+    plan = session.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first().plan
+    assert strategy in next(line for line in plan.splitlines() if "Join" in line)
+    assert joined.count() == 10
+
+
 def test_a_hot_intersection_is_never_a_key_of_its_own(cluster, tables, plan_of):
     feed, *plans = read_tables(cluster, tables("odd").folder, "turn_counts", "intersections", "signal_schedules")
     assert re.search(r"SortMergeJoin \[intersection_id#\d+, _salt", plan_of(with_active_program(feed, *plans)))

@@ -17,17 +17,21 @@ _ROWS_PER_SALT = 100
 Key = str | Sequence[str]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Key, spread: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Key, spread: str, how: str = "inner", one_in: int = 1
+) -> DataFrame:
     """Join rows, which are read twice, to a table with few rows per key; `how` is 'inner' or a left join.
 
     The rows of the most frequent keys are dealt out by their column `spread`, and the table's rows
     are repeated for each share. As many keys are treated so as there are tasks, which bounds the
-    broadcast; no other key can hold more than one task's share of the rows.
+    broadcast; no other key can hold more than one task's share of the rows. The keys are found
+    among `one_in` so many values of `spread`, which affects only the balance and never the result.
     """
     keys, tasks = [key] if isinstance(key, str) else list(key), task_count(rows)
     hot = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
+        (rows.where(F.xxhash64(spread) % one_in == 0) if one_in > 1 else rows)
+        .groupBy(*keys)
+        .agg(F.expr(f"count(*) * {one_in} AS _rows"))
         .where(f"_rows > {_ROWS_PER_SALT}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(tasks)
