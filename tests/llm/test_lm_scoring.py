@@ -20,7 +20,7 @@ TINY = Architecture(width=6, hidden=5, context=8, overlap=3, classes=7, embedded
 
 @pytest.fixture
 def model():
-    model = AttentionModel([*"abcdefghijk", ""], np.arange(12) * 5, TINY, seed=1)
+    model = AttentionModel(np.diag(np.arange(12) * 5), TINY, seed=1)
     model.parameters = np.random.default_rng(2).normal(0, 0.4, len(model.parameters))
     return model
 
@@ -61,7 +61,7 @@ def test_attention_learns_to_copy_a_distant_token():
     firsts = np.random.default_rng(4).integers(8, size=(12_000, 3))
     ids = np.column_stack([firsts, firsts, np.full(len(firsts), 8)]).ravel()
     sizes = Architecture(context=8, overlap=2, batch_windows=16)
-    model, offsets = AttentionModel([*"abcdefgh", ""], np.bincount(ids), sizes, 1), np.arange(0, len(ids) + 1, 7)
+    model, offsets = AttentionModel(np.bincount(ids)[:, None], sizes, 1), np.arange(0, len(ids) + 1, 7)
     model.parameters = model.trained(ids, offsets, (0.02, 0), 1)
     assert model.score(ids, offsets).mean() == pytest.approx(3 * log10(1 / 8), abs=0.1)
 

@@ -6,7 +6,7 @@ The network predicts a token's class, and corpus counts share the class among it
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10, prod, sqrt
 from types import SimpleNamespace
@@ -43,25 +43,44 @@ class Architecture:
             raise ValueError("sizes must be positive, and the overlap shorter than the context")
 
 
+def _cluster(follows: np.ndarray, n_classes: int) -> np.ndarray:
+    """Group tokens that occur in like contexts, so that little is lost by predicting only their class.
+
+    This is k-means under Kullback-Leibler divergence. Each new class starts from the token that fits worst.
+    """
+
+    def logs(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + _COUNT_SMOOTHING) / (counts + _COUNT_SMOOTHING).sum(axis=1, keepdims=True))
+
+    seen, classes = follows.any(axis=1), np.zeros(len(follows), np.intp)
+    tokens = follows[seen].astype(float)
+    if len(tokens) <= n_classes:
+        classes[seen] = np.arange(len(tokens))
+        return classes
+    alone, centres = np.vecdot(tokens, logs(tokens)), tokens.sum(axis=0, keepdims=True)
+    while len(centres) < n_classes:
+        centres = np.vstack([centres, tokens[(alone - (tokens @ logs(centres).T).max(axis=1)).argmax()]])
+        for _ in range(2):
+            classes[seen] = (tokens @ logs(centres).T).argmax(axis=1)
+            centres = np.eye(len(centres))[classes[seen]].T @ tokens
+    return np.unique(classes, return_inverse=True)[1]
+
+
 class AttentionModel:
     """The network for a vocabulary whose last id ends a text, and also stands before its first token.
 
-    Untrained, it is the unigram model of the counts.
+    `follows` counts each token (row) after each kind of token (column). Untrained, the model is the
+    unigram model of these counts.
     """
 
-    def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, sizes: Architecture, seed: int):
-        self.sizes, self.end_id = sizes, len(counts) - 1
-        smoothed = counts + _COUNT_SMOOTHING
-        # Classes are equally frequent stretches of the sorted vocabulary: context mostly tells how a token begins.
-        alphabetical = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
-        middles = (smoothed[alphabetical].cumsum() - smoothed[alphabetical] / 2) / smoothed.sum()
-        self._classes = np.empty(len(counts), np.intp)
-        self._classes[alphabetical] = np.unique((middles * sizes.classes).astype(int), return_inverse=True)[1]
+    def __init__(self, follows: np.ndarray, sizes: Architecture, seed: int):
+        self.sizes, self.end_id, self._classes = sizes, len(follows) - 1, _cluster(follows, sizes.classes)
+        smoothed = follows.sum(axis=1) + _COUNT_SMOOTHING
         class_counts = np.bincount(self._classes, smoothed)
         self._priors = (class_counts / class_counts.sum()).astype(np.float32)
         self._frequencies = (smoothed / smoothed.sum()).astype(np.float32)
 
-        frequent = np.argsort(-counts, kind="stable")[: sizes.embedded_tokens]
+        frequent = np.argsort(-smoothed, kind="stable")[: sizes.embedded_tokens]
         self._rows = self._classes.copy()
         self._rows[frequent] = len(class_counts) + np.arange(len(frequent))
         self._shapes = {

@@ -24,20 +24,20 @@ from turnwise.llm.unigrams import split_words
 # Where a byte-level BPE vocabulary starts a new token.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
+# Tokens are counted apart by the id before them, modulo this number.
+_CONTEXTS = 128
+
 
 class Vocabulary:
     """The subwords of a `tiktoken` rank file, and one more id for the end of a text."""
 
     def __init__(self, spark: SparkSession, ranks: str):
         listed = map(bytes.split, read_vocabulary(spark, ranks).splitlines())
-        self._ranks, self._cache = {b64decode(token): int(rank) for token, rank in listed}, WordCache()
-        self._encoding = Encoding(ranks, pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-        self.size = len(self._ranks) + 1
+        ids = {b64decode(token): int(rank) for token, rank in listed}
+        self._encoding = Encoding(ranks, pat_str=_SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
+        self.size, self._cache = max(ids.values()) + 2, WordCache()
         self.dtype = np.min_scalar_type(self.size)
 
-    def spellings(self) -> list[bytes]:
-        return [*sorted(self._ranks, key=self._ranks.get), b""]
-
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encode, end = self._encoding.encode_ordinary, [self.size - 1]
         ids = (encode(" " + word.decode(errors="replace")) if word else end for word in words)
@@ -57,10 +57,12 @@ def encode_subwords(documents: DataFrame, vocabulary: Vocabulary, *, text: str =
 
 
 def _count_subwords(size: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(size, np.int64)
+    counts = np.zeros(size * _CONTEXTS, np.int64)
     for batch in batches:
-        counts += np.bincount(arrays.unpack(batch["subwords"], dtype)[0], minlength=size)
-    yield np.flatnonzero(counts), counts[counts > 0]
+        ids = arrays.unpack(batch["subwords"], dtype)[0]
+        np.add.at(counts, ids * np.intp(_CONTEXTS) + (np.roll(ids, 1) & _CONTEXTS - 1), 1)
+    cells = np.flatnonzero(counts > 0)
+    yield cells, counts[cells]
 
 
 def _train_shards(
@@ -96,10 +98,9 @@ def train_attention(
     if phases < 2 or shard_tokens < 1:
         raise ValueError("training needs at least two phases and a positive shard size")
     count = partial(_count_subwords, vocabulary.size, vocabulary.dtype)
-    counted = map_partitions(encoded.select("subwords"), count, "id bigint, n bigint").groupBy("id").sum("n").toArrow()
-    counts = np.zeros(vocabulary.size, np.int64)
-    counts[counted[0].to_numpy()] = counted[1].to_numpy()
-    model = AttentionModel(vocabulary.spellings(), counts, sizes, seed)
+    parts = map_partitions(encoded.select("subwords"), count, "cell bigint, n bigint")
+    cells, counts = (column.to_numpy() for column in parts.groupBy("cell").sum("n").toArrow().columns)
+    model = AttentionModel(np.bincount(cells, counts, vocabulary.size * _CONTEXTS).reshape(-1, _CONTEXTS), sizes, seed)
 
     n_shards = max(phases, ceil(counts.sum() / shard_tokens))
     firsts = [0, *np.linspace(1, n_shards, phases).astype(int).tolist()]

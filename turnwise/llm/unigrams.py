@@ -1,4 +1,4 @@
-"""A smoothed unigram model over words, as the baseline that a language model has to beat."""
+"""A smoothed unigram model over words, as a baseline beside the language model."""
 
 from __future__ import annotations
 
