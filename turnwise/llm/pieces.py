@@ -178,7 +178,7 @@ class PieceTransducer:
         trailing = " " + _SPACE if self._model.squeeze_spaces else ""
         marked = [_TEXT_START + _decoded(text).rstrip(trailing).encode() for text in arrays.byte_strings(texts)]
         content, offsets = arrays.unpack(pa.array(marked, pa.large_binary()))
-        gaps = self._gaps.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        gaps = self._gaps.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
         words = cut_texts(content, offsets, np.flatnonzero(gaps) + 1)
         ids, offsets = arrays.unpack(self._cache.joined(words, self._encode_words), "<i4")
         # A run of unknown characters is a single unknown piece.
@@ -250,3 +250,14 @@ def decode_pieces(
     """
     shared = share(encoded.sparkSession, transducer)
     return annotate(encoded, ids, lambda lists: [shared.value.decode(lists)], f"`{output}` string")
+
+
+def encode_and_decode(documents: DataFrame, transducer: PieceTransducer, *, text: str = "text") -> DataFrame:
+    """Add the `token_ids` of `encode_pieces` and their `decoded` text, with one worker per task instead of two."""
+    shared = share(documents.sparkSession, transducer)
+
+    def there_and_back(texts):
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    return annotate(documents, text, there_and_back, "token_ids array<int>, decoded string")

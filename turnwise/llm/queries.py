@@ -11,7 +11,7 @@ from turnwise.llm.line_dedup import drop_repeated_lines
 from turnwise.llm.lm_scoring import Vocabulary, encode_subwords, score_attention, train_attention
 from turnwise.llm.mixing import mix_sources
 from turnwise.llm.neighbours import fit_index, nearest_neighbours
-from turnwise.llm.pieces import decode_pieces, encode_pieces, load_transducer
+from turnwise.llm.pieces import encode_and_decode, load_transducer
 from turnwise.llm.recipe import END_ID, MIXTURE, PIECE_MODEL, SUBWORD_RANKS, SUBWORD_TOKENIZER, domain_of
 from turnwise.llm.simhash import simhash_groups
 from turnwise.llm.tasks import document_key
@@ -68,9 +68,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, the text decoded from them, and whether that is the original."""
-    transducer = load_transducer(spark, PIECE_MODEL)
-    encoded = encode_pieces(_read(spark, data_dir, "documents", "doc_id", "text"), transducer)
-    return decode_pieces(encoded, transducer).selectExpr(
+    documents = _read(spark, data_dir, "documents", "doc_id", "text")
+    return encode_and_decode(documents, load_transducer(spark, PIECE_MODEL)).selectExpr(
         "doc_id", "token_ids", "array_size(token_ids) AS n_tokens", "decoded", "decoded <=> text AS round_trip"
     )
 
