@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnwise.llm.language_id import identify_languages, train_identifier
 from turnwise.llm.line_dedup import drop_repeated_lines
 from turnwise.llm.mixing import mix_sources
-from turnwise.llm.pieces import decode_pieces, encode_pieces, load_transducer
+from turnwise.llm.pieces import encode_and_decode, load_transducer
 from turnwise.llm.recipe import MIXTURE, PIECE_MODEL, domain_of
 from turnwise.llm.simhash import keep_one_per_group
 from turnwise.session import materialize, scratch
@@ -50,9 +50,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say in `round_trip` whether they decode to it."""
-    transducer = load_transducer(spark, PIECE_MODEL)
-    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), transducer)
-    return decode_pieces(encoded, transducer).selectExpr(
+    encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), load_transducer(spark, PIECE_MODEL))
+    return encoded.selectExpr(
         "* EXCEPT (text, decoded)", "array_size(token_ids) AS n_tokens", "decoded <=> text AS round_trip"
     )
 
