@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, records, sample_folder, sample_rows
 from tests.support import frame, rows
@@ -19,10 +19,13 @@ VARIANTS = {
     "as published": b"",
     "squeezing spaces": b"\x1a\x02\x20\x01",
     "without dummy prefix": b"\x1a\x02\x18\x00",
+    "folding width and case": SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    ).serialized_model_proto(),
 }
 AS_UNIGRAM, AS_WORD_MODEL = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03"
 
-FRAGMENTS = [*" \n\t.,=-_▁aeinst0éß日🙂�\U00020000", "    ", "the", "ing", "====", "Hello"]
+FRAGMENTS = [*" \n\t.,=-_▁aeinst0éß日🙂�\U00020000", "    ", "the", "ing", "====", "Hello", *"ﬁＡ½¨\u0301\u00a0\x01"]
 TEXTS = st.lists(st.text(max_size=12) | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=20)
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 # Kinds of pieces and of models, as numbered in the file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -31,6 +34,7 @@ class Piece(NamedTuple):
 class PieceModel:
     pieces: list[Piece]
     algorithm: int
+    rewrites: dict[str, str]
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
@@ -60,6 +64,32 @@ def _piece(message: bytes) -> Piece:
     return Piece(fields[_TEXT].decode(), *struct.unpack("<f", fields.get(_SCORE, bytes(4))), fields.get(_KIND, NORMAL))
 
 
+def _rewrites(compiled: bytes) -> dict[str, str]:
+    """A normaliser's rules, such as those of NFKC, from their double-array trie and the replacements behind it.
+
+    A unit of the trie holds its byte in bits 0-7, whether a rule ends there in bit 8, and from bit 9
+    on the offset of its children. The child for byte 0 holds the place of the replacement.
+    """
+    if not compiled:
+        return {}
+    size = int.from_bytes(compiled[:4], "little")
+    units, replacements = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64), compiled[4 + size :]
+    labels, bases = units & 0x800000FF, np.arange(len(units)) ^ units >> 10 << (units >> 6 & 8)
+    arcs = defaultdict(list)
+    for unit in np.flatnonzero((labels > 0) & (labels < 256)):
+        begin = units[bases[unit]] & 0x7FFFFFFF if units[unit] & 256 else None
+        output = None if begin is None else replacements[begin : replacements.index(0, begin)].decode()
+        arcs[int(unit ^ labels[unit])].append((bytes([labels[unit]]), int(bases[unit]), output))
+    rules, pending = {}, [(b"", int(bases[0]))]
+    while pending:
+        read, state = pending.pop()
+        for byte, following, output in arcs[state]:
+            pending.append((read + byte, following))
+            if output is not None:
+                rules[(read + byte).decode()] = output
+    return rules
+
+
 def parse_model(content: bytes) -> PieceModel:
     """Read a unigram or BPE model. Features that the transducer lacks are refused, not ignored."""
     fields = list(_fields(content))
@@ -70,7 +100,7 @@ def parse_model(content: bytes) -> PieceModel:
     )
     unsupported = {
         "an algorithm other than unigram or BPE": trainer.get(_ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE),
-        "rules that rewrite characters": normalizer.get(_REWRITE_RULES) or denormalizer.get(_REWRITE_RULES),
+        "rules that rewrite decoded text": denormalizer.get(_REWRITE_RULES),
         "spaces that are not escaped prefixes": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, 1),
         "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
     }
@@ -79,6 +109,7 @@ def parse_model(content: bytes) -> PieceModel:
     return PieceModel(
         pieces,
         algorithm=trainer.get(_ALGORITHM, UNIGRAM),
+        rewrites=_rewrites(normalizer.get(_REWRITE_RULES, b"")),
         dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
         squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),

@@ -2,7 +2,7 @@
 
 An input is composed with three machines, on the fly, and the path of least total weight is its encoding:
 
-- the **normaliser** escapes spaces, adds the dummy prefix and squeezes runs of spaces;
+- the **normaliser** applies the model's rewrite rules, escapes and squeezes spaces, and adds the dummy prefix;
 - the **lexicon** reads characters and writes pieces, or the bytes of a character that has no piece;
 - the **filter** weighs each piece by the one before it.
 
@@ -15,7 +15,7 @@ there the filter gives all other pairs infinite weight. Either way the ids are S
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from functools import cached_property, partial
 from itertools import pairwise
 from math import inf
@@ -66,6 +66,26 @@ def _normaliser(model: PieceModel) -> dict[int, tuple]:
     }
 
 
+def _rewriter(rules: Mapping[str, str]) -> Callable[[str], str]:
+    """Apply the longest rule at each position. Only the stretches that some rule could read are visited."""
+
+    def any_of(characters: Iterable[str]) -> str:
+        return f"[{re.escape(''.join(sorted(set(characters))))}\0]"
+
+    def rewritten(found: re.Match) -> str:
+        stretch, output, at = found[0], [], 0
+        while at < len(stretch):
+            starts = (stretch[at : at + length] for length in range(longest, 1, -1))
+            read = next((start for start in starts if start in rules), stretch[at])
+            output.append(rules.get(read, read))
+            at += len(read)
+        return "".join(output)
+
+    longest, alone = max(map(len, rules), default=0), any_of(read for read in rules if len(read) == 1)
+    stretches = re.compile(f"(?s).{any_of(''.join(read[1:] for read in rules))}+|{alone}")
+    return partial(stretches.sub, rewritten) if rules else str
+
+
 def _decoded(content: bytes) -> str:
     """As in SentencePiece, every byte that is not valid UTF-8 becomes one U+FFFD."""
     try:
@@ -100,7 +120,7 @@ class PieceTransducer:
         self._unknown_id = next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
         self._unknown_score = min(self._scores.values(), default=0) - _UNKNOWN_PENALTY
         self._prefixes = {text[:end] for text in self._scores for end in range(1, len(text) + 1)}
-        self._gaps = _gaps(self._scores)
+        self._rewrite, self._gaps = _rewriter(model.rewrites), _gaps(self._scores)
         self._lexicon = self._filter = None
         self._filter_arcs = inf
 
@@ -176,7 +196,8 @@ class PieceTransducer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Texts are cut wherever all paths meet, mostly around words, and each distinct stretch is solved once."""
         trailing = " " + _SPACE if self._model.squeeze_spaces else ""
-        marked = [_TEXT_START + _decoded(text).rstrip(trailing).encode() for text in arrays.byte_strings(texts)]
+        rewritten = map(self._rewrite, map(_decoded, arrays.byte_strings(texts)))
+        marked = [_TEXT_START + text.rstrip(trailing).encode() for text in rewritten]
         content, offsets = arrays.unpack(pa.array(marked, pa.large_binary()))
         gaps = self._gaps.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
         words = cut_texts(content, offsets, np.flatnonzero(gaps) + 1)
