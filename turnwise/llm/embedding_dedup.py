@@ -2,13 +2,17 @@
 
 A vector is described by its nearest pivots in order. Close vectors share many of them, so a pair
 is compared only if it turns up together on enough of the pivots' inverted lists.
+
+A crowd of near copies would still cost the square of its size. But vectors within half the linking
+angle of one centre all link with each other, by the triangle inequality, so they are only compared
+with the vectors outside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, pairwise
-from math import comb, sqrt
+from math import acos, comb, cos, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,21 @@ _FEWEST_PIVOTS, _MOST_PIVOTS, _VECTORS_PER_PIVOT = 8, 16_384, 64
 _VECTORS_AT_ONCE = 256
 _TRIAL_PAIRS = 32 * _VECTORS_AT_ONCE
 
+# Crowds are looked for in a sample of this size, where they must have this many members. The rest are compared.
+_CROWD_SAMPLE, _LEAST_CROWD = 2048, 8
+
+
+def _crowd_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the largest groups of linked unit vectors, so far apart that no two crowds link."""
+    linked, centres, too_near = sample @ sample.T >= threshold, sample[:0], cos(2 * acos(threshold)) - 1e-9
+    while (degrees := linked.sum(axis=1)).max(initial=0) >= _LEAST_CROWD:
+        members = linked[degrees.argmax()].copy()
+        linked[members] = linked[:, members] = False
+        centre = normalized(sample[members].sum(axis=0, keepdims=True))
+        if (centres @ centre.T < too_near).all():
+            centres = np.vstack([centres, centre])
+    return centres
+
 
 class PivotIndex:
     """Pivots, the `length` of the descriptions, and the `depth`: how many pivots' lists are intersected into one.
@@ -37,11 +56,11 @@ class PivotIndex:
     chance of finding a pair depends on its cosine alone and can be set in advance.
     """
 
-    def __init__(self, n_vectors: int, dimensions: int, threshold: float, recall: float, list_rows: int, seed: int):
+    def __init__(self, n_vectors: int, sample: np.ndarray, threshold: float, recall: float, list_rows: int, seed: int):
         random = np.random.default_rng(seed)
         n_pivots = int(np.clip(n_vectors // _VECTORS_PER_PIVOT, _FEWEST_PIVOTS, _MOST_PIVOTS))
-        self.threshold = threshold
-        self.pivots = normalized(random.standard_normal((n_pivots, max(dimensions, 2)))).astype(np.float32)
+        self.threshold, self.centres = threshold, _crowd_centres(normalized(sample), threshold)
+        self.pivots = normalized(random.standard_normal((n_pivots, sample.shape[1]))).astype(np.float32)
         needed = [self._needed_lengths(random) for _ in range(_TRIAL_PAIRS // _VECTORS_AT_ONCE)]
         self.length = int(np.quantile(needed, recall, method="higher"))
         rows = {
@@ -64,21 +83,24 @@ class PivotIndex:
     def _unit(self, vectors: pa.Array) -> np.ndarray:
         return normalized(as_matrix(vectors, self.pivots.shape[1]))
 
-    def _nearest_pivots(self, vectors: pa.Array) -> np.ndarray:
-        distances = self._distances(self._unit(vectors))
+    def _placed(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = self._distances(unit)
         nearest = np.argpartition(distances, self.length - 1)[:, : self.length]
-        return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
+        in_order = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
+        inside = unit @ self.centres.T > cos(acos(self.threshold) / 2) + 1e-9
+        return in_order, inside @ np.arange(1, len(self.centres) + 1)
 
     def describe(self, vectors: pa.Array) -> Columns:
-        """Each vector's nearest pivots in order, and the lists that it goes on.
+        """Each vector's crowd (0 if none), its nearest pivots in order, and the lists that it goes on.
 
         A pair is counted on the list of the lowest-numbered pivots that it shares. As more shared
         ones must follow, a vector's highest-numbered pivots need no list.
         """
-        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
-        nearest = np.vstack([self._nearest_pivots(vectors.slice(start, _VECTORS_AT_ONCE)) for start in starts])
+        parts = (vectors.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(vectors), _VECTORS_AT_ONCE))
+        nearest, crowds = map(np.concatenate, zip(*(self._placed(self._unit(part)) for part in parts)))
         choices = np.array(list(combinations(range(self.length - _MIN_SHARED + self.depth), self.depth)))
-        return nest_rows(nearest), nest_rows(np.sort(nearest)[:, choices] @ len(self.pivots) ** np.arange(self.depth))
+        lists = np.sort(nearest)[:, choices] @ len(self.pivots) ** np.arange(self.depth)
+        return crowds, nest_rows(nearest), nest_rows(lists)
 
     def _candidates(self, rows: pa.RecordBatch, probing: np.ndarray, indexed: np.ndarray) -> np.ndarray:
         """Count shared pivots by adding up each probing row's inverted lists; leave out other lists' pairs."""
@@ -93,6 +115,8 @@ class PivotIndex:
     def link(self, tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         """Verify the tiles' candidates. Gives each linked node one peer of a spanning forest and its links here."""
         nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
+        # Members of a crowd never probe, so their links are counted from the other end.
+        passive = tiles["crowd"].to_numpy() > 0
         roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for begin, end in pairwise(offsets):
             probing, indexed = sides(tiles[begin:end])
@@ -102,6 +126,7 @@ class PivotIndex:
             links = candidates[down][:, across] & (unit[probing] @ unit[indexed].T >= self.threshold)
             first, second = (side[at] + begin for side, at in zip((probing, indexed), np.nonzero(links)))
             np.add.at(n_links, first, copies[second])
+            np.add.at(n_links, second, copies[first] * passive[second])
             unite(roots, first, second)
         linked = (n_links > 0) | (nodes != nodes[roots])
         yield nodes[linked], nodes[roots[linked]], n_links[linked]
@@ -109,18 +134,21 @@ class PivotIndex:
 
 def _links(classes: DataFrame, index: PivotIndex, block_rows: int) -> DataFrame:
     shared = share(classes.sparkSession, index)
-    schema = "pivots array<int>, lists array<bigint>"
+    schema = "crowd int, pivots array<int>, lists array<bigint>"
     described = materialize(annotate(classes, "vector", lambda vectors: shared.value.describe(vectors), schema))
     postings = described.selectExpr(
-        "node", "copies", "vector", "pivots", "explode(lists) AS bucket", "true AS probing", "true AS indexed"
+        "* EXCEPT (lists)", "explode(lists) AS bucket", "crowd = 0 AS probing", "true AS indexed"
     )
-    return map_groups(
+    compared = map_groups(
         tile(postings, "node", block_rows),
         ["bucket", "tile"],
         lambda tiles, offsets: shared.value.link(tiles, offsets),
         "node bigint, peer bigint, n_links bigint",
         task_count(classes),
     )
+    crowded = described.where("crowd > 0")
+    crowds = crowded.groupBy("crowd").agg(F.expr("min(node) AS peer"), F.expr("sum(copies) AS size"))
+    return compared.union(crowded.join(F.broadcast(crowds), "crowd").selectExpr("node", "peer", "size - copies"))
 
 
 def embedding_groups(
@@ -152,7 +180,9 @@ def embedding_groups(
             F.expr("first(vector) AS vector"), F.expr("count(*) AS copies"), F.expr("min(vec_id) AS first")
         )
         classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
-        index = PivotIndex(*shape_of(classes), threshold, recall, 2 * block_rows, seed)
+        n_vectors, dimensions = shape_of(classes)
+        sample = classes.orderBy("digest").limit(_CROWD_SAMPLE).toArrow()["vector"].combine_chunks()
+        index = PivotIndex(n_vectors, as_matrix(sample, max(dimensions, 2)), threshold, recall, 2 * block_rows, seed)
         links = materialize(_links(classes.select("node", "copies", "vector"), index, block_rows))
         linked = least_in_component(classes, connected_components(links.select("node", "peer")), "first")
         degrees = links.groupBy("node").agg(F.expr("sum(n_links) AS degree"))
