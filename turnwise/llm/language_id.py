@@ -209,15 +209,15 @@ def train_identifier(
     order: int = 4,
     false_rejections: float = 0.001,
     *,
-    max_grams: int = 1_000_000,
+    max_grams: int = 4_000_000,
     max_languages: int = 256,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageIdentifier:
     """Learn from all rows whose text and language are not null; a repeated row counts each time.
 
-    Grams rarer than 1 / `max_grams` of their language are left to the shorter orders, so the model
-    holds at most `max_grams` times `max_languages` of them; more languages are an error.
+    The languages share `max_grams` equally. Grams that are too rare to be sure of a place are left
+    to the shorter orders, which bounds the model. More than `max_languages` are an error.
 
     Rejection is calibrated on an eighth of the texts, under models that saw neither them nor their
     copies, so that at most `false_rejections` of such texts are rejected.
@@ -237,7 +237,7 @@ def train_identifier(
         }
     )
     with scratch(labelled.sparkSession):
-        counts = _frequent_grams(texts, order, max_grams)
+        counts = _frequent_grams(texts, order, max(1, max_grams // len(languages)))
         trial = LanguageIdentifier(order, _models(counts, "n_fit", languages, order))
         calibrated = _calibrated(trial, texts.where("calibrates").select("text", "lang"), false_rejections)
     return replace(calibrated, models=_models(counts, "n", languages, order))

@@ -171,6 +171,7 @@ def write_token_store(
     index.write.parquet(f"{folder}/index")
     shards = spark.read.schema(index.schema).parquet(f"{folder}/index").groupBy("shard")
     shards = shards.agg(F.expr("count(*) AS n_documents"), F.expr("sum(n_tokens) AS n_tokens"))
+    # This window sees one narrow row per shard.
     manifest = shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
 
