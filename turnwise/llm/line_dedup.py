@@ -28,6 +28,7 @@ from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch, task_count
 
 _SHINGLES_AT_ONCE = 1 << 17
+_LINES_AT_ONCE = 1 << 14
 _POSTINGS_PER_SHARD = 1_000_000
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
@@ -146,16 +147,17 @@ def _post_bands(similarity: LineSimilarity, n_shards: int, texts: pa.RecordBatch
     """
     lines, _, digests, _ = _split_lines(texts["text"])
     digests, first = np.unique(digests[:, 0].view(np.uint64), return_index=True)
-    codes, bounds = arrays.code_points(lines.take(first))
-    shingled = np.diff(bounds) >= similarity.shingle_chars
-    bands, digests = similarity.band_keys(codes, bounds)[:, shingled].ravel(), digests[shingled]
-    order = np.argsort(bands)
-    postings = np.column_stack([bands[order], digests[order % len(digests)]])
-    offsets = arrays.runs(postings[:, 0])
-    envoys, collided = postings[offsets[:-1]], postings[np.repeat(np.diff(offsets) > 1, np.diff(offsets))]
-    collided = collided[np.argsort(collided[:, 1])]
-    yield _packed(envoys, (envoys[:, 0] >> 32) * n_shards >> 32, collided=False)
-    yield _packed(collided, (collided[:, 1] >> 32) * n_shards >> 32, collided=True)
+    for part in (slice(at, at + _LINES_AT_ONCE) for at in range(0, len(first), _LINES_AT_ONCE)):
+        codes, bounds = arrays.code_points(lines.take(first[part]))
+        shingled = np.diff(bounds) >= similarity.shingle_chars
+        bands, owners = similarity.band_keys(codes, bounds)[:, shingled].ravel(), digests[part][shingled]
+        order = np.argsort(bands)
+        postings = np.column_stack([bands[order], owners[order % len(owners)]])
+        offsets = arrays.runs(postings[:, 0])
+        envoys, collided = postings[offsets[:-1]], postings[np.repeat(np.diff(offsets) > 1, np.diff(offsets))]
+        collided = collided[np.argsort(collided[:, 1])]
+        yield _packed(envoys, (envoys[:, 0] >> 32) * n_shards >> 32, collided=False)
+        yield _packed(collided, (collided[:, 1] >> 32) * n_shards >> 32, collided=True)
 
 
 def _colliding_postings(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
