@@ -96,6 +96,14 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def find(unique: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each distinct value's index among the known ones, or -1. The former are hashed, as they are mostly fewer."""
+    places = pc.index_in(known, value_set=unique).fill_null(-1).to_numpy()
+    indices, (met,) = np.full(len(unique), -1), np.nonzero(places >= 0)
+    indices[places[met]] = met
+    return indices
+
+
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """A null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

@@ -9,6 +9,7 @@ from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -17,6 +18,9 @@ from turnwise.llm import arrays
 
 _WORDS_AT_ONCE = 512
 
+# The offsets of a cached word and of its result.
+_ENTRY_BYTES = 16
+
 # The first bytes of all UTF-8 characters that may be white space.
 _MAYBE_WHITE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -31,28 +35,34 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 
 
 class WordCache:
-    """Binary results for up to about `capacity` short words.
+    """Words and their binary results in about `capacity` bytes. When it is full, the words asked for least go."""
 
-    When it is full, the newer half goes: frequent words tend to come first.
-    """
+    def __init__(self, capacity: int = 32 << 20):
+        self._capacity, self._uses = capacity, np.zeros(0, np.float32)
+        self._words = self._results = pa.array([], pa.large_binary())
 
-    def __init__(self, capacity: int = 500_000, longest: int = 128):
-        self._capacity, self._longest, self._known = capacity, longest, {}
+    def _make_room(self) -> None:
+        sizes = _ENTRY_BYTES + pc.binary_length(self._words).to_numpy() + pc.binary_length(self._results).to_numpy()
+        order = np.argsort(sizes / self._uses)
+        kept = np.zeros(len(order), bool)
+        kept[order[sizes[order].cumsum() <= self._capacity // 2]] = True
+        self._words, self._results = self._words.filter(kept), self._results.filter(kept)
+        # Old uses fade, so that the cache follows a change of language.
+        self._uses = (self._uses[kept] + 1) / 2
 
     def results(self, words: pa.Array, compute: Callable[[list[bytes]], Sequence[bytes]]) -> pa.Array:
         """Each word's result. `compute` is given the distinct words that are not known yet."""
-        unique, which = arrays.distinct(words)
-        unique = arrays.byte_strings(unique)
-        results = list(map(self._known.get, unique))
-        if missing := [at for at, result in enumerate(results) if result is None]:
-            if len(self._known) + len(missing) > self._capacity:
-                for _ in range(len(self._known) - self._capacity // 2):
-                    self._known.popitem()
-            for at, result in zip(missing, compute([unique[at] for at in missing]), strict=True):
-                results[at] = result
-                if len(unique[at]) <= self._longest:
-                    self._known[unique[at]] = result
-        return pa.array(results, pa.large_binary()).take(which)
+        if self._words.nbytes + self._results.nbytes > self._capacity:
+            self._make_room()
+        unique, which = arrays.distinct(words.cast(pa.large_binary()))
+        entries = arrays.find(unique, self._words)
+        if len(new := unique.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(new))
+            computed = pa.array(compute(arrays.byte_strings(new)), pa.large_binary())
+            self._words, self._results = map(pa.concat_arrays, ([self._words, new], [self._results, computed]))
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entries] += 1
+        return self._results.take(entries).take(which)
 
     def joined(self, texts: pa.Array, compute: Callable[[list[bytes]], Sequence[bytes]]) -> pa.Array:
         """For each list of words, its words' results one after the other."""

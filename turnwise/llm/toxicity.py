@@ -124,7 +124,7 @@ class ToxicityModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(capacity=300_000)
+        return WordCache(capacity=48 << 20)
 
     @cached_property
     def _ordinary_words(self) -> dict[bytes, int]:

@@ -83,12 +83,12 @@ def score_unigrams(
 
     def look_up(texts):
         words, offsets = arrays.unnest(split_words(texts))
-        words = words.cast(pa.binary())
-        found = pc.index_in(words, value_set=head.value["word"]).fill_null(-1).to_numpy()
+        unique, which = arrays.distinct(words.cast(pa.binary()))
+        found = arrays.find(unique, head.value["word"])
         gains = np.log10(1 + np.append(head.value["n"].to_numpy(), 0)[found] / smoothing)
-        rare = np.flatnonzero(found < 0)
-        rare_words = arrays.nest(words.take(rare), np.searchsorted(rare, offsets))
-        return np.diff(offsets), np.add.reduceat(gains, offsets[:-1]), rare_words
+        rare = np.flatnonzero((found < 0)[which])
+        rare_words = arrays.nest(unique.take(which[rare]), np.searchsorted(rare, offsets))
+        return np.diff(offsets), np.add.reduceat(gains[which], offsets[:-1]), rare_words
 
     unseen = log10(smoothing / (model.n_tokens + smoothing * (model.n_distinct + 1)))
     others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text)
@@ -96,7 +96,8 @@ def score_unigrams(
         rows = documents.select(others.alias("row"), F.col(text).alias("text"))
         rows = annotate(rows, "text", look_up, "n_tokens bigint, gain double, rare array<binary>").drop("text")
         rows = materialize(rows.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row_id"))
-        rare = salted_join(rows.selectExpr("row_id", "explode(rare) AS word"), model.counts, "word", "row_id")
+        rare = rows.selectExpr("row_id", "explode(rare) AS word")
+        rare = salted_join(rare, model.counts, "word", "row_id", one_in=32)
         rare = rare.groupBy("row_id").agg(
             F.expr("count(*) AS rare_known"), F.sum(F.log10(1 + F.col("n") / smoothing)).alias("rare_gain")
         )
