@@ -9,11 +9,10 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, records, sample_folder, sample_rows, words_of
 from tests.support import rows
 from turnwise.llm.attention import Architecture, AttentionModel
-from turnwise.llm.lm_scoring import Vocabulary, encode_subwords, score_attention, train_attention
+from turnwise.llm.lm_scoring import Vocabulary, encode_texts, score_texts, train_attention
 from turnwise.llm.queries import document_likelihoods
 from turnwise.llm.recipe import SUBWORD_RANKS
-from turnwise.llm.unigrams import count_unigrams, score_unigrams
-from turnwise.session import materialize
+from turnwise.llm.unigrams import count_unigrams
 
 TINY = Architecture(width=6, hidden=5, context=8, overlap=3, classes=7, embedded_tokens=9, batch_windows=4)
 
@@ -37,6 +36,14 @@ def test_the_gradient_equals_finite_differences(model):
     np.testing.assert_allclose(model.gradient(model.parameters, windows, counted), expected, atol=1e-6)
 
 
+def test_huge_logits_still_give_distributions(model):
+    windows = np.tile(np.arange(9), (12, 1))
+    windows[:, 8] = np.arange(12)
+    single = model.log_probabilities(np.float32(8 * model.parameters), windows)
+    assert np.isfinite(single).all() and np.exp2(single[:, 7]).sum() == pytest.approx(1, abs=1e-3)
+    assert np.isfinite(model.gradient(np.float32(8 * model.parameters), windows, np.ones((12, 8), bool))).all()
+
+
 def test_predictions_are_distributions_and_see_no_later_token(model):
     windows = np.tile(np.arange(9), (12, 1))
     windows[:, 5] = np.arange(12)
@@ -74,13 +81,17 @@ def plain_base(training, texts):
         yield len(own), np.count_nonzero(own), pytest.approx(sum(log10((n + 0.1) / total) for n in own), rel=1e-9)
 
 
-@pytest.mark.parametrize("head_words", [0, 30, 100_000])
-def test_unigram_scores_are_exact_whatever_is_broadcast(spark, head_words):
+@pytest.mark.parametrize("frequent_words", [0, 30, 100_000])
+def test_unigram_scores_are_exact_whatever_is_broadcast(spark, frequent_words):
     training = [*ODD_TEXTS[:9], *(prose(seed, 50) for seed in range(30))]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(99, 30_000), "unknown " * 500]
-    documents = numbered(spark, texts).selectExpr("*", "1 AS row", "2 AS row_id", "'old' AS n_known")
-    scored = score_unigrams(documents, count_unigrams(numbered(spark, training)), head_words=head_words)
-    assert sorted(scored.columns) == ["base_score", "doc_id", "n_known", "n_tokens", "row", "row_id"]
+    documents = numbered(spark, texts).selectExpr("*", "1 AS word", "2 AS row_id", "'old' AS n_known", "0 AS score")
+    vocabulary = Vocabulary(spark, SUBWORD_RANKS)
+    unigrams = count_unigrams(numbered(spark, training), frequent_words=frequent_words)
+    uniform = AttentionModel(np.zeros((vocabulary.size, 1)), Architecture(), seed=1)
+    scored = score_texts(encode_texts(documents, vocabulary, unigrams), vocabulary, uniform, unigrams)
+    assert sorted(scored.columns) == ["base_score", "doc_id", "n_known", "n_subwords", "n_tokens", "score", "word"]
+    assert all(score == pytest.approx(-n * log10(vocabulary.size)) for n, score in rows(scored, "n_subwords", "score"))
     found = [row[1:] for row in rows(scored, "doc_id", "n_tokens", "n_known", "base_score")]
     assert found == list(plain_base(training, texts))
 
@@ -91,12 +102,14 @@ def test_the_model_prefers_the_order_it_learned_however_rows_are_partitioned(spa
         return words[seed % 10 :]
 
     vocabulary, sizes = Vocabulary(spark, SUBWORD_RANKS), Architecture(batch_windows=8)
-    training = materialize(encode_subwords(numbered(spark, [" ".join(counting(n)) for n in range(300)]), vocabulary))
+    documents = numbered(spark, [" ".join(counting(n)) for n in range(300)])
+    unigrams = count_unigrams(documents)
+    training = encode_texts(documents, vocabulary, unigrams)
     model, again = (train_attention(training.repartition(n), vocabulary, sizes, shard_tokens=5000) for n in (1, 5))
     np.testing.assert_allclose(model.parameters, again.parameters, atol=1e-4)
     texts = [" ".join(counting(3)), " ".join(random.Random(1).sample(counting(3), 117)), *ODD_TEXTS, "ten " * 100_000]
-    encoded = encode_subwords(numbered(spark, texts).selectExpr("*", "'old' AS score", "0 AS subwords"), vocabulary)
-    scores = [score for _, score in rows(score_attention(encoded, vocabulary, model), "doc_id", "score")]
+    scored = score_texts(encode_texts(numbered(spark, texts), vocabulary, unigrams), vocabulary, model, unigrams)
+    scores = [score for _, score in rows(scored, "doc_id", "score")]
     assert scores[0] > -10 and scores[1] < -100
     assert scores[2] == pytest.approx(scores[3]) and all(-np.inf < score < 0 for score in scores)
 

@@ -15,7 +15,11 @@ import numpy as np
 from turnwise.llm.arrays import aligned
 
 # While a softmax's total stays within this factor of 1, its peak need not be found and subtracted.
-_SAFE_TOTAL = 2.0**40
+_SAFE_TOTAL = 2.0**90
+
+
+def _unsafe(totals: np.ndarray) -> np.ndarray:
+    return (~(totals + 1 / totals < _SAFE_TOTAL)).nonzero()[0]
 
 
 class AttentionBlock:
@@ -39,40 +43,45 @@ class AttentionBlock:
         self.mixed, self.final, self.by_mixed, self.by_final, self.spare = blank(5, width)
         self.hidden, self.by_hidden, self.floor = blank(3, len(weights.up))
         self.floor[:] = 0
-        (self.odds,), (self.by_sums,), (sums,) = blank(1, len(priors)), blank(1, width + 1), blank(1, width + 2)
-        self.sums, self.gathered, self.attended, self.totals = sums[:-1], sums[:-2], sums[-2], sums[-1]
-        self.both_totals = sums[-2:]
+        (self.odds,), (self.sums, self.by_sums) = blank(1, len(priors)), blank(2, width + 1)
+        self.gathered, self.attended, self.totals = self.sums[:-1], self.sums[-1], aligned(self.columns.shape, dtype)
         # The last row stays all ones, so that the product with the attention also gives its sums.
         (self.values,) = blank(1, width + 1, n_windows * length)
         self.inputs = blank(1, width)[0] if skip else self.values[:-1]
+        # The same arrays as one small matrix per window.
+        self.per_window = SimpleNamespace()
+        for name in ("values", "inputs", "spare", "sums", "by_sums"):
+            whole = getattr(self, name)
+            setattr(self.per_window, name, whole.reshape(len(whole), n_windows, -1).swapaxes(0, 1))
 
-    def _windows(self, activations: np.ndarray) -> np.ndarray:
-        return activations.reshape(len(activations), self.n_windows, -1).swapaxes(0, 1)
-
-    def forward(self, rows: np.ndarray, shifted: bool = False) -> None:
+    def forward(self, rows: np.ndarray) -> None:
         """Compute `odds` and `totals` for windows of embedding rows."""
-        weights, windows = self.weights, self._windows
+        weights, windows = self.weights, self.per_window
         weights.embeddings.take(rows, axis=0, out=self.keys, mode="clip")
         self.keys += weights.positions
         self.values[:-1] = self.keys.reshape(rows.size, -1).T
         if self.skip:
-            windows(self.inputs)[:] = windows(self.values)[:, :-1, self.skip :]
-        np.matmul(self.keys, windows(np.matmul(weights.query, self.inputs, out=self.spare)), out=self.attention)
-        if shifted:
-            self.attention[self.visible == 0] = -np.inf
-            self.attention -= self.attention.max(axis=1, keepdims=True)
+            windows.inputs[:] = windows.values[:, :-1, self.skip :]
+        np.matmul(weights.query, self.inputs, out=self.spare)
+        np.matmul(self.keys, windows.spare, out=self.attention)
         np.multiply(np.exp2(self.attention, out=self.attention), self.visible, out=self.attention)
-        np.matmul(windows(self.values), self.attention, out=windows(self.sums))
+        np.matmul(windows.values, self.attention, out=windows.sums)
+        if len(unsafe := _unsafe(self.attended)):
+            window, query = np.divmod(unsafe, self.attention.shape[2])
+            scores = np.vecdot(self.keys[window], self.spare.T[unsafe, None])
+            scores[self.visible[window, :, query] == 0] = -np.inf
+            self.attention[window, :, query] = np.exp2(scores - scores.max(axis=1, keepdims=True))
+            np.matmul(windows.values, self.attention, out=windows.sums)
         self.gathered *= 1 / self.attended
         np.add(np.matmul(weights.value, self.gathered, out=self.mixed), self.inputs, out=self.mixed)
         np.maximum(np.matmul(weights.up, self.mixed, out=self.hidden), self.floor, out=self.hidden)
         np.add(np.matmul(weights.down, self.hidden, out=self.final), self.mixed, out=self.final)
         np.matmul(weights.output, self.final, out=self.odds)
-        if shifted:
-            self.odds -= self.odds.max(axis=0)
         np.matmul(self.priors, np.exp2(self.odds, out=self.odds), out=self.totals)
-        if not (shifted or 1 / _SAFE_TOTAL < self.both_totals.min() and self.both_totals.max() < _SAFE_TOTAL):
-            self.forward(rows, shifted=True)
+        if len(unsafe := _unsafe(self.totals)):
+            logits = weights.output @ self.final[:, unsafe]
+            self.odds[:, unsafe] = np.exp2(logits - logits.max(axis=0))
+            self.totals[unsafe] = self.priors @ self.odds[:, unsafe]
 
     def lifts(self, classes: np.ndarray) -> np.ndarray:
         """After `forward`, each position's probability of one class, relative to that class's prior."""
@@ -80,7 +89,7 @@ class AttentionBlock:
 
     def backward(self, classes: np.ndarray, shares: np.ndarray, found: SimpleNamespace) -> np.ndarray:
         """After `forward`, add the matrices' gradients of the weighted log loss to `found`; return the inputs'."""
-        weights, windows, spare = self.weights, self._windows, self.spare
+        weights, windows, spare = self.weights, self.per_window, self.spare
         # A logit's gradient is `errors` times its row's prior and its column's scale. The small matrices take both.
         errors, scales = self.odds, shares / self.totals
         np.subtract.at(errors.ravel(), classes * len(classes) + self.columns, self.totals / self.priors.take(classes))
@@ -97,9 +106,9 @@ class AttentionBlock:
         by_gathered, query = self.by_sums[:-1], log(2) * weights.query.T.copy()
         np.multiply(np.matmul(weights.value.T, self.by_mixed, out=spare), 1 / self.attended, out=by_gathered)
         np.negative(np.multiply(by_gathered, self.gathered, out=spare).sum(axis=0), out=self.by_sums[-1])
-        np.matmul(windows(self.values).swapaxes(1, 2), windows(self.by_sums), out=self.by_score)
+        np.matmul(windows.values.swapaxes(1, 2), windows.by_sums, out=self.by_score)
         self.by_score *= self.attention
-        np.matmul(windows(self.inputs), self.by_score, out=windows(spare))
+        np.matmul(windows.inputs, self.by_score, out=windows.spare)
         found.query += log(2) * (spare @ self.inputs.T)
         self.by_mixed += np.matmul(query, spare, out=self.by_final)
 

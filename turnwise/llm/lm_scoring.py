@@ -1,4 +1,4 @@
-"""Train a causal self-attention model on a whole corpus, and score texts with it."""
+"""Train a causal self-attention model on a whole corpus, and score texts with it and with word unigrams."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ from turnwise.llm import arrays
 from turnwise.llm.attention import Architecture, AttentionModel
 from turnwise.llm.subwords import WordCache, read_vocabulary
 from turnwise.llm.tasks import Columns, annotate, map_groups, map_partitions, releasing_shuffles, share
-from turnwise.llm.unigrams import split_words
+from turnwise.llm.unigrams import WORD_SUMS, UnigramModel, complete_scores, split_words, sum_frequent_words
+from turnwise.session import materialize
 
 # Where a byte-level BPE vocabulary starts a new token.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
@@ -44,16 +45,25 @@ class Vocabulary:
         return list(map(array.tobytes, map(partial(array, self.dtype.char), ids)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._cache.joined(split_words(texts), self._encode_words)
+        """The packed ids of each list from `split_words`."""
+        return self._cache.joined(texts, self._encode_words)
 
 
-def encode_subwords(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
-    """Add `subwords`: the packed ids of the lower-cased words, then the end id. A null text is empty.
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, unigrams: UnigramModel, text: str = "text") -> DataFrame:
+    """Store the rows with what training and scoring need in place of the text: `subwords`, `words` and `row_id`.
 
-    Training reads this column several times, so store the result first.
+    A text is its runs between ASCII white space, with A-Z lower-cased, and then its end; a null one
+    is empty. Other columns pass through, except that the three replace columns of their names.
     """
-    shared = share(documents.sparkSession, vocabulary)
-    return annotate(documents, text, lambda texts: [shared.value.encode(texts)], "subwords binary")
+    shared = share(documents.sparkSession, (vocabulary, unigrams.frequent))
+
+    def encode(texts):
+        (vocabulary, frequent), (words, offsets) = shared.value, arrays.unnest(split_words(texts))
+        lists = arrays.nest(words.dictionary_encode(), offsets)
+        return vocabulary.encode(lists), sum_frequent_words(frequent, lists)
+
+    encoded = annotate(documents, text, encode, f"subwords binary, words {WORD_SUMS}")
+    return materialize(encoded.drop(text).withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def _count_subwords(size: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -119,14 +129,17 @@ def train_attention(
     return model
 
 
-def score_attention(encoded: DataFrame, vocabulary: Vocabulary, model: AttentionModel) -> DataFrame:
-    """Add `n_subwords` and `score`, the log10 probability of all of a row's `subwords`.
+def score_texts(encoded: DataFrame, vocabulary: Vocabulary, model: AttentionModel, unigrams: UnigramModel) -> DataFrame:
+    """Turn the columns of `encode_texts` into each whole text's log10 probability under both models.
+
+    `score` is that of its `n_subwords`. A text of any length is covered by overlapping windows, and
+    each subword is scored once, after at least the overlap's worth of context.
 
-    A text of any length is covered by overlapping windows, and each token is scored once, after at
-    least the overlap's worth of context. Nothing is shuffled.
+    `base_score` sums log10((c + 0.1) / (N + 0.1 (V + 1))) over its `n_tokens`, the words and the end,
+    of which `n_known` have a count c above 0.
 
     A null or empty text is scored as its end alone. Repeated rows each get a result. Other columns
-    pass through, except that the two replace columns of their names.
+    pass through, except that the five replace columns of their names.
     """
     shared, dtype = share(encoded.sparkSession, model), vocabulary.dtype
 
@@ -134,4 +147,6 @@ def score_attention(encoded: DataFrame, vocabulary: Vocabulary, model: Attention
         ids, offsets = arrays.unpack(subwords, dtype)
         return np.diff(offsets), shared.value.score(ids, offsets)
 
-    return annotate(encoded, "subwords", score, "n_subwords bigint, score double")
+    scored = annotate(encoded, "subwords", score, "n_subwords bigint, score double")
+    base = complete_scores(encoded, unigrams)
+    return scored.drop("subwords", "words", *base.columns[1:]).join(base, "row_id").drop("row_id")

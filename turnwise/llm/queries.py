@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from turnwise.llm.embedding_dedup import embedding_groups
 from turnwise.llm.language_id import identify_languages, train_identifier
 from turnwise.llm.line_dedup import drop_repeated_lines
-from turnwise.llm.lm_scoring import Vocabulary, encode_subwords, score_attention, train_attention
+from turnwise.llm.lm_scoring import Vocabulary, encode_texts, score_texts, train_attention
 from turnwise.llm.mixing import mix_sources
 from turnwise.llm.neighbours import fit_index, nearest_neighbours
 from turnwise.llm.pieces import encode_and_decode, load_transducer
 from turnwise.llm.recipe import END_ID, MIXTURE, PIECE_MODEL, SUBWORD_RANKS, SUBWORD_TOKENIZER, domain_of
 from turnwise.llm.simhash import simhash_groups
-from turnwise.llm.tasks import document_key
 from turnwise.llm.token_store import read_token_store, write_token_store
 from turnwise.llm.toxicity import score_toxicity, train_toxicity
-from turnwise.llm.unigrams import count_unigrams, score_unigrams
+from turnwise.llm.unigrams import count_unigrams
 from turnwise.operators.skew import measured_join
-from turnwise.session import materialize, scratch, work_folder
+from turnwise.session import scratch, work_folder
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -95,14 +94,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both learn from the nine tenths that are not `held_out`.
     """
-    documents = _read(spark, data_dir, "documents", "doc_id", "text").withColumns(
-        {"held_out": _in_fold(10, 0), "key": document_key("doc_id", "text")}
-    )
-    vocabulary = Vocabulary(spark, SUBWORD_RANKS)
+    documents = _read(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", _in_fold(10, 0))
     with scratch(spark) as keep:
-        unigrams = count_unigrams(documents.where("NOT held_out"))
-        base = score_unigrams(documents.select("key", "text"), unigrams).dropDuplicates(["key"])
-        encoded = materialize(encode_subwords(documents, vocabulary).drop("text"))
-        scored = score_attention(encoded, vocabulary, train_attention(encoded.where("NOT held_out"), vocabulary))
-        columns = ["doc_id", "held_out", "n_tokens", "n_known", f"{unigrams.n_tokens}L AS train_tokens"]
-        return keep(scored.join(base, "key").selectExpr(*columns, "base_score", "score", "n_subwords"))
+        vocabulary, unigrams = Vocabulary(spark, SUBWORD_RANKS), count_unigrams(documents.where("NOT held_out"))
+        encoded = encode_texts(documents, vocabulary, unigrams)
+        scored = score_texts(encoded, vocabulary, train_attention(encoded.where("NOT held_out"), vocabulary), unigrams)
+        counts = ["n_tokens", "n_known", f"{unigrams.n_tokens}L AS train_tokens"]
+        return keep(scored.selectExpr("doc_id", "held_out", *counts, "base_score", "score", "n_subwords"))

@@ -54,7 +54,8 @@ class WordCache:
         """Each word's result. `compute` is given the distinct words that are not known yet."""
         if self._words.nbytes + self._results.nbytes > self._capacity:
             self._make_room()
-        unique, which = arrays.distinct(words.cast(pa.large_binary()))
+        unique, which = arrays.distinct(words)
+        unique = unique.cast(pa.large_binary())
         entries = arrays.find(unique, self._words)
         if len(new := unique.filter(entries < 0)):
             entries[entries < 0] = len(self._words) + np.arange(len(new))

@@ -1,4 +1,8 @@
-"""A smoothed unigram model over words, as a baseline beside the language model."""
+"""A smoothed unigram model over words, as a baseline beside the language model.
+
+A bounded number of frequent words is looked up inside the tasks, which keeps the hot keys and most
+tokens out of the shuffle. All other words are joined to the full counts, so scores are exact.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
-from turnwise.llm.tasks import Columns, annotate, map_partitions, share
+from turnwise.llm.tasks import Columns, map_partitions
 from turnwise.operators.skew import salted_join
-from turnwise.session import materialize, scratch
+from turnwise.session import materialize
+
+WORD_SUMS = "struct<n_tokens bigint, n_frequent bigint, gain double, rare array<binary>>"
 
+_SMOOTHING = 0.1
 _COUNTS_AT_ONCE = 1_000_000
+_LONGEST_FREQUENT = 64
 
 
 def split_words(texts: pa.Array) -> pa.Array:
@@ -28,9 +36,10 @@ def split_words(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """`counts` is a stored table of every `word` and its count `n`."""
+    """`counts` is a stored table of every `word` and its count `n`, and `frequent` holds its top rows."""
 
     counts: DataFrame
+    frequent: pa.Table
     n_tokens: int
     n_distinct: int
 
@@ -51,13 +60,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield summed(parts)
 
 
-def count_unigrams(documents: DataFrame, *, text: str = "text") -> UnigramModel:
-    """Count the words of all rows, and one end for each. A null text is empty; a repeated row counts each time."""
-    parts = map_partitions(documents.select(F.col(text).alias("text")), _count_words, "word binary, n bigint")
-    counts = materialize(parts.groupBy("word").agg(F.expr("sum(n) AS n")))
-    return UnigramModel(counts, *counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first())
-
-
 def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
     """The words above the lowest of a few hundred levels of frequency that no more than `most` exceed."""
     levelled = counts.withColumn("level", F.expr("int(8 * log2(n))"))
@@ -67,44 +69,36 @@ def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
     return levelled.where(F.col("level") > too_many).drop("level").toArrow().combine_chunks()
 
 
-def score_unigrams(
-    documents: DataFrame, model: UnigramModel, smoothing: float = 0.1, *, head_words: int = 1 << 19, text: str = "text"
-) -> DataFrame:
-    """Replace the text by `n_tokens`, `n_known` (those counted before) and `base_score`.
-
-    The score sums log10((c + s) / (N + s (V + 1))) over the words and the end. At most `head_words`
-    frequent words are looked up inside the tasks, which keeps the hot keys and most tokens out of
-    the shuffle. All other words are joined to the full counts, so the score is exact.
-
-    A null or empty text has the end as its only token. Every row gets a result, repeated or not.
-    Other columns pass through, except that the three replace columns of their names.
-    """
-    head = share(documents.sparkSession, _frequent_words(model.counts, head_words))
-
-    def look_up(texts):
-        words, offsets = arrays.unnest(split_words(texts))
-        unique, which = arrays.distinct(words.cast(pa.binary()))
-        found = arrays.find(unique, head.value["word"])
-        gains = np.log10(1 + np.append(head.value["n"].to_numpy(), 0)[found] / smoothing)
-        rare = np.flatnonzero((found < 0)[which])
-        rare_words = arrays.nest(unique.take(which[rare]), np.searchsorted(rare, offsets))
-        return np.diff(offsets), np.add.reduceat(gains[which], offsets[:-1]), rare_words
-
-    unseen = log10(smoothing / (model.n_tokens + smoothing * (model.n_distinct + 1)))
-    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text)
-    with scratch(documents.sparkSession) as keep:
-        rows = documents.select(others.alias("row"), F.col(text).alias("text"))
-        rows = annotate(rows, "text", look_up, "n_tokens bigint, gain double, rare array<binary>").drop("text")
-        rows = materialize(rows.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row_id"))
-        rare = rows.selectExpr("row_id", "explode(rare) AS word")
-        rare = salted_join(rare, model.counts, "word", "row_id", one_in=32)
-        rare = rare.groupBy("row_id").agg(
-            F.expr("count(*) AS rare_known"), F.sum(F.log10(1 + F.col("n") / smoothing)).alias("rare_gain")
-        )
-        row = (
-            F.col("row")
-            .withField("n_tokens", F.col("n_tokens"))
-            .withField("n_known", F.expr("n_tokens - n_rare + coalesce(rare_known, 0)"))
-            .withField("base_score", F.col("n_tokens") * unseen + F.expr("gain + coalesce(rare_gain, 0)"))
-        )
-        return keep(rows.join(rare, "row_id", "left").select(row.alias("row"))).select("row.*")
+def count_unigrams(documents: DataFrame, *, frequent_words: int = 1 << 19, text: str = "text") -> UnigramModel:
+    """Count the words of all rows, and one end for each. A null text is empty; a repeated row counts each time."""
+    parts = map_partitions(documents.select(F.col(text).alias("text")), _count_words, "word binary, n bigint")
+    counts = materialize(parts.groupBy("word").agg(F.expr("sum(n) AS n")))
+    frequent = _frequent_words(counts.where(f"length(word) <= {_LONGEST_FREQUENT}"), frequent_words)
+    return UnigramModel(counts, frequent, *counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first())
+
+
+def sum_frequent_words(frequent: pa.Table, texts: pa.Array) -> pa.Array:
+    """The `WORD_SUMS` of lists of words. `gain` is what the frequent ones score above unseen words."""
+    words, offsets = arrays.unnest(texts)
+    unique, which = arrays.distinct(words)
+    found = arrays.find(unique.cast(pa.binary()), frequent["word"])
+    gains = np.log10(1 + np.append(frequent["n"].to_numpy(), 0)[found] / _SMOOTHING)
+    rare = np.flatnonzero((found < 0)[which])
+    bounds = np.searchsorted(rare, offsets)
+    sums = np.diff(offsets), np.diff(offsets - bounds), np.add.reduceat(gains[which], offsets[:-1])
+    rare_words = arrays.nest(unique.take(which[rare]), bounds)
+    return pa.StructArray.from_arrays([*sums, rare_words], ["n_tokens", "n_frequent", "gain", "rare"])
+
+
+def complete_scores(rows: DataFrame, model: UnigramModel) -> DataFrame:
+    """From a stored `row_id` and `words` (their `WORD_SUMS`): `n_tokens`, `n_known` and `base_score`."""
+    rare = salted_join(rows.selectExpr("row_id", "explode(words.rare) word"), model.counts, "word", "row_id", one_in=32)
+    terms = rare.selectExpr("row_id", "0L AS tokens", "1L AS known", f"log10(1 + n / {_SMOOTHING}D) AS gain").union(
+        rows.select("row_id", "words.n_tokens", "words.n_frequent", "words.gain")
+    )
+    unseen = log10(_SMOOTHING / (model.n_tokens + _SMOOTHING * (model.n_distinct + 1)))
+    return terms.groupBy("row_id").agg(
+        F.sum("tokens").alias("n_tokens"),
+        F.sum("known").alias("n_known"),
+        (F.sum("tokens") * unseen + F.sum("gain")).alias("base_score"),
+    )
