@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.operators.sizing import oversized_groups
+from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.session import materialize, task_count
 
 _RUN_LENGTH = 10_000
@@ -46,11 +47,13 @@ def sum_before(
     With `in_key_order` the groups are spread by range instead of by hash, which saves a later sort
     by the same keys its shuffle.
     """
-    if oversized_groups(frame, keys) is not None:
-        return sum_before_in_slices(frame, keys, order, value, name)
-    if in_key_order:
-        frame = frame.repartitionByRange(task_count(frame), *keys)
-    return frame.withColumn(name, _sum_before(value, keys, order))
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        spread = rows.repartitionByRange(task_count(rows), *keys) if in_key_order else rows
+        return spread.withColumn(name, _sum_before(value, keys, order))
+
+    in_slices = partial(sum_before_in_slices, keys=keys, order=order, value=value, name=name)
+    return by_size(oversized_groups(frame, keys), [frame], in_one_window, in_slices)
 
 
 def number_rows(

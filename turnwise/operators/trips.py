@@ -13,7 +13,7 @@ from turnwise.keys import INTERVAL, ROUTE, VOLUME
 from turnwise.operators.grids import Grid, index_of, with_grid
 from turnwise.operators.ordering import cut_range, explode_range, explode_runs, number_rows, sum_before_in_slices
 from turnwise.operators.sampling import DEFAULT_SEED
-from turnwise.operators.sizing import oversized_groups
+from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.operators.skew import salted_join
 from turnwise.operators.zones import with_endpoints
 from turnwise.session import materialize, task_count
@@ -103,12 +103,16 @@ def expand_trips(volumes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             .selectExpr("* EXCEPT (_draw)", f"if({moment} < end_s, {moment}, begin_s) AS depart_s")
         )
 
-    if oversized_groups(volumes, INTERVAL, "uses") is not None:
-        trips = departing(explode_range(volumes, "1", "uses", "_use", spread=True))
+    def in_one_window(small: DataFrame) -> DataFrame:
+        runs = cut_range(small, "1", "uses", _TRIPS_PER_ROW).repartitionByRange(task_count(small), *INTERVAL)
+        window = f"PARTITION BY {', '.join(INTERVAL)} ORDER BY {', '.join(DEPARTURE_ORDER)}"
+        return departing(explode_runs(runs, "_use")).selectExpr("*", f"row_number() OVER ({window}) - 1L AS position")
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        trips = departing(explode_range(large, "1", "uses", "_use", spread=True))
         return sum_before_in_slices(trips, INTERVAL, DEPARTURE_ORDER, "1", "position")
-    runs = cut_range(volumes, "1", "uses", _TRIPS_PER_ROW).repartitionByRange(task_count(volumes), *INTERVAL)
-    window = f"PARTITION BY {', '.join(INTERVAL)} ORDER BY {', '.join(DEPARTURE_ORDER)}"
-    return departing(explode_runs(runs, "_use")).selectExpr("*", f"row_number() OVER ({window}) - 1L AS position")
+
+    return by_size(oversized_groups(volumes, INTERVAL, "uses"), [volumes], in_one_window, in_slices)
 
 
 def as_flows(volumes: DataFrame, style: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
