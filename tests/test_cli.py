@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import documents, rows
+from tests import odd_tables
+from tests.support import at, documents, rows
 from turnwise.cli import main
 
 FILES = {
@@ -50,6 +51,26 @@ def test_scenario(run):
     assert [route.get("edges") for route in files["trips/corridor_0.xml"].iter("route")] == ["A-N-in A-S-out"] * 5
 
 
+def test_a_rerun_replaces_the_files_at_their_fixed_paths(run, tmp_path):
+    for end, vehicles in [("2024-01-01 21:05:00", 3), ("2024-01-01 23:59:59", 5)]:
+        run("scenario", *COUNT_INPUTS, "--routes", "routes.xml", *PERIOD[:3], end, "--fixed-paths")
+        files = documents(tmp_path / "out")
+        assert files.keys() == {"counts/corridor_0.xml", "trips/corridor_0.xml"}
+        assert len(files["trips/corridor_0.xml"]) == vehicles
+
+
+def test_a_second_refresh_takes_a_new_day_and_rows_with_the_last_stamp(run, spark, tmp_path):
+    def report(day, vehicles):
+        return "id-1", at(day), "N", "S", vehicles, at(day)
+
+    feed = [report("2024-11-05", 3), report("2024-11-05", 9), report("2024-11-06", 4)]
+    for so_far in (feed[:1], feed):
+        output = run("refresh", "--tables", odd_tables.write(tmp_path, {"turn_counts": so_far}), "--snapshot")
+    for table in ("corrected_bins", "daily_volumes"):
+        found = rows(spark.read.parquet(f"{output}/{table}"), "utc_date", "vehicles")
+        assert found == [(date(2024, 11, 5), 12), (date(2024, 11, 6), 4)]
+
+
 def test_demand(run, spark):
     inputs = "--routes", "routes.xml", "--edge-counts", "edges.xml", "--value-attribute", "depart=left"
     settings = "--interval", "900", "--total", "3,1", "--named-routes", "--keep-stops", "--prefix", "x", "--histograms"

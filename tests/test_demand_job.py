@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import prorate
 from tests.support import documents, frame, rows
-from turnwise.jobs.demand import synthesize_demand
+from turnwise.jobs.demand import synthesize_demand, synthesize_from_files
 from turnwise.jobs.demand_settings import INPUT_TABLES, DemandInputs, DemandOptions
 from turnwise.jobs.synthesis import pose, solve
 from turnwise.keys import COUNT_KINDS
@@ -79,6 +79,23 @@ def test_input_routes_change_by_at_most_the_bound(spark, bound, expected):
     assert demands(spark, options, (["a", "a", "z"], {"edge a": 10})) == [expected]
 
 
+@pytest.mark.parametrize("source", ["tables", "study files"])
+def test_the_trips_files_hold_each_routes_uses(spark, tables, tmp_path, source):
+    *stored, files = read_tables(spark, tables("odd").folder, *INPUT_TABLES[:3], "study_files")
+    if source == "tables":
+        run = synthesize_demand(DemandInputs(*stored), tmp_path, DemandOptions(COUNT_KINDS, 900, score=False))
+    else:
+        run = synthesize_from_files(files, tmp_path, DemandOptions(("turn", "edge"), 900, score=False))
+    written = Counter(
+        (name, int(vehicle.get("id").rpartition("_")[0] or float(vehicle.get("depart"))) // 900, route.get("edges"))
+        for name, document in documents(run.path("trips")).items()
+        for vehicle in document
+        for route in vehicle
+    )
+    volumes = rows(run.table("volumes").where("uses > 0"), "corridor_id", "interval_idx", "edges", "uses")
+    assert volumes and written == {(f"corridor_{corridor}.xml", *key): uses for corridor, *key, uses in volumes}
+
+
 def test_a_run_with_every_setting_keeps_its_totals_and_targets_in_the_written_files(spark, tables, tmp_path):
     odd, options = tables("odd"), SHOWCASE_RUNS["sampled"]
     inputs = DemandInputs(*read_tables(spark, odd.folder, *INPUT_TABLES))

@@ -36,6 +36,9 @@ _FILE_OPTIONS = {
     "--zones": "zones",
 }
 
+_FIXED_PATHS = "write the XML files directly below the output folder, at the same paths in every run"
+_SNAPSHOT = "at the end, also write the contents as plain Parquet for other tools, and print that folder"
+
 # Each live job, and the stored tables that it needs beside the feed.
 _LIVE_JOBS = {
     "bins": (live.LiveBins, ()),
@@ -53,8 +56,10 @@ def _scenario(spark: SparkSession, args: Namespace) -> str:
     inputs = args.counts, load_intersections(spark, args.intersections)
     scope = args.start, args.end, args.output, args.zone
     if not args.routes:
-        return scenarios.export_turn_counts(*inputs, *scope).folder
-    return scenarios.build_scenarios(*inputs, load_routes(spark, args.routes), *scope, args.seed, score=True).folder
+        return scenarios.export_turn_counts(*inputs, *scope, args.fixed_paths).folder
+    routes = load_routes(spark, args.routes)
+    run = scenarios.build_scenarios(*inputs, routes, *scope, args.seed, score=True, fixed_paths=args.fixed_paths)
+    return run.folder
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> str:
@@ -83,6 +88,7 @@ def _demand_options(args: Namespace, kinds: Sequence[str], strict: bool = False)
         precision=args.precision,
         histograms=args.histograms,
         style=style,
+        fixed_paths=args.fixed_paths,
         strict=strict,
         seed=args.seed,
     )
@@ -127,7 +133,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> str:
     bins = warehouse.CorrectedBins(spark, f"{args.output}/corrected_bins")
     bins.refresh(counts)
     bins.correct(files)
-    warehouse.DailyVolumes(spark, f"{args.output}/daily_volumes").refresh(counts)
+    days = warehouse.DailyVolumes(spark, f"{args.output}/daily_volumes")
+    days.refresh(counts)
+    if args.snapshot:
+        return publish(f"{args.output}/snapshots", corrected_bins=bins.read(), daily_volumes=days.read()).folder
     return args.output
 
 
@@ -145,8 +154,9 @@ def _follow(spark: SparkSession, args: Namespace) -> str:
     if needs and not args.tables:
         raise ValueError(f"this job needs --tables, a folder with {' and '.join(needs)}")
     inputs = read_tables(spark, args.tables, *needs) or [spark]
-    job(*inputs, args.output).follow(read_feed(spark, args.landing), args.every).awaitTermination()
-    return args.output
+    running = job(*inputs, args.output)
+    running.follow(read_feed(spark, args.landing), args.every).awaitTermination()
+    return publish(f"{args.output}/snapshots", result=running.result()).path("result") if args.snapshot else args.output
 
 
 def _query(spark: SparkSession, args: Namespace) -> str:
@@ -216,6 +226,7 @@ def _add_demand_options(parser: ArgumentParser) -> ArgumentParser:
     add("--named-routes", action="store_true", help="define routes once per interval and refer to them")
     add("--distribution", metavar="NAME", help="refer to one route distribution per interval")
     add("--flows", choices=FLOW_STYLES, help="write flows instead of single trips")
+    add("--fixed-paths", action="store_true", help=_FIXED_PATHS)
     add("--keep-stops", action="store_true")
     add("--geh-ok", type=float, default=GEH_OK, help="the GEH below which a count is met")
     add("--precision", type=int, default=2, help="decimals of ratio deficits")
@@ -236,6 +247,7 @@ def _parser() -> ArgumentParser:
     add = _add_route_inputs(_add_count_inputs(command("scenario", _scenario)), required=False).add_argument
     add("--start", required=True, help="the first instant, like '2024-10-28 00:00:00'; local time without an offset")
     add("--end", required=True, help="the last instant, included")
+    add("--fixed-paths", action="store_true", help=_FIXED_PATHS)
 
     add = _add_route_inputs(_add_count_inputs(command("backfill", _backfill)), required=True).add_argument
     add("--dates-per-step", type=int, default=scenarios.DATES_PER_STEP, help="the most work that a stop can cost")
@@ -253,7 +265,7 @@ def _parser() -> ArgumentParser:
     add("--code", required=True, help="the intersection")
     add("--days", type=_pair, nargs="+", required=True, metavar="DATE=LABEL")
 
-    _add_tables(command("refresh", _refresh))
+    _add_tables(command("refresh", _refresh)).add_argument("--snapshot", action="store_true", help=_SNAPSHOT)
 
     add = _add_tables(command("publish", _publish)).add_argument
     add("--name", default="scenario", help="each day's files are NAME.xml and NAME_trips.xml (%(default)s)")
@@ -264,6 +276,7 @@ def _parser() -> ArgumentParser:
     add("job", choices=_LIVE_JOBS)
     add("--landing", required=True, help="the folder in which Parquet files of counts arrive")
     add("--every", help="like '5 minutes'; by default the job ends when no files are left")
+    add("--snapshot", action="store_true", help=_SNAPSHOT)
 
     add = _add_tables(command("query", _query)).add_argument
     add("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")

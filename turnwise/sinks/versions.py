@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,11 +25,15 @@ from turnwise.session import concurrently, qualify, scratch
 
 @dataclass
 class Version:
-    """One run's outputs, and the notes that are committed with them."""
+    """One run's outputs, and the notes that are committed with them.
+
+    The `fixed` outputs are documents that lie beside the versions, where each run replaces them file by file.
+    """
 
     spark: SparkSession
     folder: str
     notes: dict[str, Any] = field(default_factory=dict)
+    fixed: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -37,7 +41,7 @@ class Version:
 
     def path(self, output: str) -> str:
         """Where one of the outputs lies."""
-        return f"{self.folder}/{output}"
+        return f"{self.folder.rpartition('/')[0] if output in self.fixed else self.folder}/{output}"
 
     def table(self, output: str) -> DataFrame:
         """Read an output that was written as a table."""
@@ -64,7 +68,7 @@ class VersionedFolder:
     def _read(self, number: int) -> Version:
         with self._system.open_input_stream(self._commit_file(number)) as stream:
             commit = json.loads(stream.read())
-        return Version(self.spark, f"{self.folder}/{commit['version']}", commit["notes"])
+        return Version(self.spark, f"{self.folder}/{commit['version']}", commit["notes"], commit["fixed"])
 
     @staticmethod
     def number_of(name: str) -> int:
@@ -89,24 +93,24 @@ class VersionedFolder:
         return self._read(number) if (number := self.number()) else None
 
     @contextmanager
-    def new_version(self) -> Iterator[Version]:
+    def new_version(self, fixed: Sequence[str] = ()) -> Iterator[Version]:
         """A version to fill; it becomes current only if the block ends without an error."""
         earlier = self.number()
-        version = Version(self.spark, f"{self.folder}/v{earlier + 1:08d}-{uuid.uuid4().hex[:8]}")
+        version = Version(self.spark, f"{self.folder}/v{earlier + 1:08d}-{uuid.uuid4().hex[:8]}", fixed=fixed)
         yield version
         if self.number() != earlier:
             raise RuntimeError(f"another job committed to {self.folder} while this one ran")
         self._system.create_dir(self._log)
         pending = f"{self._log}/{version.name}.pending"
         with self._system.open_output_stream(pending) as stream:
-            stream.write(json.dumps({"version": version.name, "notes": version.notes}).encode())
+            stream.write(json.dumps({"version": version.name, "notes": version.notes, "fixed": fixed}).encode())
         self._system.move(pending, self._commit_file(earlier + 1))
 
 
 @contextmanager
-def job_run(spark: SparkSession, folder: str | os.PathLike) -> Iterator[Version]:
+def job_run(spark: SparkSession, folder: str | os.PathLike, fixed: Sequence[str] = ()) -> Iterator[Version]:
     """A new version of a job's outputs. The tables that the job materializes on the way are removed afterwards."""
-    with scratch(spark), VersionedFolder(spark, folder).new_version() as version:
+    with scratch(spark), VersionedFolder(spark, folder).new_version(fixed) as version:
         yield version
 
 
