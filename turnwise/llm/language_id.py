@@ -21,7 +21,7 @@ from turnwise.session import materialize, scratch
 UNDETERMINED = "und"
 
 _CODE_POINTS = 0x110000
-_GRAMS_AT_ONCE = 1 << 20
+_GRAMS_AT_ONCE = 1 << 19
 _CALIBRATION_FOLDS = 8
 _TEMPERATURES = [2.0**power for power in range(9)]
 

@@ -38,12 +38,15 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, schema, strict=True)
-    ]
-    return pa.record_batch(arrays, schema)
+def _batches(results: Iterable[Columns], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's output. At its end, Arrow's spare memory is handed back, which the worker would otherwise hold on to."""
+    for columns in results:
+        arrays = [
+            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
+            for column, field in zip(columns, schema, strict=True)
+        ]
+        yield pa.record_batch(arrays, schema)
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(frame: DataFrame, source: str, kernel: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -51,11 +54,11 @@ def annotate(frame: DataFrame, source: str, kernel: Callable[[pa.Array], Columns
     _bound_batches(frame.sparkSession)
     fields = _arrow_schema(schema)
 
-    def annotations(values):
-        return _batch(kernel(values), fields).to_struct_array()
+    def annotated(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (batch.to_struct_array() for batch in _batches(map(kernel, columns), fields))
 
     # Marked like this, the kernel is not run a second time for a filter on its result.
-    compute = F.arrow_udf(annotations, schema).asNondeterministic()
+    compute = F.arrow_udf(annotated, schema).asNondeterministic()
     unused = "_" * (1 + max(map(len, frame.columns)))
     computed = frame.withColumn(unused, compute(source))
     return computed.withColumns({name: F.col(unused)[name] for name in fields.names}).drop(unused)
@@ -69,7 +72,7 @@ def map_partitions(
     fields = _arrow_schema(schema)
 
     def results(batches):
-        return (_batch(columns, fields) for columns in kernel(batch for batch in batches if batch.num_rows))
+        return _batches(kernel(batch for batch in batches if batch.num_rows), fields)
 
     return frame.mapInArrow(results, schema)
 
