@@ -41,6 +41,8 @@ class Architecture:
     def __post_init__(self):
         if not 0 <= self.overlap < self.context or min(self.width, self.hidden, self.classes, self.batch_windows) < 1:
             raise ValueError("sizes must be positive, and the overlap shorter than the context")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
 
 def _cluster(follows: np.ndarray, n_classes: int) -> np.ndarray:
@@ -95,7 +97,7 @@ class AttentionModel:
         size = sum(map(prod, self._shapes.values()))
         self.parameters = np.random.default_rng(seed).normal(0, 0.5 / sqrt(sizes.width), size).astype(np.float32)
         self._named(self.parameters).output[:] = 0
-        self._cells = self._named(np.arange(size)).embeddings
+        self._pairs = self._named(np.arange(size)).embeddings[:, ::2] // 2
         self._blocks: dict[int, AttentionBlock] = {}
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
@@ -127,12 +129,13 @@ class AttentionModel:
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log2 probability of the counted tokens."""
         rows, classes = self._rows.take(windows[:, :-1]), self._classes.take(windows[:, 1:])
-        flat = np.zeros_like(parameters)
+        # Scattering two features at a time, as one complex number, halves the cost.
+        flat, pair = np.zeros_like(parameters), np.promote_types(parameters.dtype, np.complex64)
         found, shares = self._named(flat), counted * flat.dtype.type(1 / np.count_nonzero(counted))
         for block, part in self._passes(parameters, rows, 0):
             by_input = block.backward(classes[part].ravel(), shares[part].ravel(), found)
             found.positions += by_input.sum(axis=0)
-            np.add.at(flat, self._cells.take(rows[part], axis=0).ravel(), by_input.ravel())
+            np.add.at(flat.view(pair), self._pairs.take(rows[part], axis=0).ravel(), by_input.ravel().view(pair))
         return flat
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray, overlap: int) -> tuple[np.ndarray, ...]:

@@ -18,8 +18,10 @@ from turnwise.llm.arrays import aligned
 _SAFE_TOTAL = 2.0**90
 
 
-def _unsafe(totals: np.ndarray) -> np.ndarray:
-    return (~(totals + 1 / totals < _SAFE_TOTAL)).nonzero()[0]
+def _unsafe(totals: np.ndarray, inverses: np.ndarray) -> np.ndarray:
+    """Fill in the totals' inverses, and return the columns whose softmax must be repeated with its peak subtracted."""
+    sizes = totals + np.reciprocal(totals, out=inverses)
+    return sizes[:0] if sizes[sizes.argmax()] < _SAFE_TOTAL else np.flatnonzero(~(sizes < _SAFE_TOTAL))
 
 
 class AttentionBlock:
@@ -34,20 +36,21 @@ class AttentionBlock:
         self.weights, self.priors, self.n_windows, self.skip = weights, priors.astype(dtype), n_windows, skip
         self.columns = np.arange(n_windows * (length - skip))
 
-        def blank(count: int, *shape: int) -> list[np.ndarray]:
-            return [aligned(shape if len(shape) > 1 else (*shape, len(self.columns)), dtype) for _ in range(count)]
-
-        self.keys, self.by_keys, self.factor, self.product = blank(4, n_windows, length, width)
-        self.attention, self.visible, self.by_score = blank(3, n_windows, length, length - skip)
-        self.visible *= np.tri(length).T[:, skip:]
-        self.mixed, self.final, self.by_mixed, self.by_final, self.spare = blank(5, width)
-        self.hidden, self.by_hidden, self.floor = blank(3, len(weights.up))
-        self.floor[:] = 0
-        (self.odds,), (self.sums, self.by_sums) = blank(1, len(priors)), blank(2, width + 1)
-        self.gathered, self.attended, self.totals = self.sums[:-1], self.sums[-1], aligned(self.columns.shape, dtype)
+        def blank(*shape: int) -> np.ndarray:
+            return aligned(shape if len(shape) > 1 else (*shape, len(self.columns)), dtype)
+
+        self.keys, self.attention = blank(n_windows, length, width), blank(n_windows, length, length - skip)
+        self.visible, self.zeros = blank(length, length - skip), blank(1)
+        self.visible[:], self.zeros[:] = np.tri(length).T[:, skip:], 0
         # The last row stays all ones, so that the product with the attention also gives its sums.
-        (self.values,) = blank(1, width + 1, n_windows * length)
-        self.inputs = blank(1, width)[0] if skip else self.values[:-1]
+        self.values, self.sums = blank(width + 1, n_windows * length), blank(width + 1)
+        self.inputs = blank(width) if skip else self.values[:-1]
+        self.gathered, self.attended = self.sums[:-1], self.sums[-1]
+        self.mixed, self.hidden, self.final = blank(width), blank(len(weights.up)), blank(width)
+        self.odds, self.spare = blank(len(priors)), blank(width)
+        self.totals, self.per_total, self.per_attended = blank(3)
+        self.by_hidden, self.by_sums = blank(len(weights.up)), blank(width + 1)
+        self.by_score = blank(*self.attention.shape)
         # The same arrays as one small matrix per window.
         self.per_window = SimpleNamespace()
         for name in ("values", "inputs", "spare", "sums", "by_sums"):
@@ -66,54 +69,67 @@ class AttentionBlock:
         np.matmul(self.keys, windows.spare, out=self.attention)
         np.multiply(np.exp2(self.attention, out=self.attention), self.visible, out=self.attention)
         np.matmul(windows.values, self.attention, out=windows.sums)
-        if len(unsafe := _unsafe(self.attended)):
+        if len(unsafe := _unsafe(self.attended, self.per_attended)):
             window, query = np.divmod(unsafe, self.attention.shape[2])
             scores = np.vecdot(self.keys[window], self.spare.T[unsafe, None])
             scores[self.visible[window, :, query] == 0] = -np.inf
             self.attention[window, :, query] = np.exp2(scores - scores.max(axis=1, keepdims=True))
             np.matmul(windows.values, self.attention, out=windows.sums)
-        self.gathered *= 1 / self.attended
+            np.reciprocal(self.attended, out=self.per_attended)
+        self.gathered *= self.per_attended
         np.add(np.matmul(weights.value, self.gathered, out=self.mixed), self.inputs, out=self.mixed)
-        np.maximum(np.matmul(weights.up, self.mixed, out=self.hidden), self.floor, out=self.hidden)
+        np.maximum(np.matmul(weights.up, self.mixed, out=self.hidden), self.zeros, out=self.hidden)
         np.add(np.matmul(weights.down, self.hidden, out=self.final), self.mixed, out=self.final)
         np.matmul(weights.output, self.final, out=self.odds)
         np.matmul(self.priors, np.exp2(self.odds, out=self.odds), out=self.totals)
-        if len(unsafe := _unsafe(self.totals)):
+        if len(unsafe := _unsafe(self.totals, self.per_total)):
             logits = weights.output @ self.final[:, unsafe]
             self.odds[:, unsafe] = np.exp2(logits - logits.max(axis=0))
             self.totals[unsafe] = self.priors @ self.odds[:, unsafe]
+            np.reciprocal(self.totals, out=self.per_total)
 
     def lifts(self, classes: np.ndarray) -> np.ndarray:
         """After `forward`, each position's probability of one class, relative to that class's prior."""
-        return self.odds.take(classes * len(classes) + self.columns) / self.totals
+        return self.odds.take(classes * len(classes) + self.columns) * self.per_total
 
     def backward(self, classes: np.ndarray, shares: np.ndarray, found: SimpleNamespace) -> np.ndarray:
-        """After `forward`, add the matrices' gradients of the weighted log loss to `found`; return the inputs'."""
+        """After `forward`, add the matrices' gradients of the weighted log loss to `found`; return the inputs'.
+
+        Each activation's array is reused as soon as the activation has served.
+        """
         weights, windows, spare = self.weights, self.per_window, self.spare
         # A logit's gradient is `errors` times its row's prior and its column's scale. The small matrices take both.
-        errors, scales = self.odds, shares / self.totals
+        errors, scales = self.odds, shares * self.per_total
         np.subtract.at(errors.ravel(), classes * len(classes) + self.columns, self.totals / self.priors.take(classes))
-        found.output += self.priors[:, None] * (errors @ np.multiply(self.final, scales, out=spare).T)
-        np.multiply(np.matmul(weights.output.T * self.priors, errors, out=spare), scales, out=self.by_final)
+        self.final *= scales
+        found.output += self.priors[:, None] * (errors @ self.final.T)
+        by_final = np.matmul(weights.output.T * self.priors, errors, out=self.final)
+        by_final *= scales
 
-        np.matmul(weights.down.T, self.by_final, out=self.by_hidden)
+        found.down += by_final @ self.hidden.T
+        np.matmul(weights.down.T, by_final, out=self.by_hidden)
         self.by_hidden *= self.hidden > 0
-        found.down += self.by_final @ self.hidden.T
         found.up += self.by_hidden @ self.mixed.T
-        np.add(np.matmul(weights.up.T, self.by_hidden, out=self.by_mixed), self.by_final, out=self.by_mixed)
-        found.value += self.by_mixed @ self.gathered.T
-
-        by_gathered, query = self.by_sums[:-1], log(2) * weights.query.T.copy()
-        np.multiply(np.matmul(weights.value.T, self.by_mixed, out=spare), 1 / self.attended, out=by_gathered)
-        np.negative(np.multiply(by_gathered, self.gathered, out=spare).sum(axis=0), out=self.by_sums[-1])
+        by_mixed = np.matmul(weights.up.T, self.by_hidden, out=self.mixed)
+        by_mixed += by_final
+        found.value += by_mixed @ self.gathered.T
+
+        by_gathered = np.matmul(weights.value.T, by_mixed, out=self.by_sums[:-1])
+        by_gathered *= self.per_attended
+        self.gathered *= by_gathered
+        np.negative(self.gathered.sum(axis=0), out=self.by_sums[-1])
         np.matmul(windows.values.swapaxes(1, 2), windows.by_sums, out=self.by_score)
         self.by_score *= self.attention
         np.matmul(windows.inputs, self.by_score, out=windows.spare)
+        query = np.multiply(weights.query.T, log(2), order="C")
         found.query += log(2) * (spare @ self.inputs.T)
-        self.by_mixed += np.matmul(query, spare, out=self.by_final)
-
-        np.matmul(self.by_score, np.matmul(self.keys, query, out=self.factor), out=self.by_keys)
-        self.factor.reshape(len(classes), -1)[:] = by_gathered.T
-        self.by_keys += np.matmul(self.attention, self.factor, out=self.product)
-        self.factor.reshape(len(classes), -1)[:] = self.by_mixed.T
-        return np.add(self.by_keys, self.factor, out=self.by_keys)
+        by_mixed += np.matmul(query, spare, out=by_final)
+
+        # An input is also a key and a value to later positions. These terms have a row per position.
+        by_inputs, factor = by_final.reshape(self.keys.shape), spare.reshape(self.keys.shape)
+        np.matmul(self.by_score, np.matmul(self.keys, query, out=factor), out=by_inputs)
+        factor.reshape(len(classes), -1)[:] = by_gathered.T
+        by_inputs += np.matmul(self.attention, factor, out=self.keys)
+        factor.reshape(len(classes), -1)[:] = by_mixed.T
+        by_inputs += factor
+        return by_inputs

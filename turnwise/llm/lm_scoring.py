@@ -17,9 +17,9 @@ from tiktoken import Encoding
 
 from turnwise.llm import arrays
 from turnwise.llm.attention import Architecture, AttentionModel
-from turnwise.llm.subwords import WordCache, read_vocabulary
+from turnwise.llm.subwords import read_vocabulary
 from turnwise.llm.tasks import Columns, annotate, map_groups, map_partitions, releasing_shuffles, share
-from turnwise.llm.unigrams import WORD_SUMS, UnigramModel, complete_scores, split_words, sum_frequent_words
+from turnwise.llm.unigrams import WORD_SUMS, UnigramModel, Words, complete_scores
 from turnwise.session import materialize
 
 # Where a byte-level BPE vocabulary starts a new token.
@@ -28,6 +28,8 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Tokens are counted apart by the id before them, modulo this number.
 _CONTEXTS = 128
 
+_ENCODED = f"subwords binary, words {WORD_SUMS}"
+
 
 class Vocabulary:
     """The subwords of a `tiktoken` rank file, and one more id for the end of a text."""
@@ -36,17 +38,24 @@ class Vocabulary:
         listed = map(bytes.split, read_vocabulary(spark, ranks).splitlines())
         ids = {b64decode(token): int(rank) for token, rank in listed}
         self._encoding = Encoding(ranks, pat_str=_SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
-        self.size, self._cache = max(ids.values()) + 2, WordCache()
+        self.size = max(ids.values()) + 2
         self.dtype = np.min_scalar_type(self.size)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids, as after a space. The empty word is the end."""
         encode, end = self._encoding.encode_ordinary, [self.size - 1]
-        ids = (encode(" " + word.decode(errors="replace")) if word else end for word in words)
-        return list(map(array.tobytes, map(partial(array, self.dtype.char), ids)))
+        ids = (encode(" " + word.decode(errors="replace")) if word else end for word in arrays.byte_strings(words))
+        return pa.array(map(array.tobytes, map(partial(array, self.dtype.char), ids)), pa.large_binary())
+
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each list from `split_words`."""
-        return self._cache.joined(texts, self._encode_words)
+def _encode(vocabulary: Vocabulary, frequent: pa.Table, spelt: pa.Array, texts: pa.Array) -> Columns:
+    """The frequent words come `spelt` in subwords already."""
+    words = Words(texts, frequent)
+    rare = words.found < 0
+    spelt = pa.concat_arrays([spelt.take(words.found[~rare]), vocabulary.encode(words.unique.filter(rare))])
+    places = np.where(rare, np.count_nonzero(~rare) + rare.cumsum(), (~rare).cumsum()) - 1
+    subwords, bounds = arrays.unpack(spelt.take(places[words.which]))
+    return arrays.pack(subwords, bounds[words.offsets]), words.sums()
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, unigrams: UnigramModel, text: str = "text") -> DataFrame:
@@ -55,14 +64,9 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, unigrams: Unigram
     A text is its runs between ASCII white space, with A-Z lower-cased, and then its end; a null one
     is empty. Other columns pass through, except that the three replace columns of their names.
     """
-    shared = share(documents.sparkSession, (vocabulary, unigrams.frequent))
-
-    def encode(texts):
-        (vocabulary, frequent), (words, offsets) = shared.value, arrays.unnest(split_words(texts))
-        lists = arrays.nest(words.dictionary_encode(), offsets)
-        return vocabulary.encode(lists), sum_frequent_words(frequent, lists)
-
-    encoded = annotate(documents, text, encode, f"subwords binary, words {WORD_SUMS}")
+    spelt = vocabulary.encode(unigrams.frequent["word"].combine_chunks())
+    shared = share(documents.sparkSession, (vocabulary, unigrams.frequent, spelt))
+    encoded = annotate(documents, text, lambda texts: _encode(*shared.value, texts), _ENCODED)
     return materialize(encoded.drop(text).withColumn("row_id", F.monotonically_increasing_id()))
 
 

@@ -72,22 +72,28 @@ def _frequent_words(counts: DataFrame, most: int) -> pa.Table:
 def count_unigrams(documents: DataFrame, *, frequent_words: int = 1 << 19, text: str = "text") -> UnigramModel:
     """Count the words of all rows, and one end for each. A null text is empty; a repeated row counts each time."""
     parts = map_partitions(documents.select(F.col(text).alias("text")), _count_words, "word binary, n bigint")
-    counts = materialize(parts.groupBy("word").agg(F.expr("sum(n) AS n")))
+    # The tasks have summed already, so Spark need not try again before the shuffle.
+    counts = materialize(parts.repartition("word").groupBy("word").agg(F.expr("sum(n) AS n")))
     frequent = _frequent_words(counts.where(f"length(word) <= {_LONGEST_FREQUENT}"), frequent_words)
     return UnigramModel(counts, frequent, *counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first())
 
 
-def sum_frequent_words(frequent: pa.Table, texts: pa.Array) -> pa.Array:
-    """The `WORD_SUMS` of lists of words. `gain` is what the frequent ones score above unseen words."""
-    words, offsets = arrays.unnest(texts)
-    unique, which = arrays.distinct(words)
-    found = arrays.find(unique.cast(pa.binary()), frequent["word"])
-    gains = np.log10(1 + np.append(frequent["n"].to_numpy(), 0)[found] / _SMOOTHING)
-    rare = np.flatnonzero((found < 0)[which])
-    bounds = np.searchsorted(rare, offsets)
-    sums = np.diff(offsets), np.diff(offsets - bounds), np.add.reduceat(gains[which], offsets[:-1])
-    rare_words = arrays.nest(unique.take(which[rare]), bounds)
-    return pa.StructArray.from_arrays([*sums, rare_words], ["n_tokens", "n_frequent", "gain", "rare"])
+class Words:
+    """Some texts as indices (`which`) into their `unique` words, and where each is `found` among the frequent ones."""
+
+    def __init__(self, texts: pa.Array, frequent: pa.Table):
+        words, self.offsets = arrays.unnest(split_words(texts))
+        self.unique, self.which = arrays.distinct(words.cast(pa.binary()))
+        self.found = arrays.find(self.unique, frequent["word"])
+        self._counts = np.append(frequent["n"].to_numpy(), 0)[self.found]
+
+    def sums(self) -> pa.Array:
+        """Each text's `WORD_SUMS`. `gain` is what its frequent words score above unseen ones."""
+        gains, rare = np.log10(1 + self._counts / _SMOOTHING)[self.which], np.flatnonzero((self.found < 0)[self.which])
+        bounds = np.searchsorted(rare, self.offsets)
+        sums = np.diff(self.offsets), np.diff(self.offsets - bounds), np.add.reduceat(gains, self.offsets[:-1])
+        rare_words = arrays.nest(self.unique.take(self.which[rare]), bounds)
+        return pa.StructArray.from_arrays([*sums, rare_words], ["n_tokens", "n_frequent", "gain", "rare"])
 
 
 def complete_scores(rows: DataFrame, model: UnigramModel) -> DataFrame:
