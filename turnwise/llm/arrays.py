@@ -131,12 +131,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_rows(matrix: np.ndarray) -> np.ndarray:
-    """A multiplicative 64-bit hash of the unsigned integers along the last axis. Its high bits are the well mixed."""
-    hashes = np.full(matrix.shape[:-1], _GOLDEN)
+def hash_rows(matrix: np.ndarray, dtype: DTypeLike = np.uint64) -> np.ndarray:
+    """A multiplicative hash of the unsigned integers along the last axis. Its high bits are the well mixed."""
+    factor = _GOLDEN.astype(dtype)
+    hashes = np.full(matrix.shape[:-1], factor)
     for column in np.moveaxis(matrix, -1, 0):
         hashes ^= column
-        hashes *= _GOLDEN
+        hashes *= factor
     return hashes
 
 
@@ -149,15 +150,17 @@ class Grams(NamedTuple):
     cuts: np.ndarray
 
 
-def hashed_grams(codes: np.ndarray, offsets: np.ndarray, length: int, at_once: int) -> Iterator[Grams]:
+def hashed_grams(
+    codes: np.ndarray, offsets: np.ndarray, length: int, at_once: int, dtype: DTypeLike = np.uint64
+) -> Iterator[Grams]:
     """Every n-gram that lies within a segment, in portions of bounded size however long a segment is."""
     fits = np.ones(len(codes) + length, bool)
     for back in range(1, length):
         fits[offsets[1:] - back] = False
     for begin in range(0, len(codes) - length + 1, at_once):
-        windows = sliding_window_view(codes[begin : begin + at_once + length - 1].astype(np.uint64), length)
+        windows = sliding_window_view(codes[begin : begin + at_once + length - 1].astype(dtype, copy=False), length)
         starts = np.flatnonzero(fits[begin : begin + len(windows)])
         cuts = np.searchsorted(starts, offsets - begin)
         owners = np.flatnonzero(np.diff(cuts))
         if len(starts):
-            yield Grams(starts + begin, hash_rows(windows)[starts], owners, cuts[owners])
+            yield Grams(starts + begin, hash_rows(windows, dtype).take(starts), owners, cuts[owners])

@@ -17,6 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,15 @@ from turnwise.session import materialize, scratch, task_count
 _SHINGLES_AT_ONCE = 1 << 17
 _LINES_AT_ONCE = 1 << 14
 _POSTINGS_PER_SHARD = 1_000_000
+_FILTER_SLOTS = 1 << 20
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
 # A line takes the room of one more in a block for every so many bytes.
 _LINE_BYTES = 1024
 
+# Kinds of posting: its band's only one in a batch, one that stands for several there, and one of those several.
+_SINGLE, _ENVOY, _MEMBER = range(3)
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -55,14 +60,16 @@ class LineSimilarity:
             raise ValueError("the threshold must be in (0, 1], and shingles, bands and rows positive")
 
     def band_keys(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A matrix with one hash per band and line. Multiplying by a random odd number permutes the shingles anew."""
+        """One hash per band and line, which must hold a shingle. Each random odd factor permutes the shingles anew."""
         odd = np.random.default_rng(self.seed).integers(2**32, size=self.bands * self.rows, dtype=np.uint32) | 1
-        signatures = np.full((len(offsets) - 1, len(odd)), 2**32 - 1, np.uint32)
-        for grams in arrays.hashed_grams(codes, offsets, self.shingle_chars, _SHINGLES_AT_ONCE):
-            shingles = (grams.hashes >> 32).astype(np.uint32) | 1
+        signatures = np.full((len(odd), len(offsets) - 1), 2**32 - 1, np.uint32)
+        room = arrays.aligned((_SHINGLES_AT_ONCE,), np.uint32)
+        for grams in arrays.hashed_grams(codes, offsets, self.shingle_chars, _SHINGLES_AT_ONCE, np.uint32):
+            shingles = np.bitwise_or(grams.hashes, 1, out=room[: len(grams.hashes)])
             least = [np.minimum.reduceat(np.multiply(shingles, factor, out=shingles), grams.cuts) for factor in odd]
-            signatures[grams.owners] = np.minimum(signatures[grams.owners], np.transpose(least))
-        return arrays.hash_rows(signatures.reshape(-1, self.bands, self.rows)).T
+            covered = signatures[:, grams.owners[0] : grams.owners[-1] + 1]
+            np.minimum(covered, least, out=covered)
+        return arrays.hash_rows(signatures.reshape(self.bands, self.rows, -1).swapaxes(1, 2))
 
     def similar_pairs(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs within each group of `line`s that reach the threshold, compared by their actual shingles."""
@@ -133,10 +140,12 @@ def _line_digests(texts: pa.Array) -> Columns:
     return [arrays.nest(pa.StructArray.from_arrays([numbers, *digests.T], ["line_no", "digest", "check"]), offsets)]
 
 
-def _packed(postings: np.ndarray, shards: np.ndarray, collided: bool) -> Columns:
-    """Postings that are sorted by shard, as one binary value per shard: far cheaper to shuffle than rows."""
+def _packed(bands: np.ndarray, digests: np.ndarray, n_shards: int, kind: int) -> Columns:
+    """Sorted postings as one binary value per shard: far cheaper to shuffle than rows."""
+    shards = ((digests if kind == _MEMBER else bands) >> 32) * n_shards >> 32
     offsets = arrays.runs(shards)
-    return shards[offsets[:-1]], np.full(len(offsets) - 1, collided), arrays.pack(postings.ravel(), 2 * offsets)
+    postings = arrays.pack(np.column_stack([bands, digests]).ravel(), 2 * offsets)
+    return shards[offsets[:-1]], np.full(len(postings), kind), postings
 
 
 def _post_bands(similarity: LineSimilarity, n_shards: int, texts: pa.RecordBatch) -> Iterator[Columns]:
@@ -146,40 +155,49 @@ def _post_bands(similarity: LineSimilarity, n_shards: int, texts: pa.RecordBatch
     that a crowd of lines shares reaches its shard only once per batch.
     """
     lines, _, digests, _ = _split_lines(texts["text"])
-    digests, first = np.unique(digests[:, 0].view(np.uint64), return_index=True)
+    (shingled,) = np.nonzero(pc.utf8_length(lines.view(pa.large_string())).to_numpy() >= similarity.shingle_chars)
+    digests, first = np.unique(digests[shingled, 0].view(np.uint64), return_index=True)
     for part in (slice(at, at + _LINES_AT_ONCE) for at in range(0, len(first), _LINES_AT_ONCE)):
-        codes, bounds = arrays.code_points(lines.take(first[part]))
-        shingled = np.diff(bounds) >= similarity.shingle_chars
-        bands, owners = similarity.band_keys(codes, bounds)[:, shingled].ravel(), digests[part][shingled]
+        bands = similarity.band_keys(*arrays.code_points(lines.take(shingled[first[part]]))).ravel()
         order = np.argsort(bands)
-        postings = np.column_stack([bands[order], owners[order % len(owners)]])
-        offsets = arrays.runs(postings[:, 0])
-        envoys, collided = postings[offsets[:-1]], postings[np.repeat(np.diff(offsets) > 1, np.diff(offsets))]
-        collided = collided[np.argsort(collided[:, 1])]
-        yield _packed(envoys, (envoys[:, 0] >> 32) * n_shards >> 32, collided=False)
-        yield _packed(collided, (collided[:, 1] >> 32) * n_shards >> 32, collided=True)
+        bands, owners = bands.take(order), np.tile(digests[part], similarity.bands).take(order)
+        as_before = np.append(False, bands[1:] == bands[:-1])
+        several = as_before | np.roll(as_before, -1)
+        members = np.flatnonzero(several)[np.argsort(owners[several])]
+        for kind, chosen in ((_SINGLE, ~several), (_ENVOY, several & ~as_before), (_MEMBER, members)):
+            yield _packed(bands[chosen], owners[chosen], n_shards, kind)
 
 
 def _colliding_postings(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+    """Lines that share a band: with its least digest as `bucket`, or with the `band` if it has members elsewhere."""
     for begin, end in pairwise(offsets):
         flat, bounds = arrays.unpack(rows["postings"][begin:end], np.int64)
-        bands, digests = flat[::2], flat[1::2]
-        collided = np.repeat(rows["collided"][begin:end].to_numpy(zero_copy_only=False), np.diff(bounds) // 2)
-        order = np.argsort(bands)
-        same_band = np.flatnonzero(np.diff(bands[order]) == 0)
-        meetings = same_band[digests[order[same_band]] != digests[order[same_band + 1]]]
-        collided[order[meetings]] = collided[order[meetings + 1]] = True
-        yield bands[collided], digests[collided]
+        bands, kinds = flat[::2], np.repeat(rows["kind"][begin:end].to_numpy(), np.diff(bounds) // 2)
+        # Sorting values is far cheaper than sorting indices, so the latter waits for the few bands that repeat.
+        ranked, repeats = np.sort(bands), np.zeros(_FILTER_SLOTS, bool)
+        repeats[ranked[1:][ranked[1:] == ranked[:-1]] >> 8 & _FILTER_SLOTS - 1] = True
+        suspects = np.flatnonzero(repeats[bands >> 8 & _FILTER_SLOTS - 1] | (kinds != _SINGLE))
+        order = suspects[np.argsort(bands[suspects])]
+        bands, digests, runs = bands[order], flat[1::2][order], arrays.runs(bands[order])
+        least, most, kind = (
+            np.repeat(extreme.reduceat(values, runs[:-1]), np.diff(runs))
+            for extreme, values in ((np.minimum, digests), (np.maximum, digests), (np.maximum, kinds[order]))
+        )
+        shared = (least < most) | (kind != _SINGLE)
+        settled = kind[shared] == _SINGLE
+        yield pa.array(bands[shared], mask=settled), pa.array(least[shared], mask=~settled), digests[shared]
 
 
 def _candidates(texts: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
     """The `digest` of each line that shares a band, once for each `bucket`: the least digest in such a band."""
     n_shards = max(task_count(texts), ceil(n_lines * similarity.bands / _POSTINGS_PER_SHARD))
     post = partial(_post_bands, similarity, n_shards)
-    posted = map_batches(texts.select("text"), post, "shard bigint, collided boolean, postings binary")
-    colliding = materialize(map_groups(posted, ["shard"], _colliding_postings, "band bigint, digest bigint", n_shards))
-    leaders = colliding.groupBy("band").agg(F.min("digest").alias("bucket"))
-    return materialize(salted_join(colliding, leaders, "band", "digest").select("bucket", "digest").distinct())
+    posted = map_batches(texts.select("text"), post, "shard bigint, kind tinyint, postings binary")
+    schema = "band bigint, bucket bigint, digest bigint"
+    colliding = materialize(map_groups(posted, ["shard"], _colliding_postings, schema, ceil(n_shards / 2)))
+    scattered = colliding.where("band IS NOT NULL").drop("bucket")
+    led = salted_join(scattered, scattered.groupBy("band").agg(F.min("digest").alias("bucket")), "band", "digest")
+    return materialize(colliding.where("band IS NULL").unionByName(led).drop("band").distinct())
 
 
 def _trimmed(line: Column) -> Column:
@@ -187,12 +205,16 @@ def _trimmed(line: Column) -> Column:
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the lines at some places. Joining by document keeps frequent lines from becoming hot keys."""
-    lists = wanted.groupBy("place.key").agg(F.expr("collect_list(struct(place.line_no, node, digest)) AS wanted"))
-    split = texts.join(lists, "key").select("wanted", F.split("text", "\n").alias("lines"))
-    return split.select("lines", F.inline("wanted")).select(
-        "node", "digest", _trimmed(F.get("lines", "line_no")).alias("line")
-    )
+    """Fetch the `line` at each `place`. Joining by document keeps frequent lines from becoming hot keys.
+
+    A filter of fixed size keeps most other documents out of the shuffle, until it fills up.
+    """
+    slots = F.broadcast(wanted.select(F.pmod("place.key.digest", F.lit(_FILTER_SLOTS)).alias("slot")).distinct())
+    likely = texts.join(slots, F.pmod("key.digest", F.lit(_FILTER_SLOTS)) == F.col("slot"), "left_semi")
+    lists = wanted.groupBy("place.key").agg(F.expr("collect_list(struct(node, digest, place.line_no)) AS wanted"))
+    split = likely.join(lists, "key").select("wanted", F.split("text", "\n").alias("lines"))
+    found = split.select("lines", F.inline("wanted"))
+    return found.withColumn("line", _trimmed(F.get("lines", "line_no"))).drop("lines", "line_no")
 
 
 def _surviving_lines(texts: DataFrame, similarity: LineSimilarity, block_lines: int) -> DataFrame:
@@ -202,13 +224,16 @@ def _surviving_lines(texts: DataFrame, similarity: LineSimilarity, block_lines:
     firsts = copies.agg(F.expr("min((key, line_no)) AS place"), F.expr("count(*) AS n"))
     firsts = materialize(firsts.selectExpr("monotonically_increasing_id() AS node", "digest", "place", "n"))
     candidates = _candidates(texts, firsts.selectExpr("sum(n)").first()[0] or 0, similarity)
-    fetched = materialize(_line_texts(texts, firsts.join(candidates.select("digest").distinct(), "digest")))
-    members = materialize(candidates.join(fetched, "digest").drop("digest"))
+    wanted = materialize(firsts.join(candidates.select("digest").distinct(), "digest"))
+    fetched = materialize(_line_texts(texts, wanted))
+    members = materialize(candidates.join(fetched, "digest").select("bucket", "node", "line"))
     weight = f"least(1 + octet_length(line) DIV {_LINE_BYTES}, {block_lines})"
     components = link_within_buckets(members, similarity.similar_pairs, block_lines, weight)
-    repeats = least_in_component(firsts, components, "place").where("place != least")
-    survivors = firsts.join(repeats, "node", "left_anti")
-    return survivors.groupBy("place.key").agg(F.collect_list("place.line_no").alias("kept"))
+    repeats = least_in_component(wanted, components, "place").where("place != least")
+    # A repeat enters a second time, as the complement of its number, and cancels the first.
+    marked = firsts.select("place.*").union(repeats.selectExpr("place.key", "~place.line_no"))
+    lists = marked.repartition("key").groupBy("key").agg(F.collect_list("line_no").alias("marks"))
+    return lists.selectExpr("key", "array_except(marks, transform(marks, mark -> ~mark)) AS kept")
 
 
 def drop_repeated_lines(
