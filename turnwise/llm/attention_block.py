@@ -72,7 +72,7 @@ class AttentionBlock:
         if len(unsafe := _unsafe(self.attended, self.per_attended)):
             window, query = np.divmod(unsafe, self.attention.shape[2])
             scores = np.vecdot(self.keys[window], self.spare.T[unsafe, None])
-            scores[self.visible[window, :, query] == 0] = -np.inf
+            scores[self.visible.T[query] == 0] = -np.inf
             self.attention[window, :, query] = np.exp2(scores - scores.max(axis=1, keepdims=True))
             np.matmul(windows.values, self.attention, out=windows.sums)
             np.reciprocal(self.attended, out=self.per_attended)
