@@ -65,6 +65,29 @@ def test_context_separates_abuse_from_quotation(spark):
     assert (found[len(abuse)]["n_hits"], found[len(abuse)]["n_cited"]) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    "text, terms",
+    [
+        ("you a$$hole", ["asshole"]),
+        ("YOU ID!OT", ["idiot"]),
+        ("you p@thetic m*ron", ["moron", "pathetic"]),
+        ("sooooo stuuuuupid, you idiooooot!!!", ["idiot", "stupid"]),
+        ("you idiot!Go away", ["idiot"]),
+        ("!$ you pay $5 * 3 to me@example.org *", []),
+    ],
+)
+def test_signs_and_stretched_letters_hide_no_term(text, terms):
+    _, predicted, *_, found = ToxicityModel().score(pa.array([text]))
+    assert (found.to_pylist(), predicted.tolist()) == ([terms], [bool(terms)])
+
+
+def test_a_long_text_hides_no_direct_abuse_but_dilutes_mere_mentions():
+    filler = prose(1, 20_000, ["xa", "qe"])
+    remarks = ["you worthless idiot", 'She wrote "you worthless idiot" there', "a worthless coin, a stupid mistake"]
+    predicted = ToxicityModel().score(pa.array([f"{filler}\n{remark}\n{filler}" for remark in remarks]))[1]
+    assert predicted.tolist() == [1, 0, 0]
+
+
 def test_context_does_not_reach_into_the_next_text():
     together = ToxicityModel().score(pa.array(['he said "you', "idiot", 'you" too']))[0]
     assert together[1] == ToxicityModel().score(pa.array(["idiot"]))[0][0]

@@ -35,6 +35,8 @@ REPORTING = """
 
 _QUOTATION_MARKS = "\"'«»‘’‚“”„‹›"
 _DIGITS_FOR_LETTERS = dict(zip("013457", "oieast"))
+# Within a word only. A star hides its letter, and so costs an edit.
+_SIGNS_FOR_LETTERS = dict(zip("@$!*", "asix"))
 _PLAIN, _ADDRESSES, _REPORTS = range(3)
 
 # A term's evidence is its hits per so many words, counting as many extra words, and never more than the limit.
@@ -67,15 +69,30 @@ def _packed(word: str) -> bytes:
     return word.encode("utf-32-le")
 
 
+def _read_signs(codes: np.ndarray, folded: np.ndarray) -> None:
+    """Put letters in place of the runs of signs that a word surrounds, as in "m@ron" but not in "Stop!Now"."""
+    signs = np.flatnonzero(np.isin(codes, list(map(ord, _SIGNS_FOR_LETTERS)), kind="sort"))
+    runs = arrays.runs(signs - np.arange(len(signs)))
+    before, after = signs[runs[:-1]] - 1, signs[runs[1:] - 1] + 1
+    starts_anew = (codes[before] >= ord("a")) & (codes[after] >= ord("A")) & (codes[after] <= ord("Z"))
+    inner = signs[np.repeat((folded[before] != ord(" ")) & (folded[after] != ord(" ")) & ~starts_anew, np.diff(runs))]
+    folded[inner] = arrays.translate(codes[inner], _SIGNS_FOR_LETTERS.get)
+
+
 class _Words:
-    """The runs of letters and digits in some texts, folded, as packed characters."""
+    """The runs of letters and digits in some texts, folded, as packed characters. No letter stands thrice in a row."""
 
     def __init__(self, texts: pa.Array):
         self._codes, self._bounds = arrays.code_points(texts, before="\n", after="\n")
         folded = arrays.translate(self._codes, _fold)
+        _read_signs(self._codes, folded)
         self._in_word = folded != ord(" ")
         self._starts, ends = (np.flatnonzero(self._in_word[1:] != self._in_word[:-1]) + 1).reshape(-1, 2).T
-        self.spellings = arrays.pack(folded[self._in_word], arrays.offsets_of(ends - self._starts))
+        repeats, letters = folded[1:] == folded[:-1], self._in_word.copy()
+        stretched = np.flatnonzero(repeats[1:] & repeats[:-1] & letters[2:]) + 2
+        letters[stretched] = False
+        lengths = ends - self._starts - np.bincount(np.searchsorted(ends, stretched), minlength=len(ends))
+        self.spellings = arrays.pack(folded[letters], arrays.offsets_of(lengths))
         self.offsets = np.searchsorted(self._starts, self._bounds)
 
     def quoted(self, words: np.ndarray) -> np.ndarray:
@@ -150,13 +167,16 @@ class ToxicityModel:
             cues = np.flatnonzero(roles == role)
             return np.searchsorted(cues, end) > np.searchsorted(cues, begin)
 
-        quoted, reported = words.quoted(at), near(_REPORTS)
-        context = np.where(quoted, self.context.quoted, np.where(near(_ADDRESSES), self.context.addressed, 1.0))
+        quoted, reported, addressed = words.quoted(at), near(_REPORTS), near(_ADDRESSES)
+        context = np.where(quoted, self.context.quoted, np.where(addressed, self.context.addressed, 1.0))
         context *= np.where(reported, self.context.reported, 1.0)
         trust = np.array([self.trust.get(term, 1.0) for term in self.weights])
         spelling = np.where(edits[at] > 0, trust[terms[at]] * self.per_edit ** edits[at], 1.0)
-        density = _PASSAGE_WORDS / (_PASSAGE_WORDS + np.diff(words.offsets)[owners])
-        return Hits(owners, terms[at], edits[at], context * spelling * density, quoted | reported)
+        # Plain abuse is weighed against its own passage, so that no amount of other text can hide it.
+        lengths, cited = np.diff(words.offsets)[owners], quoted | reported
+        plain_abuse = addressed & ~cited & (edits[at] == 0)
+        density = _PASSAGE_WORDS / (_PASSAGE_WORDS + np.where(plain_abuse, lengths.clip(max=_PASSAGE_WORDS), lengths))
+        return Hits(owners, terms[at], edits[at], context * spelling * density, cited)
 
     def evidence(self, hits: Hits, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct terms and their summed strengths, with offsets."""
@@ -283,8 +303,10 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(), *, text: str = "text") -> DataFrame:
     """Add `score` (0 to 1), `predicted` (1 from 0.5), `n_hits`, `n_misspelt`, `n_cited` and the `terms` found.
 
-    The score depends on the whole text alone. Case is ignored, and digits that stand for letters are
-    read as such. A word that is equally near to two terms counts for the first.
+    The score depends on the whole text alone. Case is ignored, digits and signs that stand for letters
+    are read as such, and a stretched letter costs one edit at most. A word that is equally near to two
+    terms counts for the first. Hits count less the longer the text, except for rightly spelt terms
+    that are aimed at someone.
 
     A null or empty text scores like any text without hits. Other columns pass through, except that
     the six replace columns of their names.
