@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
 from turnwise.llm.components import least_in_component, link_within_buckets
+from turnwise.llm.minhash import signatures
 from turnwise.llm.tasks import Columns, annotate, document_key, map_batches, map_groups, releasing_shuffles
 from turnwise.operators.skew import salted_join
 from turnwise.session import materialize, scratch, task_count
@@ -45,7 +46,7 @@ _SINGLE, _ENVOY, _MEMBER = range(3)
 class LineSimilarity:
     """Lines link when the Jaccard similarity of their sets of `shingle_chars` characters reaches `threshold`.
 
-    A pair with similarity s is compared with probability at least 1 - (1 - s ** rows) ** bands. For
+    A pair with similarity s is compared with probability of about 1 - (1 - s ** rows) ** bands. For
     the defaults that is 0.9991 at 0.8 and 0.99999 at 0.85, but 0.0004 at 0.2.
     """
 
@@ -60,16 +61,11 @@ class LineSimilarity:
             raise ValueError("the threshold must be in (0, 1], and shingles, bands and rows positive")
 
     def band_keys(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One hash per band and line, which must hold a shingle. Each random odd factor permutes the shingles anew."""
-        odd = np.random.default_rng(self.seed).integers(2**32, size=self.bands * self.rows, dtype=np.uint32) | 1
-        signatures = np.full((len(odd), len(offsets) - 1), 2**32 - 1, np.uint32)
-        room = arrays.aligned((_SHINGLES_AT_ONCE,), np.uint32)
-        for grams in arrays.hashed_grams(codes, offsets, self.shingle_chars, _SHINGLES_AT_ONCE, np.uint32):
-            shingles = np.bitwise_or(grams.hashes, 1, out=room[: len(grams.hashes)])
-            least = [np.minimum.reduceat(np.multiply(shingles, factor, out=shingles), grams.cuts) for factor in odd]
-            covered = signatures[:, grams.owners[0] : grams.owners[-1] + 1]
-            np.minimum(covered, least, out=covered)
-        return arrays.hash_rows(signatures.reshape(self.bands, self.rows, -1).swapaxes(1, 2))
+        """One hash per band and line, which must hold a shingle."""
+        shingles = arrays.hashed_grams(codes, offsets, self.shingle_chars, _SHINGLES_AT_ONCE, np.uint32)
+        signed = signatures(shingles, len(offsets) - 1, self.bands * self.rows, self.seed)
+        numbers = np.arange(self.bands, dtype=np.uint64)[:, None]
+        return arrays.mix(arrays.hash_rows(signed.reshape(-1, self.bands, self.rows)).T + numbers)
 
     def similar_pairs(self, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs within each group of `line`s that reach the threshold, compared by their actual shingles."""
