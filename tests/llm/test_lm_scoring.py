@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, records, sample_folder, sample_rows, words_of
 from tests.support import rows
 from turnwise.llm.attention import Architecture, AttentionModel
+from turnwise.llm.attention_block import exp2_by_squaring
 from turnwise.llm.lm_scoring import Vocabulary, encode_texts, score_texts, train_attention
 from turnwise.llm.queries import document_likelihoods
 from turnwise.llm.recipe import SUBWORD_RANKS
@@ -36,6 +37,18 @@ def test_the_gradient_equals_finite_differences(model):
     np.testing.assert_allclose(model.gradient(model.parameters, windows, counted), expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("lowest", [-10, -250, -2000])
+def test_squaring_gives_the_powers_of_two(lowest):
+    logits = np.linspace(lowest, 10, 5000, dtype=np.float32)
+    np.testing.assert_allclose(exp2_by_squaring(logits, np.empty_like(logits)), np.exp2(logits), 1e-3, 1e-6)
+
+
+def test_single_precision_scores_as_double_precision_does(model):
+    windows = np.random.default_rng(5).integers(12, size=(50, 9))
+    single = model.log_probabilities(np.float32(model.parameters), windows)
+    np.testing.assert_allclose(single, model.log_probabilities(model.parameters, windows), atol=1e-3)
+
+
 def test_huge_logits_still_give_distributions(model):
     windows = np.tile(np.arange(9), (12, 1))
     windows[:, 8] = np.arange(12)

@@ -7,16 +7,41 @@ inner loops long, and they live in arrays that are made once and are small enoug
 
 from __future__ import annotations
 
-from math import log
+from math import log, sqrt
 from types import SimpleNamespace
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from turnwise.llm.arrays import aligned
 
 # While a softmax's total stays within this factor of 1, its peak need not be found and subtracted.
 _SAFE_TOTAL = 2.0**90
 
+_SQUARINGS = 8
+
+
+def exp2_by_squaring(logits: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Powers of two, as three terms of the series for their 256th root, squared eight times.
+
+    The relative error is below 0.1% for logits within 10 of zero, and a softmax still adds up to one.
+    """
+    if logits.min() < -(1 << _SQUARINGS):
+        return np.exp2(logits, out=out)
+    np.multiply(logits, sqrt(0.5) * log(2) / (1 << _SQUARINGS), out=out)
+    out += sqrt(0.5)
+    np.square(out, out=out)
+    out += 0.5
+    for _ in range(_SQUARINGS):
+        np.square(out, out=out)
+    return out
+
+
+def _has_vector_exp2() -> bool:
+    """Without AVX-512, NumPy raises one value at a time, which is twice as slow as squaring."""
+    loops = opt_func_info("^exp2$", "float32").get("exp2", {})
+    return any(not loop["current"].startswith("baseline") for loop in loops.values())
+
 
 def _unsafe(totals: np.ndarray, inverses: np.ndarray) -> np.ndarray:
     """Fill in the totals' inverses, and return the columns whose softmax must be repeated with its peak subtracted."""
@@ -35,6 +60,7 @@ class AttentionBlock:
         (length, width), dtype = weights.positions.shape, weights.positions.dtype
         self.weights, self.priors, self.n_windows, self.skip = weights, priors.astype(dtype), n_windows, skip
         self.columns = np.arange(n_windows * (length - skip))
+        self.exp2 = exp2_by_squaring if dtype == np.float32 and not _has_vector_exp2() else np.exp2
 
         def blank(*shape: int) -> np.ndarray:
             return aligned(shape if len(shape) > 1 else (*shape, len(self.columns)), dtype)
@@ -67,7 +93,7 @@ class AttentionBlock:
             windows.inputs[:] = windows.values[:, :-1, self.skip :]
         np.matmul(weights.query, self.inputs, out=self.spare)
         np.matmul(self.keys, windows.spare, out=self.attention)
-        np.multiply(np.exp2(self.attention, out=self.attention), self.visible, out=self.attention)
+        np.multiply(self.exp2(self.attention, out=self.attention), self.visible, out=self.attention)
         np.matmul(windows.values, self.attention, out=windows.sums)
         if len(unsafe := _unsafe(self.attended, self.per_attended)):
             window, query = np.divmod(unsafe, self.attention.shape[2])
@@ -81,7 +107,7 @@ class AttentionBlock:
         np.maximum(np.matmul(weights.up, self.mixed, out=self.hidden), self.zeros, out=self.hidden)
         np.add(np.matmul(weights.down, self.hidden, out=self.final), self.mixed, out=self.final)
         np.matmul(weights.output, self.final, out=self.odds)
-        np.matmul(self.priors, np.exp2(self.odds, out=self.odds), out=self.totals)
+        np.matmul(self.priors, self.exp2(self.odds, out=self.odds), out=self.totals)
         if len(unsafe := _unsafe(self.totals, self.per_total)):
             logits = weights.output @ self.final[:, unsafe]
             self.odds[:, unsafe] = np.exp2(logits - logits.max(axis=0))
