@@ -3,6 +3,7 @@
 import random
 import zlib
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,34 @@ def test_training_learns_new_terms_and_clears_innocent_neighbours(spark):
     assert rows(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 1), (3, 0), (4, 0)]
 
 
+def coined(prefix, n):
+    return [prefix + "".join(letters) for letters in product("bcdfghjklm", "aeiou", "npqrstvwxz", "aeiouylrmn")][:n]
+
+
+def test_near_copies_of_long_toxic_texts_displace_no_term(spark):
+    originals = [coined(prefix, 1500) for prefix in ("wa", "we", "wo")]
+    labelled = [
+        (" ".join(word for at, word in enumerate(words) if at % 40 != copy), 1)
+        for words in originals
+        for copy in range(40)
+    ]
+    labelled += [(f"{prose(seed, 30)} snarfblat", 1) for seed in range(8)]
+    labelled += [(prose(seed, 30), 0) for seed in range(8, 200)]
+    model = train_toxicity(frame(spark, "text string, toxic int", labelled).repartition(3))
+    assert "snarfblat" in model.weights
+    assert not any(word in model.weights for words in originals for word in words)
+    assert model.score(pa.array([f"{prose(900, 30)} snarfblat", " ".join(originals[0][:30])]))[1].tolist() == [1, 0]
+
+
+def test_every_word_that_the_labels_single_out_can_become_a_term(spark):
+    terms = coined("gra", 4200)
+    labelled = [(f"{term} {other}", 1) for term in terms for other in ("here", "there")]
+    labelled += [(f"{word} {other}", 0) for word in coined("mi", 4200) for other in ("here", "there")]
+    model = train_toxicity(frame(spark, "text string, toxic int", labelled))
+    assert len(set(terms) - set(model.weights)) == 0
+    assert model.score(pa.array(terms))[1].all()
+
+
 def test_one_sided_labels_leave_the_prior(spark):
     assert train_toxicity(frame(spark, "text string, toxic int", [("calm", 0), ("idiot", None)])) == ToxicityModel()
 

@@ -11,13 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm import arrays
+from turnwise.llm.components import connected_components
 from turnwise.llm.fuzzy_terms import LONGEST_TERM, TermTrie
+from turnwise.llm.minhash import signatures
 from turnwise.llm.subwords import WordCache
 from turnwise.llm.tasks import Columns, annotate, map_batches, share
+from turnwise.operators.skew import measured_join
 from turnwise.session import materialize, scratch
 
 # Common English insults, which the lexicon holds before it has seen any label.
@@ -46,6 +50,10 @@ _PASSAGE_WORDS, _MOST_EVIDENCE = 100, 2.0
 _RIDGE, _LASSO = 0.01, 0.02
 _FIT_STEPS, _FIT_RATE = 600, 0.1
 
+# Two texts share a band, and so are near copies, 99 times in 100 at a Jaccard similarity of 0.75, and twice at 0.3.
+_SHINGLE_WORDS, _BANDS, _BAND_ROWS = 3, 24, 6
+_SHINGLES_AT_ONCE, _SIGNATURE_SEED = 1 << 19, 42
+
 
 @dataclass(frozen=True)
 class Context:
@@ -199,29 +207,69 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _bands(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each text's digest, label and MinHash bands. A text shorter than a shingle has no near copies."""
+    words = _Words(batch["text"])
+    spellings, which = arrays.distinct(words.spellings)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, arrays.byte_strings(spellings)), np.uint32)[which]
+    shingles = arrays.hashed_grams(hashes, words.offsets, _SHINGLE_WORDS, _SHINGLES_AT_ONCE, np.uint32)
+    signed = np.diff(words.offsets) >= _SHINGLE_WORDS
+    places = signatures(shingles, batch.num_rows, _BANDS * _BAND_ROWS, _SIGNATURE_SEED)[signed]
+    bands = arrays.hash_rows(places.reshape(-1, _BANDS, _BAND_ROWS)).view(np.int64)
+    yield batch["digest"].filter(signed), batch["toxic"].filter(signed), arrays.nest_rows(bands)
+
+
+def _near_copies(rows: DataFrame) -> DataFrame:
+    """The `digest` of each text that has near copies under its label, and that of one of them as their `family`."""
+    bands = materialize(map_batches(rows, _bands, "node bigint, toxic boolean, bands array<bigint>"))
+    members = bands.selectExpr("node", "toxic", "posexplode(bands) AS (place, band)")
+    members = members.selectExpr("node", "xxhash64(toxic, place, band) AS bucket")
+    buckets = members.groupBy("bucket").agg(F.expr("min(node) AS peer"), F.expr("count(*) AS n"))
+    links = measured_join(members, materialize(buckets.where("n > 1").drop("n")), "bucket", "node")
+    return connected_components(links.select("node", "peer")).selectExpr("node AS digest", "root AS family")
+
+
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """In how many toxic and clean texts of a batch each word occurs."""
+    """In how many toxic and clean texts of a batch each word occurs, for each family and for the texts without one."""
     words = _Words(batch["text"])
     spellings, which = arrays.distinct(words.spellings)
     cells = np.sort(which.astype(np.int64) * batch.num_rows + arrays.owners_of(words.offsets))
     which, texts = np.divmod(cells[arrays.runs(cells)[:-1]], batch.num_rows)
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-    yield spellings, *(np.bincount(which[side], minlength=len(spellings)) for side in (toxic, ~toxic))
+    families = batch["family"].dictionary_encode(null_encoding="encode")
+    pairs, pair_of = np.unique(which * batch.num_rows + families.indices.to_numpy()[texts], return_inverse=True)
+    which, family = np.divmod(pairs, batch.num_rows)
+    counts = (np.bincount(pair_of[side], minlength=len(pairs)) for side in (toxic, ~toxic))
+    yield spellings.take(which), families.dictionary.take(family), *counts
+
+
+def _word_counts(rows: DataFrame) -> DataFrame:
+    """In how many `toxic` and `clean` texts each `word` occurs. A family is one text, with all its members' words."""
+    sides = "toxic", "clean"
+    return (
+        map_batches(rows, _count_words, "word binary, family bigint, toxic bigint, clean bigint")
+        .groupBy("word", "family")
+        .agg(*(F.expr(f"if(family IS NULL, sum({side}), least(sum({side}), 1)) AS {side}") for side in sides))
+        .groupBy("word")
+        .agg(*(F.expr(f"sum({side}) AS {side}") for side in sides))
+    )
 
 
-def _suspects(counts: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """Words that at least triple the odds of a text being toxic, the surest first."""
+def _suspects(counts: DataFrame, toxic_share: float) -> list[str]:
+    """All words that at least triple the odds of a text being toxic, the surest first."""
     suspects = counts.where(
         f"toxic > 1 AND length(word) <= {4 * LONGEST_TERM} AND toxic * {1 - toxic_share} > clean * {3 * toxic_share}"
     )
-    surest = suspects.orderBy(F.expr("toxic / (toxic + clean + 5)").desc(), "word").take(max_terms)
-    return [bytes(row.word).decode("utf-32-le") for row in surest]
+    found = suspects.selectExpr("word", "toxic / (toxic + clean + 5) AS sureness").toArrow()
+    surest = found.sort_by([("sureness", "descending"), ("word", "ascending")])
+    return [word.decode("utf-32-le") for word in surest["word"].to_pylist()]
 
 
 def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Logistic regression without negative weights, by projected Adam steps, drawn towards the model's weights.
 
     Words that merely keep toxic company, as in the copies of one toxic text, end at zero and are dropped.
+    The texts of a `family` share the weight of one.
     """
     shared = share(sample.sparkSession, replace(model, max_edits=0))
 
@@ -230,13 +278,15 @@ def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
         return arrays.nest(terms, offsets), arrays.nest(strengths, offsets)
 
     table = annotate(sample, "text", features, "terms array<int>, strengths array<double>").drop("text").toArrow()
-    table = table.sort_by([("digest", "ascending"), ("toxic", "ascending")])
+    table = table.sort_by("digest")
+    _, family, sizes = np.unique(table["family"].to_numpy(), return_inverse=True, return_counts=True)
     (terms, offsets), (strengths, _) = (arrays.unnest(table[name].combine_chunks()) for name in ("terms", "strengths"))
     texts, terms, strengths = arrays.owners_of(offsets), terms.to_numpy(), strengths.to_numpy()
     toxic, prior = table["toxic"].to_numpy(), np.array([*model.weights.values(), model.bias])
     fitted, momentum, scale, price = prior.copy(), 0, 0, _LASSO * (prior[:-1] == 0)
     for step in range(1, _FIT_STEPS + 1):
         errors = _sigmoid(fitted[-1] + np.bincount(texts, fitted[terms] * strengths, len(toxic))) - toxic
+        errors /= sizes[family]
         gradient = np.append(np.bincount(terms, errors[texts] * strengths, len(prior) - 1) + price, errors.sum())
         # Prior weights grow with the bias, so a term that the labels never show still decides as it did.
         anchor = np.append(prior[:-1] * max(1, fitted[-1] / min(prior[-1], -1)), prior[-1])
@@ -269,7 +319,6 @@ def train_toxicity(
     labelled: DataFrame,
     prior: ToxicityModel = ToxicityModel(),
     *,
-    max_terms: int = 4000,
     max_innocent: int = 100_000,
     max_fit_rows: int = 50_000,
     text: str = "text",
@@ -277,25 +326,31 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Extend and reweigh a lexicon from labelled texts.
 
-    Words are counted over all of them, to find up to `max_terms` new terms and `max_innocent`
-    ordinary words that resemble a term. Only the weights are fitted on a sample, of at most
-    `max_fit_rows` texts chosen by their hash.
+    Words are counted over all of them, to find the candidates for new terms and up to `max_innocent`
+    ordinary words that resemble a term. Every candidate enters the fit, which decides the lexicon.
+    Only the weights are fitted on a sample, of at most `max_fit_rows` texts chosen by their hash.
+
+    Near copies under one label count as one text, in the counts and in the fit, and further copies
+    take only the room that distinct texts leave in the sample.
 
     Rows with a null text or label are skipped, and equal rows count once. Unless both labels occur,
     the prior is returned.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("boolean").alias("toxic")).dropna()
     with scratch(labelled.sparkSession):
-        rows = materialize(rows.withColumn("digest", F.xxhash64("text")).dropDuplicates(["digest", "toxic"]))
-        n_rows, n_toxic = rows.selectExpr("count(*)", "count_if(toxic)").first()
-        if n_toxic in (0, n_rows):
+        rows = materialize(rows.withColumn("digest", F.xxhash64("text", "toxic")).dropDuplicates(["digest"]))
+        grouped = rows.join(_near_copies(rows), "digest", "left")
+        members = grouped.selectExpr("digest", "toxic", "coalesce(family, digest) AS family")
+        n_rows, n_families, n_toxic = members.selectExpr(
+            "count(*)", "count_if(family = digest)", "count_if(family = digest AND toxic)"
+        ).first()
+        if n_toxic in (0, n_families):
             return prior
-        counts = map_batches(rows, _count_words, "word binary, toxic bigint, clean bigint").groupBy("word")
-        counts = materialize(counts.agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean")))
-        suspects = dict.fromkeys(_suspects(counts, n_toxic / n_rows, max_terms), 0.0)
-        likely = rows.select("digest", "toxic").where(F.pmod("digest", F.lit(n_rows)) < 2 * max_fit_rows)
-        chosen = F.broadcast(likely.orderBy("digest", "toxic").limit(max_fit_rows))
-        sample = rows.join(chosen, ["digest", "toxic"], "left_semi")
+        counts = materialize(_word_counts(grouped))
+        suspects = dict.fromkeys(_suspects(counts, n_toxic / n_families), 0.0)
+        likely = members.where(f"pmod(digest, if(family = digest, {n_families}, {n_rows})) < {2 * max_fit_rows}")
+        chosen = likely.drop("toxic").orderBy(F.expr("family != digest"), "digest").limit(max_fit_rows)
+        sample = rows.join(F.broadcast(chosen), "digest")
         fitted = _fit_weights(replace(prior, weights={**suspects, **prior.weights}), sample)
         return _clear_innocent(fitted, counts, max_innocent)
 
