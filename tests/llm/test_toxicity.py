@@ -89,6 +89,25 @@ def test_a_long_text_hides_no_direct_abuse_but_dilutes_mere_mentions():
     assert predicted.tolist() == [1, 0, 0]
 
 
+@pytest.mark.parametrize("remark", ["shut up you worthles pathettic morron", "what a stupid worthless pathetic loser"])
+def test_a_long_text_hides_no_misspelt_or_unaddressed_abuse(remark):
+    fillers = [prose(1, n_words, ["xa", "qe"]) for n_words in (0, 497, 20_000)]
+    texts = [f"{before} {remark} {after}" for before, after in product(fillers, repeat=2)]
+    assert ToxicityModel().score(pa.array(texts))[1].all()
+
+
+def test_a_text_scores_as_the_stronger_of_its_whole_and_its_passages():
+    weights, chance = {"idiot": 0.3, "moron": 1.0, "scum": 2.0}, random.Random(1)
+    texts = [chance.choices([*weights, "xa"], [9, 3, 1, chance.choice([50, 400])], k=n) for n in range(0, 600, 20)]
+
+    def logit(words):
+        return sum(weight * min(2, 100 * words.count(term) / (100 + len(words))) for term, weight in weights.items())
+
+    best = [max(map(logit, [words, *(words[at : at + 101] for at in range(len(words) - 100))])) for words in texts]
+    scores = ToxicityModel(weights).score(pa.array(list(map(" ".join, texts))))[0]
+    assert scores == pytest.approx(1 / (1 + np.exp(4 - np.array(best))))
+
+
 def test_context_does_not_reach_into_the_next_text():
     together = ToxicityModel().score(pa.array(['he said "you', "idiot", 'you" too']))[0]
     assert together[1] == ToxicityModel().score(pa.array(["idiot"]))[0][0]

@@ -49,6 +49,7 @@ _PASSAGE_WORDS, _MOST_EVIDENCE = 100, 2.0
 # The pull of the prior weights, and the price of a new one, against the log loss summed over texts.
 _RIDGE, _LASSO = 0.01, 0.02
 _FIT_STEPS, _FIT_RATE = 600, 0.1
+_STEPS_PER_PASSAGE_SEARCH = 10
 
 # Two texts share a band, and so are near copies, 99 times in 100 at a Jaccard similarity of 0.75, and twice at 0.3.
 _SHINGLE_WORDS, _BANDS, _BAND_ROWS = 3, 24, 6
@@ -114,13 +115,61 @@ class _Words:
 
 
 class Hits(NamedTuple):
-    """Every occurrence of a term: its text, term, edits and strength, and whether it is only cited."""
+    """Every occurrence of a term: its text, term, edits and strength, and whether it is only cited.
+
+    `places` number the words, with more than a passage between texts. A `local` strength is that within a passage.
+    """
 
     texts: np.ndarray
     terms: np.ndarray
     edits: np.ndarray
     strengths: np.ndarray
     cited: np.ndarray
+    places: np.ndarray
+    local: np.ndarray
+
+
+class _Evidence:
+    """Each text's distinct `terms`, with `offsets`, and their strengths in the `whole` text or in a passage.
+
+    A passage is a hit and the `_PASSAGE_WORDS` words before it, and weighs as much as a text of that length would.
+    """
+
+    def __init__(self, hits: Hits, n_texts: int, n_terms: int):
+        cells, self._cell_of = np.unique(hits.texts * n_terms + hits.terms, return_inverse=True)
+        self.texts, self.terms = np.divmod(cells, max(1, n_terms))
+        self.offsets = np.searchsorted(self.texts, np.arange(n_texts + 1))
+        self._hits, self.whole = hits, self._summed(hits.strengths)
+        self._firsts = np.searchsorted(hits.places, hits.places - _PASSAGE_WORDS)
+        # What a hit adds to its term's limited evidence on entering a sliding passage, and takes away on leaving.
+        keys = hits.terms.astype(np.int64) * (hits.places.max(initial=0) + _PASSAGE_WORDS + 1) + hits.places
+        order = np.argsort(keys)
+        keys, own = keys[order], hits.local[order]
+        sums = np.append(0, np.cumsum(own))
+        earlier = sums[:-1] - sums[np.searchsorted(keys, keys - _PASSAGE_WORDS)]
+        later = sums[np.searchsorted(keys, keys + _PASSAGE_WORDS, side="right")] - sums[1:]
+        self._changes = np.empty((2, len(own)))
+        self._changes[:, order] = np.clip(_MOST_EVIDENCE - np.array([earlier, later]), 0, own)
+
+    def _summed(self, strengths: np.ndarray) -> np.ndarray:
+        return np.minimum(np.bincount(self._cell_of, strengths), _MOST_EVIDENCE)
+
+    def logits(self, weights: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        """Each text's weighted evidence, without the bias."""
+        return np.bincount(self.texts, weights[self.terms] * strengths, len(self.offsets) - 1)
+
+    def strengths(self, weights: np.ndarray) -> np.ndarray:
+        """The terms' summed strengths in the whole text, or in its strongest passage if that weighs more."""
+        hits = self._hits
+        entered, left = (np.append(0, np.cumsum(changes)) for changes in self._changes * weights[hits.terms])
+        sums, runs = entered[1:] - left[self._firsts], arrays.runs(hits.texts)
+        peaks = np.flatnonzero(sums == np.repeat(np.maximum.reduceat(sums, runs[:-1]), np.diff(runs)))
+        lasts = peaks[np.searchsorted(peaks, runs[:-1])]
+        inside = np.zeros(len(sums), bool)
+        inside[arrays.spans(self._firsts[lasts], lasts + 1 - self._firsts[lasts])] = True
+        passage = self._summed(hits.local * inside)
+        stronger = self.logits(weights, passage) > self.logits(weights, self.whole)
+        return np.where(stronger[self.texts], passage, self.whole)
 
 
 @dataclass(frozen=True)
@@ -184,23 +233,17 @@ class ToxicityModel:
         lengths, cited = np.diff(words.offsets)[owners], quoted | reported
         plain_abuse = addressed & ~cited & (edits[at] == 0)
         density = _PASSAGE_WORDS / (_PASSAGE_WORDS + np.where(plain_abuse, lengths.clip(max=_PASSAGE_WORDS), lengths))
-        return Hits(owners, terms[at], edits[at], context * spelling * density, cited)
-
-    def evidence(self, hits: Hits, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's distinct terms and their summed strengths, with offsets."""
-        cells, which = np.unique(hits.texts * len(self.weights) + hits.terms, return_inverse=True)
-        texts, terms = np.divmod(cells, max(1, len(self.weights)))
-        strengths = np.minimum(np.bincount(which, hits.strengths), _MOST_EVIDENCE)
-        return terms, strengths, np.searchsorted(texts, np.arange(n_texts + 1))
+        local = context * spelling * _PASSAGE_WORDS / (_PASSAGE_WORDS + lengths.clip(max=_PASSAGE_WORDS + 1))
+        strengths, places = context * spelling * density, at + owners * _PASSAGE_WORDS
+        return Hits(owners, terms[at], edits[at], strengths, cited, places, np.maximum(local, strengths))
 
     def score(self, texts: pa.Array) -> Columns:
-        hits = self.hits(texts)
-        terms, strengths, offsets = self.evidence(hits, len(texts))
-        weighted = strengths * np.array(list(self.weights.values()))[terms]
-        scores = _sigmoid(self.bias + np.bincount(arrays.owners_of(offsets), weighted, len(texts)))
+        hits, weights = self.hits(texts), np.array(list(self.weights.values()))
+        evidence = _Evidence(hits, len(texts), len(weights))
+        scores = _sigmoid(self.bias + evidence.logits(weights, evidence.strengths(weights)))
         counts = (np.bincount(hits.texts[chosen], minlength=len(texts)) for chosen in (..., hits.edits > 0, hits.cited))
-        names = pa.array(list(self.weights), pa.string()).take(terms)
-        return scores, (scores >= 0.5).astype(np.int32), *counts, arrays.nest(names, offsets)
+        names = pa.array(list(self.weights), pa.string()).take(evidence.terms)
+        return scores, (scores >= 0.5).astype(np.int32), *counts, arrays.nest(names, evidence.offsets)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -265,27 +308,44 @@ def _suspects(counts: DataFrame, toxic_share: float) -> list[str]:
     return [word.decode("utf-32-le") for word in surest["word"].to_pylist()]
 
 
+def _collect_evidence(model: ToxicityModel, sample: DataFrame) -> tuple[pa.Table, _Evidence]:
+    """The sample's labels and families in a fixed order, and the evidence of its rightly spelt hits."""
+    shared = share(sample.sparkSession, replace(model, max_edits=0))
+    types = {"terms": "int", "strengths": "double", "gaps": "int", "local": "double"}
+
+    def features(texts):
+        hits = shared.value.hits(texts)
+        offsets = np.searchsorted(hits.texts, np.arange(len(texts) + 1))
+        gaps = np.diff(hits.places, prepend=-_PASSAGE_WORDS - 1).clip(max=_PASSAGE_WORDS + 1)
+        return [arrays.nest(values, offsets) for values in (hits.terms, hits.strengths, gaps, hits.local)]
+
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    table = annotate(sample, "text", features, schema).drop("text").toArrow().sort_by("digest")
+    columns = [arrays.unnest(table[name].combine_chunks()) for name in types]
+    terms, strengths, gaps, local = (values.to_numpy() for values, _ in columns)
+    texts, unused = arrays.owners_of(columns[0][1]), np.zeros(len(terms), bool)
+    hits = Hits(texts, terms, unused, strengths, unused, np.cumsum(gaps, dtype=np.int64), local)
+    return table.select(["toxic", "family"]), _Evidence(hits, table.num_rows, len(model.weights))
+
+
 def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Logistic regression without negative weights, by projected Adam steps, drawn towards the model's weights.
 
     Words that merely keep toxic company, as in the copies of one toxic text, end at zero and are dropped.
     The texts of a `family` share the weight of one.
-    """
-    shared = share(sample.sparkSession, replace(model, max_edits=0))
-
-    def features(texts):
-        terms, strengths, offsets = shared.value.evidence(shared.value.hits(texts), len(texts))
-        return arrays.nest(terms, offsets), arrays.nest(strengths, offsets)
 
-    table = annotate(sample, "text", features, "terms array<int>, strengths array<double>").drop("text").toArrow()
-    table = table.sort_by("digest")
+    A clean label holds for every passage, so the strongest one counts, sought anew as the weights move.
+    A toxic text counts as a whole, since its strongest passage would teach nothing about its other terms.
+    """
+    table, evidence = _collect_evidence(model, sample)
+    texts, terms = evidence.texts, evidence.terms
     _, family, sizes = np.unique(table["family"].to_numpy(), return_inverse=True, return_counts=True)
-    (terms, offsets), (strengths, _) = (arrays.unnest(table[name].combine_chunks()) for name in ("terms", "strengths"))
-    texts, terms, strengths = arrays.owners_of(offsets), terms.to_numpy(), strengths.to_numpy()
     toxic, prior = table["toxic"].to_numpy(), np.array([*model.weights.values(), model.bias])
     fitted, momentum, scale, price = prior.copy(), 0, 0, _LASSO * (prior[:-1] == 0)
     for step in range(1, _FIT_STEPS + 1):
-        errors = _sigmoid(fitted[-1] + np.bincount(texts, fitted[terms] * strengths, len(toxic))) - toxic
+        if (step - 1) % _STEPS_PER_PASSAGE_SEARCH == 0:
+            strengths = np.where(toxic[texts], evidence.whole, evidence.strengths(fitted[:-1]))
+        errors = _sigmoid(fitted[-1] + evidence.logits(fitted[:-1], strengths)) - toxic
         errors /= sizes[family]
         gradient = np.append(np.bincount(terms, errors[texts] * strengths, len(prior) - 1) + price, errors.sum())
         # Prior weights grow with the bias, so a term that the labels never show still decides as it did.
@@ -361,7 +421,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     The score depends on the whole text alone. Case is ignored, digits and signs that stand for letters
     are read as such, and a stretched letter costs one edit at most. A word that is equally near to two
     terms counts for the first. Hits count less the longer the text, except for rightly spelt terms
-    that are aimed at someone.
+    that are aimed at someone. But a text scores at least as high as its strongest passage, of hits at
+    most 100 words apart, so no amount of other text hides one.
 
     A null or empty text scores like any text without hits. Other columns pass through, except that
     the six replace columns of their names.
