@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,26 +55,40 @@ class _SortedTable:
         self._hashes, self._values = hashes[order], values[order].astype(np.float32)
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self._hashes):
+            return np.full(len(hashes), default, np.float32)
         at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
         return np.where(self._hashes[at] == hashes, self._values[at], default)
 
 
+class GramCounts(NamedTuple):
+    """The kept `grams` of one length with their `counts`, and what all grams of that length add up to.
+
+    `totals` are those of each kept gram's context. Of all `distinct` grams, so many count `once` and `twice`.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    distinct: int
+    once: int
+    twice: int
+
+
 class KneserNey:
-    """An interpolated Kneser-Ney model (Chen and Goodman, 1998) from the counts of its longest n-grams."""
+    """An interpolated Kneser-Ney model (Chen and Goodman, 1998) from the counts of each length, the shortest first."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.alphabet_size = len(np.unique(grams[:, -1]))
+    def __init__(self, lengths: Sequence[GramCounts]):
+        self.alphabet_size = lengths[0].distinct
         self._orders = []
-        while grams.shape[1]:
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+        for grams, counts, totals, _, once, twice in lengths:
             discount = once / (once + 2 * twice) if once and twice else 0.75
-            contexts, context_of = np.unique(arrays.hash_rows(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            discounted = _SortedTable(arrays.hash_rows(grams), (counts - discount) / totals[context_of])
-            reserved = _SortedTable(contexts, discount * np.bincount(context_of) / totals)
-            self._orders.insert(0, (discounted, reserved))
-            # A shorter gram counts once for each symbol that it follows.
-            grams, counts = np.unique(grams[:, 1:], axis=0, return_counts=True)
+            contexts, first, context_of = np.unique(arrays.hash_rows(grams[:, :-1]), True, True)
+            discounted = _SortedTable(arrays.hash_rows(grams), (counts - discount) / totals)
+            # A context passes on its discounts and the whole count of its pruned grams.
+            pruned = totals[first] - np.bincount(context_of, counts)
+            reserved = _SortedTable(contexts, (discount * np.bincount(context_of) + pruned) / totals[first])
+            self._orders.append((discounted, reserved))
 
     @staticmethod
     def keys(grams: np.ndarray) -> list[tuple]:
@@ -148,25 +163,51 @@ def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
             yield np.full(len(starts), part), spelt, np.bincount(which)
 
 
-def _frequent_grams(texts: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """The grams that make up at least 1 / `max_grams` of their `language`: `n` in all, `n_fit` outside calibration."""
+def _all_grams(texts: DataFrame, order: int) -> DataFrame:
+    """The count `n` of every `gram` of every `length` in its `language`, and for the `trial` outside calibration."""
     parts = texts.selectExpr("2 * language + int(calibrates) AS part", "text")
-    counts = materialize(
+    longest = materialize(
         map_batches(parts, partial(_count_grams, order), "part bigint, gram binary, n bigint")
         .groupBy(F.expr("part DIV 2 AS language"), "gram")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(if(part % 2 = 0, n, 0)) AS n_fit"))
+        .agg(F.expr("sum(n) AS n_all"), F.expr("sum(if(part % 2 = 0, n, 0)) AS n_fit"))
+        .selectExpr("language", "gram", "stack(2, false, n_all, true, n_fit) AS (trial, n)")
+        .where("n > 0")
     )
-    totals = counts.groupBy("language").agg(F.expr("sum(n) AS total"))
-    return counts.join(F.broadcast(totals), "language").where(f"n >= total / {max_grams}").drop("total").toArrow()
+    lengths = [longest]
+    for _ in range(order - 1):
+        # A shorter gram counts once for each symbol that it follows.
+        endings = lengths[-1].withColumn("gram", F.expr("substring(gram, 5)"))
+        lengths.append(endings.groupBy("language", "gram", "trial").agg(F.expr("count(*) AS n")))
+    return reduce(DataFrame.unionByName, lengths).selectExpr(
+        "*", "length(gram) DIV 4 AS length", "substring(gram, 1, length(gram) - 4) AS context"
+    )
+
+
+def _kept_grams(grams: DataFrame, max_grams: int) -> tuple[pa.Table, pa.Table]:
+    """The grams that a model keeps, with their context's `total`, and a summary of each length. Sums cover all grams.
+
+    A length with more than `max_grams` grams keeps those that make up at least 1 / `max_grams` of it.
+    """
+    grams, keys = materialize(grams), ["language", "trial", "length"]
+    sums = "count(*) AS n_grams", "count_if(n = 1) AS once", "count_if(n = 2) AS twice", "sum(n) AS mass"
+    summary = materialize(grams.groupBy(*keys).agg(*map(F.expr, sums)))
+    totals = grams.groupBy(*keys, "context").agg(F.expr("sum(n) AS total"))
+    kept = grams.join(F.broadcast(summary), keys).where(f"n_grams <= {max_grams} OR n >= mass / {max_grams}")
+    return kept.join(totals, [*keys, "context"]).select(*keys, "gram", "n", "total").toArrow(), summary.toArrow()
 
 
-def _models(counts: pa.Table, column: str, languages: list[str], order: int) -> dict[str, KneserNey]:
+def _models(kept: pa.Table, summary: pa.Table, languages: list[str], *, trial: bool) -> dict[str, KneserNey]:
     models = {}
     for number, name in enumerate(languages):
-        own = counts.filter((pc.field("language") == number) & (pc.field(column) > 0))
-        if own.num_rows:
-            grams, _ = arrays.unpack(own["gram"].combine_chunks(), np.uint32)
-            models[name] = KneserNey(grams.reshape(-1, order), own[column].to_numpy())
+        is_own = (pc.field("language") == number) & (pc.field("trial") == trial)
+        own, lengths = kept.filter(is_own), []
+        for row in summary.filter(is_own).sort_by("length").to_pylist():
+            some = own.filter(pc.field("length") == row["length"])
+            grams = arrays.unpack(some["gram"].combine_chunks(), np.uint32)[0].reshape(-1, row["length"])
+            counts, totals = some["n"].to_numpy(), some["total"].to_numpy()
+            lengths.append(GramCounts(grams, counts, totals, row["n_grams"], row["once"], row["twice"]))
+        if lengths:
+            models[name] = KneserNey(lengths)
     return models
 
 
@@ -216,8 +257,9 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from all rows whose text and language are not null; a repeated row counts each time.
 
-    The languages share `max_grams` equally. Grams that are too rare to be sure of a place are left
-    to the shorter orders, which bounds the model. More than `max_languages` are an error.
+    The languages share `max_grams` equally, which bounds the model. A language keeps all its grams of
+    a length if they fit its share. Otherwise the rare ones hand their probability to the shorter orders,
+    and still count in all totals, continuation counts and discounts. More than `max_languages` are an error.
 
     Rejection is calibrated on an eighth of the texts, under models that saw neither them nor their
     copies, so that at most `false_rejections` of such texts are rejected.
@@ -237,10 +279,10 @@ def train_identifier(
         }
     )
     with scratch(labelled.sparkSession):
-        counts = _frequent_grams(texts, order, max(1, max_grams // len(languages)))
-        trial = LanguageIdentifier(order, _models(counts, "n_fit", languages, order))
+        kept, summary = _kept_grams(_all_grams(texts, order), max(1, max_grams // len(languages)))
+        trial = LanguageIdentifier(order, _models(kept, summary, languages, trial=True))
         calibrated = _calibrated(trial, texts.where("calibrates").select("text", "lang"), false_rejections)
-    return replace(calibrated, models=_models(counts, "n", languages, order))
+    return replace(calibrated, models=_models(kept, summary, languages, trial=False))
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, *, text: str = "text") -> DataFrame:
