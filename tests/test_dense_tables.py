@@ -25,3 +25,10 @@ def test_a_materialized_table_is_not_broadcast_for_being_compressed(spark, capsy
     settings, table = session.conf.getAll, materialize(counted(session))
     assert joins_of(session.range(10**9).join(table, "id"), capsys) == ["SortMergeJoin"]
     assert table.sparkSession is session and session.conf.getAll == settings and table.count() == 100_000
+
+
+def test_a_dated_table_is_not_broadcast_for_being_compressed(spark, tmp_path, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    table = DatedTable(session, tmp_path, "id bigint, intersection_id string, day date", "day")
+    table.commit(counted(session))
+    assert joins_of(session.range(10**9).join(table.read(), "id"), capsys) == ["SortMergeJoin"]
