@@ -32,3 +32,12 @@ def test_a_dated_table_is_not_broadcast_for_being_compressed(spark, tmp_path, ca
     table = DatedTable(session, tmp_path, "id bigint, intersection_id string, day date", "day")
     table.commit(counted(session))
     assert joins_of(session.range(10**9).join(table.read(), "id"), capsys) == ["SortMergeJoin"]
+
+
+def test_the_network_is_not_broadcast_to_the_blocks_of_a_long_history(spark, capsys):
+    turn = "1L AS corridor_id", "'turn' AS kind", "'a b' AS loc"
+    targets = spark.range(5000).selectExpr(*turn, "id AS interval_idx", "1L AS target")
+    passes = frame(spark, "corridor_id bigint, kind string, loc string, edges string", [(1, "turn", "a b", "a b")])
+    drawn = sample_routes(materialize(targets), materialize(passes))
+    assert joins_of(drawn, capsys) == ["ShuffledHashJoin"]
+    assert rows(drawn, "interval_idx", "uses") == [(n, 1) for n in range(5000)]
