@@ -40,3 +40,16 @@ def test_a_corridor_with_very_many_locations_loses_no_match(spark):
     turns = spark.range(6000).selectExpr("1L AS corridor_id", "'turn' AS kind", "concat('a', id, ' b', id) AS loc")
     expected = sorted((f"a{n} b{n}", f"a{n} b{n} c") for n in range(6000))
     assert rows(matching.match_routes(routes, turns, ["turn"]), "loc", "edges") == expected
+
+
+def test_late_readings_do_not_shuffle_the_stored_ones(spark, tmp_path):
+    def readings(numbers):
+        movement = "'i' AS intersection_id", "'N' AS entrance_direction", "'S' AS exit_direction"
+        return numbers.selectExpr(*movement, "timestamp_seconds(43200 + id) AS data_update_time", "2L AS vehicle_count")
+
+    session = session_with(spark, NO_BROADCAST)
+    job = LiveDailyTotals(frame(session, "intersections", [("J1", "i", "Main", 1)]), tmp_path)
+    job.apply(readings(session.range(0, 20_000, 2)), 0)
+    late = readings(frame(session, "id bigint", [(0,), (7,), (19_998,), (20_000,)]))
+    _, shuffled = with_shuffled_rows(spark, "late readings", lambda: job.apply(late, 1))
+    assert rows(job.result(), "readings", "vehicles") == [(10_002, 20_004)] and 0 < shuffled < 500
