@@ -41,3 +41,18 @@ def test_the_network_is_not_broadcast_to_the_blocks_of_a_long_history(spark, cap
     drawn = sample_routes(materialize(targets), materialize(passes))
     assert joins_of(drawn, capsys) == ["ShuffledHashJoin"]
     assert rows(drawn, "interval_idx", "uses") == [(n, 1) for n in range(5000)]
+
+
+def test_a_larger_feed_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
+    session, folder = session_with(spark, {"spark.sql.files.minPartitionNum": 1}), tmp_path / "turn_counts.parquet"
+    session.range(0, 3_000_000, 1, 6).selectExpr("xxhash64(id) AS vehicle_count").write.parquet(str(folder))
+    shares, feed = [], read_feed(session, folder)
+
+    def measure(batch, _=None):
+        shares.append([n for (n,) in rows(batch.selectExpr("spark_partition_id() AS p").groupBy("p").count(), "count")])
+
+    measure(read_table(session, str(tmp_path), "turn_counts"))
+    writer = feed.writeStream.foreachBatch(measure).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert [sum(tasks) for tasks in shares] == [3_000_000] * 2 and max(map(max, shares)) <= 1_000_000
+    assert feed.sparkSession is session
