@@ -53,3 +53,14 @@ def test_late_readings_do_not_shuffle_the_stored_ones(spark, tmp_path):
     late = readings(frame(session, "id bigint", [(0,), (7,), (19_998,), (20_000,)]))
     _, shuffled = with_shuffled_rows(spark, "late readings", lambda: job.apply(late, 1))
     assert rows(job.result(), "readings", "vehicles") == [(10_002, 20_004)] and 0 < shuffled < 500
+
+
+def test_routes_meet_their_intervals_after_the_last_shuffle(spark):
+    session, span = session_with(spark, NO_BROADCAST), range(-70, 130)
+    passes = frame(session, PASSES, [(1, "edge", "ab"[n % 2], f"r{n}") for n in range(40)])
+    targets = frame(session, TARGETS, [(1, at, "edge", "a", 0) for at in span if at % 3 == 0])
+    intervals = frame(session, "corridor_id bigint, interval_idx bigint", [(1, at) for at in span])
+    product = routes_by_interval(passes.select("corridor_id", "edges"), intervals, targets, passes)
+    found, shuffled = with_shuffled_rows(spark, "product", lambda: rows(product, "interval_idx", "edges", "counted"))
+    assert found == sorted((at, f"r{n}", at % 3 == n % 2 == 0) for at in span for n in range(40))
+    assert 0 < shuffled < len(found) / 5

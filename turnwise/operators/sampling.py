@@ -18,7 +18,7 @@ from turnwise.operators.limits import LOCATION_NAME, cogroup_in_tasks, interval_
 from turnwise.operators.ordering import explode_range, sum_before
 from turnwise.operators.routes import under_short_names
 from turnwise.operators.sizing import by_size, group_limit, oversized_groups
-from turnwise.session import materialize
+from turnwise.session import materialize, task_count
 
 DEFAULT_SEED = 42
 
@@ -164,10 +164,29 @@ def sample_routes(
     )
 
 
-def routes_by_interval(routes: DataFrame, intervals: DataFrame, targets: DataFrame, passes: DataFrame) -> DataFrame:
-    """Every route in every given interval, and whether it is `counted` there, by passing a target."""
-    counted = targets.join(passes, LOCATION).selectExpr(*VOLUME, "true AS counted").distinct()
-    return in_every_interval(routes, intervals).join(counted, VOLUME, "left").fillna({"counted": False})
+def routes_by_interval(
+    routes: DataFrame, intervals: DataFrame, targets: DataFrame, passes: DataFrame, volumes: DataFrame | None = None
+) -> DataFrame:
+    """Every route in every given interval, and whether it is `counted` there, by passing a target.
+
+    With `volumes`, which hold a route at most once per interval, also its `uses`, maybe 0.
+
+    A run of 64 intervals travels as one row, with a bit for each that is counted. It is unpacked
+    after the last join, so the product of routes and intervals is never shuffled.
+    """
+    run, bit = F.expr("shiftright(interval_idx, 6) AS run"), "shiftleft(1L, int(interval_idx & 63))"
+    own, key = [column for column in intervals.columns if column != "corridor_id"], [*ROUTE, "run"]
+    runs = intervals.groupBy("corridor_id", run).agg(F.collect_list(F.struct(*own)).alias("series"))
+    measured = targets.groupBy(*LOCATION, run).agg(F.expr(f"bit_or({bit}) AS bits"))
+    counted = passes.join(measured, LOCATION).groupBy(*key).agg(F.expr("bit_or(bits) AS bits"))
+    dealt = routes.join(runs, "corridor_id").repartition(task_count(routes), *key).join(counted, key, "left")
+    added = [f"(coalesce(bits, 0) & {bit}) <> 0 AS counted"]
+    if volumes is not None:
+        by_interval = F.expr("map_from_entries(collect_list(struct(interval_idx, uses))) AS driven")
+        dealt = dealt.join(volumes.where("uses <> 0").groupBy(*ROUTE, run).agg(by_interval), key, "left")
+        added.append("coalesce(try_element_at(driven, interval_idx), 0) AS uses")
+    kept = dict.fromkeys([*VOLUME, *routes.columns, *own])
+    return dealt.selectExpr("* EXCEPT (series)", "inline(series)").selectExpr(*kept, *added)
 
 
 def shortfalls(volumes: DataFrame, totals: DataFrame) -> DataFrame:

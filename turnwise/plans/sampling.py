@@ -97,12 +97,15 @@ def sample_routes_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, passes = network.targets_and_passes()
     totals = network.totals(targets)
     drawn, routes = materialize_all(
-        sample_routes(targets, passes, totals=totals).select(*VOLUME, "uses"),
-        routes_by_interval(network.routes.select(*ROUTE), totals, targets, passes),
+        sample_routes(targets, passes, totals=totals).where("uses > 0").select(*VOLUME, "uses"),
+        network.routes.select(*ROUTE),
     )
-    volumes = materialize(drawn.union(top_up(shortfalls(drawn, totals), routes.where("NOT counted"))))
+    short = materialize(shortfalls(drawn, totals))
+    pool = routes_by_interval(routes, short.select(*INTERVAL), targets, passes).where("NOT counted")
+    volumes = drawn.union(materialize(top_up(short, pool)))
     publish(work_folder(spark, "total-demand"), shortfalls=shortfalls(volumes, totals))
-    return _with_uses(routes, volumes).selectExpr("corridor_id", begin_s(), "edges", "total", "counted", "uses")
+    used = routes_by_interval(routes, totals, targets, passes, volumes)
+    return used.selectExpr("corridor_id", begin_s(), "edges", "total", "counted", "uses")
 
 
 def sample_routes_with_uncounted(spark: SparkSession, data_dir: str) -> DataFrame:
