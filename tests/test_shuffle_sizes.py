@@ -64,3 +64,9 @@ def test_routes_meet_their_intervals_after_the_last_shuffle(spark):
     found, shuffled = with_shuffled_rows(spark, "product", lambda: rows(product, "interval_idx", "edges", "counted"))
     assert found == sorted((at, f"r{n}", at % 3 == n % 2 == 0) for at in span for n in range(40))
     assert 0 < shuffled < len(found) / 5
+
+
+def test_uses_are_joined_before_routes_meet_their_intervals(spark, tables, capsys):
+    sample_routes_with_uncounted(session_with(spark, NO_BROADCAST), tables("odd").folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Join") < plan.index("Exchange")

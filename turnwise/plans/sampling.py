@@ -116,7 +116,7 @@ def sample_routes_with_uncounted(spark: SparkSession, data_dir: str) -> DataFram
     totals, rules = network.totals(targets), SamplingRules(weighted=True, min_locations=0)
     drawn = materialize(sample_routes(targets, passes, rules, totals=totals, routes=weighted))
     publish(work_folder(spark, "uncounted-demand"), shortfalls=shortfalls(drawn, totals))
-    routes = _with_uses(routes_by_interval(weighted, totals, targets, passes), drawn)
+    routes = routes_by_interval(weighted, totals, targets, passes, drawn)
     return routes.selectExpr("corridor_id", begin_s(), "edges", "total", "weight", "counted", "uses")
 
 
