@@ -70,3 +70,11 @@ def test_uses_are_joined_before_routes_meet_their_intervals(spark, tables, capsy
     sample_routes_with_uncounted(session_with(spark, NO_BROADCAST), tables("odd").folder).explain()
     plan = capsys.readouterr().out
     assert plan.index("Generate") < plan.index("Join") < plan.index("Exchange")
+
+
+def test_reading_a_corrected_date_shuffles_only_what_was_corrected(spark, tmp_path):
+    table = DatedTable(spark, tmp_path, "key bigint, n bigint, day date", "day", merging(n="sum"), ["key"])
+    for keys in (spark.range(2), spark.range(10_000), spark.range(9999, 10_001)):
+        table.commit(keys.selectExpr("nullif(id, 0) AS key", "1L AS n", "DATE'2024-11-01' AS day"))
+    found, shuffled = with_shuffled_rows(spark, "layers", lambda: rows(table.read(), "key", "n"))
+    assert found == [(key or None, 2 if key in (0, 1, 9999) else 1) for key in range(10_001)] and 0 < shuffled < 500
