@@ -78,3 +78,19 @@ def test_reading_a_corrected_date_shuffles_only_what_was_corrected(spark, tmp_pa
         table.commit(keys.selectExpr("nullif(id, 0) AS key", "1L AS n", "DATE'2024-11-01' AS day"))
     found, shuffled = with_shuffled_rows(spark, "layers", lambda: rows(table.read(), "key", "n"))
     assert found == [(key or None, 2 if key in (0, 1, 9999) else 1) for key in range(10_001)] and 0 < shuffled < 500
+
+
+def test_folds_draw_the_same_trips_without_carrying_the_routes_text(spark, monkeypatch):
+    paths = {"a b" + " x" * 100: "ab", "a c" + " y" * 100: "ac", "b c" + " z" * 100: "bc"}
+    passes = frame(spark, PASSES, [(1, "edge", loc, path) for path in paths for loc in paths[path]])
+    targets, lengths = with_bounds(frame(spark, TARGETS, [(1, 0, "edge", loc, 40) for loc in "abc"]), 900), []
+
+    def watched(known, network, **options):
+        lengths.extend(len(edges) for (edges,) in rows(network, "edges"))
+        return sample_routes(known, network, **options)
+
+    monkeypatch.setattr(validation, "sample_routes", watched)
+    scored = validation.cross_validate(targets, passes, folds=2).where("fold = 1 AND hidden")
+    drawn = rows(sample_routes(targets.where("loc <> 'b'"), passes), "edges", "uses")
+    assert rows(scored, "loc", "assigned") == [("b", sum(uses for path, uses in drawn if "b" in paths[path]))]
+    assert max(lengths) <= 16

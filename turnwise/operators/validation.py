@@ -11,6 +11,7 @@ from turnwise.functions.traffic import GEH_OK
 from turnwise.keys import LOCATION
 from turnwise.operators.fit import location_fit
 from turnwise.operators.ordering import number_rows
+from turnwise.operators.routes import with_short_names
 from turnwise.operators.sampling import DEFAULT_SEED, sample_routes
 from turnwise.session import concurrently, materialize
 
@@ -25,6 +26,8 @@ def cross_validate(targets: DataFrame, passes: DataFrame, folds: int = 5, seed:
         raise ValueError("cross-validation needs at least two folds")
     ranked = number_rows(targets.select(*LOCATION).distinct(), ["corridor_id"], ["kind", "split(loc, ' ')"], "rank")
     dealt = materialize(targets.join(ranked, LOCATION))
+    # The scores name no route, and the draws depend only on the routes' order.
+    passes, _ = with_short_names(passes)
 
     def scored(fold: int) -> DataFrame:
         marked = dealt.selectExpr("* EXCEPT (rank)", f"{fold} AS fold", f"rank % {folds} = {fold} AS hidden")
