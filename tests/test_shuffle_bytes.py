@@ -7,8 +7,10 @@ from uuid import uuid4
 import pytest
 
 from tests.support import frame, rows, session_with
+from turnwise.operators.matching import match_routes
 from turnwise.operators.ranges import join_by_ranges
-from turnwise.operators.routes import interval_histograms
+from turnwise.operators.routes import interval_histograms, route_inventory
+from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 
 CORRIDORS, EDGES, INTERVALS = 128, 8, 16
 
@@ -69,3 +71,28 @@ def test_interval_histograms_keep_a_routes_intervals_together(cluster, roads):
     sizes = {("edges", EDGES, 2): INTERVALS, ("locations", EDGES, 2): INTERVALS - 1, ("locations", 0, 2): 1}
     assert Counter(found) == {size: n * CORRIDORS for size, n in sizes.items()}
     assert 0 < texts < 30
+
+
+def test_an_inventory_does_not_shuffle_the_offers_of_its_routes(cluster, roads):
+    candidates = roads.routes.selectExpr("*", "1D AS probability")
+    locations = roads.locations.where("corridor_id > 0")
+    found, texts = with_texts_shuffled(
+        cluster, lambda: route_inventory(candidates, match_routes(roads.routes, locations))
+    )
+    assert found == [(corridor, 1, 1, 1, int(corridor == 0)) for corridor in range(CORRIDORS)]
+    assert 0 < texts < 5.5
+
+
+def test_corridors_with_many_routes_or_locations_are_matched_like_small_ones(spark):
+    session, sizes = session_with(spark, {GROUP_LIMIT_SETTING: 3000}), {1: (3, 1), 2: (200, 1), 3: (9, 9)}
+    paths = [(at, f"a m{n} z") for at, (n_routes, _) in sizes.items() for n in range(n_routes)]
+    turns = [(at, "turn", f"a m{n} z") for at, (_, n_turns) in sizes.items() for n in range(n_turns)]
+    ends = [(at, *place) for at in sizes for place in [("od", "a z"), ("zone_od", "A Z")]]
+    members = [(at, *member) for at in sizes for member in [("A", "source", "a"), ("Z", "sink", "z")]]
+    passes = match_routes(
+        frame(session, "corridor_id bigint, edges string", paths),
+        frame(session, "corridor_id bigint, kind string, loc string", turns + ends),
+        zones=frame(session, "corridor_id bigint, zone_id string, side string, edge string", members),
+    )
+    through = [(*turn, turn[2]) for turn in turns]
+    assert rows(passes) == sorted(through + [(*end, path) for end in ends for at, path in paths if at == end[0]])
