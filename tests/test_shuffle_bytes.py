@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from tests.support import frame, rows, session_with
-from turnwise.operators.matching import match_routes
+from turnwise.operators.matching import match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
@@ -96,3 +96,11 @@ def test_corridors_with_many_routes_or_locations_are_matched_like_small_ones(spa
     )
     through = [(*turn, turn[2]) for turn in turns]
     assert rows(passes) == sorted(through + [(*end, path) for end in ends for at, path in paths if at == end[0]])
+
+
+def test_uncovered_locations_are_found_in_one_shuffle_of_the_routes(cluster, roads):
+    starts = roads.routes.selectExpr("corridor_id", "'depart' AS kind", "substring_index(edges, ' ', 1) AS loc")
+    totals = starts.union(frame(cluster, starts.schema.toDDL(), [(0, "edge", "x")])).selectExpr("*", "1D AS total")
+    found, texts = with_texts_shuffled(cluster, lambda: uncovered(totals, match_routes(roads.routes, totals)))
+    assert found == [(0, "edge", "x", 1.0)]
+    assert 0 < texts < 2.5
