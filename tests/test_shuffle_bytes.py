@@ -11,6 +11,7 @@ from turnwise.operators.matching import match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
+from turnwise.plans.sampling import _with_uses
 
 CORRIDORS, EDGES, INTERVALS = 128, 8, 16
 
@@ -104,3 +105,10 @@ def test_uncovered_locations_are_found_in_one_shuffle_of_the_routes(cluster, roa
     found, texts = with_texts_shuffled(cluster, lambda: uncovered(totals, match_routes(roads.routes, totals)))
     assert found == [(0, "edge", "x", 1.0)]
     assert 0 < texts < 2.5
+
+
+def test_routes_get_their_uses_with_their_intervals_together(cluster, roads):
+    drawn = roads.volumes.where("interval_idx > 0")
+    found, texts = with_texts_shuffled(cluster, lambda: _with_uses(roads.volumes.drop("uses"), drawn), "uses")
+    assert Counter(found) == {(0,): CORRIDORS, (2,): CORRIDORS * (INTERVALS - 1)}
+    assert 0 < texts < 8

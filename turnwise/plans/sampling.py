@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.functions.calendar import BIN_S, HOUR_S
-from turnwise.keys import INTERVAL, OD_KINDS, ROUTE, TARGET, VOLUME
+from turnwise.keys import INTERVAL, OD_KINDS, ROUTE, TARGET, VOLUME, VOLUME_BY_ROUTE
 from turnwise.operators.grids import in_every_interval, summed_ratios, with_bounds
 from turnwise.operators.matching import uncovered
 from turnwise.operators.observations import location_totals
+from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import index_routes
 from turnwise.operators.sampling import (
     DEFAULT_SEED,
@@ -36,7 +37,7 @@ def _ratio_targets(network: Network, intervals: DataFrame) -> DataFrame:
 
 
 def _with_uses(routes: DataFrame, volumes: DataFrame) -> DataFrame:
-    return routes.join(volumes.select(*VOLUME, "uses"), VOLUME, "left").fillna({"uses": 0})
+    return join_by_ranges(routes, volumes.select(*VOLUME, "uses"), VOLUME_BY_ROUTE, "left").fillna({"uses": 0})
 
 
 def sample_routes_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def sample_routes_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     intervals = materialize(counted.select(*INTERVAL).distinct())
     drawn = sample_routes(counted.select(*TARGET, "target").union(_ratio_targets(network, intervals)), passes)
     routes = in_every_interval(network.routes.select(*ROUTE), intervals)
-    return _with_uses(routes, drawn).selectExpr("corridor_id", begin_s(), "edges", "uses")
+    return _with_uses(routes, materialize(drawn)).selectExpr("corridor_id", begin_s(), "edges", "uses")
 
 
 def sample_routes_ratios_only(spark: SparkSession, data_dir: str) -> DataFrame:
