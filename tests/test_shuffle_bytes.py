@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from tests.support import frame, rows, session_with
-from turnwise.operators.matching import match_routes, uncovered
+from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
@@ -112,3 +112,9 @@ def test_routes_get_their_uses_with_their_intervals_together(cluster, roads):
     found, texts = with_texts_shuffled(cluster, lambda: _with_uses(roads.volumes.drop("uses"), drawn), "uses")
     assert Counter(found) == {(0,): CORRIDORS, (2,): CORRIDORS * (INTERVALS - 1)}
     assert 0 < texts < 8
+
+
+def test_paths_are_matched_in_one_shuffle_of_routes_and_locations(cluster, roads):
+    found, texts = with_texts_shuffled(cluster, lambda: match_paths(roads.routes, roads.locations))
+    assert len(found) == CORRIDORS * EDGES and all(edges.split()[at] == loc for _, _, loc, edges, at, _ in found)
+    assert 0 < texts < 3
