@@ -7,9 +7,10 @@ from uuid import uuid4
 import pytest
 
 from tests.support import frame, rows, session_with
+from tests.test_shuffle_sizes import with_shuffled_rows
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
-from turnwise.operators.routes import interval_histograms, route_inventory
+from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.plans.sampling import _with_uses
 
@@ -118,3 +119,14 @@ def test_paths_are_matched_in_one_shuffle_of_routes_and_locations(cluster, roads
     found, texts = with_texts_shuffled(cluster, lambda: match_paths(roads.routes, roads.locations))
     assert len(found) == CORRIDORS * EDGES and all(edges.split()[at] == loc for _, _, loc, edges, at, _ in found)
     assert 0 < texts < 3
+
+
+def test_a_corridors_histograms_are_summed_where_its_routes_lie(spark):
+    settings = {"shuffle.partitions": 16, "adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+    routes = session.range(4096).selectExpr("id div 32 AS corridor_id", "string(id) AS edges")
+    members = routes.selectExpr("*", "1L AS frequency", "'routes' AS population")
+    histograms = size_histograms(members, routes.where("edges % 32 = 0"))
+    found, shuffled = with_shuffled_rows(spark, "histograms", lambda: rows(histograms, "metric", "size", "frequency"))
+    assert Counter(found) == {("edges", 1, 32): 128, ("locations", 0, 31): 128, ("locations", 1, 1): 128}
+    assert 0 < shuffled < 5000
