@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import frame, rows, session_with
 from tests.test_shuffle_sizes import with_shuffled_rows
+from turnwise.jobs.scenarios import period_bins
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
@@ -130,3 +131,16 @@ def test_a_corridors_histograms_are_summed_where_its_routes_lie(spark):
     found, shuffled = with_shuffled_rows(spark, "histograms", lambda: rows(histograms, "metric", "size", "frequency"))
     assert Counter(found) == {("edges", 1, 32): 128, ("locations", 0, 31): 128, ("locations", 1, 1): 128}
     assert 0 < shuffled < 5000
+
+
+def test_an_intersections_readings_are_binned_and_filled_side_by_side(cluster):
+    register = cluster.range(CORRIDORS).selectExpr(
+        "string(id) AS code", "sha2(string(id), 512) AS intersection_id", "id AS corridor_id"
+    )
+    times = "explode(sequence(timestamp_seconds(86400), timestamp_seconds(113400), INTERVAL 30 MINUTES))"
+    movement = "intersection_id", "'N' AS entrance_direction", "'S' AS exit_direction"
+    feed = register.selectExpr(*movement, f"{times} AS data_update_time", "2L AS vehicle_count")
+    period = "1970-01-01 00:00:00", "1970-01-05 00:00:00"
+    found, texts = with_texts_shuffled(cluster, lambda: period_bins(feed, register, period), "vehicles")
+    assert Counter(found) == {(2,): 16 * CORRIDORS, (0,): 15 * CORRIDORS}
+    assert 0 < texts < 1.5
