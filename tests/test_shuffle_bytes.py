@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import frame, rows, session_with
 from tests.test_shuffle_sizes import with_shuffled_rows
-from turnwise.jobs.scenarios import period_bins
+from turnwise.jobs.scenarios import bin_fit, period_bins
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
@@ -144,3 +144,11 @@ def test_an_intersections_readings_are_binned_and_filled_side_by_side(cluster):
     found, texts = with_texts_shuffled(cluster, lambda: period_bins(feed, register, period), "vehicles")
     assert Counter(found) == {(2,): 16 * CORRIDORS, (0,): 15 * CORRIDORS}
     assert 0 < texts < 1.5
+
+
+def test_trips_reach_their_locations_as_series(cluster, roads):
+    found, texts = with_texts_shuffled(
+        cluster, lambda: bin_fit(roads.targets, roads.volumes, roads.passes), "trips", "measured", "achieved"
+    )
+    assert found == [(2, 3 * EDGES, 2 * EDGES)] * CORRIDORS * INTERVALS
+    assert 0 < texts < 12

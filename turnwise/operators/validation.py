@@ -32,7 +32,7 @@ def cross_validate(targets: DataFrame, passes: DataFrame, folds: int = 5, seed:
     def scored(fold: int) -> DataFrame:
         marked = dealt.selectExpr("* EXCEPT (rank)", f"{fold} AS fold", f"rank % {folds} = {fold} AS hidden")
         volumes = sample_routes(marked.where("NOT hidden"), passes, seeds=[seed])
-        return location_fit(marked, volumes.where("uses > 0"), passes)
+        return location_fit(marked, materialize(volumes.where("uses > 0")), passes)
 
     return reduce(DataFrame.union, concurrently(targets.sparkSession, *(partial(scored, n) for n in range(folds))))
 
