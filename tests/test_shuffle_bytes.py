@@ -9,6 +9,7 @@ import pytest
 from tests.support import frame, rows, session_with
 from tests.test_shuffle_sizes import with_shuffled_rows
 from turnwise.jobs.scenarios import bin_fit, period_bins
+from turnwise.operators.components import route_components
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
@@ -152,3 +153,11 @@ def test_trips_reach_their_locations_as_series(cluster, roads):
     )
     assert found == [(2, 3 * EDGES, 2 * EDGES)] * CORRIDORS * INTERVALS
     assert 0 < texts < 12
+
+
+def test_components_are_sized_without_the_text_of_their_routes(cluster, roads):
+    routes = roads.routes.selectExpr("*", "corridor_id AS first_element_id")
+    passes = roads.routes.where("corridor_id = 0").selectExpr("*", "'edge' AS kind", "explode(array('a', 'b')) AS loc")
+    found, texts = with_texts_shuffled(cluster, lambda: route_components(routes, passes))
+    assert [row[2:] for row in found] == [(n, 1, 0 if n else 2) for n in range(CORRIDORS)]
+    assert 0 < texts < 2.8

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from turnwise.kernels.networks import label_components
 from turnwise.keys import ROUTE
 from turnwise.operators.limits import LOCATION_NAME
+from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.sizing import by_size, oversized_groups
 from turnwise.session import materialize, task_count
 
@@ -51,15 +52,19 @@ def tie_components(ties: DataFrame, keys: Sequence[str]) -> DataFrame:
 def route_components(routes: DataFrame, passes: DataFrame) -> DataFrame:
     """Each route's `component_id`, the least element id in its component, and the component's size."""
     member, component = ["corridor_id", "member"], ["corridor_id", "component_id"]
-    routes = routes.selectExpr(*ROUTE, "first_element_id AS member")
-    ties = materialize(passes.join(routes, ROUTE).selectExpr(*member, f"{LOCATION_NAME} AS tie"))
-    labelled = materialize(
-        routes.join(tie_components(ties, ["corridor_id"]), member, "left").selectExpr(
-            *ROUTE, "member", "coalesce(component, member) AS component_id"
-        )
+    routes = materialize(routes.selectExpr(*ROUTE, "first_element_id AS member"))
+    ties = materialize(join_by_ranges(passes, routes, ROUTE).selectExpr(*member, f"{LOCATION_NAME} AS tie"))
+    labels = materialize(tie_components(ties, ["corridor_id"]).withColumnRenamed("component", "component_id"))
+    # All routes of a location are in one component, so its least route can count it.
+    firsts = ties.groupBy("corridor_id", "tie").agg(F.expr("min(member) AS member"))
+    sizes = (
+        labels.join(firsts.groupBy(*member).agg(F.expr("count(*) AS own")), member, "left")
+        .groupBy(*component)
+        .agg(F.expr("count(*) AS n_routes"), F.expr("sum(own) AS n_locations"))
     )
-    sizes = labelled.groupBy(*component).agg(F.expr("count(*) AS n_routes"))
-    locations = ties.join(labelled, member).groupBy(*component).agg(F.expr("count(DISTINCT tie) AS n_locations"))
-    return labelled.join(sizes.join(locations, component, "left").fillna(0), component).select(
-        *ROUTE, "component_id", "n_routes", "n_locations"
+    return routes.join(labels.join(sizes, component), member, "left").selectExpr(
+        *ROUTE,
+        "coalesce(component_id, member) AS component_id",
+        "coalesce(n_routes, 1) AS n_routes",
+        "coalesce(n_locations, 0) AS n_locations",
     )
