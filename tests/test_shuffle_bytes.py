@@ -10,6 +10,8 @@ from tests.support import frame, rows, session_with
 from tests.test_shuffle_sizes import with_shuffled_rows
 from turnwise.jobs.scenarios import bin_fit, period_bins
 from turnwise.operators.components import route_components
+from turnwise.operators.counts import typical_hours
+from turnwise.operators.eligibility import route_standing
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
@@ -161,3 +163,20 @@ def test_components_are_sized_without_the_text_of_their_routes(cluster, roads):
     found, texts = with_texts_shuffled(cluster, lambda: route_components(routes, passes))
     assert [row[2:] for row in found] == [(n, 1, 0 if n else 2) for n in range(CORRIDORS)]
     assert 0 < texts < 2.8
+
+
+def test_a_routes_standing_is_gathered_without_scattering_its_passes(cluster, roads):
+    found, texts = with_texts_shuffled(
+        cluster, lambda: route_standing(roads.targets, roads.passes), "n_locations", "capacity"
+    )
+    assert found == [(EDGES, 3)] * CORRIDORS * INTERVALS
+    assert 0 < texts < 12
+
+
+def test_the_reported_bins_of_an_hour_travel_as_one_row_also_when_the_clock_goes_back(spark):
+    movement = "'i' AS intersection_id", "'N' AS entrance_direction", "'S' AS exit_direction"
+    time = "timestamp_seconds(1730091600 + id * 900) AS data_update_time"
+    feed = spark.range(960).selectExpr(*movement, time, "25L AS vehicle_count")
+    days = spark.range(10).selectExpr("DATE'2024-10-28' + int(id) AS local_date", "'any' AS day_type")
+    found, shuffled = with_shuffled_rows(spark, "hours", lambda: rows(typical_hours(feed, days), "vehicles"))
+    assert found == [(100,)] * 24 and 0 < shuffled < 700

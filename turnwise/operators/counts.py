@@ -162,10 +162,16 @@ def typical_hours(counts: DataFrame, day_types: DataFrame, zone: str = LOCAL_ZON
         .withColumn("local_hour", calendar.slot_of_day("bin_start", zone, HOUR_S))
         .join(day_types, "local_date")
     )
+    sums = labelled.groupBy(*hour, "entrance_direction", "exit_direction").agg(F.expr("sum(vehicles) AS counted"))
+    # A run of 64 bins travels as one row, with a bit for each that has a report.
+    reported = labelled.groupBy(*hour, F.expr(f"shiftright({BIN_NUMBER}, 6) AS run")).agg(
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int(({BIN_NUMBER}) & 63)))) AS n_bins")
+    )
     return (
-        labelled.groupBy(*hour, "entrance_direction", "exit_direction")
-        .agg(F.expr("sum(vehicles) AS counted"))
-        .join(labelled.groupBy(*hour).agg(F.expr("count(DISTINCT bin_start) AS n_bins")), hour)
+        sums.unionByName(reported.drop("run"), allowMissingColumns=True)
+        .repartition(task_count(counts), "intersection_id")
+        .withColumn("n_bins", F.expr(f"sum(n_bins) OVER (PARTITION BY {', '.join(hour)})"))
+        .where("counted IS NOT NULL")
         .withColumn("vehicles", F.expr(f"greatest(bigint(round(counted / n_bins * {HOUR_S // BIN_S})), 0)"))
         .drop("counted", "n_bins")
     )

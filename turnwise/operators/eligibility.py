@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnwise.functions.text import one_of
 from turnwise.keys import INTERVAL, LOCATION, OD_KINDS, ROUTE, TARGET, VOLUME
 from turnwise.operators.grids import in_every_interval, with_block
-from turnwise.session import task_count
+from turnwise.operators.ranges import by_ranges, join_by_ranges
 
 
 def route_standing(targets: DataFrame, passes: DataFrame, *more: Column) -> DataFrame:
@@ -18,21 +18,18 @@ def route_standing(targets: DataFrame, passes: DataFrame, *more: Column) -> Data
     unpacked only where they are summed, so the product of intervals and passes is never shuffled.
     """
     series = F.expr("collect_list(struct(interval_idx, target)) AS series")
+    measured = by_ranges(with_block(targets), ["corridor_id", "loc", "block"]).groupBy(*LOCATION, "block").agg(series)
     return (
-        with_block(targets)
-        .groupBy(*LOCATION, "block")
-        .agg(series)
-        .join(passes, LOCATION)
-        .repartition(task_count(passes), *ROUTE, "block")
+        by_ranges(join_by_ranges(passes, measured, LOCATION), [*ROUTE, "block"])
         .selectExpr("* EXCEPT (series)", "inline(series)")
-        .groupBy(*VOLUME, "block")
+        .groupBy(*ROUTE, "block", "interval_idx")
         .agg(
             F.expr("count(*) AS n_locations"),
             F.expr("min(target) AS capacity"),
             F.expr(f"bool_or({one_of('kind', OD_KINDS)}) AS passes_od"),
             *more,
         )
-        .drop("block")
+        .selectExpr(*VOLUME, f"* EXCEPT (block, {', '.join(VOLUME)})")
     )
 
 
