@@ -180,3 +180,12 @@ def test_the_reported_bins_of_an_hour_travel_as_one_row_also_when_the_clock_goes
     days = spark.range(10).selectExpr("DATE'2024-10-28' + int(id) AS local_date", "'any' AS day_type")
     found, shuffled = with_shuffled_rows(spark, "hours", lambda: rows(typical_hours(feed, days), "vehicles"))
     assert found == [(100,)] * 24 and 0 < shuffled < 700
+
+
+def test_passes_keep_their_routes_weight_without_another_shuffle(cluster, roads):
+    weighted = roads.routes.selectExpr("*", "corridor_id / 2 AS weight")
+    found, texts = with_texts_shuffled(
+        cluster, lambda: match_routes(weighted, roads.locations, keep=["weight"]), "corridor_id", "weight"
+    )
+    assert found == [(n, n / 2) for n in range(CORRIDORS) for _ in range(EDGES)]
+    assert 0 < texts < 3

@@ -43,7 +43,7 @@ def _with_uses(routes: DataFrame, volumes: DataFrame) -> DataFrame:
 def sample_routes_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meet turn and edge counts while following the routes' own probabilities."""
     network = Network(spark, data_dir, ("turn", "edge"))
-    targets, passes = materialize_all(network.targets(), network.passes().join(network.routes, ROUTE))
+    targets, passes = materialize_all(network.targets(), network.passes(keep=["weight"]))
     drawn = sample_routes(targets, passes, SamplingRules(weighted=True))
     return drawn.selectExpr("corridor_id", begin_s(), "edges", "weight", "uses")
 
@@ -113,7 +113,7 @@ def sample_routes_with_uncounted(spark: SparkSession, data_dir: str) -> DataFram
     """Let routes that pass no count compete by weight for the input's number of vehicles. Shortfalls are reported."""
     network = Network(spark, data_dir, ("turn", "edge"))
     weighted = materialize(network.routes.select(*ROUTE, "weight"))
-    targets, passes = materialize_all(network.targets(), network.passes(weighted).join(weighted, ROUTE))
+    targets, passes = materialize_all(network.targets(), network.passes(weighted, keep=["weight"]))
     totals, rules = network.totals(targets), SamplingRules(weighted=True, min_locations=0)
     drawn = materialize(sample_routes(targets, passes, rules, totals=totals, routes=weighted))
     publish(work_folder(spark, "uncounted-demand"), shortfalls=shortfalls(drawn, totals))
