@@ -9,6 +9,7 @@ import pytest
 from tests.support import frame, rows, session_with
 from tests.test_shuffle_sizes import with_shuffled_rows
 from turnwise.jobs.scenarios import bin_fit, period_bins
+from turnwise.operators.calibration import calibrate_routes
 from turnwise.operators.components import route_components
 from turnwise.operators.counts import typical_hours
 from turnwise.operators.eligibility import route_standing
@@ -189,3 +190,11 @@ def test_passes_keep_their_routes_weight_without_another_shuffle(cluster, roads)
     )
     assert found == [(n, n / 2) for n in range(CORRIDORS) for _ in range(EDGES)]
     assert 0 < texts < 3
+
+
+def test_calibration_keeps_a_routes_intervals_together(cluster, roads):
+    found, texts = with_texts_shuffled(
+        cluster, lambda: calibrate_routes(roads.targets, roads.passes, prior=roads.volumes, bound=2), "prior", "uses"
+    )
+    assert found == [(2, 3)] * CORRIDORS * INTERVALS
+    assert 0 < texts < 50
