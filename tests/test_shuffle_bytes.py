@@ -13,6 +13,7 @@ from turnwise.operators.calibration import calibrate_routes
 from turnwise.operators.components import route_components
 from turnwise.operators.counts import typical_hours
 from turnwise.operators.eligibility import route_standing
+from turnwise.operators.grids import count_targets
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
 from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
@@ -198,3 +199,10 @@ def test_calibration_keeps_a_routes_intervals_together(cluster, roads):
     )
     assert found == [(2, 3)] * CORRIDORS * INTERVALS
     assert 0 < texts < 50
+
+
+def test_a_locations_targets_are_summed_side_by_side(cluster, roads):
+    surveys = roads.locations.selectExpr("*", "0D AS begin_s", f"{900 * INTERVALS}D AS end_s", "160D AS measured")
+    found, texts = with_texts_shuffled(cluster, lambda: count_targets(surveys, 900), "target", "n_sources")
+    assert found == [(160 // INTERVALS, 1)] * CORRIDORS * EDGES * INTERVALS
+    assert 0 < texts < 5
