@@ -16,7 +16,7 @@ from turnwise.operators.eligibility import route_standing
 from turnwise.operators.grids import count_targets
 from turnwise.operators.matching import match_paths, match_routes, uncovered
 from turnwise.operators.ranges import join_by_ranges
-from turnwise.operators.routes import interval_histograms, route_inventory, size_histograms
+from turnwise.operators.routes import distinct_routes, interval_histograms, route_inventory, size_histograms
 from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.plans.sampling import _with_uses
 
@@ -114,6 +114,21 @@ def test_uncovered_locations_are_found_in_one_shuffle_of_the_routes(cluster, roa
     assert 0 < texts < 2.5
 
 
+@pytest.mark.parametrize("partitions", [4, 32])
+def test_more_partitions_do_not_scatter_the_text_that_a_corridors_routes_share(spark, roads, partitions):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions})
+    trunks = rows(roads.routes)
+    paths = [(corridor, None, f"{trunk} exit{n % 16}") for corridor, trunk in trunks for n in range(20)]
+    candidates = frame(session, "candidate_routes", [(element, *path) for element, path in enumerate(paths)])
+    exits = [(corridor, "edge", f"exit{n}", 1.0) for corridor, _ in trunks for n in (15, 16)]
+    totals = frame(session, "corridor_id bigint, kind string, loc string, total double", exits)
+    found, texts = with_texts_shuffled(
+        session, lambda: uncovered(totals, match_routes(distinct_routes(candidates), totals))
+    )
+    assert found == exits[1::2]
+    assert 0 < texts < 4
+
+
 def test_routes_get_their_uses_with_their_intervals_together(cluster, roads):
     drawn = roads.volumes.where("interval_idx > 0")
     found, texts = with_texts_shuffled(cluster, lambda: _with_uses(roads.volumes.drop("uses"), drawn), "uses")
