@@ -142,6 +142,16 @@ def test_paths_are_matched_in_one_shuffle_of_routes_and_locations(cluster, roads
     assert 0 < texts < 3
 
 
+def test_a_corridor_too_large_for_an_index_keeps_neighbouring_routes_together(spark, roads):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 16, GROUP_LIMIT_SETTING: 100})
+    paths = [(1, f"{trunk} exit{n} end") for (trunk,) in rows(roads.routes, "edges") for n in range(16)]
+    routes = frame(session, "corridor_id bigint, edges string", paths)
+    ends = frame(session, "corridor_id bigint, kind string, loc string", [(1, "edge", "end")])
+    found, texts = with_texts_shuffled(session, lambda: match_paths(routes, ends), "edges", "position")
+    assert found == sorted((path, EDGES + 1) for _, path in paths)
+    assert 0 < texts < 3
+
+
 def test_a_corridors_histograms_are_summed_where_its_routes_lie(spark):
     settings = {"shuffle.partitions": 16, "adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}
     session = session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})

@@ -4,6 +4,7 @@ from tests.support import frame, rows, session_with
 from turnwise.operators import matching, validation
 from turnwise.operators.grids import with_bounds
 from turnwise.operators.sampling import routes_by_interval, sample_routes
+from turnwise.operators.sizing import GROUP_LIMIT_SETTING
 from turnwise.plans.sampling import sample_routes_with_uncounted
 from turnwise.sinks.dated_table import DatedTable, merging
 from turnwise.streaming.volumes import LiveDailyTotals
@@ -42,6 +43,16 @@ def test_a_corridor_with_very_many_locations_loses_no_match(spark):
     assert rows(matching.match_routes(routes, turns, ["turn"]), "loc", "edges") == expected
 
 
+def test_a_corridor_too_large_for_an_index_shuffles_only_the_turns_that_are_counted(spark):
+    session = session_with(spark, {**NO_BROADCAST, GROUP_LIMIT_SETTING: 100})
+    paths = [" ".join([f"start{n}", *(f"e{step}" for step in range(100))]) for n in range(50)]
+    routes = frame(session, "corridor_id int, edges string", [(1, path) for path in paths])
+    turns = frame(session, "corridor_id bigint, kind string, loc string", [(1, "turn", "e3 e5")])
+    found, shuffled = with_shuffled_rows(spark, "sifted offers", lambda: rows(matching.match_paths(routes, turns, 2)))
+    assert found == [(1, "turn", "e3 e5", path, 4, 1) for path in sorted(paths)]
+    assert 0 < shuffled < 1000
+
+
 def test_late_readings_do_not_shuffle_the_stored_ones(spark, tmp_path):
     def readings(numbers):
         movement = "'i' AS intersection_id", "'N' AS entrance_direction", "'S' AS exit_direction"
